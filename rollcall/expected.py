@@ -33,7 +33,7 @@ _SHORTHAND = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(([\w.\[\]']+)\)")
 
 
 def expected_sql(package: str, name: str) -> str:
-    """The statement ``name`` of the package ``plans`` or ``streaming``, ready to run."""
+    """The statement ``name`` from the ``sql`` folder of a subpackage, ready to run."""
     return complete_sql(_sql_text(package, name))
 
 

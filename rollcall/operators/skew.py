@@ -59,28 +59,42 @@ class HotKeys:
         """Whether a row's key is hot."""
         return F.xxhash64(*key_columns(key)).isin(*self.hashes)
 
+    def salt(self, facts: DataFrame, key: Key) -> DataFrame:
+        """Spread the facts of hot keys over as many salts as there are shuffle partitions."""
+        if not self:
+            return facts
+        # Unlike a random number, the partition id is the same when a lost task runs again. Unlike
+        # a hash of the row, it also spreads exact copies.
+        salt = F.spark_partition_id() % shuffle_partitions(facts)
+        return facts.withColumn(_SALT, F.when(self.include(key), salt).otherwise(0))
+
+    def repeat(self, dimension: DataFrame, key: Key) -> DataFrame:
+        """Repeat the dimension rows of hot keys, and no others, once for each salt."""
+        if not self:
+            return dimension
+        last_salt = F.when(self.include(key), shuffle_partitions(dimension) - 1).otherwise(0)
+        return dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+
+    def join_columns(self, key: Key) -> list[str]:
+        """The columns on which salted facts meet repeated dimension rows."""
+        return key_columns(key) + ([_SALT] if self else [])
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: Key, how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` with one row per key: inner, left, left_semi or left_anti.
 
-    The facts of a hot key are salted over all shuffle partitions, and only that key's dimension
-    row is repeated to meet them. Pass ``hot`` when ``facts`` is costly to compute and its hot keys
-    can be read off an earlier table.
+    Hot keys are salted; all other rows take a plain join. Pass ``hot`` when ``facts`` is costly to
+    compute and its hot keys can be read off an earlier table.
     """
-    columns = key_columns(key)
     hot = HotKeys.of(facts, key) if hot is None else hot
-    if not hot:
-        return facts.join(dimension, columns, how)
-
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Unlike a random number, the partition id is the same when a lost task runs again. Unlike a
-    # hash of the row, it also spreads exact copies.
-    salt = F.when(hot.include(key), F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(hot.include(key), salts - 1).otherwise(0))
-    repeated = dimension.withColumn(_SALT, F.explode(every_salt))
-    return facts.withColumn(_SALT, salt).join(repeated, [*columns, _SALT], how).drop(_SALT)
+    joined = hot.salt(facts, key).join(hot.repeat(dimension, key), hot.join_columns(key), how)
+    return joined.drop(_SALT) if hot else joined
 
 
 def flag_known(

@@ -21,13 +21,19 @@ from rollcall.sources.files import Files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# No job depends on these. Recording call sites costs ten JVM calls for each column expression.
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _CONCURRENT_JOBS = 4
 _scope: ContextVar[list[str] | None] = ContextVar("intermediate_folders", default=None)
 
 
 def build_session(name: str = "rollcall") -> SparkSession:
     """Start a session. The master, memory and shuffle width come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

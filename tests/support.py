@@ -57,12 +57,12 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
-    """Rows as a multiset. NaN equals itself, and floats are compared to twelve digits."""
+    """Rows as a multiset. NaN equals itself, and floats are compared to nine decimals."""
 
     def comparable(value):
         if not isinstance(value, float):
             return value
-        return "NaN" if math.isnan(value) else float(f"{value:.12g}")
+        return "NaN" if math.isnan(value) else round(value, 9)
 
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return Counter(tuple(map(comparable, row)) for row in rows)
