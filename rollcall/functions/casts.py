@@ -17,20 +17,16 @@ _TIME_TEXT = (
 )
 _INTEGER_TEXT = r"\A[+-]?\d+\z"
 _DECIMAL_TEXT = r"\A[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
-
-_FORMS = {
-    "timestamp_ntz": _TIME_TEXT,
-    "int": _INTEGER_TEXT,
-    "bigint": _INTEGER_TEXT,
-    "double": _DECIMAL_TEXT,
-}
+_NUMBER_FORMS = {"int": _INTEGER_TEXT, "bigint": _INTEGER_TEXT, "double": _DECIMAL_TEXT}
 
 
 def parse(text: Column, target: str) -> Column:
     """Read text as ``string``, ``timestamp_ntz``, ``int``, ``bigint`` or ``double``."""
     if target == "string":
         return text
-    return F.regexp_substr(text, F.lit(_FORMS[target])).try_cast(target)
+    if target == "timestamp_ntz":
+        return F.regexp_extract(text, _TIME_TEXT, 0).try_cast(target)
+    return F.when(text.rlike(_NUMBER_FORMS[target]), text.try_cast(target))
 
 
 def convert(value: Column, source: DataType, target: str) -> Column:

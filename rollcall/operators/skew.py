@@ -16,6 +16,8 @@ HOT_KEY_ROWS = "spark.rollcall.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# A few megabytes fit into one task whatever their keys, so they are not worth sampling.
+_SMALL_INPUT_BYTES_PER_ROW = 64
 _MAX_HOT_KEYS = 1_000
 _SALT = "_salt"
 
@@ -39,6 +41,8 @@ class HotKeys:
     def of(cls, rows: DataFrame, *keys: Key) -> HotKeys:
         """Find the hot values of one or more keys, null included, from one sample of ``rows``."""
         limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        if _input_bytes(rows) < limit * _SMALL_INPUT_BYTES_PER_ROW:
+            return cls()
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
         hashes = F.array(*(F.xxhash64(*key_columns(key)) for key in keys))
         heaviest = (
@@ -103,3 +107,9 @@ def flag_known(
     """Add ``flag``: whether the row's key occurs in ``parents``, which may repeat it."""
     known = parents.select(key).distinct().withColumn(flag, F.lit(True))
     return lookup(facts, known, key, hot=hot).withColumn(flag, F.col(flag).isNotNull())
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of what ``rows`` is computed from, as Spark knows it without running anything."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))

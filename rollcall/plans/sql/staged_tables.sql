@@ -176,6 +176,19 @@ raw_cells AS (
     SELECT 'event_rsvps', * FROM (SELECT COLUMNS(*)::VARCHAR FROM event_rsvps)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ),
+raw_frequencies AS (
+    SELECT table_name, column_name, column_type, cell, coalesce(n, 0) AS n
+    FROM (
+        SELECT 'teams' AS table_name, column_name, column_type FROM (DESCRIBE teams)
+        UNION ALL
+        SELECT 'memberships', column_name, column_type FROM (DESCRIBE memberships)
+        UNION ALL
+        SELECT 'team_events', column_name, column_type FROM (DESCRIBE team_events)
+        UNION ALL
+        SELECT 'event_rsvps', column_name, column_type FROM (DESCRIBE event_rsvps)
+    )
+    LEFT JOIN (SELECT *, count(*) AS n FROM raw_cells GROUP BY ALL) USING (table_name, column_name)
+),
 
 -- The uploaded CSV files, by column, line and cell.
 upload_columns AS (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rollcall.session import scratch_folder
 from rollcall.sources.files import Files, literal_path
@@ -27,6 +28,7 @@ class Store:
         self.folder = (folder or scratch_folder(spark)).rstrip("/")
         self._only = only
         self._files = Files(spark, self.folder)
+        self._schemas: dict[str, StructType] = {}
 
     def names(self) -> list[str]:
         """The tables, without the bookkeeping ones whose names start with an underscore."""
@@ -40,7 +42,12 @@ class Store:
     def read(self, name: str) -> DataFrame:
         if self._is_stored(name):
             return self.table(name).read()
-        return self.spark.read.parquet(literal_path(self.plain_path(name)))
+        # Finding the schema of plain Parquet takes a Spark job, so it is done once.
+        known = self._schemas.get(name)
+        reader = self.spark.read.schema(known) if known else self.spark.read
+        rows = reader.parquet(literal_path(self.plain_path(name)))
+        self._schemas[name] = rows.schema
+        return rows
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", partition_by)

@@ -35,9 +35,9 @@ def by_date(column: str, grain: str) -> str:
     return f"left(cast({column} as string), {_DATE_PREFIX_LENGTH[grain]})"
 
 
-def by_hash(column: str, buckets: int) -> str:
+def by_hash(column: str, buckets: int) -> str | None:
     """Partition into a fixed number of buckets, so that all rows of one key share a bucket."""
-    return f"pmod(xxhash64({column}), {buckets})"
+    return f"pmod(xxhash64({column}), {buckets})" if buckets > 1 else None
 
 
 def buckets_for(size_in_bytes: int) -> int:
@@ -104,8 +104,10 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions, stored or not, to which ``rows`` belong."""
-        names = rows.select(_partition_name(self._layout(self._latest()))).distinct()
-        return sorted(name for (name,) in names.collect())
+        layout = self._layout(self._latest())
+        if not layout:
+            return [NO_VALUE]
+        return sorted(name for (name,) in rows.select(_partition_name(layout)).distinct().collect())
 
     def partitions_between(self, first: date | None, last: date | None = None) -> list[str]:
         """The stored ``by_date`` partitions that can hold a date in the inclusive range."""
@@ -136,12 +138,8 @@ class Table:
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Add ``rows``. A partition that many appends have scattered is gathered up again."""
         self.replace_partitions(rows, (), notes)
-        commit = self._latest()
-        scattered = [
-            name
-            for name, folders in commit.folders.items()
-            if commit.partition_by and len(folders) > _MAX_FOLDERS_PER_PARTITION
-        ]
+        folders = self._latest().folders
+        scattered = [name for name in folders if len(folders[name]) > _MAX_FOLDERS_PER_PARTITION]
         if scattered:
             self.replace_partitions(self.read(scattered), scattered)
 
@@ -227,5 +225,5 @@ class Table:
         return self._known
 
 
-def _partition_name(layout: str | None) -> Column:
-    return F.coalesce(F.expr(layout or "null").cast("string"), F.lit(NO_VALUE))
+def _partition_name(layout: str) -> Column:
+    return F.expr(f"coalesce(cast({layout} as string), '{NO_VALUE}')")

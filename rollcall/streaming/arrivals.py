@@ -40,7 +40,7 @@ class RsvpIngest(StreamJob):
         loaded = RSVPS.stage(raw, keep=["line_id"]).select("line_id", *RSVPS.staged_names)
         for table, rows in ((self.quarantine, file.rejected()), (self.output, loaded)):
             if lacks_batch(table, batch_id):
-                table.append(rows, batch_note(batch_id))
+                table.publish(table.write(rows), notes=batch_note(batch_id))
 
     def outcomes(self) -> DataFrame:
         """Every non-empty line so far, with its ``outcome`` and, if it was loaded, its values."""

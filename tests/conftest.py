@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -9,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from rollcall.operators.skew import HOT_KEY_ROWS
 from tests import made_up
-from tests.support import settings, start_session
+from tests.support import start_session
 
 
 @pytest.fixture(scope="session")
@@ -28,8 +27,12 @@ def messy_data(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("messy"), made_up.messy_tables(seed=1))
 
 
-@pytest.fixture
-def hot_keys(spark) -> Iterator[None]:
-    """Treat a key with a few rows as hot and broadcast nothing unasked, as with huge tables."""
-    with settings(spark, {HOT_KEY_ROWS: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
+@pytest.fixture(scope="session")
+def skewed_spark(spark) -> SparkSession:
+    """A session that acts as on huge tables: few rows make a key hot, and no task is merged away."""
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS, "12")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session

@@ -2,26 +2,44 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+import rollcall
+from rollcall.expected import expected_sql
+from rollcall.session import RECOMMENDED_SETTINGS
+from rollcall.sources.table import Table
+
+# On tables this small, the JVM's optimising compiler costs more time than it saves.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
+_SHARED_STATEMENTS = {
+    "rsvp_rollup_full_refresh": "rsvp_daily_rollup",
+    "stream_rsvp_daily_rollup": "rsvp_daily_rollup",
+    "stream_event_history_scd2": "event_history_scd2",
+}
 
 
 def start_session(shared_folder: str) -> SparkSession:
     """A session in a zone with daylight saving, which wall-clock times must not notice."""
     spark = (
         SparkSession.builder.master("local[*]")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/Oslo")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -82,6 +100,48 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> Non
     )
 
 
+def sql_of(job: str) -> str | None:
+    """The statement that a job must match, if there is one."""
+    name = _SHARED_STATEMENTS.get(job, job)
+    found = next(Path(rollcall.__file__).parent.glob(f"*/sql/{name}.sql"), None)
+    return found and expected_sql(found.parents[1].name, name)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopped_before_commit(table: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to die when the named table is about to get its commit ``after`` + 1."""
+    publish, commits = Table.publish, itertools.count()
+
+    def publish_or_stop(self: Table, *args, **kwargs) -> None:
+        if self.path.endswith(f"/{table}") and next(commits) >= after:
+            raise Stopped("Stopped before a commit")
+        publish(self, *args, **kwargs)
+
+    with mock.patch.object(Table, "publish", publish_or_stop):
+        with pytest.raises(Exception, match="Stopped before a commit"):
+            yield
+
+
+def in_background(
+    spark: SparkSession, check: Callable[[str], None], request: pytest.FixtureRequest
+) -> Iterator[dict[str, Future]]:
+    """A fixture body that starts ``check`` for the ``job`` of each selected test that uses it.
+
+    Jobs on small tables mostly wait for Spark's scheduler, so several run at a time.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            job: pool.submit(inheritable_thread_target(spark)(check), job)
+            for job in (item.callspec.params["job"] for item in users)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text, with its scans' filters and columns in full."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(
