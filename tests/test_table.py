@@ -1,16 +1,17 @@
 """Stored tables change all at once or not at all."""
 
 from datetime import date
-from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
 from rollcall.session import intermediates, materialize, shared_folder, small_frame
 from rollcall.sources.captured import RawLake
+from rollcall.sources.files import Files
 from rollcall.sources.store import Store
 from rollcall.sources.table import NO_VALUE, Table, by_date
-from tests.support import bag, settings, stopped_before_commit
+from tests.support import bag, stopped_before_commit
 
 JANUARY, MARCH = (date(2024, 1, 31), 1), (date(2024, 3, 1), 2)
 
@@ -88,12 +89,15 @@ def test_a_landed_batch_is_never_rewritten_and_a_stopped_one_is_redone(spark, tm
     assert files < set(lake.read().inputFiles())
 
 
-def test_intermediate_results_lie_in_the_shared_folder_until_their_block_ends(spark, tmp_path):
-    with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        with intermediates(spark):
-            assert materialize(spark.range(3)).count() == 3
-            assert len(list(tmp_path.iterdir())) == 1
-        assert not list(Path(tmp_path).iterdir())
+def test_intermediate_results_lie_in_the_shared_folder_until_their_block_ends(spark):
+    files = Files(spark, shared_folder(spark))
+    with intermediates(spark):
+        copy = materialize(spark.range(3, numPartitions=1))
+        (path,) = copy.inputFiles()
+        assert copy.count() == 3
+        assert urlparse(path).path.startswith(urlparse(shared_folder(spark)).path)
+        assert files.exists(path)
+    assert not files.exists(path)
 
 
 def test_a_cluster_without_a_shared_folder_is_an_error():
