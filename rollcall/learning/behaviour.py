@@ -29,7 +29,7 @@ _RECENT_DAYS = (14, 30, 60, 120)
 
 
 def acceptance_examples(rsvps: DataFrame, events: DataFrame, cut: date, days: int) -> DataFrame:
-    """The pairs of event and member to predict, with the history of their member, event and team."""
+    """The pairs of event and member to predict, with their member's, event's and team's past."""
     is_history, accepts = F.col("age") > 0, F.col("rsvp_status_code") == ACCEPTED
     hosted = lookup(
         invitations(rsvps),
@@ -114,7 +114,9 @@ def predict_rsvp_acceptance(
     with intermediates(spark):
         examples = materialize(acceptance_examples(staged.rsvps, staged.events, cut, HORIZON_DAYS))
         scored = fit_and_score(examples, acceptance_features(), "accepted", store, name)
-        predictions = scored.select(*PAIR, "accepted", F.col("probability").alias("accept_probability"))
+        predictions = scored.select(
+            *PAIR, "accepted", F.col("probability").alias("accept_probability")
+        )
         return save_probabilities(store, name, predictions, "accepted", "accept_probability")
 
 
@@ -125,7 +127,7 @@ def predict_member_return(
     cut: date = CUT,
     days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """How likely each member active before ``cut`` is to be so within ``days``, and whether it was."""
+    """How likely each member active before ``cut`` is to return in ``days``, and if it did."""
     staged, store, name = Staged(spark, data_dir), Store(spark, target), "member_return"
     with intermediates(spark):
         examples = materialize(return_examples(staged.rsvps, staged.memberships, cut, days))

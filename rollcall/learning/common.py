@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -10,7 +11,7 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollcall.functions.times import day
@@ -22,7 +23,7 @@ log = logging.getLogger(__name__)
 # Sums over tasks differ in their last bits from run to run. Fewer decimals make results repeat.
 DECIMALS = 6
 
-_CLUSTERING_PARTITIONS = 8
+_POINTS_PER_TASK = 100_000
 
 
 def in_two_periods(rsvps: DataFrame, cut: date, days: int) -> DataFrame:
@@ -61,15 +62,25 @@ def fit_and_score(
 
 
 def area_under_roc(predictions: DataFrame, label: str, score: str) -> float | None:
-    """The chance that a positive outscores a negative, ties counting half; none if one is absent."""
-    per_score = predictions.groupBy(score).agg(
-        F.count_if(F.col(label)).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
+    """The chance that a positive outscores a negative, ties counting half; none without both.
+
+    Probabilities are ranked within bands of a thousandth, and then band against band.
+    """
+    positives, negatives = F.col("positives"), F.col("negatives")
+
+    def wins(in_order: WindowSpec, tie: float) -> Column:
+        return positives * (F.sum(negatives).over(in_order) - (1 - tie) * negatives)
+
+    bands = (
+        predictions.groupBy(F.floor(F.col(score) * 1000).alias("band"), score)
+        .agg(F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives"))
+        .withColumn("wins", wins(Window.partitionBy("band").orderBy(score), tie=0.5))
+        .groupBy("band")
+        .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "wins")))
+        .withColumn("wins", F.col("wins") + wins(Window.orderBy("band"), tie=0.0))
     )
-    # Scores have a fixed number of decimals, which bounds the rows of this window.
-    beaten = F.sum("negatives").over(Window.orderBy(score)) - F.col("negatives") / 2
-    pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    wins = per_score.withColumn("wins", beaten * F.col("positives"))
-    return wins.agg(F.try_divide(F.sum("wins"), pairs)).first()[0]
+    pairs = F.sum(positives).cast("double") * F.sum(negatives)
+    return bands.agg(F.try_divide(F.sum("wins"), pairs)).first()[0]
 
 
 def save_probabilities(
@@ -101,10 +112,11 @@ def save_estimates(
 
 def learn_centres(points: DataFrame, key: str, k: int, weight: str) -> list[list[float]]:
     """At most ``k`` sorted k-means centres of the arrays in ``point``; none without points."""
-    if points.isEmpty():
+    tasks = math.ceil(points.count() / _POINTS_PER_TASK)
+    if not tasks:
         return []
     # The seeding samples each partition in order, so equal input must be laid out equally.
-    laid_out = points.repartition(_CLUSTERING_PARTITIONS, key).sortWithinPartitions(key)
+    laid_out = points.repartition(tasks, key).sortWithinPartitions(key)
     vectors = laid_out.select(array_to_vector("point").alias("features"), weight)
     model = KMeans(k=k, seed=0, weightCol=weight, maxIter=20).fit(vectors)
     return sorted([round(float(x), 12) for x in centre] for centre in model.clusterCenters())

@@ -26,10 +26,14 @@ def adjust_attendance(rsvps: DataFrame, passes: int = 10, shrinkage: float = 5)
     pairs = materialize(invitations(rsvps).groupBy(*PAIR).agg(F.max(accepts).alias("outcome")))
     overall = pairs.agg(F.avg("outcome")).first()[0] or 0.0
 
-    # The pairs are laid out once for each side, so that a pass shuffles only sums and effects.
-    hot, width = HotKeys.of(pairs, *PAIR), shuffle_partitions(pairs)
+    # The pairs are partitioned and sorted once for each side, so that a pass shuffles only sums
+    # and effects. If an executor is lost, its part is rebuilt from the stored pairs.
+    hot = HotKeys.of(pairs, *PAIR)
     laid_out = {
-        key: hot.salt(pairs, key).repartition(width, *hot.join_columns(key)).persist()
+        key: hot.salt(pairs, key)
+        .repartition(shuffle_partitions(pairs), *hot.join_columns(key))
+        .sortWithinPartitions(*hot.join_columns(key))
+        .persist()
         for key in PAIR
     }
     left_over = F.sum(F.col("outcome") - overall - F.col("effect"))

@@ -46,7 +46,8 @@ def predict_turnouts(per_event: DataFrame, cut: date, days: int) -> DataFrame:
     """Predict the events of the ``days`` from ``cut`` on, with the overall median as ``baseline``.
 
     The median minimises absolute error, so a team's events get its median turnout so far. That is
-    drawn towards the overall one for a team with few events, and raised to the acceptances already in.
+    drawn towards the overall one for a team with few events, and is never less than the
+    acceptances that are already in.
     """
     earlier = per_event.where(F.col("start") < day(cut))
     # An exact median keeps one count per distinct turnout, of which there are few.
@@ -66,7 +67,7 @@ def predict_turnouts(per_event: DataFrame, cut: date, days: int) -> DataFrame:
 
 
 def predict_active_teams(events: DataFrame, first: date, days: int, weeks: int = 8) -> DataFrame:
-    """Predict the teams starting an event on each day as that weekday's mean in the last ``weeks``."""
+    """Predict the teams starting an event on each day as that weekday's mean over ``weeks``."""
     offset = F.datediff(date_of("event_start_time"), day(first)).alias("offset")
     teams = (
         events.select(offset, "team_id")
@@ -82,9 +83,8 @@ def predict_active_teams(events: DataFrame, first: date, days: int, weeks: int =
         .fillna(0)
         .withColumn("predicted_teams", F.avg(past).over(Window.partitionBy(F.pmod("offset", 7))))
         .where(F.col("offset") >= 0)
-        .select(
-            F.date_add(day(first), "offset").alias("forecast_date"), "actual_teams", "predicted_teams"
-        )
+        .withColumn("forecast_date", F.date_add(day(first), "offset"))
+        .select("forecast_date", "actual_teams", "predicted_teams")
     )
 
 
@@ -114,7 +114,7 @@ def forecast_daily_active_teams(
     first: date = date(2024, 12, 1),
     days: int = 28,
 ) -> DataFrame:
-    """How many teams will start an event on each of the ``days`` from ``first``, and how many did."""
+    """How many teams will start an event on each day from ``first`` on, and how many did."""
     forecast = predict_active_teams(Staged(spark, data_dir).events, first, days)
     missed = F.sum(F.abs(F.col("predicted_teams") - F.col("actual_teams")))
     errors = {"relative_error": F.try_divide(missed, F.sum("actual_teams"))}

@@ -125,7 +125,8 @@ def impute_event_coordinates(
     }
     with intermediates(spark):
         placed = estimate_positions(staged.events, staged.teams, held_out_from)
-        return save_estimates(Store(spark, target), "event_positions", placed, errors, true_position)
+        store = Store(spark, target)
+        return save_estimates(store, "event_positions", placed, errors, helpers=true_position)
 
 
 def cluster_event_areas(

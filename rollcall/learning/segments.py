@@ -63,9 +63,9 @@ def segment_teams_by_engagement(
         centres = learn_centres(points, "team_id", count, "weight")
 
         names = [describe(centre) for centre in centres]
-        traits = ", ".join(f"{name} double" for name in TRAITS)
+        schema = ", ".join(["segment_id int, name string", *(f"{t} double" for t in TRAITS)])
         segments = [(n, names[n], *centre) for n, centre in enumerate(centres)]
-        store.save("segments", small_frame(spark, segments, f"segment_id int, name string, {traits}"))
+        store.save("segments", small_frame(spark, segments, schema))
         assigned = teams.withColumn("segment_id", nearest(list(TRAITS), centres)).select(
             "team_id",
             "segment_id",

@@ -22,8 +22,8 @@ def name_boxes(points: DataFrame, boxes: DataFrame, name: str) -> DataFrame:
     )
     box_cells = (
         boxes.where((F.col("min_lat") < F.col("max_lat")) & (F.col("min_lon") < F.col("max_lon")))
-        .withColumn("_cell_lat", F.explode(F.sequence(_cell("min_lat", 90), _cell("max_lat", 90))))
-        .withColumn("_cell_lon", F.explode(F.sequence(_cell("min_lon", 180), _cell("max_lon", 180))))
+        .withColumn("_cell_lat", _each_cell("min_lat", "max_lat", 90))
+        .withColumn("_cell_lon", _each_cell("min_lon", "max_lon", 180))
     )
     per_cell = box_cells.groupBy(*_CELL).agg(F.sort_array(F.collect_list(box)).alias("_boxes"))
     placed = points.withColumns(
@@ -42,6 +42,10 @@ def _cell(degrees: str, limit: int) -> Column:
     return F.floor(F.greatest(F.least(F.col(degrees), F.lit(limit)), F.lit(-limit)))
 
 
+def _each_cell(low: str, high: str, limit: int) -> Column:
+    return F.explode(F.sequence(_cell(low, limit), _cell(high, limit)))
+
+
 def _holds_point(box: Column) -> Column:
     latitude, longitude = F.col("latitude"), F.col("longitude")
     return (

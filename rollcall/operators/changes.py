@@ -114,11 +114,11 @@ def advance_versions(
         )
 
     old, new = F.col("old"), F.col("new")
-    opens = new.isNotNull() & (old.isNull() | (F.struct(*values("old")) != F.struct(*values("new"))))
+    differs = F.struct(*values("old")) != F.struct(*values("new"))
+    opens = new.isNotNull() & (old.isNull() | differs)
     kept = version("old", old["version_no"], old["valid_from"], F.when(opens, seen_at))
-    opened = version(
-        "new", F.coalesce(old["version_no"], F.lit(0)) + 1, seen_at, F.lit(None).cast("timestamp_ntz")
-    )
+    next_number = F.coalesce(old["version_no"], F.lit(0)) + 1
+    opened = version("new", next_number, seen_at, F.lit(None).cast("timestamp_ntz"))
     both = F.array(F.when(old.isNotNull(), kept), F.when(opens, opened))
     return (
         pair_up(current, extract.select(key, *tracked), [key])

@@ -175,7 +175,11 @@ def run_checks(models: Models, checks: Sequence[Check]) -> Report:
                 failures |= _count_together(models, {number: check})
             except _SPARK_ERRORS as error:
                 log.warning("%s could not run: %s", check, error)
-    return Report([(check, failures.get(number)) for number, check in enumerate(checks)])
+    report = Report([(check, failures.get(number)) for number, check in enumerate(checks)])
+    if not report.passed:
+        passed = sum(count == 0 for count in failures.values())
+        log.warning("The check run failed: %d of %d checks passed", passed, len(checks))
+    return report
 
 
 def label_rows(rows: DataFrame, label: str, conditions: Mapping[str, Column]) -> DataFrame:

@@ -15,7 +15,9 @@ from rollcall.operators.skew import HotKeys
 from rollcall.operators.timelines import Timelines
 
 
-def daily_levels(steps: DataFrame, keys: Sequence[str], last_day: Column | None = None) -> DataFrame:
+def daily_levels(
+    steps: DataFrame, keys: Sequence[str], last_day: Column | None = None
+) -> DataFrame:
     """Turn changes per ``day`` into running totals, with a row for every day from the first on.
 
     All columns besides ``keys`` and ``day`` are changes. Days run to ``last_day``, or else to the

@@ -9,15 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = "spark.rollcall.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-# A few megabytes fit into one task whatever their keys, so they are not worth sampling.
-_SMALL_INPUT_BYTES_PER_ROW = 64
+_BYTES_PER_ROW = 48
 _MAX_HOT_KEYS = 1_000
 _SALT = "_salt"
 
@@ -40,8 +39,9 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, *keys: Key) -> HotKeys:
         """Find the hot values of one or more keys, null included, from one sample of ``rows``."""
-        limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-        if _input_bytes(rows) < limit * _SMALL_INPUT_BYTES_PER_ROW:
+        limit = _hot_key_rows(rows.sparkSession)
+        # An input no larger than one hot key fits into one task, and is not worth sampling.
+        if _input_bytes(rows) < limit * _BYTES_PER_ROW:
             return cls()
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
         hashes = F.array(*(F.xxhash64(*key_columns(key)) for key in keys))
@@ -109,6 +109,14 @@ def flag_known(
     return lookup(facts, known, key, hot=hot).withColumn(flag, F.col(flag).isNotNull())
 
 
+def _hot_key_rows(spark: SparkSession) -> int:
+    """The session's setting, or else a default that is never laxer than Spark's own on skew."""
+    skewed_size = spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    java_utils = getattr(spark.sparkContext._jvm, "org.apache.spark.network.util.JavaUtils")
+    skewed_rows = java_utils.byteStringAsBytes(skewed_size) // _BYTES_PER_ROW
+    return max(2, int(spark.conf.get(HOT_KEY_ROWS, str(min(_DEFAULT_HOT_KEY_ROWS, skewed_rows)))))
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of what ``rows`` is computed from, as Spark knows it without running anything."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.times import date_of, moment
-from rollcall.operators.changes import CHANGE_ORDER, DELETE, INSERT
+from rollcall.operators.changes import CAPTURE_COLUMNS, CHANGE_ORDER, DELETE, INSERT
 from rollcall.operators.keys import add_counts, stack
 from rollcall.operators.sketches import dominant_values, surely_absent
 from rollcall.operators.skew import HotKeys, lookup
@@ -55,9 +55,8 @@ def compare_events(source: DataFrame, copy: DataFrame) -> DataFrame:
     copied = one_per_id(EVENTS, copy).select(
         EVENTS.key, F.struct(*(name for _, name, _ in compared)).alias("copy")
     )
-    differing = F.concat_ws(
-        ",", *(F.when(~F.col(name).eqNullSafe(F.col("copy")[name]), raw) for raw, name, _ in compared)
-    )
+    differs = {raw: ~F.col(name).eqNullSafe(F.col("copy")[name]) for raw, name, _ in compared}
+    differing = F.concat_ws(",", *(F.when(condition, raw) for raw, condition in differs.items()))
     is_missing = F.col("copy").isNull()
     return (
         one_per_id(EVENTS, source)
@@ -93,11 +92,11 @@ def audit_deliveries(logs: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     ``logs`` gives each log's rows and key column. A change is late if an earlier batch held a later
     one. An insert must follow a delete, and nothing else may.
     """
-    batch, change = ["log_name", "batch_no"], ["id", "op", *CHANGE_ORDER]
+    batch = ["log_name", "batch_no"]
     rows = stack(
-        changes.select(F.lit(name).alias("log_name"), "batch_no", F.col(key).alias("id"), *change[1:])
+        changes.select(F.lit(name), "batch_no", key, *CAPTURE_COLUMNS)
         for name, (changes, key) in logs.items()
-    )
+    ).toDF(*batch, "id", *CAPTURE_COLUMNS)
     hot = HotKeys.of(rows, ["log_name", "id"], batch)
     earlier = Window.partitionBy("log_name").orderBy("batch_no")
     frontier = materialize(
@@ -109,7 +108,7 @@ def audit_deliveries(logs: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
         )
     )
 
-    distinct = rows.groupBy(*batch, *change).count()
+    distinct = rows.groupBy(*rows.columns).count()
     has_id = F.col("id").isNotNull()
     sequenced = (
         Timelines.of(distinct.where(has_id), ["log_name", "id"], CHANGE_ORDER, hot)
@@ -131,8 +130,34 @@ def audit_deliveries(logs: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     )
 
 
+def explain_orphans(children: DataFrame, parents: DataFrame, log: DataFrame, key: str) -> DataFrame:
+    """Count the child keys without a parent, and their rows, by the likeliest cause.
+
+    If the parents' change log first inserts the key, the child was merely ahead of its parent. If
+    it first updates or deletes it, the source had the parent and the full load lost it.
+    """
+    spelling = F.lower(F.trim(key)).alias("spelling")
+    orphans = children.dropna(subset=key).groupBy(key).count()
+    orphans = orphans.join(parents.select(key).distinct(), key, "left_anti")
+    first_ops = log.groupBy(key).agg(F.min_by("op", F.struct(*CHANGE_ORDER)).alias("first_op"))
+    spellings = parents.select(spelling, F.lit(True).alias("is_respelt")).distinct()
+    cause = (
+        F.when(F.col("first_op") == INSERT, "parent_inserted_later")
+        .when(F.col("first_op").isNotNull(), "parent_missing_from_load")
+        .when(F.col("is_respelt"), "other_case_or_spacing")
+        .otherwise("unexplained")
+    )
+    return (
+        orphans.join(first_ops, key, "left")
+        .select("*", spelling)
+        .join(spellings, "spelling", "left")
+        .groupBy(F.lit(key).alias("column_name"), cause.alias("cause"))
+        .agg(F.count("*").alias("key_count"), F.sum("count").alias("row_count"))
+    )
+
+
 def profile_delays(rsvps: DataFrame) -> DataFrame:
-    """How many staged RSVPs were loaded each number of days after their date, and in how many keys.
+    """How many staged RSVPs, in how many rollup keys, were loaded each number of days late.
 
     The share at a delay is what a lookback of that many days would catch.
     """
@@ -176,7 +201,17 @@ def check_rsvp_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each delivery of the three change logs."""
     store = Store(spark, data_dir)
-    return audit_deliveries({name: (store.read(name), key) for name, key in CHANGE_LOG_KEYS.items()})
+    logs = {name: (store.read(name), key) for name, key in CHANGE_LOG_KEYS.items()}
+    return audit_deliveries(logs)
+
+
+def rsvp_orphan_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why RSVPs name unknown events and members: is source data missing, or only late?"""
+    read = Store(spark, data_dir).read
+    return stack(
+        explain_orphans(read(RSVPS.source), read(parent.source), read(log), parent.key)
+        for parent, log in ((EVENTS, "event_changes"), (MEMBERSHIPS, "membership_changes"))
+    )
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:

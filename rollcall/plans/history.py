@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.times import date_of, day, moment
+from rollcall.functions.times import date_of, day, moment, seconds_between
 from rollcall.operators.changes import (
     CAPTURE_COLUMNS,
     CHANGE_ORDER,
@@ -32,6 +32,9 @@ from rollcall.sources.table import Table, buckets_for
 EVENT_TRACKED = ("team_id", "event_start_time", "event_end_time", "latitude", "longitude")
 MEMBERSHIP_TRACKED = ("team_id", "role_title")
 
+_LAKE = "landed_rsvp_changes"
+_A_MONDAY = date(2024, 1, 1)
+
 # Open versions are rewritten by each snapshot. Closed ones never are, so they lie apart.
 _OPEN = "open"
 _SNAPSHOT_LAYOUT = f"if(is_current, '{_OPEN}', cast(cast(valid_to as date) as string))"
@@ -67,6 +70,29 @@ def count_updates(history: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_snapshots(history: DataFrame, intervals: Sequence[int]) -> DataFrame:
+    """What snapshots at midnight every so many days would make of a captured history.
+
+    A version is due at the first snapshot after it opens. It is missed if it has closed by then,
+    and otherwise dated too late by the wait. Intervals are counted from a Monday.
+    """
+    opened, every = date_of("valid_from"), F.col("interval_days")
+    days_left = every - F.pmod(F.datediff(opened, day(_A_MONDAY)), every)
+    is_missed = (F.col("valid_to") < F.col("due")).eqNullSafe(True)
+    lag = seconds_between("valid_from", "due")
+    return (
+        history.where(F.col("valid_from").isNotNull())
+        .withColumn("interval_days", F.explode(F.lit(list(intervals))))
+        .withColumn("due", F.date_add(opened, days_left).cast("timestamp_ntz"))
+        .groupBy(every, date_of("due").alias("snapshot_date"))
+        .agg(
+            F.count("*").alias("version_count"),
+            F.count_if(is_missed).alias("missed_versions"),
+            F.avg(F.when(~is_missed, lag)).alias("mean_lag_seconds"),
+        )
+    )
+
+
 def take_snapshots(history: Table, extracts: DataFrame) -> None:
     """Apply each raw extract of events that is newer than the last one applied, in order."""
     if not history.exists:
@@ -176,13 +202,22 @@ def teams_updating_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_updates(event_versions(staged.events, staged.store.read("event_changes")))
 
 
+def snapshot_blind_spots(
+    spark: SparkSession, data_dir: str, intervals: Sequence[int] = (1, 7)
+) -> DataFrame:
+    """The event versions that daily or weekly snapshots would miss or date too late."""
+    staged = Staged(spark, data_dir)
+    history = event_versions(staged.events, staged.store.read("event_changes"))
+    return compare_with_snapshots(history, intervals)
+
+
 def land_raw_batches(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Land the RSVP deliveries in the raw lake, and summarise each batch as it is stored.
 
     They are then offered again, as a sender does that got no receipt, and must not land twice.
     """
     delivered = Store(spark, data_dir).read("rsvp_changes")
-    lake = RawLake(Store(spark, target), "landed_rsvp_changes")
+    lake = RawLake(Store(spark, target), _LAKE)
     lake.land(delivered)
     if landed_again := lake.land(delivered):
         raise RuntimeError(f"The batches {landed_again} were missing from the lake after landing")
@@ -205,12 +240,17 @@ def restore_rsvps_as_of(
     data_dir: str,
     target: str | None = None,
     as_of: datetime = datetime(2025, 1, 15),
+    lake: str | None = None,
 ) -> DataFrame:
-    """Store the raw RSVP table as it stood just before ``as_of``. The inputs are only read."""
+    """Store the raw RSVP table as it stood just before ``as_of``. The inputs are only read.
+
+    The changes come from ``data_dir``, or from the ``lake`` folder that they were landed in.
+    """
     source = Store(spark, data_dir)
     full_load = source.read(RSVPS.source).select(*RSVPS.raw_names)
-    changes = source.read("rsvp_changes").where(F.col("changed_at") < moment(as_of))
-    return Store(spark, target).save("restored_rsvps", apply_changes(full_load, changes, RSVPS.key))
+    changes = Store(spark, lake).read(_LAKE) if lake else source.read("rsvp_changes")
+    earlier = changes.where(F.col("changed_at") < moment(as_of))
+    return Store(spark, target).save("restored_rsvps", apply_changes(full_load, earlier, RSVPS.key))
 
 
 def rsvps_with_event_version(spark: SparkSession, data_dir: str) -> DataFrame:

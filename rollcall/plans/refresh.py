@@ -26,7 +26,10 @@ MONTHLY_RUNS = (*(datetime(2024, month, 1) for month in range(8, 13)), datetime(
 
 
 def build(
-    staged: Staged, rollup: RollupTable, full_refresh: bool = False, lookback_days: int | None = None
+    staged: Staged,
+    rollup: RollupTable,
+    full_refresh: bool = False,
+    lookback_days: int | None = None,
 ) -> None:
     """Publish the staging views and bring the rollup up to date; in full if it is absent."""
     staged.publish()

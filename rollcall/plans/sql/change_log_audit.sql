@@ -17,6 +17,7 @@ changes AS (
 SELECT log_name, batch_no, CAST(sum(copies) AS BIGINT) AS row_count, count(*) AS change_count,
     count(*) FILTER (id IS NULL) AS null_ids,
     count(*) FILTER (changed_at < latest_before) AS late_changes,
-    count(id) FILTER (op = 'I' AND op_before <> 'D' OR op <> 'I' AND op_before = 'D') AS bad_sequence
+    count(id) FILTER (op = 'I' AND op_before <> 'D' OR op <> 'I' AND op_before = 'D')
+        AS bad_sequence
 FROM changes
 GROUP BY log_name, batch_no

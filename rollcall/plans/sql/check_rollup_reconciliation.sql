@@ -1,6 +1,7 @@
 WITH stored AS (
     SELECT event_id, responded_date, unnest([0, 1, 2]) AS code,
-        unnest([num_unanswered_event_rsvps, num_accepted_event_rsvps, num_declined_event_rsvps]) AS n
+        unnest([num_unanswered_event_rsvps, num_accepted_event_rsvps, num_declined_event_rsvps])
+            AS n
     FROM twice_run_rollup
 ),
 source AS (

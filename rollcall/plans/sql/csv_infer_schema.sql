@@ -1,7 +1,7 @@
 WITH cells AS (
     SELECT file_name, column_name, line_id,
-        CASE WHEN cell NOT IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN cell END
-            AS cell
+        CASE WHEN cell NOT IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None')
+            THEN cell END AS cell
     FROM upload_columns LEFT JOIN upload_cells USING (file_name, column_name)
 )
 SELECT file_name, column_name,

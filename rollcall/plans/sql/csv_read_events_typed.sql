@@ -1,6 +1,7 @@
 WITH lines AS (
     SELECT map(list(column_name), list(
-        CASE WHEN cell NOT IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN cell END
+        CASE WHEN cell NOT IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None')
+            THEN cell END
     )) AS f
     FROM upload_cells
     WHERE file_name = 'team_events.csv'

@@ -15,7 +15,8 @@ counts AS (
     GROUP BY 1
 )
 SELECT event_id, team_id, coalesce(n_eligible, 0) AS eligible_members,
-    coalesce(n_covered, 0) AS covered_members, eligible_members - covered_members AS missing_members,
+    coalesce(n_covered, 0) AS covered_members,
+    eligible_members - covered_members AS missing_members,
     coalesce(n_other, 0) AS other_members
 FROM one_event LEFT JOIN counts USING (event_id)
 WHERE team_id IS NOT NULL AND event_start_time IS NOT NULL

@@ -13,8 +13,7 @@ WITH answers AS (
 members AS (
     SELECT membership_id, count(*) AS event_count, count(*) FILTER (accepts) AS accepted_count,
         string_split(
-            string_agg(CASE WHEN accepts THEN 'y' ELSE '-' END, '' ORDER BY event_start_time, event_id),
-            '-'
+            string_agg(if(accepts, 'y', '-'), '' ORDER BY event_start_time, event_id), '-'
         ) AS runs
     FROM answers
     GROUP BY membership_id

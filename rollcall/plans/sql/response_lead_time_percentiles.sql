@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT activity, rsvp_status_code,
-        CAST(floor((epoch_us(event_start_time) - epoch_us(responded_time)) / 1e6) AS BIGINT) AS lead,
+        CAST(floor((epoch_us(event_start_time) - epoch_us(responded_time)) / 1e6) AS BIGINT)
+            AS lead,
         row_number() OVER (PARTITION BY activity, rsvp_status_code ORDER BY lead) AS place,
         count(*) OVER (PARTITION BY activity, rsvp_status_code) AS n
     FROM staged_rsvps JOIN one_event USING (event_id) LEFT JOIN one_team USING (team_id)

@@ -12,4 +12,6 @@ FROM rsvp_changes r
 LEFT JOIN states s
     ON r.event_id = s.event_id AND coalesce(s.changed_at, '-infinity') <= r.changed_at
 WHERE r.op <> 'D'
-QUALIFY row_number() OVER (PARTITION BY r.change_seq ORDER BY s.changed_at DESC, s.change_seq DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY r.change_seq ORDER BY s.changed_at DESC, s.change_seq DESC
+) = 1

@@ -43,7 +43,8 @@ counts(model_name, column_name, check_name, failures) AS (
     SELECT 'stg_event_rsvps', 'membership_id', 'relationships', count(membership_id)
     FROM event_rsvps ANTI JOIN memberships USING (membership_id)
     UNION ALL
-    SELECT 'stg_event_rsvps', 'rsvp_status_code', 'accepted_values', count(DISTINCT rsvp_status_code)
+    SELECT 'stg_event_rsvps', 'rsvp_status_code', 'accepted_values',
+        count(DISTINCT rsvp_status_code)
     FROM staged_rsvps WHERE rsvp_status_code NOT IN (0, 1, 2)
 )
 SELECT *, CASE WHEN failures IS NULL THEN 'error' WHEN failures > 0 THEN 'fail' ELSE 'pass' END

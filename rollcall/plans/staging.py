@@ -19,8 +19,8 @@ from rollcall.operators.keys import least_rows
 from rollcall.sources.store import Store
 
 # The codes of an RSVP's status.
-STATUSES = {"unanswered": 0, "accepted": 1, "declined": 2}
-UNANSWERED, ACCEPTED, DECLINED = STATUSES.values()
+UNANSWERED, ACCEPTED, DECLINED = 0, 1, 2
+STATUSES = {"unanswered": UNANSWERED, "accepted": ACCEPTED, "declined": DECLINED}
 
 
 @dataclass(frozen=True)
@@ -153,7 +153,7 @@ def is_answer() -> Column:
 
 
 def one_per_id(model: Model, staged: DataFrame, through: str | None = None) -> DataFrame:
-    """The least row of each non-null id, with the model's columns up to and including ``through``."""
+    """The least row of each non-null id, with the model's columns as far as ``through``."""
     names = model.staged_names
     return least_rows(staged, model.key, names[1 : names.index(through or names[-1]) + 1])
 

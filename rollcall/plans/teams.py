@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.times import date_of
+from rollcall.functions.times import date_of, day
 from rollcall.operators.graphs import both_ways, connected_components, undirected
 from rollcall.operators.intervals import active_keys_by_day, count_overlaps
 from rollcall.operators.keys import least_value
@@ -37,6 +39,24 @@ def hosting_periods(events: DataFrame) -> DataFrame:
     )
 
 
+def find_dormant(events: DataFrame, as_of: date, min_days: int, gaps: float) -> DataFrame:
+    """The teams with nothing scheduled that have been silent for unusually long.
+
+    That is more than ``min_days``, and more than ``gaps`` times the team's own mean gap between
+    days with an event, so that a team which meets twice a year is not called dormant in between.
+    """
+    days = events.select("team_id", date_of("event_start_time").alias("day")).dropna().distinct()
+    mean_gap = F.try_divide(F.datediff(F.max("day"), F.min("day")), F.count("*") - 1)
+    rhythm = days.groupBy("team_id").agg(
+        F.count("*").alias("event_days"),
+        F.max("day").alias("last_event_date"),
+        mean_gap.alias("mean_gap_days"),
+        F.datediff(day(as_of), F.max("day")).alias("days_silent"),
+    )
+    unusual = F.greatest(F.lit(min_days), gaps * F.col("mean_gap_days"))
+    return rhythm.where(F.col("days_silent") > unusual)
+
+
 def scorecard(
     teams: DataFrame, memberships: DataFrame, events: DataFrame, rsvps: DataFrame
 ) -> DataFrame:
@@ -46,13 +66,14 @@ def scorecard(
     hosting = hosted.groupBy("team_id").agg(
         F.count("*").alias("event_count"), F.max("event_start_time").alias("last_event_start")
     )
+    answering_member = F.when(is_answer(), F.col("membership_id"))
     answering = (
         lookup(rsvps.where(has_status()), hosted, "event_id", "inner")
         .groupBy("team_id")
         .agg(
             F.count("*").alias("invited"),
             F.count_if(F.col("rsvp_status_code") == ACCEPTED).alias("accepted"),
-            F.count_distinct(F.when(is_answer(), F.col("membership_id"))).alias("answering_members"),
+            F.count_distinct(answering_member).alias("answering_members"),
         )
     )
     return with_rate(
@@ -86,7 +107,8 @@ def invite_coverage(events: DataFrame, memberships: DataFrame, rsvps: DataFrame)
 
     hot = HotKeys.of(rsvps, *PAIR)
     pairs = lookup(rsvps.select(*PAIR).dropna().distinct(), scheduled, "event_id", "inner", hot)
-    pairs = lookup(pairs, members.withColumnRenamed("team_id", "own_team"), "membership_id", hot=hot)
+    own_teams = members.withColumnRenamed("team_id", "own_team")
+    pairs = lookup(pairs, own_teams, "membership_id", hot=hot)
     is_covered = (F.col("own_team") == F.col("team_id")) & (
         F.col("joined_time") <= F.col("event_start_time")
     )
@@ -126,7 +148,8 @@ def find_networks(rsvps: DataFrame, events: DataFrame, memberships: DataFrame) -
     hosts = least_value(events, "event_id", "team_id")
     homes = least_value(memberships, "membership_id", "team_id").toDF("membership_id", "own_team")
     accepted = rsvps.where(F.col("rsvp_status_code") == ACCEPTED).select(*PAIR)
-    visits = lookup(lookup(accepted, hosts, "event_id", "inner", hot), homes, PAIR[1], "inner", hot)
+    visits = lookup(accepted, hosts, "event_id", "inner", hot)
+    visits = lookup(visits, homes, "membership_id", "inner", hot)
     links = materialize(undirected(visits.select("team_id", "own_team")))
 
     networks = connected_components(links)
@@ -155,6 +178,17 @@ def rolling_active_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.drop("within_day").withColumnRenamed("day", "activity_date")
 
 
+def dormant_teams(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = date(2025, 1, 1),
+    min_days: int = 28,
+    gaps: float = 3.0,
+) -> DataFrame:
+    """The teams that have stopped holding events, judged by their own earlier rhythm."""
+    return find_dormant(Staged(spark, data_dir).events, as_of, min_days, gaps)
+
+
 def team_scorecard(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store one reporting row per team, combining its members, events and RSVPs."""
     staged = Staged(spark, data_dir)

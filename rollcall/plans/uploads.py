@@ -15,7 +15,7 @@ from rollcall.functions.casts import parse
 from rollcall.operators.keys import stack
 from rollcall.plans.staging import EVENTS, MODELS, Model
 from rollcall.session import small_frame
-from rollcall.sources.csv_files import MISSING_TOKENS, CsvFile, listed_uploads
+from rollcall.sources.csv_files import MISSING_TOKENS, CsvFile, listed_upload, listed_uploads
 from rollcall.sources.store import Store
 
 _INFERRED = (
@@ -79,7 +79,7 @@ def unconvertible_values(file: CsvFile, model: Model) -> DataFrame:
 
 def csv_read_events_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded events file in a declared schema, with tokens such as ``NA`` read as null."""
-    file = listed_uploads(Store(spark, data_dir))[f"{EVENTS.source}.csv"]
+    file = listed_upload(Store(spark, data_dir), EVENTS.source)
     columns = [*EVENTS.columns[:2], ("title", "title", "string"), *EVENTS.columns[2:]]
     typed = file.as_typed({raw: target for raw, _, target in columns})
     return typed.toDF(*(staged for _, staged, _ in columns))
@@ -100,7 +100,7 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str, target: str | None =
 
 def check_castable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded values that do not convert to their staged type."""
-    files = {file.table_name: file for file in listed_uploads(Store(spark, data_dir)).values()}
+    files = listed_uploads(Store(spark, data_dir))
     findings = (unconvertible_values(files[m.source], m) for m in MODELS if m.source in files)
     return _stack_or_none(spark, findings, _UNCONVERTIBLE)
 

@@ -17,14 +17,15 @@ from rollcall.sources.store import Store
 # The spellings of "no value" that typed reads and type inference accept.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
-_SUFFIX = ".csv"
+SUFFIX = ".csv"
+
 _MAX_LISTED_FILES = 10_000
 _ROWS_PER_PARTITION_ID = 2**33
 
 
 def is_upload(file_name: str) -> bool:
     """Whether a path within the upload folder names a CSV file at its top level."""
-    return file_name.endswith(_SUFFIX) and "/" not in file_name
+    return file_name.endswith(SUFFIX) and "/" not in file_name
 
 
 @dataclass(frozen=True)
@@ -35,24 +36,17 @@ class CsvFile:
     header: str
     lines: DataFrame
 
-    @property
-    def table_name(self) -> str:
-        return self.name.removesuffix(_SUFFIX)
-
     @property
     def columns(self) -> list[str]:
         if not self.header:
             raise ValueError(f"{self.name} has no header")
         return next(csv.reader([self.header]))
 
-    def is_loadable(self) -> Column:
-        line = F.col("line_text")
-        return (line != "") & fits(line, len(self.columns))
-
     def split(self) -> DataFrame:
         """The loadable lines, with the ``fields`` from which ``value`` picks."""
-        loadable = self.lines.where(self.is_loadable())
-        return loadable.withColumn("fields", split_fields(F.col("line_text")))
+        line = F.col("line_text")
+        loadable = self.lines.where((line != "") & fits(line, len(self.columns)))
+        return loadable.withColumn("fields", split_fields(line))
 
     def value(self, column: str, missing: Sequence[str] = ()) -> Column:
         """The text under a header name. A name that the header lacks is an error."""
@@ -101,38 +95,45 @@ def open_csv(spark: SparkSession, path: str) -> CsvFile:
     pieces = [path]
     if files.is_folder(path):
         pieces = [f"{path}/{name}" for name in files.names(path) if name[0] not in "._"]
-    header = files.first_line(pieces[0]) if pieces else ""
+    elif path.rpartition("/")[2][0] in "._":
+        raise ValueError(f"Spark would skip {path} as a hidden file; rename it")
+    if not pieces:
+        raise ValueError(f"{path} is an empty folder")
 
     # A file's first split is its largest, so it opens a partition, whose row numbers start at 0.
     # Going by position keeps a later line that happens to equal the header.
     is_header = (F.col("_metadata.file_block_start") == 0) & (
         F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID == 0
     )
-    first = spark.read.text([literal_path(piece) for piece in pieces[:1]])
-    lines = first.select("value", is_header.alias("is_header")).where(~F.col("is_header"))
-    lines = lines.select("value")
-    if pieces[1:]:
-        lines = lines.union(spark.read.text([literal_path(piece) for piece in pieces[1:]]))
-    return CsvFile(path.rpartition("/")[2], header, lines.toDF("line_text"))
-
-
-def listed_headers(store: Store) -> dict[str, str]:
-    """The header of each uploaded CSV file that the table ``csv_files`` lists."""
-    listed = store.read("csv_files").select("file_name", "header_text").take(_MAX_LISTED_FILES + 1)
-    if len(listed) > _MAX_LISTED_FILES:
-        raise ValueError(f"An upload may list at most {_MAX_LISTED_FILES} files")
-    return {name: header for name, header in sorted(listed) if is_upload(name)}
+    first, *rest = map(literal_path, pieces)
+    marked = spark.read.text(first).select("value", is_header.alias("is_header"))
+    lines = marked.where(~F.col("is_header")).select("value")
+    if rest:
+        lines = lines.union(spark.read.text(rest))
+    return CsvFile(path.rpartition("/")[2], files.first_line(pieces[0]), lines.toDF("line_text"))
 
 
 def listed_uploads(store: Store, lines: DataFrame | None = None) -> dict[str, CsvFile]:
-    """The files of an upload that is kept as the tables ``csv_files`` and ``csv_lines``.
+    """The files, by table name, of an upload kept as the tables ``csv_files`` and ``csv_lines``.
 
     ``lines`` stands in for ``csv_lines``, and may be a stream.
     """
+    listed = store.read("csv_files").select("file_name", "header_text").take(_MAX_LISTED_FILES + 1)
+    if len(listed) > _MAX_LISTED_FILES:
+        raise ValueError(f"An upload may list at most {_MAX_LISTED_FILES} files")
     lines = store.read("csv_lines") if lines is None else lines
     return {
-        name: CsvFile(
+        name.removesuffix(SUFFIX): CsvFile(
             name, header, lines.where(F.col("file_name") == name).select("line_id", "line_text")
         )
-        for name, header in listed_headers(store).items()
+        for name, header in sorted(listed)
+        if is_upload(name)
     }
+
+
+def listed_upload(store: Store, table: str, lines: DataFrame | None = None) -> CsvFile:
+    """The one of ``listed_uploads`` that holds a table. It is an error if there is none."""
+    files = listed_uploads(store, lines)
+    if table not in files:
+        raise FileNotFoundError(f"The upload has no file {table}{SUFFIX}")
+    return files[table]

@@ -30,8 +30,13 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names directly inside ``folder``; none if it is absent."""
-        listing = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
-        return sorted(status.getPath().getName() for status in listing)
+        if not self.exists(folder):
+            return []
+        # Joining the listing inside the JVM saves two calls for each entry.
+        listing = self._system.listStatus(self._path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        wrapped = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return sorted(p.rpartition("/")[2] for p in wrapped.mkString("\0").split("\0") if p)
 
     def modified(self, path: str) -> int:
         """When a file or folder last changed, in milliseconds since 1970."""

@@ -26,6 +26,7 @@ NO_VALUE = "none"
 
 _PARTITION = "rollcall_partition"
 _BUCKET_BYTES = 256 * 2**20
+_MAX_BUCKETS = 4_096
 _MAX_FOLDERS_PER_PARTITION = 32
 _DATE_PREFIX_LENGTH = {"year": 4, "month": 7, "day": 10}
 
@@ -41,8 +42,8 @@ def by_hash(column: str, buckets: int) -> str | None:
 
 
 def buckets_for(size_in_bytes: int) -> int:
-    """How many buckets keep a table of this size cheap to rewrite piece by piece."""
-    return max(1, math.ceil(size_in_bytes / _BUCKET_BYTES))
+    """How many buckets suit a table of this size. A large bucket is simply several files."""
+    return min(max(1, math.ceil(size_in_bytes / _BUCKET_BYTES)), _MAX_BUCKETS)
 
 
 @dataclass(frozen=True)
@@ -206,9 +207,10 @@ class Table:
         return [f"{data}/{name}" for name in self._files.names(data) if name not in used]
 
     def _read(self, commit: Commit, partitions: Collection[str]) -> DataFrame:
-        folders = [each for name in sorted(set(partitions)) for each in commit.folders.get(name, [])]
+        names = sorted(commit.folders.keys() & set(partitions))
+        paths = [f"{self.path}/{folder}" for name in names for folder in commit.folders[name]]
         reader = self.spark.read.schema(StructType.fromJson(commit.schema))
-        return reader.parquet(*(literal_path(f"{self.path}/{each}") for each in folders))
+        return reader.parquet(*map(literal_path, paths))
 
     def _layout(self, commit: Commit) -> str | None:
         return commit.partition_by if commit.schema else self._partition_by

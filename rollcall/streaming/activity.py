@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import date, timedelta
 
@@ -48,7 +49,7 @@ def count_traffic(changes: DataFrame) -> DataFrame:
 
 
 def find_sessions(changes: DataFrame, gap: timedelta, hot: HotKeys | None = None) -> DataFrame:
-    """Group each member's distinct changes into sittings that no pause longer than ``gap`` breaks."""
+    """Group each member's distinct changes into sittings; a pause over ``gap`` ends one."""
     time = F.col("changed_at")
     opens = F.coalesce(time - F.col("previous_time") > F.lit(gap), F.lit(True)).cast("int")
     return (
@@ -113,23 +114,26 @@ class MemberSessions(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.log.append(batch)
-        reach = batch.groupBy("membership_id").agg(
-            (F.min("changed_at") - F.lit(self.gap)).alias("since")
-        )
-        partitions = self.output.partitions_between(_first_date(reach)) if self.output.exists else []
-        kept = None
-        if partitions:
-            marked = materialize(lookup(self.output.read(partitions), reach, "membership_id"))
-            is_reopened = (F.col("session_end") >= F.col("since")).eqNullSafe(True)
-            kept = marked.where(~is_reopened).drop("since")
-            reopened = marked.where(is_reopened).select("membership_id", "session_start")
-            reach = reach.union(reopened).groupBy("membership_id").agg(F.min("since").alias("since"))
-
+        earliest = F.min("changed_at") - F.lit(self.gap)
+        reach = batch.groupBy("membership_id").agg(earliest.alias("since"))
+        if not self.output.exists:
+            self.output.replace(self._rebuild(reach))
+            return
+
+        partitions = self.output.partitions_between(_first_date(reach))
+        recent = materialize(lookup(self.output.read(partitions), reach, "membership_id"))
+        is_reopened = (F.col("session_end") >= F.col("since")).eqNullSafe(True)
+        reopened = recent.where(is_reopened).select("membership_id", "session_start")
+        reach = reach.union(reopened).groupBy("membership_id").agg(F.min("since").alias("since"))
+        kept = recent.where(~is_reopened).drop("since")
+        self.output.replace_partitions(kept.unionByName(self._rebuild(reach)), partitions)
+
+    def _rebuild(self, reach: DataFrame) -> DataFrame:
+        """The sessions in each member's logged changes from its ``since`` on."""
         logged = self.log.table.read(self.log.table.partitions_between(_first_date(reach)))
         hot = HotKeys.of(logged, "membership_id")
         changes = lookup(logged, reach, "membership_id", "inner", hot)
-        fresh = find_sessions(changes.where(F.col("changed_at") >= F.col("since")), self.gap, hot)
-        self.output.replace_partitions(fresh if kept is None else kept.unionByName(fresh), partitions)
+        return find_sessions(changes.where(F.col("changed_at") >= F.col("since")), self.gap, hot)
 
 
 class DeclinesAfterEdits(StreamJob):
@@ -154,7 +158,7 @@ class DeclinesAfterEdits(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.log.append(batch)
-        reach = -(-self.within // timedelta(days=1))
+        reach = math.ceil(self.within / timedelta(days=1))
         days = _shifted(self.log.table.partitions_of(batch), range(reach + 1))
         declines = self.log.table.read(days).where(~F.col("is_edit")).drop("is_edit")
         edits = self.log.table.read(_shifted(days, range(-reach, 1))).where("is_edit")

@@ -13,7 +13,7 @@ from rollcall.operators.skew import HotKeys, flag_known
 from rollcall.plans.rollup import KEYS, RollupTable, among, count_per_member, sum_over_members
 from rollcall.plans.staging import RSVPS, Staged, has_status
 from rollcall.session import materialize
-from rollcall.sources.csv_files import CsvFile, listed_uploads
+from rollcall.sources.csv_files import CsvFile, listed_upload
 from rollcall.sources.store import Store
 from rollcall.sources.table import by_date
 from rollcall.streaming.job import (
@@ -104,7 +104,7 @@ def stream_csv_rsvp_ingest(
 ) -> DataFrame:
     """Ingest the lines of the uploaded RSVP file as they land, and return what became of each."""
     source = Store(spark, data_dir)
-    file = listed_uploads(source, arriving(source, "csv_lines", pace))[f"{RSVPS.source}.csv"]
+    file = listed_upload(source, RSVPS.source, arriving(source, "csv_lines", pace))
     job = RsvpIngest(Store(spark, target), file)
     job.run(file.lines, pace)
     return job.outcomes()

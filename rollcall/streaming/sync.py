@@ -92,9 +92,10 @@ class LiveTally(StreamJob):
         status = F.col("rsvp_status")
         kinds = {name: status == code for name, code in STATUSES.items()}
         kinds["other"] = status.isNull() | ~status.isin(*STATUSES.values())
-        sums = (F.sum(F.when(kind, F.col("sign")).otherwise(0)).alias(n) for n, kind in kinds.items())
+        signed = {name: F.when(kind, F.col("sign")).otherwise(0) for name, kind in kinds.items()}
+        per_event = moves.where(~is_delete()).groupBy("event_id")
+        difference = per_event.agg(*(F.sum(sign).alias(name) for name, sign in signed.items()))
         # The tally goes first, because the old entries are gone once the changes are merged.
-        difference = moves.where(~is_delete()).groupBy("event_id").agg(*sums)
         add_batch_counts(self.output, difference, ["event_id"], batch_id)
         self.standing.merge(changes)
 

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 from tests.made_up import COLUMNS
 
+_CREATED = "2024-02-20 09:00:00"
 _LOADED = datetime(2024, 3, 3)
 
 TABLES = {
@@ -17,9 +18,9 @@ TABLES = {
         ("m3", "t9", "member", "2024-01-10 12:00:00"),
     ],
     "team_events": [
-        ("e1", "t1", "2024-03-05 10:00:00", "2024-03-05 12:00:00", 59.9, 10.7, "2024-02-20 09:00:00"),
-        ("e2", "t2", "2024-03-05 22:00:00", "2024-03-07 00:00:00", None, None, "2024-02-21 09:00:00"),
-        ("e3", "t1", "2024-03-09 10:00:00", "2024-03-08 10:00:00", 60.4, 5.3, "2024-02-22 09:00:00"),
+        ("e1", "t1", "2024-03-05 10:00:00", "2024-03-05 12:00:00", 59.9, 10.7, _CREATED),
+        ("e2", "t2", "2024-03-05 22:00:00", "2024-03-07 00:00:00", None, None, _CREATED),
+        ("e3", "t1", "2024-03-09 10:00:00", "2024-03-08 10:00:00", 60.4, 5.3, _CREATED),
     ],
     "event_rsvps": [
         ("r1", "e1", "m1", 1, "2024-03-01 09:00:00", _LOADED),
@@ -40,10 +41,12 @@ ROLLUP = [
     ("e9", date(2024, 3, 1), 0, 0, 0, 0, 0, 0),
 ]
 
-CSV_FILES = {
-    f"{name}.csv": "\n".join(
-        ",".join("" if value is None else str(value) for value in row)
-        for row in [COLUMNS[name], *rows]
-    ).replace(",loaded_at", "").replace(f",{_LOADED}", "")
-    for name, rows in TABLES.items()
-}
+
+def _as_csv(name: str) -> str:
+    """The table as the source exports it, without the loader's own column."""
+    header = [column for column in COLUMNS[name] if column != "loaded_at"]
+    records = [header, *(row[: len(header)] for row in TABLES[name])]
+    return "\n".join(",".join("" if v is None else str(v) for v in record) for record in records)
+
+
+CSV_FILES = {f"{name}.csv": _as_csv(name) for name in TABLES}

@@ -29,7 +29,7 @@ def messy_data(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def skewed_spark(spark) -> SparkSession:
-    """A session that acts as on huge tables: few rows make a key hot, and no task is merged away."""
+    """A session as on huge tables: few rows make a key hot, and no task is merged away."""
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS, "12")
     session.conf.set("spark.sql.shuffle.partitions", "4")

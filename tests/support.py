@@ -17,7 +17,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 import rollcall
-from rollcall.expected import expected_sql
+from rollcall.expected import complete_sql, expected_sql
 from rollcall.session import RECOMMENDED_SETTINGS
 from rollcall.sources.table import Table
 
@@ -74,6 +74,12 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exactly(data_dir: str | Path, sql: str) -> list[tuple]:
+    """DuckDB's answer to a statement, which may use the shared staged tables."""
+    with duck(data_dir) as connection:
+        return connection.execute(complete_sql(sql)).fetchall()
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset. NaN equals itself, and floats are compared to nine decimals."""
 

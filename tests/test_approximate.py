@@ -7,12 +7,11 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.expected import complete_sql
 from rollcall.operators.sketches import dominant_values, surely_absent
 from rollcall.plans.answers import approx_response_delay_quantiles
 from rollcall.plans.audits import SKEW_PRONE_COLUMNS, approx_dominant_keys, approx_orphan_screen
 from rollcall.plans.members import approx_active_members
-from tests.support import bag, duck, plan_of
+from tests.support import bag, exactly, plan_of
 
 
 @pytest.fixture(params=["messy", "sample"])
@@ -20,15 +19,11 @@ def data_dir(request, messy_data, sample_data):
     return messy_data if request.param == "messy" else str(sample_data / "sf0.1")
 
 
-def exactly(data_dir, sql):
-    with duck(data_dir) as connection:
-        return connection.execute(complete_sql(sql)).fetchall()
-
-
 def test_active_members(spark, data_dir):
     exact = exactly(
         data_dir,
-        """SELECT kind, CAST(date_trunc(kind, responded_date) AS DATE), count(DISTINCT membership_id)
+        """SELECT kind, CAST(date_trunc(kind, responded_date) AS DATE),
+            count(DISTINCT membership_id)
         FROM (SELECT *, unnest(['week', 'month']) AS kind FROM staged_rsvps)
         WHERE rsvp_status IN (1, 2) AND membership_id IS NOT NULL AND responded_date IS NOT NULL
         GROUP BY 1, 2""",
@@ -85,7 +80,8 @@ def test_orphan_screen(spark, data_dir):
         exactly(
             data_dir,
             """SELECT membership_id, count(*) FROM event_rsvps
-            ANTI JOIN memberships USING (membership_id) WHERE membership_id IS NOT NULL GROUP BY 1""",
+            ANTI JOIN memberships USING (membership_id)
+            WHERE membership_id IS NOT NULL GROUP BY 1""",
         )
     )
     reported = bag(approx_orphan_screen(spark, data_dir))

@@ -97,7 +97,7 @@ def test_splitting_again_replaces_the_clean_table_and_the_quarantine(
     for data_dir in (messy_data, club_data):
         rsvp_quarantine_split(spark, data_dir, str(tmp_path))
     stored = Store(spark, str(tmp_path))
-    assert bag(stored.read("clean_rsvps").select("event_rsvp_id")) == bag([("r1",), ("r2",), ("r4",)])
+    assert sorted(row[0] for row in stored.read("clean_rsvps").collect()) == ["r1", "r2", "r4"]
     assert dict(stored.read("quarantined_rsvps").select("event_rsvp_id", "outcome").collect()) == {
         "r3": "null_value",
         "r5": "unknown_member",

@@ -1,10 +1,12 @@
 """Every job that SQL can state returns what that SQL returns."""
 
+import re
+
 import pytest
 
 from rollcall.catalog import JOBS
 from tests import made_up
-from tests.support import assert_matches_sql, in_background, sql_of
+from tests.support import assert_matches_sql, in_background, plan_of, sql_of
 
 EXACT_JOBS = [name for name in JOBS if sql_of(name)]
 
@@ -28,7 +30,9 @@ JOBS_TRIED_ON_NOTHING = [
 
 def comparisons(spark, data_dir, request):
     def compare(job):
-        assert_matches_sql(JOBS[job](spark, str(data_dir)), data_dir, sql_of(job))
+        result = JOBS[job](spark, str(data_dir))
+        assert_matches_sql(result, data_dir, sql_of(job))
+        assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
 
     yield from in_background(spark, compare, request)
 

@@ -17,3 +17,9 @@ def test_a_stopped_job_resumes_and_a_finished_one_changes_nothing(
         JOBS[job](spark, messy_data, str(tmp_path))
     for _ in range(2):
         assert_matches_sql(JOBS[job](spark, messy_data, str(tmp_path)), messy_data, sql_of(job))
+
+
+def test_the_past_is_restored_from_the_lake(spark, messy_data, tmp_path):
+    JOBS["land_raw_batches"](spark, messy_data, str(tmp_path))
+    restored = JOBS["restore_rsvps_as_of"](spark, messy_data, lake=str(tmp_path))
+    assert_matches_sql(restored, messy_data, sql_of("restore_rsvps_as_of"))

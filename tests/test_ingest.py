@@ -66,10 +66,11 @@ def test_every_short_line_is_split_as_a_plain_reader_would(spark):
 
 
 def test_a_folder_is_loaded_as_text_and_loading_again_changes_nothing(spark, tmp_path):
+    lines = ["id,a.b", "007,NA", "", " ", "id,a.b", '"x""y",', "1,2,3", '"open']
     folder = write_files(
         tmp_path / "upload",
         {
-            "teams.csv": '﻿id,a.b\r\n007,NA\r\n\r\n \r\nid,a.b\r\n"x""y",\r\n1,2,3\r\n"open\r\n',
+            "teams.csv": "\ufeff" + "".join(f"{line}\r\n" for line in lines),
             "seasons.csv": "season\n",
             "big.csv/00": "n\n1\n",
             "big.csv/01": "2\nn\n",
@@ -110,9 +111,10 @@ def test_no_files_means_no_work(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_failed_file_fails_the_job_and_is_named(spark, tmp_path):
-    folder = write_files(tmp_path / "upload", {"headless.csv": ""})
-    with pytest.raises(LoadError, match="headless"):
+@pytest.mark.parametrize(("table", "text"), [("headless", ""), ("_hidden", "n\n1\n")])
+def test_a_failed_file_fails_the_job_and_is_named(spark, tmp_path, table, text):
+    folder = write_files(tmp_path / "upload", {f"{table}.csv": text})
+    with pytest.raises(LoadError, match=f"the table {table}"):
         upload_folder(folder, Store(spark, str(tmp_path / "target")))
 
 
@@ -169,6 +171,7 @@ def test_the_whole_chain_resumes_after_stops_and_starts_over_for_a_new_upload(sp
     assert (len(report.results), sum(n > 0 for _, n in report.results)) == (39, 12)
 
     header = club.CSV_FILES["event_rsvps.csv"].splitlines()[0]
-    write_files(tmp_path / "upload", {"event_rsvps.csv": f"{header}\nr,e,m,+2,2024-05-01T00:00:00Z"})
+    replaced = f"{header}\nr,e,m,+2,2024-05-01T00:00:00Z"
+    write_files(tmp_path / "upload", {"event_rsvps.csv": replaced})
     run_all(spark, folder, target)
     assert bag(rollup.read()) == bag([("e", date(2024, 5, 1), 0, 0, 1, 0, 0, 1)])

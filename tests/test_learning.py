@@ -7,10 +7,9 @@ import numpy as np
 import pytest
 
 from rollcall.catalog import JOBS
-from rollcall.expected import complete_sql
 from rollcall.sources.store import Store
 from tests import made_up
-from tests.support import bag, duck, in_background
+from tests.support import bag, exactly, in_background
 
 MESSY = made_up.messy_tables(seed=1)
 
@@ -22,11 +21,6 @@ PREDICTIONS = {
 }
 
 
-def exactly(data_dir, sql):
-    with duck(data_dir) as connection:
-        return connection.execute(complete_sql(sql)).fetchall()
-
-
 def area_under_roc(labels, scores):
     positives, negatives = scores[labels][:, None], scores[~labels][None, :]
     return ((positives > negatives) + 0.5 * (positives == negatives)).mean()
@@ -60,7 +54,8 @@ def test_acceptance_is_predicted_for_the_later_pairs(spark, sample, target):
     rows = result.toPandas()
     area = area_under_roc(rows.accepted.values, rows.accept_probability.values)
     assert area > 0.7
-    assert target.table("rsvp_acceptance").notes["quality"] == {"area_under_roc": pytest.approx(area)}
+    reported = target.table("rsvp_acceptance").notes["quality"]
+    assert reported == pytest.approx({"area_under_roc": area})
 
 
 def test_returns_are_predicted_for_the_earlier_members(spark, sample):
@@ -105,7 +100,8 @@ def test_active_teams_are_forecast_within_a_fifth(spark, sample_data):
     assert dict(zip(rows.forecast_date, rows.actual_teams)) == dict(
         exactly(
             data_dir,
-            """SELECT CAST(event_start_time AS DATE) AS day, count(DISTINCT team_id) FROM staged_events
+            """SELECT CAST(event_start_time AS DATE) AS day, count(DISTINCT team_id)
+            FROM staged_events
             WHERE day BETWEEN DATE '2024-12-01' AND DATE '2024-12-28' GROUP BY 1""",
         )
     )
@@ -114,7 +110,7 @@ def test_active_teams_are_forecast_within_a_fifth(spark, sample_data):
 
 def test_most_held_out_events_are_placed_nearby(spark, sample, target):
     rows = JOBS["impute_event_coordinates"](spark, sample, target.folder).toPandas()
-    truth = {e: p for e, *p in exactly(sample, "SELECT event_id, latitude, longitude FROM one_event")}
+    truth = dict(exactly(sample, "SELECT event_id, [latitude, longitude] FROM one_event"))
     held_out = rows[rows.held_out]
     true_positions = np.array([truth[event] for event in held_out.event_id]).T
     near = (kilometres(*true_positions, held_out.est_latitude, held_out.est_longitude) <= 25).mean()
@@ -140,7 +136,11 @@ def test_a_position_falls_back_from_team_to_country_to_anywhere(spark, tmp_path)
     }
     result = JOBS["impute_event_coordinates"](spark, made_up.write_tables(tmp_path, tables))
     assert bag(result) == bag(
-        [("held out", True, 59.9, 10.7), ("placeholder", False, 59.9, 10.7), ("teamless", False, 6.5, 3.4)]
+        [
+            ("held out", True, 59.9, 10.7),
+            ("placeholder", False, 59.9, 10.7),
+            ("teamless", False, 6.5, 3.4),
+        ]
     )
 
 

@@ -45,8 +45,7 @@ def test_copies_of_one_row_are_spread_over_tasks(skewed_spark, skewed_rows):
     dimension = small_frame(skewed_spark, [("hot", 1)], "key string, n int")
     hot_rows = F.col("key") == "hot"
     assert largest_share(skewed_rows.join(dimension, "key", "left").where(hot_rows)) == 1
-    salted = materialize(lookup(skewed_rows, dimension, "key").withColumn("task", F.spark_partition_id()))
-    assert salted.where(hot_rows).select("task").distinct().count() > 1
+    assert largest_share(lookup(skewed_rows, dimension, "key").where(hot_rows)) < 1
 
     timelines = Timelines.of(skewed_rows.dropna().withColumn("time", F.lit(1)), "key", ["time"])
     assert timelines.sliced.groupBy("_slice").count().agg(F.max("count")).first()[0] <= 100
@@ -59,8 +58,9 @@ def test_sliced_timelines_equal_a_scan_in_order(skewed_spark):
         for n in draw.sample(range(300), 300)
     ]
     value = F.col("value")
+    stored = materialize(small_frame(skewed_spark, rows, "key string, n int, value int"))
     result = (
-        Timelines.of(materialize(small_frame(skewed_spark, rows, "key string, n int, value int")), "key", ["n"])
+        Timelines.of(stored, "key", ["n"])
         .previous("previous", value)
         .where(F.col("n") % 7 != 0)
         .total_before("total", value)

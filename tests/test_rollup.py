@@ -11,13 +11,7 @@ from rollcall.session import small_frame
 from rollcall.sources.captured import Replica
 from rollcall.sources.store import Store
 from tests import club
-from tests.support import (
-    assert_matches_sql,
-    bag,
-    plan_of,
-    sql_of,
-    stopped_before_commit,
-)
+from tests.support import assert_matches_sql, bag, plan_of, sql_of, stopped_before_commit
 
 RAW = (
     "event_rsvp_id string, event_id string, membership_id string,"
@@ -30,7 +24,10 @@ LATE = ("r9", "e2", "m1", 1, "2024-03-01 11:00:00")
 SECOND = [row for row in FIRST if row[0] != "r5"] + [MOVED, ON_THE_LAST_DAY, LATE]
 
 UNCHANGED = [club.ROLLUP[0], *club.ROLLUP[3:]]
-RECOMPUTED = [("e1", date(2024, 3, 2), 0, 1, 1, 0, 1, 1), ("e2", date(2024, 3, 4), 0, 1, 0, 0, 1, 0)]
+RECOMPUTED = [
+    ("e1", date(2024, 3, 2), 0, 1, 1, 0, 1, 1),
+    ("e2", date(2024, 3, 4), 0, 1, 0, 0, 1, 0),
+]
 STALE_KEY = club.ROLLUP[2]
 LATE_KEY = ("e2", date(2024, 3, 1), 0, 1, 0, 0, 1, 0)
 
@@ -83,7 +80,8 @@ def test_without_a_stored_date_all_rows_are_read(spark, tmp_path):
 
 def test_a_delivery_may_be_stopped_repeated_or_late(spark, rollup, tmp_path):
     def delivery(*changes):
-        return small_frame(spark, changes, f"change_seq long, op string, changed_at timestamp_ntz, {RAW}")
+        captured = "change_seq bigint, op string, changed_at timestamp_ntz"
+        return small_frame(spark, changes, f"{captured}, {RAW}")
 
     rsvps = Replica(Store(spark, str(tmp_path)), "rsvps", RSVPS.key, buckets=4)
     rsvps.load_once(small_frame(spark, FIRST, RAW))

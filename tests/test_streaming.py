@@ -12,7 +12,7 @@ from rollcall.sources.table import Table
 from rollcall.streaming.activity import TrafficWindows
 from rollcall.streaming.job import SCHEMAS, Pace, StreamJob, arriving
 from tests import made_up
-from tests.support import Stopped, assert_matches_sql, bag, duck, in_background, sql_of
+from tests.support import Stopped, assert_matches_sql, bag, exactly, in_background, sql_of
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 TABLES = made_up.messy_tables(seed=2)
@@ -23,11 +23,11 @@ def write_arrivals(folder, job):
 
     The third files are held back; calling the returned function delivers them.
     """
-    is_full_load = {"event_rsvps": job == "stream_rsvp_cdc_sync"}
+    streamed = set(SCHEMAS) - ({"event_rsvps"} if job == "stream_rsvp_cdc_sync" else set())
     held_back = []
     for name, rows in TABLES.items():
         path = folder / f"{name}.parquet"
-        if name not in SCHEMAS or is_full_load.get(name):
+        if name not in streamed:
             made_up.write_rows(path, name, rows)
             continue
         shuffled = random.Random(name).sample(rows, len(rows))
@@ -90,8 +90,7 @@ def troubled_runs(spark, tmp_path_factory, stopped_at_every_step, request):
         deliver_the_rest()
         assert_matches_sql(JOBS[job](spark, str(source), target), source, sql_of(job))
         if job == "stream_rsvp_cdc_sync":
-            with duck(source) as connection:
-                distinct = connection.execute("SELECT DISTINCT * FROM rsvp_changes").fetchall()
+            distinct = exactly(source, "SELECT DISTINCT * FROM rsvp_changes")
             assert bag(Store(spark, target).read("rsvp_change_log")) == bag(distinct)
 
     yield from in_background(spark, run_and_compare, request)
