@@ -63,8 +63,9 @@ def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the stored RSVP rollup up to date, incrementally unless told otherwise."""
-    rollup = RollupTable(Store(spark, args.target), args.grain)
-    refresh.build(Staged(spark, args.raw), rollup, args.full_refresh, args.lookback_days)
+    staged = Staged(spark, args.raw)
+    rollup = RollupTable.for_source(staged.store, Store(spark, args.target), args.grain)
+    refresh.build(staged, rollup, args.full_refresh, args.lookback_days)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,8 +135,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument(
             "--grain",
             choices=["day", "month", "year"],
-            default="month",
-            help="how a full build partitions the rollup",
+            help="how a full build partitions the rollup; by default as suits the data's size",
         )
 
     jobs = command(_job).add_subparsers(dest="name", required=True, metavar="NAME")

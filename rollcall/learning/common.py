@@ -54,7 +54,7 @@ def fit_and_score(
     )
     training = vectors.where("is_training").select("features", F.col(label).cast("double"))
     path = f"{store.folder}/_models/{name}/{uuid.uuid4().hex}"
-    LogisticRegression(regParam=1e-3, maxIter=30).fit(blanks.union(training)).save(path)
+    LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(blanks.union(training)).save(path)
     log.info("Saved the model of %s to %s", name, path)
 
     scored = LogisticRegressionModel.load(path).transform(vectors.where(~F.col("is_training")))

@@ -11,6 +11,7 @@ from rollcall.plans.staging import ACCEPTED, Staged
 from rollcall.session import materialize
 
 _PASSES_PER_CHECKPOINT = 2
+_MIN_PAIRS_PER_TASK = 50_000
 
 
 def adjust_attendance(rsvps: DataFrame, passes: int = 10, shrinkage: float = 5) -> DataFrame:
@@ -24,14 +25,15 @@ def adjust_attendance(rsvps: DataFrame, passes: int = 10, shrinkage: float = 5)
         raise ValueError("At least one pass is needed")
     accepts = (F.col("rsvp_status_code") == ACCEPTED).cast("int")
     pairs = materialize(invitations(rsvps).groupBy(*PAIR).agg(F.max(accepts).alias("outcome")))
-    overall = pairs.agg(F.avg("outcome")).first()[0] or 0.0
+    count, overall = pairs.agg(F.count("*"), F.coalesce(F.avg("outcome"), F.lit(0.0))).first()
 
     # The pairs are partitioned and sorted once for each side, so that a pass shuffles only sums
     # and effects. If an executor is lost, its part is rebuilt from the stored pairs.
     hot = HotKeys.of(pairs, *PAIR)
+    tasks = min(shuffle_partitions(pairs), count // _MIN_PAIRS_PER_TASK + 1)
     laid_out = {
         key: hot.salt(pairs, key)
-        .repartition(shuffle_partitions(pairs), *hot.join_columns(key))
+        .repartition(tasks, *hot.join_columns(key))
         .sortWithinPartitions(*hot.join_columns(key))
         .persist()
         for key in PAIR

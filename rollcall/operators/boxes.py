@@ -16,6 +16,8 @@ def name_boxes(points: DataFrame, boxes: DataFrame, name: str) -> DataFrame:
 
     A box holds its minima but not its maxima. Where boxes overlap, the lowest ``priority`` wins,
     then the lowest ``region_id``. A point in no box gets null. No point is lost or doubled.
+
+    Each cell lists the boxes that reach into it, so a point is tested against those few alone.
     """
     box = F.struct(
         "priority", "region_id", "region_name", "min_lat", "max_lat", "min_lon", "max_lon"

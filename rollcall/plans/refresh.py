@@ -96,9 +96,10 @@ def deliveries(changes: DataFrame, cut_after: Sequence[int]) -> list[DataFrame]:
 
 def current_rollup(spark: SparkSession, data_dir: str, target: str | None = None) -> RollupTable:
     """The rollup stored in ``target``, which is built first if it is absent."""
-    rollup = RollupTable(Store(spark, target))
+    source = Store(spark, data_dir)
+    rollup = RollupTable.for_source(source, Store(spark, target))
     if not rollup.table.exists:
-        rollup.rebuild(Store(spark, data_dir).read(RSVPS.source))
+        rollup.rebuild(source.read(RSVPS.source))
     return rollup
 
 
@@ -111,8 +112,9 @@ def rsvp_rollup_full_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Publish the staging views and rebuild the stored rollup from all history."""
-    rollup = RollupTable(Store(spark, target))
-    build(Staged(spark, data_dir), rollup, full_refresh=True)
+    staged = Staged(spark, data_dir)
+    rollup = RollupTable.for_source(staged.store, Store(spark, target))
+    build(staged, rollup, full_refresh=True)
     return rollup.read()
 
 
@@ -120,8 +122,8 @@ def rsvp_rollup_incremental(
     spark: SparkSession, data_dir: str, target: str | None = None, first_run: datetime = FIRST_RUN
 ) -> DataFrame:
     """Build the rollup as of ``first_run`` if it is absent, then run incrementally on all rows."""
-    raw = Store(spark, data_dir).read(RSVPS.source)
-    rollup = RollupTable(Store(spark, target))
+    source = Store(spark, data_dir)
+    raw, rollup = source.read(RSVPS.source), RollupTable.for_source(source, Store(spark, target))
     if not rollup.table.exists:
         rollup.rebuild(loaded_by(raw, first_run))
     rollup.refresh(raw)
@@ -155,8 +157,8 @@ def rsvp_rollup_backfill_range(
     built_before: datetime = datetime(2024, 11, 1),
 ) -> DataFrame:
     """Repair a range of dates in a rollup that has only the rows loaded before ``built_before``."""
-    raw = Store(spark, data_dir).read(RSVPS.source)
-    rollup = RollupTable(Store(spark, target))
+    source = Store(spark, data_dir)
+    raw, rollup = source.read(RSVPS.source), RollupTable.for_source(source, Store(spark, target))
     if not rollup.table.exists:
         rollup.rebuild(raw.where(F.col("loaded_at") < moment(built_before)))
     rollup.backfill(raw, first, last)
@@ -170,10 +172,9 @@ def rsvp_rollup_scheduled_runs(
     run_times: Sequence[datetime] = MONTHLY_RUNS,
 ) -> DataFrame:
     """Do the incremental runs of a schedule, resuming after a stop, and return their log."""
-    warehouse = Store(spark, target)
-    run_log = warehouse.table("rollup_runs")
-    raw = Store(spark, data_dir).read(RSVPS.source)
-    run_on_schedule(raw, RollupTable(warehouse), run_log, run_times)
+    source, warehouse = Store(spark, data_dir), Store(spark, target)
+    rollup, run_log = RollupTable.for_source(source, warehouse), warehouse.table("rollup_runs")
+    run_on_schedule(source.read(RSVPS.source), rollup, run_log, run_times)
     return run_log.read()
 
 
@@ -184,7 +185,7 @@ def rsvp_rollup_from_changes(
     source, warehouse = Store(spark, data_dir), Store(spark, target)
     rsvps = Replica(warehouse, "current_rsvps", RSVPS.key, buckets_for(source.size(RSVPS.source)))
     rsvps.load_once(source.read(RSVPS.source).select(*RSVPS.raw_names))
-    rollup = RollupTable(warehouse)
+    rollup = RollupTable.for_source(source, warehouse)
     if not rollup.table.exists:
         rollup.rebuild(rsvps.read())
     for delivery in deliveries(source.read("rsvp_changes"), cut_after):

@@ -18,7 +18,7 @@ from rollcall.operators.keys import pair_up
 from rollcall.operators.skew import lookup
 from rollcall.plans.staging import RSVPS, STATUSES
 from rollcall.sources.store import Store
-from rollcall.sources.table import by_date
+from rollcall.sources.table import by_date, grain_for
 
 ROLLUP = "rsvp_daily_rollup"
 KEYS = ("event_id", "responded_date")
@@ -95,6 +95,11 @@ class RollupTable:
     def __init__(self, store: Store, grain: str = "month"):
         self.table = store.table(ROLLUP, by_date("responded_date", grain))
 
+    @classmethod
+    def for_source(cls, source: Store, warehouse: Store, grain: str | None = None) -> RollupTable:
+        """The rollup in ``warehouse``, by default with the grain that suits the raw RSVPs' size."""
+        return cls(warehouse, grain or grain_for(source.size(RSVPS.source)))
+
     def read(self) -> DataFrame:
         return self.table.read()
 
@@ -108,7 +113,8 @@ class RollupTable:
         last_partition = self.table.partitions_between(None)[-1:]
         if not last_partition:
             return None
-        return self.table.read(last_partition).agg(F.max("responded_date")).first()[0]
+        dates = self.table.read(last_partition).select("responded_date")
+        return dates.orderBy(F.desc("responded_date")).first()[0]
 
     def rebuild(self, raw: DataFrame, notes: dict | None = None) -> None:
         """Full refresh: replace everything with the rollup of all history."""

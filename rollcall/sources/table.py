@@ -27,6 +27,7 @@ NO_VALUE = "none"
 _PARTITION = "rollcall_partition"
 _BUCKET_BYTES = 256 * 2**20
 _MAX_BUCKETS = 4_096
+_DAILY_PARTITIONS_FROM_BYTES = 20 * 2**30
 _MAX_FOLDERS_PER_PARTITION = 32
 _DATE_PREFIX_LENGTH = {"year": 4, "month": 7, "day": 10}
 
@@ -46,6 +47,11 @@ def buckets_for(size_in_bytes: int) -> int:
     return min(max(1, math.ceil(size_in_bytes / _BUCKET_BYTES)), _MAX_BUCKETS)
 
 
+def grain_for(size_in_bytes: int) -> str:
+    """Days, so that an update rewrites little, unless that would only make tiny files."""
+    return "day" if size_in_bytes >= _DAILY_PARTITIONS_FROM_BYTES else "month"
+
+
 @dataclass(frozen=True)
 class Commit:
     """A table's state: its folders by partition name, and the notes of the jobs that wrote it."""

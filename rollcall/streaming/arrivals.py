@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.times import date_of
 from rollcall.operators.keys import add_counts
-from rollcall.operators.skew import HotKeys, flag_known
+from rollcall.operators.skew import HotKeys, flag_known, lookup
 from rollcall.plans.rollup import KEYS, RollupTable, among, count_per_member, sum_over_members
 from rollcall.plans.staging import RSVPS, Staged, has_status
 from rollcall.session import materialize
 from rollcall.sources.csv_files import CsvFile, listed_upload
 from rollcall.sources.store import Store
-from rollcall.sources.table import by_date
+from rollcall.sources.table import by_date, grain_for
 from rollcall.streaming.job import (
     Pace,
     StreamJob,
@@ -58,7 +58,9 @@ class LiveRollup(StreamJob):
     a micro-batch adds to are recomputed from those.
     """
 
-    def __init__(self, warehouse: Store, grain: str = "month"):
+    rereads_batch = False
+
+    def __init__(self, warehouse: Store, grain: str):
         self.per_member = warehouse.table("rsvps_per_member", by_date("responded_date", grain))
         self.rollup = RollupTable(warehouse, grain)
         super().__init__(self.rollup.table)
@@ -67,6 +69,10 @@ class LiveRollup(StreamJob):
         counts = materialize(count_per_member(batch))
         if lacks_batch(self.per_member, batch_id):
             self.per_member.append(counts, batch_note(batch_id))
+        if not self.output.exists:
+            # The first micro-batch is the whole backlog, and has nothing to be merged with.
+            self.output.replace(sum_over_members(counts).drop("source_rows"))
+            return
         groups = counts.select(*KEYS).distinct()
         so_far = among(self.per_member.read(self.per_member.partitions_of(counts)), groups)
         fresh = sum_over_members(add_counts([so_far], [*KEYS, "membership_id"]))
@@ -77,19 +83,23 @@ class QualityMonitor(StreamJob):
     """Counts, per load date, the arriving staged RSVPs that fail each row-level check."""
 
     def __init__(self, warehouse: Store, events: DataFrame, memberships: DataFrame):
-        self.events, self.memberships = events, memberships
+        self.parents = {"event_id": events, "membership_id": memberships}
+        self.repeated = {key: HotKeys.of(parent, key) for key, parent in self.parents.items()}
         super().__init__(warehouse.table("rsvp_quality_by_day"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        hot = HotKeys.of(batch, "event_id", "membership_id")
-        flagged = flag_known(batch, self.events, "event_id", "has_event", hot)
-        flagged = flag_known(flagged, self.memberships, "membership_id", "has_member", hot)
+        flagged, hot = batch, HotKeys.of(batch, *self.parents)
+        for key, parent in self.parents.items():
+            # A small batch's keys are broadcast, so the large parent is scanned but not shuffled.
+            asked = batch.select(key).distinct()
+            present = lookup(parent.select(key), asked, key, "left_semi", self.repeated[key])
+            flagged = flag_known(flagged, present, key, f"has_{key}", hot)
         faults = {
             "null_keys": F.isnull(RSVPS.key) | F.isnull("event_id") | F.isnull("membership_id"),
             "bad_status": ~has_status().eqNullSafe(True),
             "undated": F.isnull("responded_time"),
-            "unknown_events": F.isnotnull("event_id") & ~F.col("has_event"),
-            "unknown_members": F.isnotnull("membership_id") & ~F.col("has_member"),
+            "unknown_events": F.isnotnull("event_id") & ~F.col("has_event_id"),
+            "unknown_members": F.isnotnull("membership_id") & ~F.col("has_membership_id"),
         }
         counts = flagged.groupBy(date_of("loaded_at").alias("load_date")).agg(
             F.count("*").alias("row_count"),
@@ -111,11 +121,19 @@ def stream_csv_rsvp_ingest(
 
 
 def stream_rsvp_daily_rollup(
-    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    pace: Pace = Pace(),
+    grain: str | None = None,
 ) -> DataFrame:
-    """Maintain the stored rollup as RSVPs arrive. It always equals a full refresh."""
-    rsvps = RSVPS.stage(arriving(Store(spark, data_dir), RSVPS.source, pace))
-    job = LiveRollup(Store(spark, target))
+    """Maintain the stored rollup as RSVPs arrive. It always equals a full refresh.
+
+    ``grain`` is fixed by the first run, and defaults to what suits the RSVPs present then.
+    """
+    source = Store(spark, data_dir)
+    rsvps = RSVPS.stage(arriving(source, RSVPS.source, pace))
+    job = LiveRollup(Store(spark, target), grain or grain_for(source.size(RSVPS.source)))
     job.run(rsvps.select(*KEYS, "membership_id", "rsvp_status_code"), pace)
     return job.output.read()
 

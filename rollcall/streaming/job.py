@@ -58,6 +58,9 @@ class StreamJob(ABC):
     gives the same result when repeated, or commits the batch id along with its rows.
     """
 
+    # Whether ``apply`` uses the batch more than once, which makes it worth caching.
+    rereads_batch = True
+
     def __init__(self, output: Table):
         self.output = output
 
@@ -82,8 +85,13 @@ class StreamJob(ABC):
             self._apply_tidily(rows.sparkSession.createDataFrame([], rows.schema), -1)
 
     def _apply_tidily(self, batch: DataFrame, batch_id: int) -> None:
-        with intermediates(batch.sparkSession):
-            self.apply(batch, batch_id)
+        if self.rereads_batch:
+            batch.persist()
+        try:
+            with intermediates(batch.sparkSession):
+                self.apply(batch, batch_id)
+        finally:
+            batch.unpersist()
 
 
 def lacks_batch(table: Table, batch_id: int) -> bool:
