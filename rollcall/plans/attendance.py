@@ -126,9 +126,18 @@ def rsvp_summary_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_event.select("event_id", *members)
 
 
-def attendance_rate_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's attendance rate, added up from the daily rollup."""
-    return with_rate(attendance(roll_up(Staged(spark, data_dir).rsvps)))
+def attendance_rate_by_event(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Each event's attendance rate, added up from the daily rollup.
+
+    That is the rollup stored in ``target``. Without one, its row counts are computed on the spot.
+    """
+    if target:
+        daily_rollup = current_rollup(spark, data_dir, target).read()
+    else:
+        daily_rollup = count_statuses(Staged(spark, data_dir).rsvps)
+    return with_rate(attendance(daily_rollup))
 
 
 def attendance_rate_by_team_period(

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.times import date_of
-from rollcall.operators.keys import add_counts
+from rollcall.operators.keys import add_counts, stack
 from rollcall.operators.skew import HotKeys, flag_known, lookup
 from rollcall.plans.rollup import KEYS, RollupTable, among, count_per_member, sum_over_members
 from rollcall.plans.staging import RSVPS, Staged, has_status
-from rollcall.session import materialize
-from rollcall.sources.csv_files import CsvFile, listed_upload
+from rollcall.session import materialize, small_frame
+from rollcall.sources.csv_files import CsvFile, listed_upload, open_csv
 from rollcall.sources.store import Store
 from rollcall.sources.table import by_date, grain_for
 from rollcall.streaming.job import (
@@ -21,24 +22,32 @@ from rollcall.streaming.job import (
     StreamJob,
     add_batch_counts,
     arriving,
+    arriving_paths,
     batch_note,
     lacks_batch,
 )
 
 
 class RsvpIngest(StreamJob):
-    """Appends the sound lines of an RSVP file to a typed table, and the rest to a quarantine."""
+    """Appends the sound lines of RSVP files to a typed table, and the rest to a quarantine.
 
-    def __init__(self, warehouse: Store, file: CsvFile):
-        self.file = file
+    ``files_of`` presents a micro-batch as one or more CSV files whose lines have a ``line_id``.
+    """
+
+    def __init__(self, warehouse: Store, files_of: Callable[[DataFrame], Sequence[CsvFile]]):
+        self.files_of = files_of
         self.quarantine = warehouse.table("rejected_rsvp_lines")
         super().__init__(warehouse.table("ingested_rsvps"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        file = replace(self.file, lines=batch)
-        raw = file.split().select("line_id", *(file.value(c).alias(c) for c in RSVPS.raw_names))
+        files = self.files_of(batch)
+        raw = stack(
+            file.split().select("line_id", *(file.value(c).alias(c) for c in RSVPS.raw_names))
+            for file in files
+        )
         loaded = RSVPS.stage(raw, keep=["line_id"]).select("line_id", *RSVPS.staged_names)
-        for table, rows in ((self.quarantine, file.rejected()), (self.output, loaded)):
+        rejected = stack(file.rejected() for file in files)
+        for table, rows in ((self.quarantine, rejected), (self.output, loaded)):
             if lacks_batch(table, batch_id):
                 table.publish(table.write(rows), notes=batch_note(batch_id))
 
@@ -109,14 +118,35 @@ class QualityMonitor(StreamJob):
         add_batch_counts(self.output, counts, ["load_date"], batch_id)
 
 
+def open_arrivals(paths: DataFrame) -> list[CsvFile]:
+    """Open a micro-batch's RSVP files, each with its own header. Their lines have no id."""
+    spark = paths.sparkSession
+    nothing = CsvFile("", ",".join(RSVPS.raw_names), small_frame(spark, [], "line_text string"))
+    files = [open_csv(spark, path) for (path,) in paths.collect()] or [nothing]
+    no_id = F.lit(None).cast("bigint").alias("line_id")
+    return [replace(file, lines=file.lines.select(no_id, "line_text")) for file in files]
+
+
 def stream_csv_rsvp_ingest(
-    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    pace: Pace = Pace(),
+    pattern: str | None = None,
 ) -> DataFrame:
-    """Ingest the lines of the uploaded RSVP file as they land, and return what became of each."""
-    source = Store(spark, data_dir)
-    file = listed_upload(source, RSVPS.source, arriving(source, "csv_lines", pace))
-    job = RsvpIngest(Store(spark, target), file)
-    job.run(file.lines, pace)
+    """Ingest the lines of the uploaded RSVP file as they land, and return what became of each.
+
+    The lines arrive in the table ``csv_lines``. With a ``pattern`` such as ``rsvps-*.csv``, they
+    arrive as CSV files in ``data_dir`` instead.
+    """
+    source, warehouse = Store(spark, data_dir), Store(spark, target)
+    if pattern:
+        job = RsvpIngest(warehouse, open_arrivals)
+        job.run(arriving_paths(spark, data_dir, pattern, pace), pace)
+    else:
+        file = listed_upload(source, RSVPS.source, arriving(source, "csv_lines", pace))
+        job = RsvpIngest(warehouse, lambda lines: [replace(file, lines=lines)])
+        job.run(file.lines, pace)
     return job.outcomes()
 
 

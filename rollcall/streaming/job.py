@@ -5,9 +5,9 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from rollcall.operators.keys import add_counts
 from rollcall.session import intermediates, materialize
@@ -42,15 +42,27 @@ class Pace:
 
 def arriving(source: Store, name: str, pace: Pace) -> DataFrame:
     """The rows of the Parquet files that appear in a raw table, as a stream."""
-    # By default Spark ignores a file that is a week older than the newest it has seen.
-    reader = source.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # As a pattern, the path may be a single file as well as a folder.
     folder, _, table = source.plain_path(name).rpartition("/")
+    reader = _reader(source.spark, pace).schema(SCHEMAS[name])
     return reader.parquet(f"{literal_path(folder)}/{{{table}}}")
 
 
+def arriving_paths(spark: SparkSession, folder: str, pattern: str, pace: Pace) -> DataFrame:
+    """The ``path`` of each matching file that appears in a folder, as a stream."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = _reader(spark, pace).format("binaryFile").schema(schema)
+    return reader.load(f"{literal_path(folder)}/{pattern}").select("path")
+
+
+def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    # By default Spark ignores a file that is a week older than the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader
+
+
 class StreamJob(ABC):
     """Applies each micro-batch to stored tables, of which ``output`` is the result.
 

@@ -81,6 +81,14 @@ def test_reports_on_the_club(spark, club_data, job, expected):
     assert bag(JOBS[job](spark, club_data)) == bag(expected)
 
 
+def test_attendance_comes_from_the_stored_rollup_if_there_is_one(
+    spark, club_data, messy_data, tmp_path
+):
+    JOBS["rsvp_rollup_full_refresh"](spark, club_data, str(tmp_path))
+    stored = JOBS["attendance_rate_by_event"](spark, messy_data, str(tmp_path))
+    assert bag(stored) == bag(JOBS["attendance_rate_by_event"](spark, club_data))
+
+
 def test_other_feeds_make_a_week_active_but_not_one_before_joining(spark, club_data):
     staged = Staged(spark, club_data)
     posts = [("m3", date(2024, 2, 1)), ("m3", date(2023, 1, 1)), ("m9", date(2024, 2, 1))]

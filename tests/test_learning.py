@@ -108,6 +108,18 @@ def test_active_teams_are_forecast_within_a_fifth(spark, sample_data):
     assert (rows.predicted_teams - rows.actual_teams).abs().sum() < 0.2 * rows.actual_teams.sum()
 
 
+def test_a_weekly_rhythm_is_forecast_from_earlier_dates_alone(spark, tmp_path):
+    saturdays = [datetime(2024, 10, 5, 10) + timedelta(weeks=n) for n in range(9)]
+    starts = [(team, str(day)) for day in saturdays for team in ("a", "b", "b", None)]
+    starts += [("c", "soon"), *((f"t{n}", "2024-12-02 00:00:00") for n in range(9))]
+    events = [(None, team, start, *[None] * 4) for team, start in starts]
+    data_dir = made_up.write_tables(tmp_path, {"team_events": events})
+    days = [date(2024, 12, n) for n in range(1, 29)]
+    assert bag(JOBS["forecast_daily_active_teams"](spark, data_dir)) == bag(
+        (day, 9 * (day.day == 2), 2.0 * (day.weekday() == 5)) for day in days
+    )
+
+
 def test_most_held_out_events_are_placed_nearby(spark, sample, target):
     rows = JOBS["impute_event_coordinates"](spark, sample, target.folder).toPandas()
     truth = dict(exactly(sample, "SELECT event_id, [latitude, longitude] FROM one_event"))
@@ -144,6 +156,18 @@ def test_a_position_falls_back_from_team_to_country_to_anywhere(spark, tmp_path)
     )
 
 
+def test_areas_span_the_date_line_and_leave_out_unlocated_events(spark, tmp_path):
+    located = {"east": (0.0, 179.9), "west": (0.0, -179.9), "pole": (90.0, 5.0)}
+    unlocated = {"zero": (0.0, 0.0), "half": (1.0, None), "far": (91.0, 0.0), "nan": (np.nan, 1.0)}
+    places = [*located.items(), *unlocated.items(), (None, (5.0, 5.0))] * 2
+    events = [(name, None, None, None, *position, None) for name, position in places]
+    data_dir = made_up.write_tables(tmp_path, {"team_events": events})
+    result = JOBS["cluster_event_areas"](spark, data_dir, count=2).collect()
+    assert {row.event_id: row.area_id for row in result} == {"east": 0, "west": 0, "pole": 1}
+    to_centre = {row.event_id: kilometres(*row[1:3], *row[4:6]) for row in result}
+    assert to_centre == pytest.approx({"east": 11.12, "west": 11.12, "pole": 0}, abs=0.01)
+
+
 def test_each_event_gets_the_nearest_of_the_stored_centres(spark, sample, target):
     result = JOBS["cluster_event_areas"](spark, sample, target.folder)
     rows, centres = result.toPandas(), target.read("event_areas").toPandas().sort_values("area_id")
@@ -182,6 +206,38 @@ def test_later_answers_do_not_reach_the_predictions(with_other_outcomes, job):
     with_other_outcomes[job].result()
 
 
+@pytest.fixture(scope="module")
+def on_planted_habits(spark, tmp_path_factory, request):
+    """Keen members accept a large team's events all year. The others decline, and drift away."""
+    draw, events, rsvps = random.Random(0), [], list(MESSY["event_rsvps"][:40])
+    for week in range(52):
+        start = datetime(2024, 1, 6) + timedelta(weeks=week)
+        events += [(f"{team}{week}", team, str(start), *[None] * 4) for team in ("big", "tiny")]
+        for n in range(60):
+            is_keen = n < 30
+            if is_keen or week < n - 20 or n % 10 == 0:
+                status = 1 if draw.random() < (0.85 if is_keen else 0.15) else 2
+                event = f"{'big' if is_keen else 'tiny'}{week}"
+                rsvps.append((None, event, f"p{n}", status, str(start - timedelta(1)), start))
+    tables = {"team_events": events, "event_rsvps": rsvps}
+    data_dir = made_up.write_tables(tmp_path_factory.mktemp("habits"), tables)
+
+    def score(job):
+        rows = JOBS[job](spark, data_dir).toPandas()
+        truth, predicted = rows.iloc[:, -2].values, rows.iloc[:, -1].values
+        if job == "forecast_event_turnout":
+            assert np.abs(predicted - truth).mean() < 0.25 * truth.mean()
+        else:
+            assert area_under_roc(truth, predicted) > 0.65
+
+    yield from in_background(spark, score, request)
+
+
+@pytest.mark.parametrize("job", PREDICTIONS)
+def test_planted_habits_are_learned(on_planted_habits, job):
+    on_planted_habits[job].result()
+
+
 def test_unlike_teams_fall_into_different_segments(spark, tmp_path):
     tables = {name: [] for name in ("teams", "memberships", "team_events", "event_rsvps")}
     kinds = {"busy": (20, 9, 1), "quiet": (3, 1, 2)}

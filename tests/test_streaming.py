@@ -1,6 +1,7 @@
 """Streams give the batch result however their input is split, and wherever they are stopped."""
 
 import random
+from contextlib import contextmanager
 from unittest import mock
 
 import pytest
@@ -37,9 +38,9 @@ def write_arrivals(folder, job):
     return lambda: [made_up.write_rows(*arrival) for arrival in held_back]
 
 
-@pytest.fixture(scope="module")
-def stopped_at_every_step():
-    """In the second micro-batch, stop once before each table's commit and once after them all."""
+@contextmanager
+def stopped_at_every_step(root):
+    """Stop the jobs under ``root`` in their second micro-batch, before and after each commit."""
     publish, apply = Table.publish, StreamJob._apply_tidily
     in_second_batch, stops = set(), set()
 
@@ -57,10 +58,11 @@ def stopped_at_every_step():
         publish(table, *args, **kwargs)
 
     def apply_and_stop(job, batch, batch_id):
-        if batch_id == 1:
+        is_troubled = batch_id == 1 and job.output.path.startswith(str(root))
+        if is_troubled:
             in_second_batch.add(target_of(job.output))
         apply(job, batch, batch_id)
-        if batch_id == 1:
+        if is_troubled:
             stop_once(target_of(job.output))
 
     with (
@@ -72,7 +74,7 @@ def stopped_at_every_step():
 
 
 @pytest.fixture(scope="module")
-def troubled_runs(spark, tmp_path_factory, stopped_at_every_step, request):
+def troubled_runs(spark, tmp_path_factory, request):
     root = tmp_path_factory.mktemp("streams")
 
     def run_and_compare(job):
@@ -93,7 +95,8 @@ def troubled_runs(spark, tmp_path_factory, stopped_at_every_step, request):
             distinct = exactly(source, "SELECT DISTINCT * FROM rsvp_changes")
             assert bag(Store(spark, target).read("rsvp_change_log")) == bag(distinct)
 
-    yield from in_background(spark, run_and_compare, request)
+    with stopped_at_every_step(root):
+        yield from in_background(spark, run_and_compare, request)
 
 
 @pytest.mark.parametrize("job", STREAMS)
@@ -101,6 +104,25 @@ def test_shuffled_files_and_stops_at_every_step(troubled_runs, job):
     troubled_runs[job].result()
 
 
+def test_csv_files_are_ingested_once_each_by_their_own_header(spark, tmp_path):
+    folder, target = tmp_path / "up load", str(tmp_path / "target")
+    folder.mkdir()
+
+    def ingest():
+        job = JOBS["stream_csv_rsvp_ingest"]
+        return bag(job(spark, str(folder), target, pattern="rsvps-*.csv").drop("line_id"))
+
+    assert not ingest()
+    # The unclosed quote is made up for this test.
+    header = "event_rsvp_id,event_id,membership_id,rsvp_status,responded_at"
+    (folder / "rsvps-1.csv").write_text(f'{header}\nr1,e,m,01,\n"r2,e,m,1,\n')
+    (folder / "teams.csv").write_text("team_id\nt\n")
+    first = [("loaded", "r1", "e", "m", 1, None), ("rejected", *[None] * 5)]
+    assert ingest() == bag(first)
+    (folder / "rsvps-2.csv").write_text(f"note,{header}\nhello,r3,e,,2\n")
+    assert ingest() == bag([*first, ("loaded", "r3", "e", None, 2, None)])
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "rsvp_changes.parquet").mkdir()
     assert JOBS["stream_rsvp_sliding_activity"](spark, str(tmp_path)).count() == 0
