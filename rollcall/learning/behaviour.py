@@ -48,8 +48,7 @@ def acceptance_examples(rsvps: DataFrame, events: DataFrame, cut: date, days: in
     )
     examples = pairs.where(F.col("accepted").isNotNull())
     keys = [["is_training", name] for name in (*PAIR, "team_id")]
-    hot = HotKeys.of(examples, *keys)
-    for key in keys:
+    for key, hot in zip(keys, HotKeys.of_each(examples, *keys)):
         history = (
             pairs.where(F.col("answers") > 0)
             .groupBy(*key)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rollcall.operators.skew import HotKeys, shuffle_partitions
 from rollcall.plans.answers import PAIR, invitations
 from rollcall.plans.staging import ACCEPTED, Staged
-from rollcall.session import materialize
+from rollcall.session import intermediates, materialize
+from rollcall.sources.store import Store
 
 _PASSES_PER_CHECKPOINT = 2
 _MIN_PAIRS_PER_TASK = 50_000
@@ -29,12 +30,13 @@ def adjust_attendance(rsvps: DataFrame, passes: int = 10, shrinkage: float = 5)
 
     # The pairs are partitioned and sorted once for each side, so that a pass shuffles only sums
     # and effects. If an executor is lost, its part is rebuilt from the stored pairs.
-    hot = HotKeys.of(pairs, *PAIR)
+    hot = dict(zip(PAIR, HotKeys.of_each(pairs, *PAIR)))
     tasks = min(shuffle_partitions(pairs), count // _MIN_PAIRS_PER_TASK + 1)
     laid_out = {
-        key: hot.salt(pairs, key)
-        .repartition(tasks, *hot.join_columns(key))
-        .sortWithinPartitions(*hot.join_columns(key))
+        key: hot[key]
+        .salt(pairs, key)
+        .repartition(tasks, *hot[key].join_columns(key))
+        .sortWithinPartitions(*hot[key].join_columns(key))
         .persist()
         for key in PAIR
     }
@@ -42,8 +44,8 @@ def adjust_attendance(rsvps: DataFrame, passes: int = 10, shrinkage: float = 5)
     effect = (left_over / (F.count("*") + shrinkage)).alias("effect")
 
     def with_effects(effects: DataFrame, key: str) -> DataFrame:
-        repeated = hot.repeat(effects.select(key, "effect"), key)
-        return laid_out[key].join(repeated, hot.join_columns(key))
+        repeated = hot[key].repeat(effects.select(key, "effect"), key)
+        return laid_out[key].join(repeated, hot[key].join_columns(key))
 
     try:
         by_event = pairs.withColumn("effect", F.lit(0.0))
@@ -61,6 +63,10 @@ def adjust_attendance(rsvps: DataFrame, passes: int = 10, shrinkage: float = 5)
     return events.withColumn("adjusted_rate", F.col("effect") + overall).drop("effect")
 
 
-def adjusted_event_attendance(spark: SparkSession, data_dir: str, passes: int = 10) -> DataFrame:
-    """Attendance rates of events, corrected for how keen their invited members generally are."""
-    return adjust_attendance(Staged(spark, data_dir).rsvps, passes)
+def adjusted_event_attendance(
+    spark: SparkSession, data_dir: str, target: str | None = None, passes: int = 10
+) -> DataFrame:
+    """Store events' attendance rates, corrected for how keen their invited members are."""
+    with intermediates(spark):
+        adjusted = adjust_attendance(Staged(spark, data_dir).rsvps, passes)
+        return Store(spark, target).save("adjusted_attendance", adjusted)

@@ -64,8 +64,8 @@ def estimate_positions(events: DataFrame, teams: DataFrame, held_out_from: date)
     anywhere = usual_spots(cells).first().spot or (None, None)
 
     asked = events.where(~has_position() | is_late)
-    hot = HotKeys.of(asked, "team_id", "country_code")
-    for key in ("team_id", "country_code"):
+    keys = ("team_id", "country_code")
+    for key, hot in zip(keys, HotKeys.of_each(asked, *keys)):
         asked = lookup(asked, usual_spots(cells, key).toDF(key, f"{key}_spot"), key, hot=hot)
     spot = F.coalesce("team_id_spot", "country_code_spot")
     estimates = [

@@ -33,7 +33,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the ``undirected`` edges with the least node of its ``component``."""
     while not _are_stars(edges):
-        hot = HotKeys.of(edges, "high", "low")
+        hot = HotKeys.of(both_ways(edges), "node")
         edges = materialize(_small_star(_large_star(edges, hot), hot))
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return leaves.union(edges.select("low", "low").distinct())
@@ -41,8 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node either has only higher neighbours, or just one, which is lower."""
-    around = both_ways(edges).groupBy("node").agg(F.min("neighbour").alias("least"), F.count("*"))
-    return around.where((F.col("least") < F.col("node")) & (F.col("count(1)") > 1)).isEmpty()
+    is_link = (F.min("neighbour") < F.col("node")) & (F.count("*") > 1)
+    return both_ways(edges).groupBy("node").agg(is_link.alias("link")).where("link").isEmpty()
 
 
 def _large_star(edges: DataFrame, hot: HotKeys) -> DataFrame:

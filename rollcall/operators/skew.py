@@ -31,30 +31,36 @@ def key_columns(key: Key) -> list[str]:
 class HotKeys:
     """The hashes of keys with too many rows for one task.
 
-    They only decide how work is spread. Results are the same whichever keys are listed.
+    They only decide how work is spread. Results are the same whichever keys are listed, so only
+    the thousand heaviest are: any other key holds about a thousandth of the rows at most.
     """
 
     hashes: tuple[int, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: Key) -> HotKeys:
-        """Find the hot values of one or more keys, null included, from one sample of ``rows``."""
+    def of(cls, rows: DataFrame, key: Key) -> HotKeys:
+        """Find the hot values of a key, null included, from a sample of ``rows``."""
+        return cls.of_each(rows, key)[0]
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, *keys: Key) -> list[HotKeys]:
+        """Find the hot values of each of several keys from one sample."""
         limit = _hot_key_rows(rows.sparkSession)
         # An input no larger than one hot key fits into one task, and is not worth sampling.
-        if _input_bytes(rows) < limit * _BYTES_PER_ROW:
-            return cls()
+        if not keys or _input_bytes(rows) < limit * _BYTES_PER_ROW:
+            return [cls() for _ in keys]
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
         hashes = F.array(*(F.xxhash64(*key_columns(key)) for key in keys))
         heaviest = (
             rows.sample(fraction, seed=0)
-            .select(F.explode(hashes).alias("hash"))
-            .groupBy("hash")
+            .select(F.posexplode(hashes).alias("key_no", "hash"))
+            .groupBy("key_no", "hash")
             .count()
             .where(F.col("count") >= limit * fraction)
             .orderBy(F.desc("count"))
-            .limit(_MAX_HOT_KEYS)
+            .take(_MAX_HOT_KEYS)
         )
-        return cls(tuple(row.hash for row in heaviest.collect()))
+        return [cls(tuple(r.hash for r in heaviest if r.key_no == n)) for n in range(len(keys))]
 
     def __bool__(self) -> bool:
         return bool(self.hashes)

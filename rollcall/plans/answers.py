@@ -108,9 +108,9 @@ def answers_by_day(rsvps: DataFrame) -> DataFrame:
 
 def attendance_streaks(rsvps: DataFrame, events: DataFrame) -> DataFrame:
     """Each member's longest and current run of accepted events, in order of their start."""
-    hot = HotKeys.of(rsvps, *PAIR)
+    hot_events, hot_members = HotKeys.of_each(rsvps, *PAIR)
     starts = least_value(events, "event_id", "event_start_time")
-    answered = lookup(standing_answers(rsvps), starts, "event_id", "inner", hot).select(
+    answered = lookup(standing_answers(rsvps), starts, "event_id", "inner", hot_events).select(
         *PAIR,
         "event_start_time",
         (F.col("rsvp_status_code") == ACCEPTED).cast("int").alias("accepted"),
@@ -118,7 +118,7 @@ def attendance_streaks(rsvps: DataFrame, events: DataFrame) -> DataFrame:
     # Events of one run have had the same number of breaks up to and including themselves.
     breaks = 1 - F.col("accepted")
     runs = (
-        Timelines.of(answered, "membership_id", ["event_start_time", "event_id"], hot)
+        Timelines.of(answered, "membership_id", ["event_start_time", "event_id"], hot_members)
         .total_before("earlier_breaks", breaks)
         .rows()
         .groupBy("membership_id", (F.col("earlier_breaks") + breaks).alias("run_no"))

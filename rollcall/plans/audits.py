@@ -72,10 +72,10 @@ def compare_events(source: DataFrame, copy: DataFrame) -> DataFrame:
 
 def count_contradictions(rsvps: DataFrame, events: DataFrame, memberships: DataFrame) -> DataFrame:
     """Per hosting team, the RSVPs of known events and members that do not square with them."""
-    hot = HotKeys.of(rsvps, "event_id", "membership_id")
+    hot_events, hot_members = HotKeys.of_each(rsvps, "event_id", "membership_id")
     members = one_per_id(MEMBERSHIPS, memberships).withColumnRenamed("team_id", "member_team_id")
-    joined = lookup(rsvps, one_per_id(EVENTS, events), "event_id", "inner", hot)
-    joined = lookup(joined, members, "membership_id", "inner", hot)
+    joined = lookup(rsvps, one_per_id(EVENTS, events), "event_id", "inner", hot_events)
+    joined = lookup(joined, members, "membership_id", "inner", hot_members)
     responded = F.col("responded_time")
     return joined.groupBy("team_id").agg(
         F.count("*").alias("rsvp_count"),
@@ -97,7 +97,7 @@ def audit_deliveries(logs: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
         changes.select(F.lit(name), "batch_no", key, *CAPTURE_COLUMNS)
         for name, (changes, key) in logs.items()
     ).toDF(*batch, "id", *CAPTURE_COLUMNS)
-    hot = HotKeys.of(rows, ["log_name", "id"], batch)
+    hot_ids, hot_batches = HotKeys.of_each(rows, ["log_name", "id"], batch)
     earlier = Window.partitionBy("log_name").orderBy("batch_no")
     frontier = materialize(
         rows.groupBy(*batch)
@@ -111,14 +111,14 @@ def audit_deliveries(logs: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     distinct = rows.groupBy(*rows.columns).count()
     has_id = F.col("id").isNotNull()
     sequenced = (
-        Timelines.of(distinct.where(has_id), ["log_name", "id"], CHANGE_ORDER, hot)
+        Timelines.of(distinct.where(has_id), ["log_name", "id"], CHANGE_ORDER, hot_ids)
         .previous("previous_op", F.col("op"))
         .rows()
         .unionByName(distinct.where(~has_id), allowMissingColumns=True)
     )
     contradicts = (F.col("op") == INSERT) != (F.col("previous_op") == DELETE)
     return (
-        lookup(sequenced, frontier, batch, hot=hot)
+        lookup(sequenced, frontier, batch, hot=hot_batches)
         .groupBy(*batch)
         .agg(
             F.sum("count").alias("row_count"),

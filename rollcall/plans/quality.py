@@ -96,7 +96,7 @@ def orphans(views: Models, foreign_keys: Sequence[Relationship] = FOREIGN_KEYS)
     found = []
     for model in MODELS:
         checks = [check for check in foreign_keys if check.model == model.name]
-        hot = HotKeys.of(views[model.name], *(c.column for c in checks)) if checks else None
+        hot_values = HotKeys.of_each(views[model.name], *(check.column for check in checks))
         raw_name = dict(zip(model.staged_names, model.raw_names))
         found += [
             check.violations(views, hot).select(
@@ -105,7 +105,7 @@ def orphans(views: Models, foreign_keys: Sequence[Relationship] = FOREIGN_KEYS)
                 F.col(model.key).alias("row_id"),
                 F.col(check.column).alias("missing_key"),
             )
-            for check in checks
+            for check, hot in zip(checks, hot_values)
         ]
     return stack(found)
 
@@ -114,11 +114,11 @@ def judge_rsvps(raw: DataFrame, events: DataFrame, memberships: DataFrame) -> Da
     """Each raw RSVP with the first declared check that it fails as ``outcome``, or ``clean``."""
     columns = ["event_rsvp_id", "event_id", "membership_id", "rsvp_status", "responded_time"]
     rsvps = RSVPS.stage(raw, keep=["rsvp_status"])
-    hot = HotKeys.of(rsvps, "event_rsvp_id", "event_id", "membership_id")
+    hot_ids, hot_events, hot_members = HotKeys.of_each(rsvps, *columns[:3])
     repeated = Unique(RSVPS.name, RSVPS.key).violations({RSVPS.name: rsvps})
-    flagged = lookup(rsvps, repeated, RSVPS.key, hot=hot)
-    flagged = flag_known(flagged, events, "event_id", "has_event", hot)
-    flagged = flag_known(flagged, memberships, "membership_id", "has_member", hot)
+    flagged = lookup(rsvps, repeated, RSVPS.key, hot=hot_ids)
+    flagged = flag_known(flagged, events, "event_id", "has_event", hot_events)
+    flagged = flag_known(flagged, memberships, "membership_id", "has_member", hot_members)
 
     has_null = F.greatest(*map(F.isnull, columns))
     outcome = (

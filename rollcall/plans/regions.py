@@ -12,7 +12,7 @@ from rollcall.operators.graphs import connected_components
 from rollcall.operators.skew import HotKeys, lookup
 from rollcall.plans.attendance import attendance_per_event, summed, with_rate
 from rollcall.plans.staging import EVENTS, TEAMS, Staged, one_per_id
-from rollcall.session import materialize
+from rollcall.session import intermediates, materialize
 from rollcall.sources.store import Store
 
 UNKNOWN_REGION = "unknown"
@@ -131,9 +131,13 @@ def region_monthly_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_attendance(located, attendance_per_event(staged.rsvps))
 
 
-def event_regions_by_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regions drawn from where events are held, for when nobody has drawn boxes."""
-    return dense_regions(Staged(spark, data_dir).events)
+def event_regions_by_density(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store regions drawn from where events are held, for when nobody has drawn boxes."""
+    with intermediates(spark):
+        regions = dense_regions(Staged(spark, data_dir).events)
+        return Store(spark, target).save("dense_regions", regions)
 
 
 def _cell(row: Column, col: Column) -> Column:

@@ -25,7 +25,7 @@ from rollcall.plans.staging import (
     is_answer,
     one_per_id,
 )
-from rollcall.session import materialize
+from rollcall.session import intermediates, materialize
 from rollcall.sources.store import Store
 
 
@@ -105,10 +105,11 @@ def invite_coverage(events: DataFrame, memberships: DataFrame, rsvps: DataFrame)
         .dropna(subset="event_id")
     )
 
-    hot = HotKeys.of(rsvps, *PAIR)
-    pairs = lookup(rsvps.select(*PAIR).dropna().distinct(), scheduled, "event_id", "inner", hot)
+    hot_events, hot_members = HotKeys.of_each(rsvps, *PAIR)
+    pairs = rsvps.select(*PAIR).dropna().distinct()
+    pairs = lookup(pairs, scheduled, "event_id", "inner", hot_events)
     own_teams = members.withColumnRenamed("team_id", "own_team")
-    pairs = lookup(pairs, own_teams, "membership_id", hot=hot)
+    pairs = lookup(pairs, own_teams, "membership_id", hot=hot_members)
     is_covered = (F.col("own_team") == F.col("team_id")) & (
         F.col("joined_time") <= F.col("event_start_time")
     )
@@ -144,12 +145,12 @@ def clashing_events(events: DataFrame) -> DataFrame:
 
 def find_networks(rsvps: DataFrame, events: DataFrame, memberships: DataFrame) -> DataFrame:
     """The groups of teams that are linked, at any distance, by members accepting as guests."""
-    hot = HotKeys.of(rsvps, *PAIR)
+    hot_events, hot_members = HotKeys.of_each(rsvps, *PAIR)
     hosts = least_value(events, "event_id", "team_id")
     homes = least_value(memberships, "membership_id", "team_id").toDF("membership_id", "own_team")
     accepted = rsvps.where(F.col("rsvp_status_code") == ACCEPTED).select(*PAIR)
-    visits = lookup(accepted, hosts, "event_id", "inner", hot)
-    visits = lookup(visits, homes, "membership_id", "inner", hot)
+    visits = lookup(accepted, hosts, "event_id", "inner", hot_events)
+    visits = lookup(visits, homes, "membership_id", "inner", hot_members)
     links = materialize(undirected(visits.select("team_id", "own_team")))
 
     networks = connected_components(links)
@@ -207,7 +208,9 @@ def overlapping_team_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return clashing_events(Staged(spark, data_dir).events)
 
 
-def team_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each linked team with its network, which is named by its least team id."""
+def team_networks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store each linked team with its network, which is named by its least team id."""
     staged = Staged(spark, data_dir)
-    return find_networks(staged.rsvps, staged.events, staged.memberships)
+    with intermediates(spark):
+        networks = find_networks(staged.rsvps, staged.events, staged.memberships)
+        return Store(spark, target).save("team_networks", networks)

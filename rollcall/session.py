@@ -21,10 +21,14 @@ from rollcall.sources.files import Files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No job depends on these. Recording call sites costs ten JVM calls for each column expression.
+# No job depends on these; they only cut the fixed cost of each step.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording call sites takes several JVM calls for each column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Runs and micro-batches repeat their plans, so let them share the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _CONCURRENT_JOBS = 4

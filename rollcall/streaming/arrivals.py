@@ -97,8 +97,8 @@ class QualityMonitor(StreamJob):
         super().__init__(warehouse.table("rsvp_quality_by_day"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        flagged, hot = batch, HotKeys.of(batch, *self.parents)
-        for key, parent in self.parents.items():
+        flagged, hot_values = batch, HotKeys.of_each(batch, *self.parents)
+        for (key, parent), hot in zip(self.parents.items(), hot_values):
             # A small batch's keys are broadcast, so the large parent is scanned but not shuffled.
             asked = batch.select(key).distinct()
             present = lookup(parent.select(key), asked, key, "left_semi", self.repeated[key])

@@ -34,6 +34,11 @@ def test_hot_keys_are_found_null_included(skewed_rows):
     assert bag(skewed_rows.where(hot.include("key")).distinct()) == bag([("hot",), (None,)])
 
 
+def test_each_key_has_its_own_hot_values(skewed_rows):
+    numbered = skewed_rows.withColumn("row", F.monotonically_increasing_id())
+    assert [len(hot.hashes) for hot in HotKeys.of_each(numbered, "row", "key")] == [0, 2]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(skewed_spark, skewed_rows, how):
     dimension = small_frame(skewed_spark, [("hot", 1), ("5", 2), (None, 3)], "key string, n int")
