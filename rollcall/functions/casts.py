@@ -12,26 +12,34 @@ from pyspark.sql.types import DataType, NumericType, TimestampNTZType
 
 # The zone suffix is allowed but left out of the match, so it never shifts the time.
 _TIME_TEXT = (
-    r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+    r"\A(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
     r"(?=(?:Z|[+-]\d\d:\d\d)?\z)"
 )
 _INTEGER_TEXT = r"\A[+-]?\d+\z"
 _DECIMAL_TEXT = r"\A[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
-_NUMBER_FORMS = {"int": _INTEGER_TEXT, "bigint": _INTEGER_TEXT, "double": _DECIMAL_TEXT}
+_FORMS = {
+    "date": _TIME_TEXT,
+    "int": _INTEGER_TEXT,
+    "bigint": _INTEGER_TEXT,
+    "double": _DECIMAL_TEXT,
+}
 
 
 def parse(text: Column, target: str) -> Column:
-    """Read text as ``string``, ``timestamp_ntz``, ``int``, ``bigint`` or ``double``."""
+    """Read text as ``string``, ``timestamp_ntz``, ``date``, ``int``, ``bigint`` or ``double``.
+
+    A date is that of a whole, readable time. Taking it from the text spares parsing the time.
+    """
     if target == "string":
         return text
     if target == "timestamp_ntz":
         return F.regexp_extract(text, _TIME_TEXT, 0).try_cast(target)
-    return F.when(text.rlike(_NUMBER_FORMS[target]), text.try_cast(target))
+    return F.when(text.rlike(_FORMS[target]), text.try_cast(target))
 
 
 def convert(value: Column, source: DataType, target: str) -> Column:
     """Convert a raw column, which is text when it came from CSV and may be typed otherwise."""
-    if target == "timestamp_ntz":
+    if target in ("timestamp_ntz", "date"):
         typed = isinstance(source, TimestampNTZType)
     else:
         typed = isinstance(source, NumericType)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.times import month_of, seconds_between
+from rollcall.functions.times import date_of, month_of, seconds_between
 from rollcall.operators.keys import least_value
 from rollcall.operators.quantiles import exact_percentiles
 from rollcall.operators.skew import HotKeys, lookup
@@ -90,7 +90,7 @@ def answers_by_day(rsvps: DataFrame) -> DataFrame:
     steps = (
         invitations(rsvps)
         .dropna(subset="responded_date")
-        .groupBy(*PAIR, F.col("responded_date").alias("as_of_date"))
+        .groupBy(*PAIR, date_of("responded_time").alias("as_of_date"))
         .agg(_latest()["rsvp_status_code"].alias("status"))
         .withColumn("replaced", F.lag(status).over(Window.partitionBy(*PAIR).orderBy("as_of_date")))
         .groupBy("event_id", "as_of_date")

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.casts import convert
-from rollcall.functions.times import date_of
 from rollcall.operators.keys import least_rows
 from rollcall.sources.store import Store
 
@@ -25,7 +24,11 @@ STATUSES = {"unanswered": UNANSWERED, "accepted": ACCEPTED, "declined": DECLINED
 
 @dataclass(frozen=True)
 class Model:
-    """A staging view. ``columns`` lists raw name, staged name and type, the id first."""
+    """A staging view.
+
+    ``columns`` lists raw name, staged name and type, the id first. ``dates`` names the raw times
+    that also get a column for their date.
+    """
 
     name: str
     source: str
@@ -49,11 +52,9 @@ class Model:
         types = {each.name: each.dataType for each in raw.schema}
         if absent := [name for name in self.raw_names if name not in types]:
             raise ValueError(f"{self.source} lacks the columns {absent} that {self.name} needs")
-        typed = raw.select(
-            *keep,
-            *(convert(F.col(old), types[old], to).alias(new) for old, new, to in self.columns),
-        )
-        return typed.select("*", *(date_of(time).alias(day) for day, time in self.dates.items()))
+        columns = [*self.columns, *((time, day, "date") for time, day in self.dates.items())]
+        typed = (convert(F.col(old), types[old], to).alias(new) for old, new, to in columns)
+        return raw.select(*keep, *typed)
 
 
 TEAMS = Model(
@@ -75,7 +76,7 @@ MEMBERSHIPS = Model(
         ("role_title", "role_title", "string"),
         ("joined_at", "joined_time", "timestamp_ntz"),
     ],
-    dates={"joined_date": "joined_time"},
+    dates={"joined_at": "joined_date"},
 )
 EVENTS = Model(
     "stg_events",
@@ -100,7 +101,7 @@ RSVPS = Model(
         ("rsvp_status", "rsvp_status_code", "int"),
         ("responded_at", "responded_time", "timestamp_ntz"),
     ],
-    dates={"responded_date": "responded_time"},
+    dates={"responded_at": "responded_date"},
 )
 MODELS = (TEAMS, MEMBERSHIPS, EVENTS, RSVPS)
 RAW_TABLES = tuple(model.source for model in MODELS)

@@ -34,6 +34,7 @@ FORMS = {
     "int": {"01": 1, "+2": 2, "-2147483648": -(2**31), "2147483648": None, "1.0": None, " 1": None},
     "double": {"59.913868": 59.913868, "-1E+2": -100.0, "59,9": None, ".5": None, "NaN": None},
 }
+FORMS["date"] = {text: time and time.date() for text, time in FORMS["timestamp_ntz"].items()}
 
 
 @pytest.mark.parametrize("target", FORMS)
