@@ -52,7 +52,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace one table per CSV file of a folder."""
     quarantine = Store(spark, args.quarantine) if args.quarantine else None
-    ingest.upload_folder(args.folder, _tables(spark, args.target), quarantine, args.load_id)
+    target = _tables(spark, args.target)
+    ingest.upload_folder(args.folder, target, quarantine, args.load_id, args.infer_types)
 
 
 def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
 
     upload = command(_upload, folder="the folder of CSV files", target=either)
     upload.add_argument("--quarantine", help="folder for rejected lines; by default the target")
+    upload.add_argument("--infer-types", action="store_true", help="load numbers as numbers")
     replicate = command(_replicate, source=either, target="the folder for the copies")
     replicate.add_argument("--include", default="%", help="a LIKE pattern for table names")
     for each in (upload, replicate):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -24,6 +23,7 @@ log = logging.getLogger(__name__)
 DECIMALS = 6
 
 _POINTS_PER_TASK = 100_000
+_MIN_TASKS = 4
 
 
 def in_two_periods(rsvps: DataFrame, cut: date, days: int) -> DataFrame:
@@ -112,10 +112,11 @@ def save_estimates(
 
 def learn_centres(points: DataFrame, key: str, k: int, weight: str) -> list[list[float]]:
     """At most ``k`` sorted k-means centres of the arrays in ``point``; none without points."""
-    tasks = math.ceil(points.count() / _POINTS_PER_TASK)
-    if not tasks:
+    count = points.count()
+    if not count:
         return []
-    # The seeding samples each partition in order, so equal input must be laid out equally.
+    # The seeding samples each partition in order, so the layout must depend on the input alone.
+    tasks = max(_MIN_TASKS, count // _POINTS_PER_TASK)
     laid_out = points.repartition(tasks, key).sortWithinPartitions(key)
     vectors = laid_out.select(array_to_vector("point").alias("features"), weight)
     model = KMeans(k=k, seed=0, weightCol=weight, maxIter=20).fit(vectors)

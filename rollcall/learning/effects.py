@@ -12,7 +12,7 @@ from rollcall.session import intermediates, materialize
 from rollcall.sources.store import Store
 
 _PASSES_PER_CHECKPOINT = 2
-_MIN_PAIRS_PER_TASK = 50_000
+_PAIRS_PER_TASK = 50_000
 
 
 def adjust_attendance(rsvps: DataFrame, passes: int = 10, shrinkage: float = 5) -> DataFrame:
@@ -31,15 +31,12 @@ def adjust_attendance(rsvps: DataFrame, passes: int = 10, shrinkage: float = 5)
     # The pairs are partitioned and sorted once for each side, so that a pass shuffles only sums
     # and effects. If an executor is lost, its part is rebuilt from the stored pairs.
     hot = dict(zip(PAIR, HotKeys.of_each(pairs, *PAIR)))
-    tasks = min(shuffle_partitions(pairs), count // _MIN_PAIRS_PER_TASK + 1)
-    laid_out = {
-        key: hot[key]
-        .salt(pairs, key)
-        .repartition(tasks, *hot[key].join_columns(key))
-        .sortWithinPartitions(*hot[key].join_columns(key))
-        .persist()
-        for key in PAIR
-    }
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shuffle_partitions(pairs), max(cores, count // _PAIRS_PER_TASK))
+    laid_out = {}
+    for key in PAIR:
+        salted, columns = hot[key].salt(pairs, key), hot[key].join_columns(key)
+        laid_out[key] = salted.repartition(tasks, *columns).sortWithinPartitions(*columns).persist()
     left_over = F.sum(F.col("outcome") - overall - F.col("effect"))
     effect = (left_over / (F.count("*") + shrinkage)).alias("effect")
 

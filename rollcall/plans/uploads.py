@@ -58,6 +58,12 @@ def infer_types(file: CsvFile) -> DataFrame:
     return values.agg(summaries.alias("summaries")).select(F.inline("summaries"))
 
 
+def with_inferred_types(file: CsvFile) -> DataFrame:
+    """Read a file in the types of ``infer_types``. An id such as ``007`` becomes the number 7."""
+    inferred = dict(infer_types(file).select("column_name", "inferred_type").collect())
+    return file.as_typed({name: inferred[name] for name in file.columns})
+
+
 def unconvertible_values(file: CsvFile, model: Model) -> DataFrame:
     """The values that staging would turn into nulls, by line and column."""
     findings = [

@@ -140,7 +140,7 @@ def in_background(
     Jobs on small tables mostly wait for Spark's scheduler, so several run at a time.
     """
     users = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {
             job: pool.submit(inheritable_thread_target(spark)(check), job)
             for job in (item.callspec.params["job"] for item in users)

@@ -99,6 +99,14 @@ def test_a_folder_is_loaded_as_text_and_loading_again_changes_nothing(spark, tmp
     )
 
 
+def test_types_are_inferred_only_when_asked_for(spark, tmp_path):
+    text = "id,seats,share,country\n007,12,1e2,NA\n+8,,0.5,NO\n"
+    folder, target = write_files(tmp_path / "up", {"t.csv": text}), Store(spark, str(tmp_path))
+    upload_folder(folder, target, infer_types=True)
+    assert [kind for _, kind in target.read("t").dtypes] == ["bigint", "double", "double", "string"]
+    assert bag(target.read("t")) == bag([(7, 12.0, 100.0, None), (8, None, 0.5, "NO")])
+
+
 def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path):
     folder = write_files(tmp_path, {"same.csv": "n\n" * 1001})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
