@@ -95,20 +95,17 @@ def learn_areas(located: DataFrame, count: int) -> list[tuple[int, float, float]
 
 
 def assign_areas(located: DataFrame, areas: DataFrame) -> DataFrame:
-    """Add the nearest of a few ``areas``. The shortest chord is also the shortest arc."""
-    ordered = areas.select(
-        "*", F.array(*unit_vector(F.col("centre_latitude"), F.col("centre_longitude")))
-    )
-    centres = sorted(ordered.collect())
+    """Add the nearest of the few learned ``areas``. The shortest chord is also the shortest arc."""
+    vector = F.array(*unit_vector(F.col("centre_latitude"), F.col("centre_longitude")))
+    centres = sorted(areas.withColumn("vector", vector).collect())
     axes = dict(zip("xyz", unit_vector(F.col("latitude"), F.col("longitude"))))
-    closest = located.withColumns(axes).select(
-        *located.columns, nearest(list(axes), [centre[-1] for centre in centres]).alias("position")
-    )
-    chosen = (
-        F.get(F.lit([centre[name] for centre in centres]), "position").cast(to).alias(name)
+    closest = nearest(list(axes), [centre.vector for centre in centres])
+    of_closest = (
+        F.get(F.lit([centre[name] for centre in centres]), "closest").cast(to).alias(name)
         for name, to in areas.dtypes
     )
-    return closest.select(*located.columns, *chosen)
+    placed = located.withColumns(axes).withColumn("closest", closest)
+    return placed.select(*located.columns, *of_closest)
 
 
 def impute_event_coordinates(

@@ -33,9 +33,11 @@ def team_traits(cards: DataFrame) -> DataFrame:
             "answering_members", F.greatest("member_count", "answering_members")
         ),
     }
-    spread = (F.round(F.avg(value), DECIMALS) for value in raw.values())
-    scale = (F.round(F.stddev_pop(value), DECIMALS) for value in raw.values())
-    means, deviations = cards.agg(F.array(*spread), F.array(*scale)).first()
+    moments = (
+        F.array(*(F.round(statistic(value), DECIMALS) for value in raw.values()))
+        for statistic in (F.avg, F.stddev_pop)
+    )
+    means, deviations = cards.agg(*moments).first()
     scores = {
         name: F.coalesce((value - (mean or 0.0)) / (deviation or 1.0), F.lit(0.0))
         for (name, value), mean, deviation in zip(raw.items(), means, deviations)

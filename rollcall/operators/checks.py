@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 from typing import ClassVar
 
 from py4j.protocol import Py4JJavaError
@@ -190,17 +190,13 @@ def label_rows(rows: DataFrame, label: str, conditions: Mapping[str, Column]) ->
 
 
 def _count_together(models: Models, checks: Mapping[int, Check]) -> dict[int, int]:
-    by_row = sorted((c.model, number) for number, c in checks.items() if isinstance(c, RowCheck))
-    counts = [
-        models[model]
-        .agg(F.array(*(F.struct(F.lit(n), F.count_if(checks[n].fails())) for _, n in numbers)))
-        .toDF("counts")
-        .select(F.inline("counts"))
-        for model, numbers in groupby(by_row, key=lambda pair: pair[0])
-    ]
-    counts += [
-        check.count(models).select(F.lit(number), "*")
-        for number, check in checks.items()
-        if not isinstance(check, RowCheck)
-    ]
-    return dict(map(tuple, stack(counts).collect())) if counts else {}
+    """The failures of each numbered check, from one job."""
+    counts, row_counts = [], defaultdict(list)
+    for number, check in checks.items():
+        if isinstance(check, RowCheck):
+            row_counts[check.model].append(F.struct(F.lit(number), F.count_if(check.fails())))
+        else:
+            counts.append(check.count(models).select(F.lit(number), "*"))
+    for model, pairs in row_counts.items():
+        counts.append(models[model].agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs")))
+    return dict(stack(counts).collect()) if counts else {}

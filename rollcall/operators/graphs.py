@@ -41,8 +41,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node either has only higher neighbours, or just one, which is lower."""
-    is_link = (F.min("neighbour") < F.col("node")) & (F.count("*") > 1)
-    return both_ways(edges).groupBy("node").agg(is_link.alias("link")).where("link").isEmpty()
+    is_neither = (F.min("neighbour") < F.col("node")) & (F.count("*") > 1)
+    nodes = both_ways(edges).groupBy("node").agg(is_neither.alias("is_neither"))
+    return nodes.where("is_neither").isEmpty()
 
 
 def _large_star(edges: DataFrame, hot: HotKeys) -> DataFrame:

@@ -57,13 +57,15 @@ def active_keys_by_day(periods: DataFrame, key: str, trailing: Mapping[str, int]
         .withColumn("reached", F.max(last).over(earlier))
     )
 
-    # A period counts only for the days that the key's earlier periods do not already cover.
+    # For each count, a period spans the days from a start up to, not including, a stop. It starts
+    # where the key's earlier periods stop counting, so that no key counts twice on a day.
     spans = {
         name: (F.greatest(first, F.date_add("reached", days)), F.date_add(last, days))
         for name, days in trailing.items()
     }
     spans["within_day"] = (first, F.date_add(first, F.col("is_short").cast("int")))
     spans["running"] = (first, F.date_add(last, 1))
+    # A span that is not empty steps its own count up at its start and down at its stop.
     edges = [
         F.struct(
             edge.alias("day"),

@@ -50,7 +50,7 @@ class ChangeLog:
         self._identity = list(identity)
 
     def unseen(self, changes: DataFrame) -> DataFrame:
-        distinct = changes.dropDuplicates(self._identity)
+        distinct = changes.distinct()
         if not self.table.exists:
             return distinct
         logged = self.table.read(self.table.partitions_of(changes)).select(*self._identity)

@@ -75,15 +75,14 @@ class LiveRollup(StreamJob):
         super().__init__(self.rollup.table)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        counts = materialize(count_per_member(batch))
         if lacks_batch(self.per_member, batch_id):
-            self.per_member.append(counts, batch_note(batch_id))
+            self.per_member.append(count_per_member(batch), batch_note(batch_id))
         if not self.output.exists:
             # The first micro-batch is the whole backlog, and has nothing to be merged with.
-            self.output.replace(sum_over_members(counts).drop("source_rows"))
+            self.output.replace(sum_over_members(self.per_member.read()).drop("source_rows"))
             return
-        groups = counts.select(*KEYS).distinct()
-        so_far = among(self.per_member.read(self.per_member.partitions_of(counts)), groups)
+        groups = materialize(batch.select(*KEYS).distinct())
+        so_far = among(self.per_member.read(self.per_member.partitions_of(groups)), groups)
         fresh = sum_over_members(add_counts([so_far], [*KEYS, "membership_id"]))
         self.rollup.replace_groups(groups, fresh.drop("source_rows"))
 

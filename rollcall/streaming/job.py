@@ -70,7 +70,7 @@ class StreamJob(ABC):
     gives the same result when repeated, or commits the batch id along with its rows.
     """
 
-    # Whether ``apply`` uses the batch more than once, which makes it worth caching.
+    # Whether ``apply`` reads the batch often enough to make it worth caching.
     rereads_batch = True
 
     def __init__(self, output: Table):
