@@ -1,6 +1,7 @@
 WITH RECURSIVE cells AS (
-    SELECT CAST(floor(latitude * 16) AS INTEGER) AS cell_row,
-        CAST(floor(longitude * 16) AS INTEGER) AS cell_col, count(DISTINCT event_id) AS num_events
+    SELECT TRY_CAST(floor(latitude * 16) AS INTEGER) AS cell_row,
+        TRY_CAST(floor(longitude * 16) AS INTEGER) AS cell_col,
+        count(DISTINCT event_id) AS num_events
     FROM team_events
     WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0)
     GROUP BY cell_row, cell_col
