@@ -32,6 +32,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _CONCURRENT_JOBS = 4
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope: ContextVar[list[str] | None] = ContextVar("intermediate_folders", default=None)
 
 
@@ -62,21 +63,35 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/rollcall-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, lasting: bool = False) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     The copy survives the loss of executors and has no lineage. Spark also knows its true size,
-    so it broadcasts the copy in a join only if it is under the session's threshold.
+    so it broadcasts the copy in a join only if it is under the session's threshold. The shuffle
+    files behind it are released at once. A ``lasting`` copy outlives an ``intermediates`` block.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     made = _scope.get()
-    if made is not None:
+    if made is not None and not lasting:
         made.append(folder)
-    rows.write.parquet(folder)
+    with releasing_shuffles(spark):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each action in the block drop its shuffle files when it ends, not at some later GC."""
+    was_on = spark.conf.get(_RELEASE_SHUFFLES) == "true"
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
+
+
 @contextmanager
 def intermediates(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the folders that ``materialize`` made inside it."""
