@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,8 +21,9 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from rollcall.llm.arrays import (
     bounds_of,
@@ -261,9 +263,10 @@ class TextEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self._words = WordEncoder(vocabulary)
         self._added = vocabulary.added
-        self._word_pattern = regex.compile(WORD_PATTERN)
-        any_added = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True)))
-        self._added_pattern = regex.compile(f"({any_added or '(?!)'})")
+        # Regex engines disagree on which new characters are letters, so this one does the split.
+        self._splitter = Split(Regex(WORD_PATTERN), "isolated")
+        any_added = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
+        self._added_pattern = re.compile(f"({any_added or '(?!)'})")
 
         spellings = [each.encode() for each in self._added]
         is_letter = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -321,7 +324,7 @@ class TextEncoder:
             if place % 2:
                 pieces.append(self._added[part])
             else:
-                pieces.extend(map(str.encode, self._word_pattern.findall(part)))
+                pieces.extend(word.encode() for word, _ in self._splitter.pre_tokenize_str(part))
         return pieces
 
 
