@@ -138,9 +138,9 @@ class QualityClassifier:
         model._descend(bags, examples["label"].to_pylist(), visits, learning_rate)
         return model
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The chance of label 1 for each text."""
-        return _probabilities(texts, self._log_odds())
+    @property
+    def is_trained(self) -> bool:
+        return bool(self.embeddings.any())
 
     def score(self, text: Column) -> Column:
         """The chance of label 1, from 0 to 1. A null or empty text scores as its end mark."""

@@ -12,7 +12,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import bpe, mixing, secret_scan, sharding, substring_dedup, top_k
+from rollcall.llm import bpe, jaccard_join, mixing, secret_scan, sharding, substring_dedup, top_k
 from rollcall.llm.columns import fold, whole_text
 from rollcall.llm.language_id import LanguageIdentifier
 from rollcall.llm.quality_classifier import KEEP_FROM, QualityClassifier
@@ -148,3 +148,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     selected = pool.select(targets, MAX_EPOCHS).join(F.broadcast(sources), "pattern")
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return selected.select("doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at 80% Jaccard similarity of five-word shingles."""
+    return jaccard_join.near_duplicate_groups(_documents(spark, data_dir))
