@@ -113,14 +113,16 @@ class QualityClassifier:
         max_bytes: int = 32 * 2**20,
         table_rows: int = 2**18,
         dimensions: int = 8,
-        epochs: int = 5,
+        updates: int = 16_000,
+        max_epochs: int = 50,
         learning_rate: float = 0.2,
         seed: int = 0,
     ) -> QualityClassifier:
         """Learn from ``labels`` (``doc_id``, and a ``label`` of 1 for good or 0 for bad).
 
-        Only the sample that ``max_examples`` and ``max_bytes`` bound leaves the cluster. Equal
-        input gives an equal model. Without any labelled document, every text scores 0.5.
+        Only the sample that ``max_examples`` and ``max_bytes`` bound leaves the cluster. Training
+        takes ``updates`` steps, so a small sample is passed over more often. Equal input gives an
+        equal model. Without any labelled document, every text scores 0.5.
         """
         sample = labelled_sample(documents, labels, max_examples, max_bytes, seed)
         examples = sample.toArrow().sort_by("doc_id")
@@ -133,7 +135,8 @@ class QualityClassifier:
         # Vectors start at zero, so that a feature never seen in training says nothing.
         embeddings = np.zeros((table_rows, dimensions), np.float32)
         output = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
-        visits = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
+        epochs = [random.permutation(len(bags)) for _ in range(max_epochs)]
+        visits = np.concatenate(epochs)[:updates]
         model = cls(embeddings, output)
         model._descend(bags, examples["label"].to_pylist(), visits, learning_rate)
         return model
