@@ -27,6 +27,23 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SIZE = 1.5
 MAX_EPOCHS = 2
 
+# The same result as ``nearest_embeddings`` in plain SQL, for checking it with DuckDB.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * CAST(x AS DOUBLE))) AS weights
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+        CAST(list_dot_product(q.weights, c.weights) AS BIGINT) AS score
+    FROM vectors q JOIN vectors c ON q.vec_id % 50 = 0 AND c.vec_id <> q.vec_id
+)
+SELECT query_id,
+    CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,
+    vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store(spark, data_dir).read("documents")
