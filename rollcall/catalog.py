@@ -12,20 +12,23 @@ from rollcall.plans import (
     answers,
     attendance,
     audits,
+    declared,
     history,
     ingest,
     members,
+    publishing,
     quality,
     refresh,
     regions,
     staging,
     teams,
     uploads,
+    warehouse,
 )
 from rollcall.streaming import activity, arrivals, sync
 
 _MODULES = (
-    *(ingest, uploads, staging, refresh, quality, audits, history),
+    *(ingest, uploads, staging, refresh, publishing, quality, declared, audits, history, warehouse),
     *(attendance, regions, members, answers, teams),
     *(sync, arrivals, activity),
     *(behaviour, forecasts, effects, places, segments, identity),

@@ -13,9 +13,11 @@ from pyspark.sql import SparkSession
 
 from rollcall.catalog import JOBS
 from rollcall.operators.checks import Report, run_checks
-from rollcall.plans import ingest, quality, refresh
+from rollcall.plans import declared, ingest, quality, refresh
+from rollcall.plans.publishing import DEFAULT_SCHEMA, Publication
 from rollcall.plans.rollup import ROLLUP, RollupTable
 from rollcall.plans.staging import RSVPS, Staged
+from rollcall.plans.warehouse import Warehouse
 from rollcall.session import build_session
 from rollcall.sources.database import URL_VARIABLE, Database
 from rollcall.sources.store import Store
@@ -53,7 +55,8 @@ def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace one table per CSV file of a folder."""
     quarantine = Store(spark, args.quarantine) if args.quarantine else None
     target = _tables(spark, args.target)
-    ingest.upload_folder(args.folder, target, quarantine, args.load_id, args.infer_types)
+    options = args.load_id, args.infer_types, args.multi_line
+    ingest.upload_folder(args.folder, target, quarantine, *options)
 
 
 def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,12 +79,43 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> Report:
-    """Run the declared checks on the staging views and, given a target, on its rollup."""
-    models, checks = Staged(spark, args.raw).views(), list(quality.STAGING_CHECKS)
+    """Check the staging views and, given a target, its rollup: by default or as a file declares."""
+    models, checks = Staged(spark, args.raw).usable_views(), list(quality.STAGING_CHECKS)
     if args.target:
         models[ROLLUP] = RollupTable(Store(spark, args.target)).read()
         checks += [*quality.ROLLUP_CHECKS, quality.ROLLUP_KEY_IS_UNIQUE]
-    return run_checks(models, checks)
+    if not (args.checks or args.save):
+        return run_checks(models, checks)
+    named = {f"{check.model}.{check.column}.{check.name}": check for check in checks}
+    named = declared.load_checks(spark, args.checks) if args.checks else named
+    return declared.store_failures(Store(spark, args.save).table(declared.FAILURES), models, named)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Name the staging views and the stored rollup in SQL, and print the rollup's plain export."""
+    publication = Publication(spark, args.target)
+    rollup = refresh.current_rollup(spark, args.raw, args.target).read()
+    publication.publish(Store(spark, args.raw), rollup, args.schema)
+    print(publication.export_folder)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a statement on what is published in a folder."""
+    Publication(spark, args.target).attach()
+    spark.sql(args.statement).show(args.show, truncate=False)
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land and merge the change deliveries not yet applied, and store each team's figures."""
+    Warehouse(Store(spark, args.raw), Store(spark, args.target)).run()
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders that no table of a target needs any more. Nothing is removed."""
+    store = Store(spark, args.target)
+    for name in store.names():
+        for folder in store.table(name).unused_folders():
+            print(folder)
 
 
 def _chain(spark: SparkSession, args: argparse.Namespace) -> Report:
@@ -118,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     upload = command(_upload, folder="the folder of CSV files", target=either)
     upload.add_argument("--quarantine", help="folder for rejected lines; by default the target")
     upload.add_argument("--infer-types", action="store_true", help="load numbers as numbers")
+    upload.add_argument("--multi-line", action="store_true", help="let quoted fields span lines")
     replicate = command(_replicate, source=either, target="the folder for the copies")
     replicate.add_argument("--include", default="%", help="a LIKE pattern for table names")
     for each in (upload, replicate):
@@ -131,7 +166,15 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command(_backfill, **folders)
     for end in ("first", "last"):
         backfill.add_argument(end, type=date.fromisoformat, help=f"the {end} date, as YYYY-MM-DD")
-    command(_check, raw=folders["raw"]).add_argument("target", nargs="?", help=folders["target"])
+    check = command(_check, raw=folders["raw"])
+    check.add_argument("target", nargs="?", help=folders["target"])
+    check.add_argument("--checks", help="a JSON file of checks to run instead of the built-in ones")
+    check.add_argument("--save", help="a folder in which to store the failing rows")
+    command(_publish, **folders).add_argument("--schema", default=DEFAULT_SCHEMA)
+    sql = command(_sql, target="the folder that was published to", statement="the SQL to run")
+    sql.add_argument("--show", type=int, default=20, help="rows to print")
+    command(_sync, raw=folders["raw"], target="the folder of the warehouse")
+    command(_unused, target="a folder of stored tables")
     chain = command(_chain, folder="the folder of CSV files", target="the folder for all layers")
     for each in (build, chain):
         each.add_argument(

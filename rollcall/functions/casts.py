@@ -37,10 +37,17 @@ def parse(text: Column, target: str) -> Column:
     return F.when(text.rlike(_FORMS[target]), text.try_cast(target))
 
 
-def convert(value: Column, source: DataType, target: str) -> Column:
-    """Convert a raw column, which is text when it came from CSV and may be typed otherwise."""
-    if target in ("timestamp_ntz", "date"):
-        typed = isinstance(source, TimestampNTZType)
-    else:
-        typed = isinstance(source, NumericType)
-    return value.try_cast(target) if typed else parse(value.cast("string"), target)
+def convert_sql(column: str, source: DataType, target: str) -> str:
+    """SQL that converts a raw column, which is text when it came from CSV and may be typed.
+
+    Text is read as by ``parse``. Being SQL, the result can also define a lasting view.
+    """
+    text = f"CAST({column} AS string)"
+    if target == "string":
+        return text
+    is_time = target in ("timestamp_ntz", "date")
+    if isinstance(source, TimestampNTZType if is_time else NumericType):
+        return f"TRY_CAST({column} AS {target})"
+    if target == "timestamp_ntz":
+        return f"TRY_CAST(regexp_extract({text}, r'{_TIME_TEXT}', 0) AS {target})"
+    return f"CASE WHEN {text} RLIKE r'{_FORMS[target]}' THEN TRY_CAST({text} AS {target}) END"

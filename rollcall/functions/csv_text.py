@@ -30,7 +30,11 @@ def split_fields(line: Column) -> Column:
 
 def field_value(fields: Column, position: int, missing: Sequence[str] = ()) -> Column:
     """The unquoted field at a position from 0; null if absent, empty or a ``missing`` token."""
-    field = F.get(fields, position)
+    return unquoted(F.get(fields, position), missing)
+
+
+def unquoted(field: Column, missing: Sequence[str] = ()) -> Column:
+    """A field without its quotes; null if it is empty or a ``missing`` token."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     spellings = [form for token in ("", *missing) for form in (token, f'"{token}"')]
     return F.when(field.isin(spellings), None).when(field.startswith('"'), inner).otherwise(field)

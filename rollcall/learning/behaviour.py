@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.times import add_days, day
 from rollcall.learning.common import fit_and_score, in_two_periods, save_probabilities
 from rollcall.operators.keys import least_value
 from rollcall.operators.skew import HotKeys, lookup
@@ -30,20 +31,30 @@ _RECENT_DAYS = (14, 30, 60, 120)
 
 def acceptance_examples(rsvps: DataFrame, events: DataFrame, cut: date, days: int) -> DataFrame:
     """The pairs of event and member to predict, with their member's, event's and team's past."""
-    is_history, accepts = F.col("age") > 0, F.col("rsvp_status_code") == ACCEPTED
+    # Only three stretches of time matter: the old history, the labels for training, and the rest.
+    # Each pair is reduced to those, dated by a day in them, before anything is joined or doubled.
+    when, labels_from = F.col("responded_date"), add_days(cut, -days)
+    stretch = (
+        F.when(when >= day(cut), day(cut))
+        .when(when >= day(labels_from), day(labels_from))
+        .when(when.isNotNull(), day(add_days(labels_from, -1)))
+    )
+    counted = invitations(rsvps).groupBy(*PAIR, stretch.alias("responded_date"))
+    accepts = F.count_if(F.col("rsvp_status_code") == ACCEPTED)
     hosted = lookup(
-        invitations(rsvps),
+        counted.agg(F.count("*").alias("answers"), accepts.alias("accepts")),
         least_value(events, "event_id", "team_id"),
         "event_id",
         hot=HotKeys.of(rsvps, "event_id"),
     )
+    is_history = F.col("age") > 0
     pairs = materialize(
         in_two_periods(hosted, cut, days)
         .groupBy("is_training", *PAIR, "team_id")
         .agg(
-            F.count_if(is_history).alias("answers"),
-            F.count_if(is_history & accepts).alias("accepts"),
-            F.bool_or(F.when(~is_history, accepts)).alias("accepted"),
+            F.sum(F.when(is_history, F.col("answers")).otherwise(0)).alias("answers"),
+            F.sum(F.when(is_history, F.col("accepts")).otherwise(0)).alias("accepts"),
+            F.bool_or(F.when(~is_history, F.col("accepts") > 0)).alias("accepted"),
         )
     )
     examples = pairs.where(F.col("accepted").isNotNull())
@@ -106,12 +117,20 @@ def return_features() -> list[Column]:
 
 
 def predict_rsvp_acceptance(
-    spark: SparkSession, data_dir: str, target: str | None = None, cut: date = CUT
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cut: date = CUT,
+    label_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """How likely each member invited from ``cut`` on is to accept, beside whether it did."""
+    """How likely each member invited from ``cut`` on is to accept, beside whether it did.
+
+    The answers of the last ``label_days`` before the cut are the training labels, and all earlier
+    answers their features. It should be about as long as the time to be predicted.
+    """
     staged, store, name = Staged(spark, data_dir), Store(spark, target), "rsvp_acceptance"
     with intermediates(spark):
-        examples = materialize(acceptance_examples(staged.rsvps, staged.events, cut, HORIZON_DAYS))
+        examples = materialize(acceptance_examples(staged.rsvps, staged.events, cut, label_days))
         scored = fit_and_score(examples, acceptance_features(), "accepted", store, name)
         predictions = scored.select(
             *PAIR, "accepted", F.col("probability").alias("accept_probability")

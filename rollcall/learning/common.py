@@ -125,9 +125,19 @@ def learn_centres(points: DataFrame, key: str, k: int, weight: str) -> list[list
 
 def nearest(point: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     """The position of the centre nearest to the point in the named columns; the first on a tie."""
+    every = _squared_distances(point, centres)
+    return (F.array_position(every, F.array_min(every)) - 1).cast("int")
+
+
+def silhouette(point: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    """1 for a point on its centre, 0 for one as near to the next; null with a single centre."""
+    ordered = F.sort_array(_squared_distances(point, centres))
+    return 1 - F.sqrt(F.try_divide(F.get(ordered, 0), F.get(ordered, 1)))
+
+
+def _squared_distances(point: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     distances = ", ".join(
         " + ".join(f"({name} - {x!r}D) * ({name} - {x!r}D)" for name, x in zip(point, centre))
         for centre in centres
     )
-    every = F.expr(f"array({distances or '0D'})")
-    return (F.array_position(every, F.array_min(every)) - 1).cast("int")
+    return F.expr(f"array({distances or '0D'})")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollcall.functions.times import add_days, date_of, day
 from rollcall.learning.behaviour import CUT, HORIZON_DAYS
-from rollcall.learning.common import save_estimates
+from rollcall.learning.common import DECIMALS, save_estimates
 from rollcall.operators.skew import lookup
 from rollcall.plans.answers import PAIR
 from rollcall.plans.staging import ACCEPTED, Staged
@@ -66,22 +66,36 @@ def predict_turnouts(per_event: DataFrame, cut: date, days: int) -> DataFrame:
     )
 
 
-def predict_active_teams(events: DataFrame, first: date, days: int, weeks: int = 8) -> DataFrame:
-    """Predict the teams starting an event on each day as that weekday's mean over ``weeks``."""
+def predict_active_teams(
+    events: DataFrame, first: date, days: int, half_life_days: float
+) -> DataFrame:
+    """Predict the teams starting an event on each day from the same weekday of all earlier weeks.
+
+    A date's weight halves with every ``half_life_days`` of age. History starts on the first date
+    with an event, and a weekday that it does not yet hold gets the mean of all days.
+    """
     offset = F.datediff(date_of("event_start_time"), day(first)).alias("offset")
     teams = (
         events.select(offset, "team_id")
-        .where(F.col("offset").between(-7 * weeks, days - 1))
+        .where(F.col("team_id").isNotNull() & (F.col("offset") < days))
         .groupBy("offset")
         .agg(F.count_distinct("team_id").alias("actual_teams"))
     )
-    calendar = events.sparkSession.range(-7 * weeks, days, numPartitions=1)
-    past = F.when(F.col("offset") < 0, F.col("actual_teams"))
+    since = F.least(F.min("offset"), F.lit(0))
+    calendar = teams.agg(F.explode(F.sequence(since, F.lit(days - 1))).alias("offset"))
+    weight = F.when(F.col("offset") < 0, F.pow(2, F.col("offset") / half_life_days))
+
+    def mean(dates: WindowSpec) -> Column:
+        total = F.sum(weight * F.col("actual_teams")).over(dates)
+        return F.try_divide(total, F.sum(weight).over(dates))
+
+    # Both windows hold one row per day.
+    by_weekday, overall = Window.partitionBy(F.pmod("offset", 7)), Window.partitionBy()
+    predicted = F.round(F.coalesce(mean(by_weekday), mean(overall), F.lit(0.0)), DECIMALS)
     return (
-        calendar.select(F.col("id").cast("int").alias("offset"))
-        .join(teams, "offset", "left")
+        calendar.join(teams, "offset", "left")
         .fillna(0)
-        .withColumn("predicted_teams", F.avg(past).over(Window.partitionBy(F.pmod("offset", 7))))
+        .withColumn("predicted_teams", predicted)
         .where(F.col("offset") >= 0)
         .withColumn("forecast_date", F.date_add(day(first), "offset"))
         .select("forecast_date", "actual_teams", "predicted_teams")
@@ -113,9 +127,10 @@ def forecast_daily_active_teams(
     target: str | None = None,
     first: date = date(2024, 12, 1),
     days: int = 28,
+    half_life_days: float = 21.0,
 ) -> DataFrame:
     """How many teams will start an event on each day from ``first`` on, and how many did."""
-    forecast = predict_active_teams(Staged(spark, data_dir).events, first, days)
+    forecast = predict_active_teams(Staged(spark, data_dir).events, first, days, half_life_days)
     missed = F.sum(F.abs(F.col("predicted_teams") - F.col("actual_teams")))
     errors = {"relative_error": F.try_divide(missed, F.sum("actual_teams"))}
     return save_estimates(Store(spark, target), "active_teams_forecast", forecast, errors)

@@ -1,80 +1,173 @@
 """Inferring which memberships belong to one person, since the source has no person id.
 
-Someone in two teams answers the invitations of both in one sitting. So two memberships of
-different teams in the same area are linked when, on many of their days, an answer of one directly
-follows an answer of the other. This is evidence and not proof: use it for counting people, not
-for merging accounts.
+Someone in several teams goes through most of them in one sitting. So two memberships of different
+teams are linked when, on most of their days, they act in the same place within minutes. A place is
+a network address, or for want of those the area in which the team meets.
+
+One sitting proves nothing, and at a busy gateway it has thousands of strangers. So memberships are
+only compared if they coincide in two or three sittings, which strangers hardly ever do. This is
+evidence and not proof: use it for counting people, not for merging accounts.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.times import moment
 from rollcall.learning.places import has_position, tally_cells, usual_spots
 from rollcall.operators.graphs import connected_components
 from rollcall.operators.keys import least_value
 from rollcall.operators.skew import HotKeys, lookup
-from rollcall.operators.timelines import Timelines
 from rollcall.plans.members import dated_answers
 from rollcall.plans.staging import Staged
 from rollcall.session import intermediates, materialize
 from rollcall.sources.store import Store
 
-SITTING = timedelta(minutes=2)
-MIN_SHARED_DAYS = 3
-MIN_SHARE_OF_DAYS = 0.4
+ACTIONS = "member_actions"
+SLOT_SECONDS = 300
+MIN_SHARE_OF_DAYS = 0.6
+MIN_COINCIDENCES = 3
+MAX_LOOKALIKES = 0.05
+HOUSEHOLD = 8
+# More memberships than anyone holds. So many that coincide are a crowd, and say nothing.
+CROWD = 32
+
+_SLOTS_PER_DAY = 86_400 // SLOT_SECONDS
+# Which of a member's later sittings are combined with each one. Skipping allows for sittings in
+# which the person left a membership out, and three at a time split the crowds that two leave.
+_COMBINATIONS = ((0, 1), (0, 2), (0, 3), (0, 1, 2))
+
 
+def logged_activity(actions: DataFrame) -> DataFrame:
+    """Actions in the app as ``membership_id``, ``place`` and ``time``."""
+    return actions.selectExpr("membership_id", "network_id AS place", "acted_at AS time")
 
-def members_by_area(memberships: DataFrame, events: DataFrame) -> DataFrame:
-    """Each member's team, and the one-degree ``area`` in which that team usually meets."""
+
+def answering_activity(rsvps: DataFrame, members: DataFrame, events: DataFrame) -> DataFrame:
+    """Answers, placed in the one-degree area of their team. Unlocated teams share one place."""
     spots = usual_spots(tally_cells(events.where(has_position()), "team_id"), "team_id")
-    areas = spots.select(
-        "team_id", F.struct(F.floor("spot.latitude"), F.floor("spot.longitude")).alias("area")
-    )
-    members = least_value(memberships, "membership_id", "team_id")
-    return lookup(members, areas, "team_id", "inner", HotKeys.of(memberships, "team_id"))
+    area = F.concat_ws(",", F.floor("spot.latitude"), F.floor("spot.longitude"))
+    located = lookup(members, spots.select("team_id", area.alias("place")), "team_id")
+    answers = dated_answers(rsvps).select("membership_id", F.col("responded_time").alias("time"))
+    placed = lookup(answers, located.fillna({"place": ""}), "membership_id", "inner")
+    return placed.select("membership_id", "place", "time")
+
 
+def sittings_of(activity: DataFrame) -> DataFrame:
+    """The distinct time ``slot`` and ``place`` in which each membership acted, with the ``day``."""
+    seconds = (F.col("time") - moment(datetime(1970, 1, 1))).cast("bigint")
+    slots = activity.dropna().withColumn("slot", F.floor(seconds / SLOT_SECONDS)).drop("time")
+    return slots.distinct().withColumn("day", F.floor(F.col("slot") / _SLOTS_PER_DAY))
 
-def same_person_links(rsvps: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs of memberships that share enough sittings, by the less active one's days.
 
-    Each answer is compared only with the one just before it in its area, so the work is linear.
+def crowds_of(sittings: DataFrame) -> DataFrame:
+    """For each place and slot, its ``visitors`` of all time and the share of them around then.
+
+    A household's worth of memberships is no crowd.
     """
-    member, time = F.col("membership_id"), F.col("responded_time")
-    hot = HotKeys.of(rsvps, "membership_id")
-    answers = dated_answers(rsvps).select(member, time, "responded_date")
-    answers = materialize(lookup(answers, members, "membership_id", "inner", hot))
-    before = F.col("before")
-    shared = (
-        Timelines.of(answers, "area", ["responded_time", "membership_id"])
-        .previous("before", F.struct(member, "team_id", time))
-        .rows()
-        .where(before["team_id"] != F.col("team_id"))
-        .where(time - before["responded_time"] <= F.lit(SITTING))
-        .groupBy(
-            F.greatest(member, before["membership_id"]).alias("high"),
-            F.least(member, before["membership_id"]).alias("low"),
-        )
-        .agg(F.count_distinct("responded_date").alias("shared_days"))
-        .where(F.col("shared_days") >= MIN_SHARED_DAYS)
+    nearby = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
+    around = sittings.select("membership_id", "place", nearby).groupBy("place", "slot")
+    around = around.agg(F.count_distinct("membership_id").alias("present"))
+    visitors = sittings.groupBy("place").agg(F.count_distinct("membership_id").alias("visitors"))
+    share = F.greatest(F.col("present") - HOUSEHOLD, F.lit(0)) / F.col("visitors")
+    # A place has at most one row per slot of the calendar, so none is a hot key.
+    return around.join(visitors, "place").withColumn("crowd_share", share).drop("present")
+
+
+def coinciding_pairs(sittings: DataFrame) -> DataFrame:
+    """The pairs of memberships, ``high`` and ``low``, that share a combination of sittings.
+
+    A sitting is filed under its slot and the next, so those in neighbouring slots meet too. A
+    member has at most one sitting per slot and place, which bounds its window.
+    """
+    in_order = Window.partitionBy("membership_id").orderBy("slot", "place")
+    steps = sorted({step for combination in _COMBINATIONS for step in combination})
+    ahead = sittings.select(
+        "membership_id",
+        *(F.lead(F.struct("place", "slot"), n).over(in_order).alias(f"ahead_{n}") for n in steps),
     )
-    days = answers.groupBy(member).agg(F.count_distinct("responded_date"))
+    keys = [
+        F.when(
+            F.col(f"ahead_{combination[-1]}").isNotNull(),
+            F.xxhash64(
+                *(F.col(f"ahead_{n}.place") for n in combination),
+                *(F.col(f"ahead_{n}.slot") + shift for n, shift in zip(combination, shifts)),
+            ),
+        )
+        for combination in _COMBINATIONS
+        for shifts in product((0, 1), repeat=len(combination))
+    ]
+    filed = ahead.select("membership_id", F.explode(F.array_compact(F.array(*keys))).alias("key"))
+    # Ranking drops a crowd's surplus before the shuffle, so no task gathers a whole crowd.
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("membership_id"))
+    blocks = filed.withColumn("rank", rank).where(F.col("rank") <= CROWD).groupBy("key")
+    blocks = blocks.agg(F.sort_array(F.collect_list("membership_id")).alias("members"))
+    small = blocks.where(F.size("members").between(2, CROWD - 1)).select("members").distinct()
+    highs = small.select("members", F.explode("members").alias("high"))
+    pairs = highs.select("high", F.explode("members").alias("low"))
+    return pairs.where(F.col("low") < F.col("high")).distinct()
+
+
+def same_person_links(sittings: DataFrame, members: DataFrame) -> DataFrame:
+    """The coinciding pairs of different teams that sit together on most of their days.
+
+    They must also coincide on three days, or on two days in two places, and so well that hardly
+    any other visitor of those places would do the same by chance.
+    """
+    hot = HotKeys.of(sittings, "membership_id")
+    days = sittings.groupBy("membership_id").agg(F.count_distinct("day"))
+    profiles = members.join(days, "membership_id")
+    pairs = coinciding_pairs(sittings)
     for end in ("high", "low"):
-        shared = lookup(shared, days.toDF(end, f"{end}_days"), end, "inner", hot)
-    enough = F.col("shared_days") >= MIN_SHARE_OF_DAYS * F.least("high_days", "low_days")
-    return shared.where(enough).select("high", "low")
+        pairs = lookup(pairs, profiles.toDF(end, f"{end}_team", f"{end}_days"), end, "inner", hot)
+    high_days, low_days = F.col("high_days"), F.col("low_days")
+    needed = MIN_SHARE_OF_DAYS * (high_days + low_days) / 2
+    possible = (F.col("high_team") != F.col("low_team")) & (F.least(high_days, low_days) >= needed)
+
+    nearby = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
+    of_high = sittings.select(F.col("membership_id").alias("high"), "place", "day", nearby)
+    of_low = sittings.select(F.col("membership_id").alias("low"), "place", "slot")
+    together = pairs.where(possible).join(of_high, "high")
+    together = together.join(of_low, ["low", "place", "slot"], "left_semi")
+    together = together.join(crowds_of(sittings), ["place", "slot"])
+    pair = ["high", "low", "high_days", "low_days"]
+    daily = together.groupBy(*pair, "day").agg(
+        F.min("crowd_share").alias("crowd_share"),
+        F.min("visitors").alias("visitors"),
+        F.min("place").alias("place"),
+    )
+    shared = daily.groupBy(*pair).agg(
+        F.count("*").alias("days"),
+        (F.min("place") != F.max("place")).alias("moved"),
+        (F.min("visitors") * F.product("crowd_share")).alias("by_chance"),
+    )
+    # Each day that the two spent apart is one more way for a stranger to match as well.
+    ways = F.pow(F.least(high_days, low_days), F.least(high_days, low_days) - F.col("days"))
+    is_unlikely = F.col("by_chance") * F.least(ways, F.lit(1e300)) < MAX_LOOKALIKES
+    coincidences = F.col("days") + F.col("moved").cast("int")
+    is_habit = (F.col("days") >= needed) & (coincidences >= MIN_COINCIDENCES)
+    return shared.where(is_habit & is_unlikely).select("high", "low")
 
 
 def resolve_member_identity(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store a ``person_id`` for each membership: the least id among those linked to it."""
+    """Store a ``person_id`` for each membership: the least id among those linked to it.
+
+    The evidence is the table ``member_actions`` if the folder has one, and else the RSVPs.
+    """
     staged = Staged(spark, data_dir)
     with intermediates(spark):
-        links = same_person_links(staged.rsvps, members_by_area(staged.memberships, staged.events))
+        members = materialize(least_value(staged.memberships, "membership_id", "team_id"))
+        if staged.store.has(ACTIONS):
+            activity = logged_activity(staged.store.read(ACTIONS))
+        else:
+            activity = answering_activity(staged.rsvps, members, staged.events)
+        links = same_person_links(materialize(sittings_of(activity)), members)
         people = connected_components(materialize(links)).toDF("membership_id", "person_id")
         resolved = (
             staged.memberships.select("membership_id")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.learning.common import DECIMALS, learn_centres, nearest
+from rollcall.functions.times import date_of, day
+from rollcall.learning.common import DECIMALS, learn_centres, nearest, save_estimates, silhouette
 from rollcall.plans.staging import Staged
 from rollcall.plans.teams import scorecard
 from rollcall.session import intermediates, materialize, small_frame
@@ -14,7 +17,10 @@ from rollcall.sources.store import Store
 # What a segment is called when it stands out on a trait: below and above the average.
 TRAITS = {
     "size": ("small", "large"),
-    "rhythm": ("rarely meeting", "often meeting"),
+    "frequency": ("rarely meeting", "often meeting"),
+    "spacing": ("in bursts", "well spaced"),
+    "irregularity": ("regular", "irregular"),
+    "silence": ("current", "lapsed"),
     "acceptance": ("reluctant", "keen"),
     "participation": ("few answering", "most answering"),
 }
@@ -23,11 +29,32 @@ _STANDS_OUT = 0.5
 _FARTHEST = 3.0
 
 
+def event_rhythm(events: DataFrame, as_of: date) -> DataFrame:
+    """Each team's median gap between days with an event, its spread, and the days since the last.
+
+    A team with all its events on one day has a gap of 0. A window holds one row per day.
+    """
+    days = events.select("team_id", date_of("event_start_time").alias("day")).dropna().distinct()
+    gap = F.datediff("day", F.lag("day").over(Window.partitionBy("team_id").orderBy("day")))
+    return (
+        days.withColumn("gap", gap)
+        .groupBy("team_id")
+        .agg(
+            F.coalesce(F.median("gap"), F.lit(0.0)).alias("median_gap_days"),
+            F.round(F.stddev_pop("gap") / F.avg("gap"), DECIMALS).alias("gap_variation"),
+            F.greatest(F.datediff(day(as_of), F.max("day")), F.lit(0)).alias("days_silent"),
+        )
+    )
+
+
 def team_traits(cards: DataFrame) -> DataFrame:
-    """Add the traits to scorecards as standard scores. An unknown trait counts as average."""
+    """Add the traits to scorecards with rhythms as standard scores. Unknown counts as average."""
     raw = {
         "size": F.log1p("member_count"),
-        "rhythm": F.log1p("event_count"),
+        "frequency": F.log1p("event_count"),
+        "spacing": F.log1p("median_gap_days"),
+        "irregularity": F.log1p("gap_variation"),
+        "silence": F.log1p("days_silent"),
         "acceptance": F.col("attendance_rate"),
         "participation": F.try_divide(
             "answering_members", F.greatest("member_count", "answering_members")
@@ -54,12 +81,20 @@ def describe(centre: list[float]) -> str:
 
 
 def segment_teams_by_engagement(
-    spark: SparkSession, data_dir: str, target: str | None = None, count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    count: int = 5,
+    as_of: date = date(2025, 1, 1),
 ) -> DataFrame:
-    """Store each team's k-means segment with the figures behind it, and the segments' centres."""
+    """Store each team's k-means segment with the figures behind it, and the segments' centres.
+
+    How well the segments separate is reported as the mean silhouette, from 0 to 1.
+    """
     staged, store = Staged(spark, data_dir), Store(spark, target)
     with intermediates(spark):
         cards = scorecard(staged.teams, staged.memberships, staged.events, staged.rsvps)
+        cards = cards.join(event_rhythm(staged.events, as_of), "team_id", "left")
         teams = team_traits(materialize(cards))
         points = teams.select("team_id", F.array(*TRAITS).alias("point"), F.lit(1).alias("weight"))
         centres = learn_centres(points, "team_id", count, "weight")
@@ -76,5 +111,10 @@ def segment_teams_by_engagement(
             "event_count",
             "answering_members",
             "attendance_rate",
+            "median_gap_days",
+            "gap_variation",
+            "days_silent",
+            F.round(silhouette(list(TRAITS), centres), DECIMALS).alias("silhouette"),
         )
-        return store.save("team_segments", assigned)
+        quality = {"mean_silhouette": F.avg("silhouette")}
+        return save_estimates(store, "team_segments", assigned, quality)

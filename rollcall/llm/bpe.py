@@ -76,7 +76,7 @@ class Vocabulary:
                 tokens[token] = bytes(byte_of[character] for character in spelling)
         for content, token in added.items():
             tokens[token] = content.encode()
-        pairs = (each.split(" ") if isinstance(each, str) else each for each in saved["model"]["merges"])
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in saved["model"]["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         if len({merged for _, _, merged in merges}) < len(merges):
             raise ValueError("Tokens that several merges produce are not supported")
@@ -287,7 +287,7 @@ class TextEncoder:
 
         # In sorted order, words with a shared prefix meet in one trie of modest size.
         order = pc.sort_indices(chunks).to_numpy()
-        portions = (order[at : at + _CHUNKS_PER_TRIE] for at in range(0, len(order), _CHUNKS_PER_TRIE))
+        portions = np.split(order, range(_CHUNKS_PER_TRIE, len(order), _CHUNKS_PER_TRIE))
         encoded = [self._encode_chunks(chunks.take(each).to_pylist()) for each in portions]
         by_chunk = pa.chunked_array(encoded, _IDS).combine_chunks().take(np.argsort(order))
         for rows in slices(chunk_bounds, _TOKENS_PER_SLICE):

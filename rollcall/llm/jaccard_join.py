@@ -110,7 +110,7 @@ class _SimilarityJoin:
         the set's ``room``. The smaller set of a link has so much room that it ``can_lead``.
         """
         carried = [name for name in ("set_id", "size", "component") if name in sets.columns]
-        entries = sets.select(*carried, "unshared", F.posexplode("prefix").alias("place", "shingle"))
+        entries = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
         room = F.col("size") - F.col("unshared") - F.col("place")
         can_lead = self._suffices(room, F.col("size"), F.col("size"))
         return entries.select("shingle", *carried, room.alias("room"), can_lead.alias("can_lead"))
@@ -124,12 +124,13 @@ class _SimilarityJoin:
         pairs = met.where(has_room & (leader.set_id != other.set_id)).select(
             first.set_id.alias("a"),
             second.set_id.alias("b"),
-            *(side[n].alias(f"{n}_{end}") for n in carried for side, end in ((first, "a"), (second, "b"))),
+            *(first[name].alias(f"{name}_a") for name in carried),
+            *(second[name].alias(f"{name}_b") for name in carried),
         )
         return pairs.distinct()
 
     def _pairs_with_leaders(self, entries: DataFrame, hot: HotKeys) -> DataFrame:
-        """A shingle's leader is the set with the fewest rarer ones, which others were copied from."""
+        """A shingle's leader has the fewest rarer ones, so others were likely copied from it."""
         rank = F.struct((F.col("size") - F.col("room")).alias("rarer"), "set_id", "size", "room")
         leaders = entries.where("can_lead").groupBy("shingle").agg(F.min(rank).alias("leader"))
         others = entries.select("shingle", rank.alias("other"))
@@ -157,19 +158,26 @@ class _SimilarityJoin:
 
         holder = F.struct("set_id", "size", "room", "component")
         is_inside = F.col("component") == F.col("largest")
-        leaders_on_side = F.when(F.col("side"), F.col("leaders_inside")).otherwise(F.col("leaders_outside"))
+        leaders_on_side = F.expr("if(side, leaders_inside, leaders_outside)")
         blocks = F.ceil(leaders_on_side / _BLOCK_ROWS)
         leaders = held.where("can_lead").withColumn("side", is_inside)
         leaders = leaders.select(
-            "shingle", "side", F.pmod(F.xxhash64("set_id"), blocks).alias("block"), holder.alias("leader")
+            "shingle",
+            "side",
+            F.pmod(F.xxhash64("set_id"), blocks).alias("block"),
+            holder.alias("leader"),
         )
-        sides = F.when(is_inside, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+        sides = F.when(is_inside, F.lit([False])).otherwise(F.lit([False, True]))
         others = held.withColumn("side", F.explode(sides)).where(blocks > 0)
         others = others.select(
-            "shingle", "side", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), holder.alias("other")
+            "shingle",
+            "side",
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
+            holder.alias("other"),
         )
         met = leaders.join(others, ["shingle", "side", "block"])
-        return self._candidates(met.where("leader.component != other.component"), "size", "component")
+        apart = met.where("leader.component != other.component")
+        return self._candidates(apart, "size", "component")
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose partial overlaps, one per fragment, add up to a link."""
@@ -179,7 +187,8 @@ class _SimilarityJoin:
         every_fragment = F.explode(F.sequence(F.lit(0), F.lit(self.fragments - 1)))
         split = pairs.withColumn("fragment", every_fragment)
         keys = {end: [end, "fragment"] for end in "ab"}
-        for (end, key), hot in zip(keys.items(), HotKeys.of_each(split, *keys.values()), strict=True):
+        hot_keys = HotKeys.of_each(split, *keys.values())
+        for (end, key), hot in zip(keys.items(), hot_keys, strict=True):
             split = lookup(split, segments.toDF(*key, f"segment_{end}"), key, "inner", hot)
         partial_overlap = F.size(F.array_intersect("segment_a", "segment_b"))
         summed = split.groupBy(*pairs.columns).agg(F.sum(partial_overlap).alias("overlap"))

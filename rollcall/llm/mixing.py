@@ -51,7 +51,9 @@ def capped_targets(
     return targets
 
 
-def min_cost_flow(sizes: Mapping[Pattern, int], quotas: Mapping[Source, int], max_epochs: int) -> Flows:
+def min_cost_flow(
+    sizes: Mapping[Pattern, int], quotas: Mapping[Source, int], max_epochs: int
+) -> Flows:
     """The words that each pattern gives each of its sources: as many as can be, at the least cost.
 
     A pattern's supply is a row of arcs, each an eighth of its size and dearer than the one
@@ -120,7 +122,7 @@ class _Network:
 
 @dataclass(frozen=True)
 class Pool:
-    """The documents to mix from, as ``doc_id``, ``size`` and ``pattern``, and the patterns' sizes."""
+    """The documents to mix, as ``doc_id``, ``size`` and ``pattern``, and each pattern's size."""
 
     rows: DataFrame
     pattern_sizes: dict[Pattern, int]
@@ -166,7 +168,7 @@ class Pool:
         quotas = {source: round(target) for source, target in targets.items()}
         flows = min_cost_flow(self.pattern_sizes, quotas, max_epochs)
         plan = [
-            (list(pattern), self.pattern_sizes[pattern], list(flow), list(accumulate(flow.values())))
+            (list(pattern), self.pattern_sizes[pattern], list(flow), [*accumulate(flow.values())])
             for pattern, flow in flows.items()
         ]
         plan = F.broadcast(small_frame(self.rows.sparkSession, plan, _PLAN))

@@ -73,7 +73,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, and whether its label was held out of training."""
     documents = _documents(spark, data_dir)
     score = fit_quality(spark, documents, data_dir).score(F.col("text"))
-    scored = documents.select("doc_id", _held_out_of_quality().alias("held_out"), score.alias("score"))
+    held_out = _held_out_of_quality().alias("held_out")
+    scored = documents.select("doc_id", held_out, score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
 
 
@@ -89,7 +90,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _documents(spark, data_dir).select("doc_id", "text", "lang")
     documents = documents.withColumn("held_out", fold(3) == 1)
     identified = LanguageIdentifier.fit(documents.where(~F.col("held_out"))).identify(documents)
-    return identified.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+    return identified.drop("text", "lang")
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
@@ -101,7 +102,8 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = Non
         return F.filter("findings", lambda each: each.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spelled = F.transform(spans, lambda each: F.concat_ws(":", each.kind, each.start, each.end))
+        return F.array_join(spelled, ",")
 
     return scanned.select(
         "doc_id",
@@ -120,7 +122,9 @@ def token_digests(decoded: DataFrame) -> list[Column]:
     ]
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document encoded with the 50,000-token byte-level vocabulary, and decoded again."""
     vocabulary = bpe.Vocabulary.load(folder=tokenizer_dir)
     decoded = bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary)

@@ -56,7 +56,8 @@ class Rule:
 
         def span(end: Column, secret: Column) -> Column:
             start = end - F.length(secret)
-            return F.struct(F.lit(self.version).alias("rule"), start.alias("start"), end.alias("end"))
+            rule = F.lit(self.version).alias("rule")
+            return F.struct(rule, start.alias("start"), end.alias("end"))
 
         ends = running(bind(matches, advances), lambda a, b: a + b)
         spans = F.zip_with(ends, secrets, span)

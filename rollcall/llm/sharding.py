@@ -125,7 +125,9 @@ def _split(sized: DataFrame, bars: set[Bar], step: int) -> list[Bar]:
     ]
     chosen = sized.withColumn("free_bits", F.coalesce(*finer)).where("free_bits IS NOT NULL")
     grouped = chosen.groupBy("free_bits", F.expr("shiftright(group_key, free_bits)"))
-    found = grouped.agg(F.min(key).alias("first"), F.max(key).alias("last"), F.sum("size").alias("size"))
+    found = grouped.agg(
+        F.min(key).alias("first"), F.max(key).alias("last"), F.sum("size").alias("size")
+    )
     return [Bar(*row) for row in found.select(*Bar._fields).collect()]
 
 

@@ -75,7 +75,8 @@ def profile_sets(
     """
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     job = _Job(width, percent, fragments, bucket_count(texts, total, bucket_bytes))
-    by_home = texts.withColumn("bucket", F.pmod(F.xxhash64("set_id"), F.lit(job.buckets)).cast("int"))
+    home = F.pmod(F.xxhash64("set_id"), F.lit(job.buckets)).cast("int")
+    by_home = texts.withColumn("bucket", home)
     counts = per_bucket(by_home.select("bucket", "text"), job.count, _COUNTS)
     answers = materialize(per_bucket(counts, job.answer, _ANSWERS))
     return per_bucket_of_both(by_home, answers, job.profile, _PROFILES)
@@ -89,13 +90,15 @@ class _Job:
     buckets: int
 
     def count(self, home: pa.Table) -> pa.Table:
-        keys, counts = np.unique(self._keys(shingle_sets(home["text"], self.width)[0]), return_counts=True)
+        hashes, _ = shingle_sets(home["text"], self.width)
+        keys, counts = np.unique(self._keys(hashes), return_counts=True)
         parcels = pack(keys >> 32, key=keys.astype(np.int32), count=counts.astype(np.int32))
         return parcels.append_column("home", pa.repeat(home["bucket"][0], parcels.num_rows))
 
     def answer(self, parcels: pa.Table) -> pa.Table:
         key, count = unpack_numbers(parcels, "key", "count")
-        home = np.repeat(parcels["home"].to_numpy(), pc.list_value_length(parcels["key"]).to_numpy())
+        lengths = pc.list_value_length(parcels["key"]).to_numpy()
+        home = np.repeat(parcels["home"].to_numpy(), lengths)
         _, place = distinct(key)
         total = np.bincount(place, count).astype(np.int64)[place]
         whole_key = parcels["bucket"][0].as_py() << 32 | key.view(np.uint32).astype(np.int64)
@@ -118,7 +121,8 @@ class _Job:
         prefixes = hashes[rarest_first[ranges(firsts, prefix_lengths)]]
 
         fragment = ((hashes >> _HALF) * np.uint64(self.fragments) >> _HALF).astype(np.int64)
-        slots = np.bincount(owner * self.fragments + fragment, minlength=len(sizes) * self.fragments)
+        slot = owner * self.fragments + fragment
+        slots = np.bincount(slot, minlength=len(sizes) * self.fragments)
         segments = lists(hashes.view(np.int64), bounds_of(slots))
         return pa.table(
             {

@@ -62,7 +62,7 @@ _SAMPLED_BYTES_PER_BUCKET = 2**17
 _PLACES = "doc_id array<long>, start array<int>"
 _SPANS = f"bucket int, {_PLACES}, windows array<int>"
 _ANCHORS = f"{_SPANS}, anchor array<long>, is_shared array<boolean>"
-_SEGMENTS = f"bucket int, {_PLACES}, segment array<binary>, is_removed array<boolean>, windows array<int>"
+_SEGMENTS = f"{_SPANS}, segment array<binary>, is_removed array<boolean>"
 _PARTS = "doc_id long, start int, text binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
 
@@ -82,7 +82,8 @@ def remove_repeats(
     """
     if length < _WORD_BYTES:
         raise ValueError(f"The length must be at least {_WORD_BYTES}")
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    text = whole_text().cast("binary").alias("text")
+    texts = documents.select(F.col("doc_id").cast("long"), text)
     texts = texts.where(F.col("doc_id").isNotNull())
     homes = bucket_count(texts, _total_bytes(texts), bucket_bytes)
     job = _Job(length, homes, buckets=homes)
@@ -131,7 +132,7 @@ class Segments(NamedTuple):
 
 @dataclass(frozen=True)
 class _Job:
-    """What the tasks need to know. Spans go to the ``homes`` of documents, the rest to ``buckets``."""
+    """The tasks of each step. Spans go to the ``homes`` of documents, the rest to ``buckets``."""
 
     length: int
     homes: int
@@ -161,7 +162,8 @@ class _Job:
             ).to_batches()
 
     def mark_shared(self, parcels: pa.Table) -> pa.Table:
-        doc_id, start, windows, anchor = unpack_numbers(parcels, "doc_id", "start", "windows", "anchor")
+        doc_id, start, windows = unpack_numbers(parcels, "doc_id", "start", "windows")
+        anchor = unpack(parcels, "anchor")
         anchors, place = distinct(anchor)
         is_shared = _in_several_documents(place, doc_id, len(anchors))
         is_shared[place[unpack(parcels, "is_shared").to_numpy(zero_copy_only=False)]] = True
@@ -236,7 +238,9 @@ class _Job:
             }
         )
 
-    def _segments_of(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Segments]]:
+    def _segments_of(
+        self, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[tuple[np.ndarray, Segments]]:
         """The bytes and segments of some megabytes of texts at a time, however long a text is."""
         for batch in batches:
             data, bounds = flat_bytes(as_bytes(batch["text"]))
@@ -252,7 +256,9 @@ class _Job:
                 within = (start[row] + offset - bounds[row]).astype(np.int32)
                 yield data, Segments(offset, windows.astype(np.int32), anchor, doc_id[row], within)
 
-    def _runs(self, data: np.ndarray, bounds: np.ndarray, first: int, last: int) -> tuple[np.ndarray, ...]:
+    def _runs(
+        self, data: np.ndarray, bounds: np.ndarray, first: int, last: int
+    ) -> tuple[np.ndarray, ...]:
         """The runs of one anchor among the windows that start in a range and lie in one text."""
         anchors = _anchors(data[first : last + self.length - 1], self.length)
         nearby = bounds[slice(*np.searchsorted(bounds, [first, last + self.length]))] - first
@@ -279,7 +285,8 @@ class _Job:
                 hashes = hashes * GOLDEN + data[offset + place]
             doc_id = np.repeat(part.doc_id, part.windows)
             ones = np.ones(len(offset), np.int32)
-            yield Segments(offset, ones, scramble(hashes).view(np.int64), doc_id, start.astype(np.int32))
+            anchor = scramble(hashes).view(np.int64)
+            yield Segments(offset, ones, anchor, doc_id, start.astype(np.int32))
 
     def _pack_segments(self, data: np.ndarray, found: Segments) -> list[pa.RecordBatch]:
         segments, place = distinct(self._bytes_of(data, found))
@@ -288,16 +295,18 @@ class _Job:
             np.where(is_removed, _anywhere(found), found.anchor) % self.buckets,
             doc_id=found.doc_id,
             start=found.start,
+            windows=found.windows,
             segment=segments.take(pa.array(place, mask=is_removed)),
             is_removed=is_removed,
-            windows=found.windows,
         ).to_batches()
 
     def _send_home(self, doc_id: np.ndarray, start: np.ndarray, windows: np.ndarray) -> pa.Table:
         start, windows = start.astype(np.int32), windows.astype(np.int32)
         return pack(doc_id % self.homes, doc_id=doc_id, start=start, windows=windows)
 
-    def _cover(self, texts: pa.Table, bounds: np.ndarray, spans: pa.Table) -> tuple[np.ndarray, ...]:
+    def _cover(
+        self, texts: pa.Table, bounds: np.ndarray, spans: pa.Table
+    ) -> tuple[np.ndarray, ...]:
         """Which bytes the windows of ``spans`` cover, and the row, start and end of each run."""
         doc_id, start, windows = unpack_numbers(spans, "doc_id", "start", "windows")
         ids = texts["doc_id"].to_numpy()
@@ -348,4 +357,5 @@ def _in_several_documents(group: np.ndarray, doc_id: np.ndarray, groups: int) ->
 
 def _anywhere(found: Segments) -> np.ndarray:
     """A route that spreads segments evenly and is the same when a lost task runs again."""
-    return scramble(found.doc_id.view(np.uint64) * GOLDEN + found.start.astype(np.uint64)).view(np.int64)
+    place = found.doc_id.view(np.uint64) * GOLDEN + found.start.astype(np.uint64)
+    return scramble(place).view(np.int64)

@@ -80,8 +80,8 @@ class _Sorter:
             deep += self._quicksort(Groups(order[own[0] : own[-1]], np.diff(own), own[:-1], depths))
         if deep:
             groups = Groups.joined(deep)
-            rank_within = _BlindTries(self.text, self.starts[groups.members], groups.sizes, self.depth)
-            self.ranks[groups.members] = groups.spread(groups.ranks) + rank_within.ranks()
+            tries = _BlindTries(self.text, self.starts[groups.members], groups.sizes, self.depth)
+            self.ranks[groups.members] = groups.spread(groups.ranks) + tries.ranks()
         return self.ranks
 
     def _keys(self, members: np.ndarray, depths: np.ndarray) -> np.ndarray:
@@ -113,11 +113,13 @@ class _Sorter:
         # The median of three places that a hash picks is balanced whatever the input's order.
         luck = scramble(ranks + (sizes << 32))
         a, b, c = (
-            keys[firsts + (luck >> np.uint64(shift)).astype(np.int64) % sizes] for shift in (1, 17, 33)
+            keys[firsts + (luck >> np.uint64(shift)).astype(np.int64) % sizes]
+            for shift in (1, 17, 33)
         )
         pivots = groups.spread(np.maximum(np.minimum(a, b), np.minimum(np.maximum(a, b), c)))
         is_less, is_more = keys < pivots, keys > pivots
-        n_less, n_more = (np.add.reduceat(side, firsts, dtype=np.int64) for side in (is_less, is_more))
+        n_less = np.add.reduceat(is_less, firsts, dtype=np.int64)
+        n_more = np.add.reduceat(is_more, firsts, dtype=np.int64)
         n_equal = sizes - n_less - n_more
         equal = Groups(members[~(is_less | is_more)], n_equal, ranks + n_less, depths + _KEY_BYTES)
         going_on = equal.where((n_equal > 1) & (equal.depths < self.depth))
@@ -170,13 +172,15 @@ class _BlindTries:
         self.links[above] = new
 
     def _descend(self, suffixes: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """The link at which each suffix meets a leaf, or a node that forks at its limit or later."""
+        """The link at which each suffix meets a leaf, or a node forking at its limit or later."""
         last = np.zeros(len(suffixes), np.int64)
         for walkers, links in self._walk(suffixes, limits):
             last[walkers] = links
         return last
 
-    def _walk(self, suffixes: np.ndarray, limits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _walk(
+        self, suffixes: np.ndarray, limits: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Level by level from the roots: which of the suffixes still walk, and along which link."""
         walkers, links = np.arange(len(suffixes)), self.roots[suffixes]
         while len(walkers):

@@ -36,7 +36,9 @@ def quantize(vectors: DataFrame, column: str = "embedding", scale: int = 256) ->
     scaled = F.transform(column, lambda x: x.cast("double") * scale)
     bound = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
     usable = vectors.where(F.col("vec_id").isNotNull() & (bound < MAX_SQUARED_LENGTH))
-    entries = F.transform(scaled, lambda x, i: F.struct(i.alias("term"), F.floor(x).alias("weight")))
+    entries = F.transform(
+        scaled, lambda x, i: F.struct(i.alias("term"), F.floor(x).alias("weight"))
+    )
     sparse = usable.select("vec_id", F.filter(entries, lambda e: e.weight != 0).alias("entries"))
     return sparse.select(
         F.col("vec_id").cast("long"),

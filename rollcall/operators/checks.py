@@ -13,8 +13,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark import errors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,15 @@ log = logging.getLogger(__name__)
 
 Models = Mapping[str, DataFrame]
 
-_SPARK_ERRORS = (PySparkException, Py4JJavaError)
+# What a wrong check or a bad value raises. A failure of the cluster is no verdict on a check.
+CHECK_ERRORS = (
+    errors.AnalysisException,
+    errors.ArithmeticException,
+    errors.ArrayIndexOutOfBoundsException,
+    errors.DateTimeException,
+    errors.IllegalArgumentException,
+    errors.SparkRuntimeException,
+)
 
 
 @dataclass(frozen=True)
@@ -42,6 +49,10 @@ class Check(ABC):
     def violations(self, models: Models) -> DataFrame:
         """One row for each failure."""
 
+    def failing_rows(self, models: Models) -> DataFrame:
+        """The model's rows behind the failures."""
+        return self.violations(models)
+
     def count(self, models: Models) -> DataFrame:
         """The number of violations, as one row."""
         return self.violations(models).agg(F.count("*"))
@@ -50,6 +61,17 @@ class Check(ABC):
         """The models and columns that must exist."""
         return [(self.model, name) for name in self.column.split(",")]
 
+    def can_run(self, models: Models) -> bool:
+        """Whether all that the check needs exists. An empty column name needs only the model."""
+        absent = [
+            (model, name)
+            for model, name in self.needs()
+            if model not in models or name not in ("", *models[model].columns)
+        ]
+        if absent:
+            log.warning("%s cannot run without %s", self, absent)
+        return not absent
+
 
 class RowCheck(Check):
     """A check that can judge each row on its own."""
@@ -97,6 +119,12 @@ class Unique(Check):
             rows = rows.where(F.col(self.column).isNotNull())
         return rows.groupBy(*columns).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
+    def failing_rows(self, models: Models) -> DataFrame:
+        """Every row of a repeated key that holds no null."""
+        columns = self.column.split(",")
+        rows = models[self.model].dropna(subset=columns)
+        return lookup(rows, self.violations({self.model: rows}), columns, "left_semi")
+
 
 @dataclass(frozen=True)
 class AcceptedValues(Check):
@@ -107,15 +135,22 @@ class AcceptedValues(Check):
     name = "accepted_values"
 
     def violations(self, models: Models, *measures: Column) -> DataFrame:
-        outside = models[self.model].where(~F.col(self.column).isin(*self.values))
-        return outside.groupBy(self.column).agg(F.count("*").alias("row_count"), *measures)
+        outside = self.failing_rows(models).groupBy(self.column)
+        return outside.agg(F.count("*").alias("row_count"), *measures)
+
+    def failing_rows(self, models: Models) -> DataFrame:
+        return models[self.model].where(~F.col(self.column).isin(*self.values))
 
 
 @dataclass(frozen=True)
 class Relationship(Check):
-    """Fails for each row whose non-null value is not in the same-named column of ``parent``."""
+    """Fails for each row whose non-null value is not in a column of ``parent``.
+
+    That is the ``parent_column``, or else the one of the same name.
+    """
 
     parent: str
+    parent_column: str | None = None
 
     name = "relationships"
 
@@ -128,13 +163,14 @@ class Relationship(Check):
         return orphaned.agg(F.coalesce(F.sum("count"), F.lit(0)))
 
     def needs(self) -> list[tuple[str, str]]:
-        return [(self.model, self.column), (self.parent, self.column)]
+        return [(self.model, self.column), (self.parent, self.parent_column or self.column)]
 
     def _children(self, models: Models) -> DataFrame:
         return models[self.model].where(F.col(self.column).isNotNull())
 
     def _keys(self, models: Models) -> DataFrame:
-        return models[self.parent].select(self.column).distinct()
+        key = F.col(self.parent_column or self.column).alias(self.column)
+        return models[self.parent].select(key).distinct()
 
 
 @dataclass(frozen=True)
@@ -142,15 +178,18 @@ class Report:
     """The failures of each check, in the order declared; ``None`` where it could not run."""
 
     results: list[tuple[Check, int | None]]
+    # What the user calls the checks, if not by their kind.
+    names: Sequence[str] = ()
 
     @property
     def passed(self) -> bool:
         return all(failures == 0 for _, failures in self.results)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        names = self.names or [check.name for check, _ in self.results]
         rows = [
-            (c.model, c.column, c.name, n, "error" if n is None else "fail" if n else "pass")
-            for c, n in self.results
+            (c.model, c.column, name, n, "error" if n is None else "fail" if n else "pass")
+            for name, (c, n) in zip(names, self.results, strict=True)
         ]
         schema = "model_name string, column_name string, check_name string"
         return small_frame(spark, rows, f"{schema}, failures bigint, status string")
@@ -158,22 +197,15 @@ class Report:
 
 def run_checks(models: Models, checks: Sequence[Check]) -> Report:
     """Count the failures of all checks in one job. A broken check does not stop the others."""
-    columns = {(model, name) for model, rows in models.items() for name in rows.columns}
-    runnable = {}
-    for number, check in enumerate(checks):
-        if absent := set(check.needs()) - columns:
-            log.warning("%s cannot run without %s", check, sorted(absent))
-        else:
-            runnable[number] = check
-
+    runnable = {number: check for number, check in enumerate(checks) if check.can_run(models)}
     try:
         failures = _count_together(models, runnable)
-    except _SPARK_ERRORS:
+    except CHECK_ERRORS:
         failures = {}
         for number, check in runnable.items():
             try:
                 failures |= _count_together(models, {number: check})
-            except _SPARK_ERRORS as error:
+            except CHECK_ERRORS as error:
                 log.warning("%s could not run: %s", check, error)
     report = Report([(check, failures.get(number)) for number, check in enumerate(checks)])
     if not report.passed:

@@ -7,15 +7,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.keys import stack
+from rollcall.session import intermediates, materialize
+
 # 2**14 registers take 8 KB and give a standard error of 0.8%.
 _HLL_REGISTER_BITS = 14
 
 _TRACKED_KEYS_PER_REPORTED = 40
 
-# Two keys of seven bits in each 64-bit word let about one absent key in a thousand through.
-_BLOOM_KEYS_PER_WORD = 2
-_BLOOM_BITS_PER_KEY = 7
-_MAX_BROADCAST_BLOOM_WORDS = 8_000_000
+_SKETCH_GROUPS = 256
+
+# Four keys of six bits in each 64-bit word let about one absent key in 250 through.
+_BLOOM_KEYS_PER_WORD = 4
+_BLOOM_BITS_PER_KEY = 6
+_BLOOM_WORDS_PER_ROW = 32
+# A row takes about 320 bytes, so a shard of the filter stays under 128 MB.
+_BLOOM_ROWS_PER_SHARD = 400_000
 
 
 def distinct_sketch(value: str) -> Column:
@@ -34,15 +41,20 @@ def dominant_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The non-null values with at least ``share`` of a column, from a frequent-items sketch.
 
     Estimates are off by well under a quarter of ``share``. Every value that reaches the share is
-    listed, and none with less than half of it.
+    listed, and none with less than half of it. The tasks' sketches are merged in two levels, so
+    that no task receives them all.
     """
     most = int(2 / share)
-    top = F.call_function(
-        "approx_top_k", F.col(column), F.lit(most), F.lit(most * _TRACKED_KEYS_PER_REPORTED)
-    )
+    tracked = F.lit(most * _TRACKED_KEYS_PER_REPORTED)
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(most))
     return (
         rows.where(F.col(column).isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        .select(column, (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top"), "total_rows")
         .where(F.col("count") >= 0.75 * share * F.col("total_rows"))
         .select(
@@ -54,30 +66,34 @@ def dominant_values(rows: DataFrame, column: str, share: float) -> DataFrame:
 def surely_absent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The ``row_count`` of each child key that a Bloom filter proves absent from ``parents``.
 
-    No present key is ever listed; about one absent key in a thousand is missed. The filter is a
-    table of 64-bit words. While it is small enough to broadcast, only the absent keys' rows are
-    shuffled. Beyond that, the children are counted per key first and joined to it.
+    No present key is ever listed; about one absent key in 250 is missed. The filter takes two
+    bytes per parent. It is cut into shards of a size that can be broadcast, and the children are
+    screened against one shard after another, so only the absent keys' rows are ever shuffled.
     """
     has_key = F.col(key).isNotNull()
-    parents, children = parents.where(has_key), children.where(has_key)
-    words = parents.count() // _BLOOM_KEYS_PER_WORD + 1
-    word = F.pmod(F.xxhash64(key), F.lit(words)).alias("word")
+    parents, children = parents.where(has_key).select(key), children.where(has_key).select(key)
+    rows = parents.count() // (_BLOOM_KEYS_PER_WORD * _BLOOM_WORDS_PER_ROW) + 1
+    row = F.pmod(F.xxhash64(key), F.lit(rows)).alias("row")
     # A shift uses only the lowest six bits of its count, so one hash yields all positions.
     positions = F.xxhash64(F.lit("bits"), key)
+    word = F.pmod(F.shiftright(positions, 6 * _BLOOM_BITS_PER_KEY), F.lit(_BLOOM_WORDS_PER_ROW))
     bits = [
         F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(positions, 6 * i) % 64)
         for i in range(_BLOOM_BITS_PER_KEY)
     ]
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    bloom = parents.groupBy(word).agg(F.bit_or(mask).alias("bits"))
-    is_absent = F.coalesce("bits", F.lit(0)).bitwiseAND(mask) != mask
-
-    def count(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(F.count("*").alias("row_count"))
-
-    def screen(rows: DataFrame, words_table: DataFrame) -> DataFrame:
-        return rows.select("*", word).join(words_table, "word", "left").where(is_absent)
-
-    if words <= _MAX_BROADCAST_BLOOM_WORDS:
-        return count(screen(children, F.broadcast(bloom)))
-    return screen(count(children), bloom).select(key, "row_count")
+    words = [
+        F.bit_or(F.when(F.col("word") == n, F.col("mask"))) for n in range(_BLOOM_WORDS_PER_ROW)
+    ]
+    marks = parents.select(row, word.alias("word"), mask.alias("mask"))
+    is_absent = F.coalesce(F.get("words", word.cast("int")), F.lit(0)).bitwiseAND(mask) != mask
+
+    def screened(first_row: int) -> DataFrame:
+        in_shard = F.col("row").between(first_row, first_row + _BLOOM_ROWS_PER_SHARD - 1)
+        probed = children.select(key, row).where(in_shard)
+        absent = probed.join(F.broadcast(bloom.where(in_shard)), "row", "left").where(is_absent)
+        return materialize(absent.groupBy(key).agg(F.count("*").alias("row_count")), lasting=True)
+
+    with intermediates(parents.sparkSession):
+        bloom = materialize(marks.groupBy("row").agg(F.array(*words).alias("words")))
+        return stack([screened(first) for first in range(0, rows, _BLOOM_ROWS_PER_SHARD)])

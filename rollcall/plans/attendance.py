@@ -129,15 +129,8 @@ def rsvp_summary_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
 def attendance_rate_by_event(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Each event's attendance rate, added up from the daily rollup.
-
-    That is the rollup stored in ``target``. Without one, its row counts are computed on the spot.
-    """
-    if target:
-        daily_rollup = current_rollup(spark, data_dir, target).read()
-    else:
-        daily_rollup = count_statuses(Staged(spark, data_dir).rsvps)
-    return with_rate(attendance(daily_rollup))
+    """Each event's attendance rate, added up from the stored rollup, which is built if absent."""
+    return with_rate(attendance(current_rollup(spark, data_dir, target).read()))
 
 
 def attendance_rate_by_team_period(

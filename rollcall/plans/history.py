@@ -27,7 +27,7 @@ from rollcall.plans.refresh import deliveries
 from rollcall.plans.staging import EVENTS, MEMBERSHIPS, RSVPS, Staged, one_per_id
 from rollcall.sources.captured import RawLake, Replica
 from rollcall.sources.store import Store
-from rollcall.sources.table import Table, buckets_for
+from rollcall.sources.table import Table
 
 EVENT_TRACKED = ("team_id", "event_start_time", "event_end_time", "latitude", "longitude")
 MEMBERSHIP_TRACKED = ("team_id", "role_title")
@@ -164,8 +164,7 @@ def cdc_merge_memberships(
 ) -> DataFrame:
     """Merge the captured membership changes into the warehouse's table, delivery by delivery."""
     source = Store(spark, data_dir)
-    buckets = buckets_for(source.size(MEMBERSHIPS.source))
-    memberships = Replica(Store(spark, target), "current_memberships", MEMBERSHIPS.key, buckets)
+    memberships = Replica(Store(spark, target), "current_memberships", MEMBERSHIPS.key)
     memberships.load_once(source.read(MEMBERSHIPS.source).select(*MEMBERSHIPS.raw_names))
     for delivery in deliveries(source.read("membership_changes"), cut_after):
         memberships.merge(delivery)

@@ -138,7 +138,7 @@ def staging_checks_report(
     checks: Sequence[Check] = (*STAGING_CHECKS, EVENTS_HAVE_MEMBERS),
 ) -> DataFrame:
     """Run the checks on the staging views, and report each as pass, fail or error."""
-    return run_checks(Staged(spark, data_dir).views(), checks).to_frame(spark)
+    return run_checks(Staged(spark, data_dir).usable_views(), checks).to_frame(spark)
 
 
 def serve_checks_report(

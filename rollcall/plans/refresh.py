@@ -13,13 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.times import moment
-from rollcall.operators.changes import apply_changes, is_delete
-from rollcall.plans.rollup import KEYS, ROW_COUNTS, RollupTable, among, roll_up
+from rollcall.operators.changes import apply_changes
+from rollcall.plans.rollup import (
+    ROW_COUNTS,
+    MaintainedRollup,
+    RollupTable,
+    count_moves_per_member,
+    count_per_member,
+    roll_up,
+)
 from rollcall.plans.staging import RSVPS, Staged
-from rollcall.session import intermediates, materialize
 from rollcall.sources.captured import Replica
 from rollcall.sources.store import Store
-from rollcall.sources.table import Table, buckets_for
+from rollcall.sources.table import Table
 
 FIRST_RUN = datetime(2024, 12, 1, 12)
 MONTHLY_RUNS = (*(datetime(2024, month, 1) for month in range(8, 13)), datetime(2025, 1, 1))
@@ -75,15 +81,25 @@ def run_on_schedule(
         run_log.append(entry, {"last_run_id": run_id})
 
 
-def apply_delivery(rollup: RollupTable, rsvps: Replica, changes: DataFrame) -> None:
-    """Merge captured RSVP changes, and recompute just the groups that they leave or enter."""
-    changes = changes.where(F.col(RSVPS.key).isNotNull())
-    with intermediates(changes.sparkSession):
-        before = rsvps.entries_for(changes)
-        involved = before.unionByName(changes.select(*before.columns)).where(~is_delete())
-        groups = materialize(RSVPS.stage(involved).select(*KEYS).distinct())
-        with rsvps.merging(changes) as merged:
-            rollup.replace_groups(groups, roll_up(among(RSVPS.stage(merged), groups)))
+def apply_delivery(rollup: MaintainedRollup, rsvps: Replica, changes: DataFrame) -> None:
+    """Merge captured RSVP changes, and move their counts from the old groups to the new.
+
+    Only the changed rows are staged. A delivery that is applied again moves nothing.
+    """
+    catch_up(rollup, rsvps)
+    rsvps.merge_tracked(changes)
+    catch_up(rollup, rsvps)
+
+
+def catch_up(rollup: MaintainedRollup, rsvps: Replica) -> None:
+    """Bring the rollup level with the full load or the last merge, unless it is already."""
+    step = rsvps.tracked_merges
+    if not rollup.lacks(step):
+        return
+    if step:
+        rollup.add(count_moves_per_member(RSVPS.stage(rsvps.last_moves(), keep=["sign"])), step)
+    else:
+        rollup.add(count_per_member(RSVPS.stage(rsvps.read())), step)
 
 
 def deliveries(changes: DataFrame, cut_after: Sequence[int]) -> list[DataFrame]:
@@ -183,14 +199,11 @@ def rsvp_rollup_from_changes(
 ) -> DataFrame:
     """Keep the rollup exact under inserts, edits and deletes, one delivery after another."""
     source, warehouse = Store(spark, data_dir), Store(spark, target)
-    rsvps = Replica(warehouse, "current_rsvps", RSVPS.key, buckets_for(source.size(RSVPS.source)))
+    rsvps, rollup = Replica(warehouse, "current_rsvps", RSVPS.key), MaintainedRollup(warehouse)
     rsvps.load_once(source.read(RSVPS.source).select(*RSVPS.raw_names))
-    rollup = RollupTable.for_source(source, warehouse)
-    if not rollup.table.exists:
-        rollup.rebuild(rsvps.read())
     for delivery in deliveries(source.read("rsvp_changes"), cut_after):
         apply_delivery(rollup, rsvps, delivery)
-    return rollup.read()
+    return rollup.rollup.read()
 
 
 def _after_changes(source: Store) -> DataFrame:

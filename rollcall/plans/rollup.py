@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.times import add_days, day
-from rollcall.operators.keys import pair_up
+from rollcall.operators.keys import add_counts, pair_up
 from rollcall.operators.skew import lookup
 from rollcall.plans.staging import RSVPS, STATUSES
+from rollcall.session import intermediates, materialize
 from rollcall.sources.store import Store
 from rollcall.sources.table import by_date, grain_for
 
@@ -41,6 +42,15 @@ def count_per_member(rsvps: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     return count_statuses(rsvps, [*keys, "membership_id"])
 
 
+def count_moves_per_member(moves: DataFrame) -> DataFrame:
+    """The change in ``count_per_member`` that staged RSVPs with a ``sign`` of 1 or -1 make."""
+    keys = [*KEYS, "membership_id"]
+    counted = count_statuses(moves, [*keys, "sign"])
+    counts = [*ROW_COUNTS.values(), "source_rows"]
+    net = counted.groupBy(*keys).agg(*(F.sum(F.col(n) * F.col("sign")).alias(n) for n in counts))
+    return net.where(F.greatest(*(F.col(name) != 0 for name in counts)))
+
+
 def sum_over_members(per_member: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """The second level: the six measures and ``source_rows``, from one row per member and key."""
     is_member = F.col("membership_id").isNotNull()
@@ -93,7 +103,8 @@ class RollupTable:
     """
 
     def __init__(self, store: Store, grain: str = "month"):
-        self.table = store.table(ROLLUP, by_date("responded_date", grain))
+        self.layout = by_date("responded_date", grain)
+        self.table = store.table(ROLLUP, self.layout)
 
     @classmethod
     def for_source(cls, source: Store, warehouse: Store, grain: str | None = None) -> RollupTable:
@@ -170,12 +181,60 @@ class RollupTable:
         fresh = roll_up(staged_between(raw, first, last))
         self.table.replace_partitions(kept.unionByName(fresh), touched)
 
-    def replace_groups(self, groups: DataFrame, fresh: DataFrame) -> None:
+    def replace_groups(self, groups: DataFrame, fresh: DataFrame, notes: dict) -> None:
         """Put ``fresh`` in place of the stored rows whose key is among ``groups``."""
         touched = self.table.partitions_of(groups)
-        if self.table.exists:
-            fresh = fresh.unionByName(among(self.table.read(touched), groups, "left_anti"))
-        self.table.replace_partitions(fresh, touched)
+        kept = among(self.table.read(touched), groups, "left_anti")
+        self.table.replace_partitions(fresh.unionByName(kept), touched, notes)
+
+
+class MaintainedRollup:
+    """The stored rollup, kept exact as rows come and go.
+
+    Distinct members cannot be added up, so the counts per member are kept as well, as a log of
+    differences. A step appends to it and recomputes just the groups that it changes, from the
+    partitions of their dates. Without a fixed ``grain``, months become days as the log grows.
+    """
+
+    def __init__(self, warehouse: Store, grain: str | None = None):
+        self._grain = grain
+        self.rollup = RollupTable(warehouse, grain or grain_for(0))
+        self.per_member = warehouse.table("rsvps_per_member", self.rollup.layout)
+
+    def lacks(self, step: int) -> bool:
+        """Whether the step of this number has yet to be completed."""
+        return self.rollup.table.notes.get("step", step - 1) < step
+
+    def add(self, differences: DataFrame, step: int) -> None:
+        """Apply changes in ``count_per_member``. Steps have rising numbers; each counts once."""
+        if not self.lacks(step):
+            return
+        table, note = self.rollup.table, {"step": step}
+        is_logged = self.per_member.notes.get("step") == step
+        if "step" not in table.notes:
+            # The first step is the whole backlog, and has nothing to be merged with.
+            if not is_logged:
+                self.per_member.replace(differences, note)
+            table.replace(sum_over_members(self.per_member.read()).drop("source_rows"), note)
+        else:
+            with intermediates(table.spark):
+                differences = materialize(differences)
+                if not is_logged:
+                    self.per_member.append(differences, note)
+                groups = differences.select(*KEYS).distinct()
+                so_far = among(self.per_member.read(self.per_member.partitions_of(groups)), groups)
+                fresh = sum_over_members(add_counts([so_far], [*KEYS, "membership_id"]))
+                standing = fresh.where(F.col("source_rows") > 0).drop("source_rows")
+                self.rollup.replace_groups(groups, standing, note)
+        self._outgrow_months()
+
+    def _outgrow_months(self) -> None:
+        by_day = by_date("responded_date", "day")
+        if self._grain or self.rollup.table.layout == by_day:
+            return
+        if grain_for(self.per_member.size()) == "day":
+            self.per_member.lay_out(by_day)
+            self.rollup.table.lay_out(by_day)
 
 
 def among(rows: DataFrame, groups: DataFrame, how: str = "left_semi") -> DataFrame:

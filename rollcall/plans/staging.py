@@ -7,13 +7,14 @@ that does not convert becomes null. The views store no rows; their casts run ins
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rollcall.functions.casts import convert
+from rollcall.functions.casts import convert_sql
 from rollcall.operators.keys import least_rows
 from rollcall.sources.store import Store
 
@@ -49,12 +50,20 @@ class Model:
 
     def stage(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Rename and type ``raw``. Other columns are dropped unless named in ``keep``."""
-        types = {each.name: each.dataType for each in raw.schema}
-        if absent := [name for name in self.raw_names if name not in types]:
+        return raw.selectExpr(*keep, *self.select_list(raw.schema))
+
+    def select_list(self, raw: StructType) -> list[str]:
+        """The staged columns as SQL over a raw table of this schema."""
+        if absent := [name for name in self.raw_names if name not in raw.names]:
             raise ValueError(f"{self.source} lacks the columns {absent} that {self.name} needs")
         columns = [*self.columns, *((time, day, "date") for time, day in self.dates.items())]
-        typed = (convert(F.col(old), types[old], to).alias(new) for old, new, to in columns)
-        return raw.select(*keep, *typed)
+        return [f"{convert_sql(old, raw[old].dataType, to)} AS {new}" for old, new, to in columns]
+
+    def limited_to(self, raw_names: Sequence[str]) -> Model:
+        """The model without the columns that cannot be made from these."""
+        columns = [column for column in self.columns if column[0] in raw_names]
+        dates = {time: day for time, day in self.dates.items() if time in raw_names}
+        return replace(self, columns=columns, dates=dates)
 
 
 TEAMS = Model(
@@ -135,6 +144,11 @@ class Staged:
     def views(self, models: Sequence[Model] = MODELS) -> dict[str, DataFrame]:
         return {model.name: self.view(model) for model in models}
 
+    def usable_views(self) -> dict[str, DataFrame]:
+        """As much of each view as the raw tables allow, so that checks of the rest can run."""
+        raws = {m.name: (m, self.store.read(m.source)) for m in MODELS if self.store.has(m.source)}
+        return {name: m.limited_to(raw.columns).stage(raw) for name, (m, raw) in raws.items()}
+
     def publish(self, models: Sequence[Model] = MODELS) -> dict[str, DataFrame]:
         """Register the views under their names, so that ``spark.sql`` can use them."""
         views = self.views(models)

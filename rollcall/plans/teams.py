@@ -44,14 +44,18 @@ def find_dormant(events: DataFrame, as_of: date, min_days: int, gaps: float) ->
 
     That is more than ``min_days``, and more than ``gaps`` times the team's own mean gap between
     days with an event, so that a team which meets twice a year is not called dormant in between.
+    Silence runs from the latest end of an event, or from its start if it has no sound end.
     """
-    days = events.select("team_id", date_of("event_start_time").alias("day")).dropna().distinct()
+    start, end = date_of("event_start_time"), date_of("event_end_time")
+    dated = events.select("team_id", start.alias("day"), F.greatest(start, end).alias("last_day"))
+    days = dated.dropna(subset=["team_id", "day"]).groupBy("team_id", "day")
+    days = days.agg(F.max("last_day").alias("last_day"))
     mean_gap = F.try_divide(F.datediff(F.max("day"), F.min("day")), F.count("*") - 1)
     rhythm = days.groupBy("team_id").agg(
         F.count("*").alias("event_days"),
-        F.max("day").alias("last_event_date"),
+        F.max("last_day").alias("last_event_date"),
         mean_gap.alias("mean_gap_days"),
-        F.datediff(day(as_of), F.max("day")).alias("days_silent"),
+        F.datediff(day(as_of), F.max("last_day")).alias("days_silent"),
     )
     unusual = F.greatest(F.lit(min_days), gaps * F.col("mean_gap_days"))
     return rhythm.where(F.col("days_silent") > unusual)

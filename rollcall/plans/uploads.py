@@ -6,61 +6,71 @@ line ids let a finding point at its line.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.casts import parse
+from rollcall.functions.csv_text import unquoted
 from rollcall.operators.keys import stack
 from rollcall.plans.staging import EVENTS, MODELS, Model
 from rollcall.session import small_frame
-from rollcall.sources.csv_files import MISSING_TOKENS, CsvFile, listed_upload, listed_uploads
+from rollcall.sources.csv_files import (
+    MISSING_TOKENS,
+    CsvFile,
+    find_listed_upload,
+    listed_files,
+    listed_lines,
+    listed_upload,
+    rejection_reason,
+)
 from rollcall.sources.store import Store
 
-_INFERRED = (
-    "file_name string, column_name string, inferred_type string,"
-    " value_count bigint, missing_count bigint"
-)
-_REJECTED = "line_id bigint, file_name string, reason string, line_text string"
 _UNCONVERTIBLE = (
     "line_id bigint, column_name string, file_name string, target_type string, raw_value string"
 )
 
 
-def infer_types(file: CsvFile) -> DataFrame:
+def infer_types(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Each column's narrowest type among bigint, double and string, judged by all its values.
 
+    ``files`` has ``file_name`` and ``columns``, and ``lines`` has ``file_name`` and ``fields``.
     A missing value makes whole numbers a double, as it does in data frames without integer nulls.
     """
-    cells = [f"cell_{position}" for position in range(len(file.columns))]
-    values = file.split().select(
-        *(file.value(name, MISSING_TOKENS).alias(c) for name, c in zip(file.columns, cells))
+    cell, place = unquoted(F.col("field"), MISSING_TOKENS), ["file_name", "position"]
+    cells = lines.select("file_name", F.posexplode("fields").alias("position", "field"))
+    counted = cells.groupBy(*place).agg(
+        F.count("*").alias("cells"),
+        F.count(cell).alias("value_count"),
+        *(F.count(parse(cell, to)).alias(to) for to in ("bigint", "double")),
     )
-
-    def summary(name: str, cell: Column) -> Column:
-        lines, present = F.count("*"), F.count(cell)
-        inferred = (
-            F.when(lines == 0, "string")
-            .when(F.count(parse(cell, "bigint")) == lines, "bigint")
-            .when(F.count(parse(cell, "double")) == present, "double")
-            .otherwise("string")
-        )
-        return F.struct(
-            F.lit(file.name).alias("file_name"),
-            F.lit(name).alias("column_name"),
+    # Every line has a first field, whereas a short line lacks the later ones.
+    total, present = F.max("cells").over(Window.partitionBy("file_name")), F.col("value_count")
+    inferred = (
+        F.when(total == 0, "string")
+        .when(F.col("bigint") == total, "bigint")
+        .when(F.col("double") == present, "double")
+        .otherwise("string")
+    )
+    columns = files.select("file_name", F.posexplode("columns").alias("position", "column_name"))
+    return (
+        columns.join(counted, place, "left")
+        .fillna(0)
+        .select(
+            "file_name",
+            "column_name",
             inferred.alias("inferred_type"),
-            present.alias("value_count"),
-            (lines - present).alias("missing_count"),
+            present,
+            (total - present).alias("missing_count"),
         )
-
-    summaries = F.array(*(summary(name, F.col(c)) for name, c in zip(file.columns, cells)))
-    return values.agg(summaries.alias("summaries")).select(F.inline("summaries"))
+    )
 
 
 def with_inferred_types(file: CsvFile) -> DataFrame:
     """Read a file in the types of ``infer_types``. An id such as ``007`` becomes the number 7."""
-    inferred = dict(infer_types(file).select("column_name", "inferred_type").collect())
+    schema = "file_name string, columns array<string>"
+    header = small_frame(file.lines.sparkSession, [(file.name, file.columns)], schema)
+    types = infer_types(header, file.split().withColumn("file_name", F.lit(file.name)))
+    inferred = dict(types.select("column_name", "inferred_type").collect())
     return file.as_typed({name: inferred[name] for name in file.columns})
 
 
@@ -93,24 +103,21 @@ def csv_read_events_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type and the missing values of every column of every uploaded file."""
-    files = listed_uploads(Store(spark, data_dir)).values()
-    return _stack_or_none(spark, map(infer_types, files), _INFERRED)
+    store = Store(spark, data_dir)
+    return infer_types(listed_files(store), listed_lines(store))
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine the lines that cannot be loaded, with the reason, so none is lost silently."""
-    files = listed_uploads(Store(spark, data_dir)).values()
-    rejected = _stack_or_none(spark, (file.rejected() for file in files), _REJECTED)
-    return Store(spark, target).save("rejected_lines", rejected)
+    rejected = listed_lines(Store(spark, data_dir)).where(F.col("fields").isNull())
+    reason = rejection_reason(F.col("line_text")).alias("reason")
+    rows = rejected.select("line_id", "file_name", reason, "line_text")
+    return Store(spark, target).save("rejected_lines", rows)
 
 
 def check_castable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded values that do not convert to their staged type."""
-    files = listed_uploads(Store(spark, data_dir))
-    findings = (unconvertible_values(files[m.source], m) for m in MODELS if m.source in files)
-    return _stack_or_none(spark, findings, _UNCONVERTIBLE)
-
-
-def _stack_or_none(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
-    """An upload without files gives an empty result rather than an error."""
-    return stack(list(parts) or [small_frame(spark, [], schema)])
+    store = Store(spark, data_dir)
+    files = [(find_listed_upload(store, model.source), model) for model in MODELS]
+    findings = [unconvertible_values(file, model) for file, model in files if file]
+    return stack(findings or [small_frame(spark, [], _UNCONVERTIBLE)])

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.changes import (
-    CAPTURE_COLUMNS,
-    as_first_changes,
-    is_delete,
-    last_changes,
-    untouched,
-)
+from rollcall.operators.changes import CAPTURE_COLUMNS, as_first_changes, is_delete, last_changes
 from rollcall.operators.skew import lookup
+from rollcall.sources.layered import BASE, DELTA, LastChanges
 from rollcall.sources.store import Store
-from rollcall.sources.table import Draft, by_date, by_hash
+from rollcall.sources.table import by_date
+
+_DISPLACED, _PLACED = "displaced", "placed"
 
 
 class RawLake:
@@ -26,16 +22,19 @@ class RawLake:
     def __init__(self, store: Store, name: str):
         self.table = store.table(name, "batch_no")
 
+    @property
+    def batches(self) -> list[int]:
+        return sorted(int(name) for name in self.table.partitions)
+
     def land(self, deliveries: DataFrame) -> list[int]:
         """Store the batches that have not landed yet, all or none, and return their numbers."""
-        landed = [int(name) for name in self.table.partitions]
-        draft = self.table.write(deliveries.where(~F.col("batch_no").isin(landed)))
+        draft = self.table.write(deliveries.where(~F.col("batch_no").isin(self.batches)))
         if draft.folders or not self.table.exists:
             self.table.publish(draft)
         return sorted(int(name) for name in draft.folders)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def read(self, batches: Collection[int] | None = None) -> DataFrame:
+        return self.table.read(None if batches is None else [str(batch) for batch in batches])
 
 
 class ChangeLog:
@@ -61,54 +60,70 @@ class ChangeLog:
 
 
 class Replica:
-    """A copy of a source table, kept current by merging changes into hash buckets of its key.
+    """A copy of a source table, kept current by merging changes into it.
 
     Each changed row remembers the change that made it, and a deleted key leaves a marker, so an
-    older change that arrives later loses. A merge rewrites only the buckets that it touches.
+    older change that arrives later loses. A merge writes only its own changes.
     """
 
-    def __init__(self, store: Store, name: str, key: str, buckets: int):
-        self.table = store.table(name, by_hash(key, buckets))
+    def __init__(self, store: Store, name: str, key: str):
+        self.entries = store.layered(LastChanges, name, key)
         self.key = key
 
+    @property
+    def tracked_merges(self) -> int:
+        """How often ``merge_tracked`` was committed."""
+        return self.entries.notes.get("tracked_merges", 0)
+
     def load_once(self, rows: DataFrame) -> None:
         """Take the full load, unless an earlier run did."""
-        if not self.table.exists:
-            self.table.replace(as_first_changes(rows))
+        if not self.entries.exists:
+            self.entries.add(as_first_changes(rows))
 
     def merge(self, changes: DataFrame) -> None:
-        self.table.publish(*self._write_merged(changes))
+        columns = self.entries.table.read([]).columns
+        self.entries.add(last_changes(changes.select(*columns), self.key))
 
-    @contextmanager
-    def merging(self, changes: DataFrame) -> Iterator[DataFrame]:
-        """Yield the rows as they will be after the merge, which is committed when the block ends.
+    def merge_tracked(self, changes: DataFrame) -> None:
+        """Merge, and keep in the same commit what that did, for ``last_moves``.
 
-        Tables derived from this one are updated inside the block. If that is stopped, the old rows
-        are still here to say what the delivery changes.
+        Finding the rows that the changes replace takes a scan of the table, but no shuffle of it.
         """
-        draft, buckets = self._write_merged(changes)
-        yield self.table.preview(draft, buckets).where(~is_delete()).drop(*CAPTURE_COLUMNS)
-        self.table.publish(draft, buckets)
+        table = self.entries.table
+        displaced = table.write(self.entries_for(changes), into=_DISPLACED)
+        before = table.preview(displaced, dropping=table.partitions)
+        placed = self.entries.write(self.entries_after(before, changes))
+        moves = {**displaced.folders, _PLACED: placed.folders[DELTA]}
+        self.entries.publish(placed, {"tracked_merges": self.tracked_merges + 1}, moves)
+
+    def last_moves(self) -> DataFrame:
+        """The rows that the last tracked merge removed, with ``sign`` -1, and added, with 1."""
+        return signed_moves(*(self.entries.table.read([name]) for name in (_DISPLACED, _PLACED)))
 
     def entries_for(self, changes: DataFrame) -> DataFrame:
         """What is stored for the keys of ``changes``, delete markers included."""
-        stored = self.table.read(self.table.partitions_of(changes))
-        keys = changes.select(self.key).distinct()
-        return lookup(stored, keys, self.key, "left_semi").select(*stored.columns)
+        table, keys = self.entries.table, changes.select(self.key).distinct()
+        base, delta = (
+            lookup(rows, keys, self.key, "left_semi").select(*rows.columns)
+            for rows in (table.read([BASE]), table.read([DELTA]))
+        )
+        if DELTA not in table.partitions:
+            return base
+        return self.entries.combine(base, delta).select(*base.columns)
+
+    def entries_after(self, before: DataFrame, changes: DataFrame) -> DataFrame:
+        """What will be stored for those keys once the changes are merged."""
+        return last_changes(before.unionByName(changes.select(*before.columns)), self.key)
 
     def read(self, change_seq_as: str | None = None) -> DataFrame:
         """The current rows, optionally with the change behind each; null for the full load."""
-        rows = self.table.read().where(~is_delete())
+        rows = self.entries.read().where(~is_delete())
         if change_seq_as:
             rows = rows.withColumn(change_seq_as, F.col("change_seq"))
         return rows.drop(*CAPTURE_COLUMNS)
 
-    def _write_merged(self, changes: DataFrame) -> tuple[Draft, list[str]]:
-        changes = changes.where(F.col(self.key).isNotNull())
-        buckets = self.table.partitions_of(changes)
-        stored = self.table.read(buckets)
-        changes = changes.select(*stored.columns)
-        is_loaded = F.col("change_seq").isNull()
-        kept = untouched(stored.where(is_loaded), changes, self.key)
-        changed = last_changes(stored.where(~is_loaded).unionByName(changes), self.key)
-        return self.table.write(kept.unionByName(changed)), buckets
+
+def signed_moves(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Entries as rows with a ``sign``: -1 for those that stood before, and 1 for those after."""
+    moves = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+    return moves.where(~is_delete()).drop(*CAPTURE_COLUMNS)

@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.casts import parse
-from rollcall.functions.csv_text import field_value, fits, split_fields
+from rollcall.functions.csv_text import field_value, fits, split_fields, unquoted
+from rollcall.operators.skew import lookup
+from rollcall.operators.timelines import Timelines
+from rollcall.session import materialize
 from rollcall.sources.files import Files, literal_path
 from rollcall.sources.store import Store
 
@@ -19,7 +22,6 @@ MISSING_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 SUFFIX = ".csv"
 
-_MAX_LISTED_FILES = 10_000
 _ROWS_PER_PARTITION_ID = 2**33
 
 
@@ -30,7 +32,7 @@ def is_upload(file_name: str) -> bool:
 
 @dataclass(frozen=True)
 class CsvFile:
-    """A header and the lines after it: ``line_text``, and ``line_id`` where lines have one."""
+    """A header and the records after it: ``line_text``, and ``line_id`` where they have one."""
 
     name: str
     header: str
@@ -68,15 +70,19 @@ class CsvFile:
     def rejected(self) -> DataFrame:
         """The lines that cannot be loaded, unchanged, with their file and the reason."""
         line = F.col("line_text")
-        reason = F.when(fits(line), "too_many_fields").otherwise("broken_quoting")
         return self.lines.where(~fits(line, len(self.columns))).select(
             *(["line_id"] if "line_id" in self.lines.columns else []),
             F.lit(self.name).alias("file_name"),
-            reason.alias("reason"),
+            rejection_reason(line).alias("reason"),
             line,
         )
 
 
+def rejection_reason(line: Column) -> Column:
+    """Why a line that does not fit its header was rejected."""
+    return F.when(fits(line), "too_many_fields").otherwise("broken_quoting")
+
+
 def upload_names(spark: SparkSession, folder: str) -> list[str]:
     """The CSV files directly inside ``folder``. A folder that is not there is an error."""
     files = Files(spark, folder)
@@ -85,11 +91,17 @@ def upload_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in files.names(folder) if is_upload(name)]
 
 
-def open_csv(spark: SparkSession, path: str) -> CsvFile:
+def open_csv(
+    spark: SparkSession, path: str, multi_line: bool = False, numbered: bool = False
+) -> CsvFile:
     """Open a CSV file for parallel reading.
 
     An export too large for one file may be a folder of that name holding its consecutive pieces,
-    in name order. As in any cut-up file, only the first piece starts with the header.
+    in name order and cut between records. Only the first piece starts with the header.
+
+    A record is a line, unless ``multi_line`` lets quoted fields hold line breaks. Then a stray
+    quote spoils the records up to the next one, not just its own. With ``numbered``, ``line_id``
+    counts the lines after the header from 1. Either option costs a shuffle of the file.
     """
     files = Files(spark, path)
     pieces = [path]
@@ -100,6 +112,13 @@ def open_csv(spark: SparkSession, path: str) -> CsvFile:
     if not pieces:
         raise ValueError(f"{path} is an empty folder")
 
+    name, header = path.rpartition("/")[2], files.first_line(pieces[0])
+    if multi_line or numbered:
+        lines = _ordered_lines(spark, path, pieces, "\n" if multi_line else None)
+        records = _joined_records(lines) if multi_line else lines.rows()
+        after_header = records.where(F.col("line_id") > 0)
+        return CsvFile(name, header, after_header.select(*["line_id"] * numbered, "line_text"))
+
     # A file's first split is its largest, so it opens a partition, whose row numbers start at 0.
     # Going by position keeps a later line that happens to equal the header.
     is_header = (F.col("_metadata.file_block_start") == 0) & (
@@ -110,30 +129,74 @@ def open_csv(spark: SparkSession, path: str) -> CsvFile:
     lines = marked.where(~F.col("is_header")).select("value")
     if rest:
         lines = lines.union(spark.read.text(rest))
-    return CsvFile(path.rpartition("/")[2], files.first_line(pieces[0]), lines.toDF("line_text"))
+    return CsvFile(name, header, lines.toDF("line_text"))
+
+
+def _ordered_lines(
+    spark: SparkSession, path: str, pieces: Sequence[str], separator: str | None
+) -> Timelines:
+    """All lines in the order of the file, with ``line_id`` counting from 0."""
+    text = spark.read.text([literal_path(piece) for piece in pieces], lineSep=separator)
+    # Row numbers depend on how a read is split, so they are stored before anything relies on them.
+    placed = text.select(
+        F.lit(path).alias("file"),
+        F.col("_metadata.file_name").alias("piece"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line_text"),
+    )
+    lines = Timelines.of(materialize(placed), "file", ["piece", "split", "row"])
+    return lines.total_before("line_id", F.lit(1))
+
+
+def _joined_records(lines: Timelines) -> DataFrame:
+    """Join each line to the one before it while an odd number of quotes has come so far."""
+    text = F.col("line_text")
+    quotes = F.length(text) - F.length(F.replace(text, F.lit('"')))
+    ends_record = (F.col("quotes_before") + quotes) % 2 == 0
+    counted = lines.total_before("quotes_before", quotes)
+    numbered = counted.total_before("record", ends_record.cast("int")).rows()
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
+    record = F.regexp_replace(F.array_join(in_order["line_text"], "\n"), r"\r\z", "")
+    records = numbered.groupBy("record")
+    return records.agg(F.min("line_id").alias("line_id"), record.alias("line_text"))
 
 
-def listed_uploads(store: Store, lines: DataFrame | None = None) -> dict[str, CsvFile]:
-    """The files, by table name, of an upload kept as the tables ``csv_files`` and ``csv_lines``.
+def listed_files(store: Store) -> DataFrame:
+    """The ``file_name`` and ``columns`` of each CSV file of an upload that is kept as tables."""
+    name, fields = F.col("file_name"), split_fields(F.col("header_text"))
+    uploads = store.read("csv_files").where(name.endswith(SUFFIX) & ~name.contains("/"))
+    return uploads.select(name, F.transform(fields, lambda field: unquoted(field)).alias("columns"))
+
+
+def listed_lines(store: Store) -> DataFrame:
+    """The non-empty lines of all ``listed_files``, with their ``fields``; null if not loadable.
+
+    Lines are joined to their headers, so any number of files takes one scan.
+    """
+    line, fields = F.col("line_text"), split_fields(F.col("line_text"))
+    widths = listed_files(store).select("file_name", F.size("columns").alias("width"))
+    lines = lookup(store.read("csv_lines").where(line != ""), widths, "file_name", "inner")
+    split = lines.withColumn("fields", F.when(fits(line), fields))
+    return split.withColumn("fields", F.when(F.size("fields") <= F.col("width"), F.col("fields")))
+
+
+def find_listed_upload(store: Store, table: str, lines: DataFrame | None = None) -> CsvFile | None:
+    """The file of one table in an upload that is kept as ``csv_files`` and ``csv_lines``.
 
     ``lines`` stands in for ``csv_lines``, and may be a stream.
     """
-    listed = store.read("csv_files").select("file_name", "header_text").take(_MAX_LISTED_FILES + 1)
-    if len(listed) > _MAX_LISTED_FILES:
-        raise ValueError(f"An upload may list at most {_MAX_LISTED_FILES} files")
+    name = f"{table}{SUFFIX}"
+    is_named = F.col("file_name") == name
+    listed = store.read("csv_files").where(is_named).first()
     lines = store.read("csv_lines") if lines is None else lines
-    return {
-        name.removesuffix(SUFFIX): CsvFile(
-            name, header, lines.where(F.col("file_name") == name).select("line_id", "line_text")
-        )
-        for name, header in sorted(listed)
-        if is_upload(name)
-    }
+    own_lines = lines.where(is_named).select("line_id", "line_text")
+    return listed and CsvFile(name, listed.header_text, own_lines)
 
 
 def listed_upload(store: Store, table: str, lines: DataFrame | None = None) -> CsvFile:
-    """The one of ``listed_uploads`` that holds a table. It is an error if there is none."""
-    files = listed_uploads(store, lines)
-    if table not in files:
+    """As ``find_listed_upload``, but it is an error if there is no such file."""
+    file = find_listed_upload(store, table, lines)
+    if not file:
         raise FileNotFoundError(f"The upload has no file {table}{SUFFIX}")
-    return files[table]
+    return file

@@ -56,6 +56,18 @@ class Files:
             stream.close()
         return (line or "").removeprefix("\ufeff")
 
+    def text(self, path: str) -> str:
+        """All of a small UTF-8 file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+        finally:
+            stream.close()
+
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and root, which means the same in any session."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def create(self, path: str, line: str) -> None:
         """Write a one-line file that appears whole or not at all, and never over another."""
         folder, _, name = path.rpartition("/")

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollcall.session import scratch_folder
 from rollcall.sources.files import Files, literal_path
+from rollcall.sources.layered import LayeredTable
 from rollcall.sources.table import Table
 
+Layered = TypeVar("Layered", bound=LayeredTable)
+
 _PLAIN_SUFFIX = ".parquet"
 
 
@@ -39,9 +43,13 @@ class Store:
         }
         return sorted(found if self._only is None else found & set(self._only))
 
+    def has(self, name: str) -> bool:
+        return self._is_stored(name) or self._files.exists(self.plain_path(name))
+
     def read(self, name: str) -> DataFrame:
         if self._is_stored(name):
-            return self.table(name).read()
+            table = self.table(name)
+            return (LayeredTable.stored_in(table) or table).read()
         # Finding the schema of plain Parquet takes a Spark job, so it is done once.
         known = self._schemas.get(name)
         reader = self.spark.read.schema(known) if known else self.spark.read
@@ -52,6 +60,9 @@ class Store:
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", partition_by)
 
+    def layered(self, kind: type[Layered], name: str, *keys: str) -> Layered:
+        return kind(self.spark, f"{self.folder}/{name}", keys)
+
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the table with ``rows`` and return what is now stored."""
         table = self.table(name, partition_by)
@@ -62,10 +73,13 @@ class Store:
         """Where the plain Parquet file or folder of this name lies."""
         return f"{self.folder}/{name}{_PLAIN_SUFFIX}"
 
+    def folders(self, name: str) -> list[str]:
+        """The plain Parquet files or folders that hold a table's rows just now."""
+        return self.table(name).folders() if self._is_stored(name) else [self.plain_path(name)]
+
     def size(self, name: str) -> int:
-        """The bytes that a table takes up on disk."""
-        stored = self._is_stored(name)
-        return self._files.size(f"{self.folder}/{name}" if stored else self.plain_path(name))
+        """The bytes that a table's rows take up on disk."""
+        return sum(map(self._files.size, self.folders(name)))
 
     def _is_stored(self, name: str) -> bool:
         return self._files.exists(f"{self.folder}/{name}/_commits") and self.table(name).exists

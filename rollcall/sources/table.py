@@ -9,10 +9,9 @@ has one writer at a time.
 from __future__ import annotations
 
 import json
-import math
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
 
@@ -23,12 +22,10 @@ from pyspark.sql.types import StructType
 from rollcall.sources.files import Files, literal_path
 
 NO_VALUE = "none"
+MAX_FOLDERS_PER_PARTITION = 32
 
 _PARTITION = "rollcall_partition"
-_BUCKET_BYTES = 256 * 2**20
-_MAX_BUCKETS = 4_096
 _DAILY_PARTITIONS_FROM_BYTES = 20 * 2**30
-_MAX_FOLDERS_PER_PARTITION = 32
 _DATE_PREFIX_LENGTH = {"year": 4, "month": 7, "day": 10}
 
 
@@ -37,16 +34,6 @@ def by_date(column: str, grain: str) -> str:
     return f"left(cast({column} as string), {_DATE_PREFIX_LENGTH[grain]})"
 
 
-def by_hash(column: str, buckets: int) -> str | None:
-    """Partition into a fixed number of buckets, so that all rows of one key share a bucket."""
-    return f"pmod(xxhash64({column}), {buckets})" if buckets > 1 else None
-
-
-def buckets_for(size_in_bytes: int) -> int:
-    """How many buckets suit a table of this size. A large bucket is simply several files."""
-    return min(max(1, math.ceil(size_in_bytes / _BUCKET_BYTES)), _MAX_BUCKETS)
-
-
 def grain_for(size_in_bytes: int) -> str:
     """Days, so that an update rewrites little, unless that would only make tiny files."""
     return "day" if size_in_bytes >= _DAILY_PARTITIONS_FROM_BYTES else "month"
@@ -85,7 +72,7 @@ class Draft:
 class Table:
     """A stored table, optionally split by the SQL expression ``partition_by``.
 
-    An existing table keeps the partitioning it was written with until it is replaced whole.
+    An existing table keeps its partitioning until it is replaced whole or laid out anew.
     Notes are saved in the same commit as the rows, which lets a job that is started again see
     exactly how far it came.
     """
@@ -109,9 +96,26 @@ class Table:
     def partitions(self) -> list[str]:
         return sorted(self._latest().folders)
 
+    @property
+    def layout(self) -> str | None:
+        """The expression by which the table is partitioned."""
+        return self._layout(self._latest())
+
+    def folder_count(self, partition: str) -> int:
+        return len(self._latest().folders.get(partition, ()))
+
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders of plain Parquet that make up all partitions, or the named ones."""
+        commit = self._latest()
+        return self._paths(commit, commit.folders if partitions is None else partitions)
+
+    def size(self, partitions: Collection[str] | None = None) -> int:
+        """The bytes of the committed rows, of all partitions or of the named ones."""
+        return sum(map(self._files.size, self.folders(partitions)))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions, stored or not, to which ``rows`` belong."""
-        layout = self._layout(self._latest())
+        layout = self.layout
         if not layout:
             return [NO_VALUE]
         return sorted(name for (name,) in rows.select(_partition_name(layout)).distinct().collect())
@@ -145,23 +149,30 @@ class Table:
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Add ``rows``. A partition that many appends have scattered is gathered up again."""
         self.replace_partitions(rows, (), notes)
-        folders = self._latest().folders
-        scattered = [name for name in folders if len(folders[name]) > _MAX_FOLDERS_PER_PARTITION]
-        if scattered:
-            self.replace_partitions(self.read(scattered), scattered)
+        for name in self.partitions:
+            if self.folder_count(name) > MAX_FOLDERS_PER_PARTITION:
+                self._gather(name)
+
+    def lay_out(self, partition_by: str) -> None:
+        """Partition by this from now on, rewriting the table if it was stored another way."""
+        self._partition_by = partition_by
+        if self.layout != partition_by:
+            self.replace(self.read(), self.notes)
 
     def write(
         self,
         rows: DataFrame,
         *,
         afresh: bool = False,
+        into: str = NO_VALUE,
         totals: Mapping[str, Column] | None = None,
         helpers: Sequence[str] = (),
     ) -> Draft:
         """Write ``rows`` without showing them, on top of the table or else ``afresh``.
 
-        ``totals`` are aggregated in the writing stage itself, where Spark counts a retried task
-        once. ``helpers`` are columns that only the totals need; they are not stored.
+        A table without ``partition_by`` puts them ``into`` the named partition. ``totals`` are
+        aggregated in the writing stage itself, where Spark counts a retried task once.
+        ``helpers`` are columns that only the totals need; they are not stored.
         """
         base = self._latest()
         if afresh:
@@ -187,7 +198,7 @@ class Table:
             }
         else:
             writer.parquet(f"{self.path}/{folder}")
-            folders = {NO_VALUE: folder}
+            folders = {into: folder}
         return Draft(base, schema, layout, folders, observation.get if totals else {})
 
     def preview(self, draft: Draft, dropping: Collection[str] = ()) -> DataFrame:
@@ -212,11 +223,24 @@ class Table:
         data = f"{self.path}/data"
         return [f"{data}/{name}" for name in self._files.names(data) if name not in used]
 
-    def _read(self, commit: Commit, partitions: Collection[str]) -> DataFrame:
+    def _gather(self, partition: str) -> None:
+        """Write the smaller half of a partition's folders as one, so large ones are left alone."""
+        commit = self._latest()
+        sizes = {f: self._files.size(f"{self.path}/{f}") for f in commit.folders[partition]}
+        by_size = sorted(sizes, key=sizes.get)
+        middle = len(by_size) // 2 + 1
+        small = replace(commit, folders={partition: by_size[:middle]})
+        draft = self.write(self._read(small, [partition]).hint("rebalance"))
+        rest = replace(commit, folders={**commit.folders, partition: by_size[middle:]})
+        self.publish(replace(draft, base=rest))
+
+    def _paths(self, commit: Commit, partitions: Collection[str]) -> list[str]:
         names = sorted(commit.folders.keys() & set(partitions))
-        paths = [f"{self.path}/{folder}" for name in names for folder in commit.folders[name]]
+        return [f"{self.path}/{folder}" for name in names for folder in commit.folders[name]]
+
+    def _read(self, commit: Commit, partitions: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(commit.schema))
-        return reader.parquet(*map(literal_path, paths))
+        return reader.parquet(*map(literal_path, self._paths(commit, partitions)))
 
     def _layout(self, commit: Commit) -> str | None:
         return commit.partition_by if commit.schema else self._partition_by

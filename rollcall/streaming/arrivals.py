@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.times import date_of
-from rollcall.operators.keys import add_counts, stack
+from rollcall.operators.keys import stack
 from rollcall.operators.skew import HotKeys, flag_known, lookup
-from rollcall.plans.rollup import KEYS, RollupTable, among, count_per_member, sum_over_members
+from rollcall.plans.rollup import KEYS, MaintainedRollup, count_per_member
 from rollcall.plans.staging import RSVPS, Staged, has_status
-from rollcall.session import materialize, small_frame
+from rollcall.session import small_frame
 from rollcall.sources.csv_files import CsvFile, listed_upload, open_csv
 from rollcall.sources.store import Store
-from rollcall.sources.table import by_date, grain_for
 from rollcall.streaming.job import (
     Pace,
     StreamJob,
@@ -27,20 +26,24 @@ from rollcall.streaming.job import (
     lacks_batch,
 )
 
+_FILES_PER_BATCH = 100
+
 
 class RsvpIngest(StreamJob):
     """Appends the sound lines of RSVP files to a typed table, and the rest to a quarantine.
 
     ``files_of`` presents a micro-batch as one or more CSV files whose lines have a ``line_id``.
+    It is also told how many files came before.
     """
 
-    def __init__(self, warehouse: Store, files_of: Callable[[DataFrame], Sequence[CsvFile]]):
+    def __init__(self, warehouse: Store, files_of: Callable[[DataFrame, int], list[CsvFile]]):
         self.files_of = files_of
         self.quarantine = warehouse.table("rejected_rsvp_lines")
         super().__init__(warehouse.table("ingested_rsvps"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        files = self.files_of(batch)
+        earlier = self.output.notes.get("files", 0)
+        files = self.files_of(batch, earlier)
         raw = stack(
             file.split().select("line_id", *(file.value(c).alias(c) for c in RSVPS.raw_names))
             for file in files
@@ -49,7 +52,7 @@ class RsvpIngest(StreamJob):
         rejected = stack(file.rejected() for file in files)
         for table, rows in ((self.quarantine, rejected), (self.output, loaded)):
             if lacks_batch(table, batch_id):
-                table.publish(table.write(rows), notes=batch_note(batch_id))
+                table.append(rows, {**batch_note(batch_id), "files": earlier + len(files)})
 
     def outcomes(self) -> DataFrame:
         """Every non-empty line so far, with its ``outcome`` and, if it was loaded, its values."""
@@ -61,30 +64,16 @@ class RsvpIngest(StreamJob):
 
 
 class LiveRollup(StreamJob):
-    """Keeps the rollup exact as staged RSVPs arrive.
-
-    Distinct members cannot be added up, so the counts per member are kept as well. The groups that
-    a micro-batch adds to are recomputed from those.
-    """
+    """Keeps the rollup exact as staged RSVPs arrive."""
 
     rereads_batch = False
 
-    def __init__(self, warehouse: Store, grain: str):
-        self.per_member = warehouse.table("rsvps_per_member", by_date("responded_date", grain))
-        self.rollup = RollupTable(warehouse, grain)
-        super().__init__(self.rollup.table)
+    def __init__(self, warehouse: Store, grain: str | None):
+        self.rollup = MaintainedRollup(warehouse, grain)
+        super().__init__(self.rollup.rollup.table)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks_batch(self.per_member, batch_id):
-            self.per_member.append(count_per_member(batch), batch_note(batch_id))
-        if not self.output.exists:
-            # The first micro-batch is the whole backlog, and has nothing to be merged with.
-            self.output.replace(sum_over_members(self.per_member.read()).drop("source_rows"))
-            return
-        groups = materialize(batch.select(*KEYS).distinct())
-        so_far = among(self.per_member.read(self.per_member.partitions_of(groups)), groups)
-        fresh = sum_over_members(add_counts([so_far], [*KEYS, "membership_id"]))
-        self.rollup.replace_groups(groups, fresh.drop("source_rows"))
+        self.rollup.add(count_per_member(batch), batch_id)
 
 
 class QualityMonitor(StreamJob):
@@ -117,13 +106,18 @@ class QualityMonitor(StreamJob):
         add_batch_counts(self.output, counts, ["load_date"], batch_id)
 
 
-def open_arrivals(paths: DataFrame) -> list[CsvFile]:
-    """Open a micro-batch's RSVP files, each with its own header. Their lines have no id."""
+def open_arrivals(paths: DataFrame, earlier_files: int) -> list[CsvFile]:
+    """Open a micro-batch's RSVP files, each with its own header.
+
+    A ``line_id`` is the file's number in order of arrival times 2**32, plus the line's number.
+    """
     spark = paths.sparkSession
-    nothing = CsvFile("", ",".join(RSVPS.raw_names), small_frame(spark, [], "line_text string"))
-    files = [open_csv(spark, path) for (path,) in paths.collect()] or [nothing]
-    no_id = F.lit(None).cast("bigint").alias("line_id")
-    return [replace(file, lines=file.lines.select(no_id, "line_text")) for file in files]
+    files = [open_csv(spark, path, numbered=True) for (path,) in sorted(paths.collect())]
+    no_lines = small_frame(spark, [], "line_id bigint, line_text string")
+    return [
+        replace(file, lines=file.lines.withColumn("line_id", F.col("line_id") + (number << 32)))
+        for number, file in enumerate(files, earlier_files)
+    ] or [CsvFile("", ",".join(RSVPS.raw_names), no_lines)]
 
 
 def stream_csv_rsvp_ingest(
@@ -136,15 +130,16 @@ def stream_csv_rsvp_ingest(
     """Ingest the lines of the uploaded RSVP file as they land, and return what became of each.
 
     The lines arrive in the table ``csv_lines``. With a ``pattern`` such as ``rsvps-*.csv``, they
-    arrive as CSV files in ``data_dir`` instead.
+    arrive as CSV files in ``data_dir`` instead, by default a hundred to a micro-batch.
     """
     source, warehouse = Store(spark, data_dir), Store(spark, target)
     if pattern:
+        pace = replace(pace, files_per_batch=pace.files_per_batch or _FILES_PER_BATCH)
         job = RsvpIngest(warehouse, open_arrivals)
         job.run(arriving_paths(spark, data_dir, pattern, pace), pace)
     else:
         file = listed_upload(source, RSVPS.source, arriving(source, "csv_lines", pace))
-        job = RsvpIngest(warehouse, lambda lines: [replace(file, lines=lines)])
+        job = RsvpIngest(warehouse, lambda lines, _: [replace(file, lines=lines)])
         job.run(file.lines, pace)
     return job.outcomes()
 
@@ -158,11 +153,11 @@ def stream_rsvp_daily_rollup(
 ) -> DataFrame:
     """Maintain the stored rollup as RSVPs arrive. It always equals a full refresh.
 
-    ``grain`` is fixed by the first run, and defaults to what suits the RSVPs present then.
+    Without a ``grain``, it is partitioned by month until it has grown enough for days.
     """
     source = Store(spark, data_dir)
     rsvps = RSVPS.stage(arriving(source, RSVPS.source, pace))
-    job = LiveRollup(Store(spark, target), grain or grain_for(source.size(RSVPS.source)))
+    job = LiveRollup(Store(spark, target), grain)
     job.run(rsvps.select(*KEYS, "membership_id", "rsvp_status_code"), pace)
     return job.output.read()
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from rollcall.operators.keys import add_counts
 from rollcall.session import intermediates, materialize
 from rollcall.sources.files import literal_path
+from rollcall.sources.layered import LayeredTable
 from rollcall.sources.store import Store
 from rollcall.sources.table import Table
 
@@ -73,7 +74,7 @@ class StreamJob(ABC):
     # Whether ``apply`` reads the batch often enough to make it worth caching.
     rereads_batch = True
 
-    def __init__(self, output: Table):
+    def __init__(self, output: Table | LayeredTable):
         self.output = output
 
     @abstractmethod
@@ -106,7 +107,7 @@ class StreamJob(ABC):
             batch.unpersist()
 
 
-def lacks_batch(table: Table, batch_id: int) -> bool:
+def lacks_batch(table: Table | LayeredTable, batch_id: int) -> bool:
     """Whether the micro-batch has yet to be committed to the table, with ``batch_note``."""
     return table.notes.get("batch_id", batch_id - 1) < batch_id
 

@@ -5,36 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators.changes import (
-    CAPTURE_COLUMNS,
-    is_delete,
-    last_changes,
-    untouched,
-    versions,
-)
+from rollcall.operators.changes import CAPTURE_COLUMNS, versions
 from rollcall.operators.skew import HotKeys, lookup
 from rollcall.plans.history import EVENT_TRACKED, changed_event_states, initial_event_states
 from rollcall.plans.staging import EVENTS, RSVPS, STATUSES, Staged
-from rollcall.sources.captured import ChangeLog, Replica
+from rollcall.session import materialize
+from rollcall.sources.captured import ChangeLog, Replica, signed_moves
+from rollcall.sources.layered import Counts, Revisions
 from rollcall.sources.store import Store
-from rollcall.sources.table import buckets_for, by_hash
-from rollcall.streaming.job import (
-    Pace,
-    StreamJob,
-    add_batch_counts,
-    arriving,
-    batch_note,
-    lacks_batch,
-)
+from rollcall.streaming.job import Pace, StreamJob, arriving, batch_note, lacks_batch
 
 
 class RsvpSync(StreamJob):
     """Logs each distinct RSVP change once, and merges it into the copy of the RSVP table."""
 
-    def __init__(self, warehouse: Store, buckets: int):
+    def __init__(self, warehouse: Store):
         self.log = ChangeLog(warehouse, "rsvp_change_log")
-        self.rsvps = Replica(warehouse, "synced_rsvps", RSVPS.key, buckets)
-        super().__init__(self.rsvps.table)
+        self.rsvps = Replica(warehouse, "synced_rsvps", RSVPS.key)
+        super().__init__(self.rsvps.entries)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.log.append(batch)
@@ -45,32 +33,28 @@ class EventHistorySync(StreamJob):
     """Keeps the type 2 history of events current.
 
     A late change can split a version or revive one that had changed nothing. So all states are
-    kept, in the same buckets as the history, and an event that changes is versioned afresh.
+    kept, and an event that changes is versioned afresh. Only its versions are written.
     """
 
-    def __init__(self, warehouse: Store, buckets: int):
-        layout = by_hash(EVENTS.key, buckets)
-        self.states = warehouse.table("event_states", layout)
-        super().__init__(warehouse.table("live_event_history", layout))
+    def __init__(self, warehouse: Store):
+        self.states = warehouse.table("event_states")
+        super().__init__(warehouse.layered(Revisions, "live_event_history", EVENTS.key))
 
     def seed_once(self, events: DataFrame) -> None:
         """Start from the staged full load, unless an earlier run did."""
         if not self.states.exists:
             self.states.replace(initial_event_states(events))
         if not self.output.exists:
-            self.output.replace(versions(self.states.read(), EVENTS.key, EVENT_TRACKED, HotKeys()))
+            self.output.add(versions(self.states.read(), EVENTS.key, EVENT_TRACKED, HotKeys()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changes = changed_event_states(batch.where(F.col(EVENTS.key).isNotNull()))
         if lacks_batch(self.states, batch_id):
             self.states.append(changes, batch_note(batch_id))
-        stored = self.states.read(self.states.partitions_of(changes))
+        stored = self.states.read()
         hot = HotKeys.of(stored, EVENTS.key)
         states = lookup(stored, changes.select(EVENTS.key).distinct(), EVENTS.key, "left_semi", hot)
-        buckets = self.output.partitions_of(changes)
-        kept = untouched(self.output.read(buckets), changes, EVENTS.key, hot)
-        fresh = versions(states, EVENTS.key, EVENT_TRACKED, hot)
-        self.output.replace_partitions(kept.unionByName(fresh), buckets)
+        self.output.add(versions(states, EVENTS.key, EVENT_TRACKED, hot))
 
 
 class LiveTally(StreamJob):
@@ -78,26 +62,27 @@ class LiveTally(StreamJob):
 
     COLUMNS = (RSVPS.key, "event_id", "rsvp_status")
 
-    def __init__(self, warehouse: Store, buckets: int):
-        self.standing = Replica(warehouse, "standing_rsvps", RSVPS.key, buckets)
-        super().__init__(warehouse.table("live_event_tally", by_hash("event_id", buckets)))
+    def __init__(self, warehouse: Store):
+        self.standing = Replica(warehouse, "standing_rsvps", RSVPS.key)
+        super().__init__(warehouse.layered(Counts, "live_event_tally", "event_id"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changes = batch.select(*self.COLUMNS, *CAPTURE_COLUMNS)
         self.standing.load_once(changes.select(*self.COLUMNS).limit(0))
-        before = self.standing.entries_for(changes)
-        after = last_changes(before.unionByName(changes), RSVPS.key)
-        moves = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+        # The tally goes first, because the old entries are gone once the changes are merged.
+        if lacks_batch(self.output, batch_id):
+            before = materialize(self.standing.entries_for(changes))
+            moves = signed_moves(before, self.standing.entries_after(before, changes))
+            self.output.add(self._difference(moves), batch_note(batch_id))
+        self.standing.merge(changes)
 
+    @staticmethod
+    def _difference(moves: DataFrame) -> DataFrame:
         status = F.col("rsvp_status")
         kinds = {name: status == code for name, code in STATUSES.items()}
         kinds["other"] = status.isNull() | ~status.isin(*STATUSES.values())
         signed = {name: F.when(kind, F.col("sign")).otherwise(0) for name, kind in kinds.items()}
-        per_event = moves.where(~is_delete()).groupBy("event_id")
-        difference = per_event.agg(*(F.sum(sign).alias(name) for name, sign in signed.items()))
-        # The tally goes first, because the old entries are gone once the changes are merged.
-        add_batch_counts(self.output, difference, ["event_id"], batch_id)
-        self.standing.merge(changes)
+        return moves.groupBy("event_id").agg(*(F.sum(s).alias(name) for name, s in signed.items()))
 
 
 def stream_rsvp_cdc_sync(
@@ -105,7 +90,7 @@ def stream_rsvp_cdc_sync(
 ) -> DataFrame:
     """Load the RSVPs in full once, follow their changes, and return the table as it then stands."""
     source = Store(spark, data_dir)
-    job = RsvpSync(Store(spark, target), buckets_for(source.size(RSVPS.source)))
+    job = RsvpSync(Store(spark, target))
     job.rsvps.load_once(source.read(RSVPS.source).select(*RSVPS.raw_names))
     job.run(arriving(source, "rsvp_changes", pace), pace)
     return job.rsvps.read(change_seq_as="last_change_seq")
@@ -116,24 +101,16 @@ def stream_event_history_scd2(
 ) -> DataFrame:
     """Seed the history of events from the full load, and extend it as changes arrive."""
     staged = Staged(spark, data_dir)
-    job = EventHistorySync(Store(spark, target), buckets_for(staged.store.size(EVENTS.source)))
+    job = EventHistorySync(Store(spark, target))
     job.seed_once(staged.events)
     job.run(arriving(staged.store, "event_changes", pace), pace)
     return job.output.read()
 
 
 def stream_live_event_tally(
-    spark: SparkSession,
-    data_dir: str,
-    target: str | None = None,
-    pace: Pace = Pace(),
-    buckets: int | None = None,
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Live counts of the standing RSVPs of each event, from the change stream alone.
-
-    ``buckets`` is fixed by the first run, and defaults to what suits the changes present then.
-    """
-    source = Store(spark, data_dir)
-    job = LiveTally(Store(spark, target), buckets or buckets_for(source.size("rsvp_changes")))
+    """Live counts of the standing RSVPs of each event, from the change stream alone."""
+    source, job = Store(spark, data_dir), LiveTally(Store(spark, target))
     job.run(arriving(source, "rsvp_changes", pace), pace)
     return job.output.read()

@@ -24,11 +24,12 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, librar
     parts = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "　", "a", "the", "ll", "A", "1", "."]
     parts += ["'s", "'", "<|endoftext|>", "<|", "|>", "é", "中", "😀", "࢏", "=" * 70]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 10))) for _ in range(3_000)]
-    texts += [*ODD_TEXTS, "ab" * 20_000, *(prose(n, 300, lang) for n, lang in enumerate(["aa", "bb", "cc"]))]
+    texts += [*ODD_TEXTS, "ab" * 20_000, *(prose(0, 300, lang) for lang in ("aa", "bb", "cc"))]
     rows = [*enumerate(texts), (1, texts[1]), (None, "no id")]
     documents = with_clashes(frame(spark, rows), ["ids"])
     result = bpe.decode(bpe.encode(documents, vocabulary), vocabulary).collect()
-    expected = [(n, library.encode(t or "", add_special_tokens=False).ids, t or "") for n, t in rows]
+    whole = [(n, text or "") for n, text in rows]
+    expected = [(n, library.encode(t, add_special_tokens=False).ids, t) for n, t in whole]
     assert sorted(map(tuple, result), key=repr) == sorted(expected, key=repr)
 
 

@@ -66,7 +66,8 @@ def test_exactly_eighty_percent_links_and_one_of_each_group_stays(spark):
     ]
     documents = frame(spark, rows)
     groups = near_duplicate_groups(documents)
-    assert set(bag(groups)) == {(5, 10, 3), (3, 8, 3), (7, 11, 7), (8, 8, 8), (9, 0, 9), (10, 0, 10)}
+    linked, apart = {(5, 10, 3), (3, 8, 3)}, {(7, 11, 7), (8, 8, 8), (9, 0, 9), (10, 0, 10)}
+    assert set(bag(groups)) == linked | apart
     kept = keep_one_of_each(documents, groups)
     assert sorted(row.doc_id for row in kept.collect()) == [3, 7, 8, 9, 10]
 

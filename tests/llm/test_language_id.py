@@ -32,7 +32,8 @@ def test_chances_after_any_context_add_up_to_one():
 
 
 def test_unseen_texts_get_their_language_and_few_are_rejected(spark, identifier):
-    cases = [(prose(n, 3 + n % 50, lang), lang) for n in range(2_000, 2_100) for lang in ("aa", "bb")]
+    seeds = range(2_000, 2_100)
+    cases = [(prose(n, 3 + n % 50, lang), lang) for n in seeds for lang in ("aa", "bb")]
     rows = identified(spark, identifier, [text for text, _ in cases])
     assert [row.lang_pred for row in rows] == [lang for _, lang in cases]
     assert all(0.5 < row.score <= 1 for row in rows)
@@ -59,4 +60,5 @@ def test_a_bounded_model_still_works_and_an_empty_one_determines_nothing(spark):
     assert sum(len(model.levels[-1].grams) for model in bounded.models.values()) == 100
     assert identified(spark, bounded, [prose(9, 30, "bb")])[0].lang_pred == "bb"
     empty = LanguageIdentifier.fit(small_frame(spark, [], TRAINING))
-    assert [(r.lang_pred, r.rejected) for r in identified(spark, empty, ["text"])] == [("und", True)]
+    (row,) = identified(spark, empty, ["text"])
+    assert (row.lang_pred, row.rejected) == ("und", True)

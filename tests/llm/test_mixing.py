@@ -14,7 +14,8 @@ DOCUMENTS = "doc_id long, text string, sources array<string>"
 
 
 def test_what_a_small_source_cannot_take_is_shared_by_weight():
-    sizes, weights = {"a": 10, "b": 25, "c": 500, None: 500, "d": 9}, {"a": 5, "b": 2, "c": 1, None: 3}
+    sizes = {"a": 10, "b": 25, "c": 500, None: 500, "d": 9}
+    weights = {"a": 5, "b": 2, "c": 1, None: 3}
     assert capped_targets(sizes, weights, 270, 2) == {"a": 20, "b": 50, "c": 50, None: 150, "d": 0}
 
 
@@ -67,6 +68,7 @@ def test_overlapping_sources_meet_their_targets_with_whole_documents(spark):
 
 
 def test_an_empty_pool_and_too_many_patterns(spark):
-    assert Pool.of(small_frame(spark, [], DOCUMENTS), F.col("sources")).select({}, 2).collect() == []
+    empty = Pool.of(small_frame(spark, [], DOCUMENTS), F.col("sources"))
+    assert empty.select({}, 2).collect() == []
     with pytest.raises(ValueError, match="patterns"):
         Pool.of(small_frame(spark, [(1, "a", ["x"]), (2, "b", [])], DOCUMENTS), F.col("sources"), 1)

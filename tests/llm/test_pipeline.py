@@ -56,7 +56,8 @@ def folder(spark, texts, tmp_path_factory):
 def reports(spark, folder, request):
     def report(job):
         result = getattr(queries, job)(spark, folder)
-        return ", ".join(map(" ".join, result.dtypes)), {row.doc_id: row for row in result.collect()}
+        rows = {row.doc_id: row for row in result.collect()}
+        return ", ".join(map(" ".join, result.dtypes)), rows
 
     yield from in_background(spark, report, request)
 
@@ -67,7 +68,7 @@ def test_every_document_is_reported(reports, texts, job):
     assert columns.startswith(COLUMNS[job])
     assert sorted(rows) == list(range(len(texts)))
     if job == "quality_scores":
-        assert all(row.held_out == (zlib.crc32(str(n).encode()) % 4 == 2) for n, row in rows.items())
+        assert all(r.held_out == (zlib.crc32(str(n).encode()) % 4 == 2) for n, r in rows.items())
     elif job == "secret_findings":
         start = texts[202].index(SECRET)
         spans = f"assign:{start}:{start + 32},hex:{start}:{start + 32}"

@@ -62,7 +62,8 @@ def test_the_first_rule_that_holds_is_named(spark):
     many_words, capitals = Condition("words", True, 50), Condition("capital_share", True, 0.5)
     rules = DecisionList(((many_words, capitals), (many_words,)))
     texts = [prose(1).upper(), prose(1), prose(1, 30), "short"]
-    assert dict(rules.apply(frame(spark, enumerate(texts))).select("doc_id", "rejected_by").collect()) == {
+    judged = rules.apply(frame(spark, enumerate(texts)))
+    assert dict(judged.select("doc_id", "rejected_by").collect()) == {
         0: "words > 50 and capital_share > 0.5",
         1: "words > 50",
         2: None,

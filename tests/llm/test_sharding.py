@@ -14,7 +14,7 @@ def least_largest_shard(sizes, shards):
     ends = [0, *itertools.accumulate(sizes)]
     best = ends
     for _ in range(shards - 1):
-        best = [min(max(best[i], end - ends[i]) for i in range(j + 1)) for j, end in enumerate(ends)]
+        best = [min(max(best[i], e - ends[i]) for i in range(j + 1)) for j, e in enumerate(ends)]
     return best[-1]
 
 

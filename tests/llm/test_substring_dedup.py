@@ -49,21 +49,28 @@ def test_removals_equal_a_search_of_all_windows(spark, length):
     rows = repetitive_corpus()
     rows += [rows[40], (None, rows[41][1])]
     documents = with_clashes(frame(spark, rows), ["bucket", "start", "spans", "kept"])
-    assert results(remove_repeats(documents, length, bucket_bytes=2**15)) == brute_force(rows, length)
+    removed = remove_repeats(documents, length, bucket_bytes=2**15)
+    assert results(removed) == brute_force(rows, length)
 
 
 def test_hot_anchors_are_found_and_change_no_result(spark, monkeypatch):
     phrase = "forty-five bytes that all of these texts hold"
     rows = [(n, f"{prose(n % 150, 3)}{phrase}{prose(500 + n, 3)}") for n in range(300)]
     find_hot, found = substring_dedup._hot_anchors, []
-    monkeypatch.setattr(substring_dedup, "_hot_anchors", lambda *a: found.append(find_hot(*a)) or found[0])
+
+    def find_and_note(*args):
+        found.append(find_hot(*args))
+        return found[-1]
+
+    monkeypatch.setattr(substring_dedup, "_hot_anchors", find_and_note)
     assert results(remove_repeats(frame(spark, rows))) == brute_force(rows, 50)
     assert len(found[0]) > 0
 
 
 def test_empty_tables_and_texts(spark):
     assert remove_repeats(frame(spark, [])).collect() == []
-    assert results(remove_repeats(frame(spark, [(1, None), (2, "")]))) == [(1, 0, [], b""), (2, 0, [], b"")]
+    removed = remove_repeats(frame(spark, [(1, None), (2, "")]))
+    assert results(removed) == [(1, 0, [], b""), (2, 0, [], b"")]
 
 
 @pytest.mark.parametrize("depth", [8, 21, 50])

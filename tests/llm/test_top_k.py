@@ -12,7 +12,8 @@ EMBEDDINGS = "vec_id long, embedding array<float>"
 def brute_force(vectors, queries, k):
     whole = {i: [math.floor(256 * x) for x in vector] for i, vector in vectors}
     for query in queries:
-        scores = {i: sum(map(math.prod, zip(whole[query], v))) for i, v in whole.items() if i != query}
+        others = {i: vector for i, vector in whole.items() if i != query}
+        scores = {i: sum(map(math.prod, zip(whole[query], v))) for i, v in others.items()}
         best = sorted(scores, key=lambda i: (-scores[i], i))[:k]
         yield from ((query, rank, i, scores[i]) for rank, i in enumerate(best, 1))
 

@@ -23,6 +23,10 @@ JOBS_TRIED_ON_NOTHING = [
     "daily_active_teams",
     "attendance_cube",
     "team_networks",
+    "run_declared_checks",
+    "publish_reporting_tables",
+    "cdc_warehouse_runs",
+    "rsvp_rollup_from_changes",
     "stream_member_sessions",
     "stream_live_event_tally",
 ]

@@ -8,7 +8,11 @@ from tests.support import assert_matches_sql, sql_of, stopped_before_commit
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [("cdc_merge_memberships", "current_memberships"), ("event_snapshot_scd2", "event_snapshots")],
+    [
+        ("cdc_merge_memberships", "current_memberships"),
+        ("event_snapshot_scd2", "event_snapshots"),
+        ("cdc_warehouse_runs", "team_figures"),
+    ],
 )
 def test_a_stopped_job_resumes_and_a_finished_one_changes_nothing(
     spark, messy_data, tmp_path, job, table

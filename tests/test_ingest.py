@@ -1,7 +1,7 @@
 """Uploads and copies. All files, including the deliberately corrupted ones, are made up here."""
 
 import itertools
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -183,3 +183,36 @@ def test_the_whole_chain_resumes_after_stops_and_starts_over_for_a_new_upload(sp
     write_files(tmp_path / "upload", {"event_rsvps.csv": replaced})
     run_all(spark, folder, target)
     assert bag(rollup.read()) == bag([("e", date(2024, 5, 1), 0, 0, 1, 0, 0, 1)])
+
+
+@pytest.mark.parametrize("split_by", [None, "day"])
+def test_any_keys_are_read_in_ranges_of_the_bare_column(spark, split_by):
+    database, shared = Database.embedded(spark), "o'brien:" + "x" * 80
+    keys = [f"{shared}{n:03}@example.org" for n in range(200)] + [None, "back\\slash", ""]
+    days = [date(2024, 1, 1) + timedelta(days=n) if key else None for n, key in enumerate(keys)]
+    rows = list(zip(keys, days, strict=True))
+    database.replace("people", small_frame(spark, rows, "id string, day date"))
+    read = database.read("people", split_by)
+    assert read.rdd.getNumPartitions() == database.connections
+    assert bag(read) == bag(rows)
+    ranges = database.ranges("people", read.schema["day"])
+    assert all(each.lstrip("(").startswith('"day" ') for each in ranges)
+
+
+def test_records_may_span_lines_and_splits(skewed_spark, tmp_path):
+    notes = [f'first {n}\r\n"a",b,c\n\n\\ last' for n in range(60)]
+    doubled = [note.replace('"', '""') for note in notes]
+    records = [f'{n},"{note}"\r\n' for n, note in enumerate(doubled)]
+    text = "id,note\r\n" + "".join(records) + '\n60,"two\nlines",surplus\n61,\n62,"open\nend'
+    folder = write_files(tmp_path / "upload", {"notes.csv": text})
+    store = Store(skewed_spark, str(tmp_path / "target"))
+    with settings(skewed_spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert upload_folder(folder, store, multi_line=True) == {"notes": 61}
+    loaded = [(str(n), note) for n, note in enumerate(notes)]
+    assert bag(store.read("notes")) == bag([*loaded, ("61", None)])
+    assert bag(store.read(REJECTED_LINES)) == bag(
+        [
+            ("notes.csv", "too_many_fields", '60,"two\nlines",surplus'),
+            ("notes.csv", "broken_quoting", '62,"open\nend'),
+        ]
+    )

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from rollcall.catalog import JOBS
+from rollcall.session import small_frame
 from rollcall.sources.store import Store
 from tests import made_up
 from tests.support import bag, exactly, in_background
@@ -280,3 +281,62 @@ def test_memberships_that_answer_in_the_same_sittings_are_one_person(spark, tmp_
     }
     result = JOBS["resolve_member_identity"](spark, made_up.write_tables(tmp_path, tables))
     assert bag(result) == bag((m, min(p), len(p) > 1) for p in people for m in p)
+
+
+def test_people_are_found_among_strangers_who_act_every_few_seconds(spark, tmp_path):
+    draw, start = random.Random(1), datetime(2024, 12, 1)
+
+    def sittings(count):
+        days = draw.sample(range(10), count)
+        return [start + timedelta(days=day, seconds=draw.randrange(7_200)) for day in days]
+
+    people = [[f"a{n}", f"b{n}"] for n in range(40)]
+    strangers = [[f"{'abc'[n % 3]}{n}"] for n in range(100, 3_000)]
+    teammates = [[f"c{n}", f"c{n + 10}"] for n in range(5)]
+    # Everyone is behind one gateway for the same two hours a day: an action every five seconds.
+    actions = [
+        (member, "gateway", time + timedelta(seconds=40 * n))
+        for group in people + strangers + teammates
+        for time in sittings(5)
+        for n, member in enumerate(group)
+    ]
+    actions += [("a1", None, start), (None, "home", start), actions[0]]
+    members = [(m, m[0], None, None) for group in people + strangers + teammates for m in group]
+    data_dir = made_up.write_tables(tmp_path, {"memberships": members})
+    schema = "membership_id string, network_id string, acted_at timestamp_ntz"
+    small_frame(spark, actions, schema).write.parquet(f"{data_dir}/member_actions.parquet")
+
+    resolved = JOBS["resolve_member_identity"](spark, data_dir).collect()
+    found = {(row.person_id, row.membership_id) for row in resolved if row[0] != row[1]}
+    right = found & set(map(tuple, people))
+    assert len(right) >= 0.95 * len(people)
+    assert len(right) >= 0.9 * len(found)
+
+
+def test_two_weeks_of_history_are_forecast_at_their_level(spark, tmp_path):
+    days = [datetime(2024, 11, 17, 10) + timedelta(days=n) for n in range(14)]
+    events = [(None, f"t{n}", str(day), *[None] * 4) for day in days for n in range(40)]
+    data_dir = made_up.write_tables(tmp_path, {"team_events": events})
+    forecast = JOBS["forecast_daily_active_teams"](spark, data_dir).collect()
+    assert [row.predicted_teams for row in forecast] == [40.0] * 28
+
+
+def test_bursty_and_weekly_teams_with_equal_counts_are_told_apart(spark, tmp_path, target):
+    last = datetime(2024, 12, 28, 18)
+    steps = {"weekly": timedelta(weeks=1), "bursty": timedelta(minutes=10)}
+    teams = {f"{kind}{n}": step for kind, step in steps.items() for n in range(4)}
+    tables = {
+        "teams": [(team, None, None, None) for team in teams],
+        "team_events": [
+            (f"{team}e{n}", team, str(last - n * step), *[None] * 4)
+            for team, step in teams.items()
+            for n in range(10)
+        ],
+    }
+    data_dir = made_up.write_tables(tmp_path, tables)
+    result = JOBS["segment_teams_by_engagement"](spark, data_dir, target.folder, count=2).collect()
+    assert {(row.team_id[:-1], row.segment_name) for row in result} == {
+        ("weekly", "well spaced"),
+        ("bursty", "in bursts"),
+    }
+    assert target.table("team_segments").notes["quality"]["mean_silhouette"] == pytest.approx(1)

@@ -5,10 +5,19 @@ from datetime import date, datetime
 import pytest
 
 from rollcall.plans import refresh
-from rollcall.plans.rollup import ROLLUP, RollupTable, Run, roll_up, staged_between
+from rollcall.plans.rollup import (
+    ROLLUP,
+    MaintainedRollup,
+    RollupTable,
+    Run,
+    count_per_member,
+    roll_up,
+    staged_between,
+)
 from rollcall.plans.staging import RSVPS
 from rollcall.session import small_frame
 from rollcall.sources.captured import Replica
+from rollcall.sources.layered import BASE
 from rollcall.sources.store import Store
 from tests import club
 from tests.support import assert_matches_sql, bag, plan_of, sql_of, stopped_before_commit
@@ -78,22 +87,37 @@ def test_without_a_stored_date_all_rows_are_read(spark, tmp_path):
     assert bag(rollup.read()) == bag(club.ROLLUP)
 
 
-def test_a_delivery_may_be_stopped_repeated_or_late(spark, rollup, tmp_path):
+@pytest.mark.parametrize("table", ["rsvps", "rsvps_per_member", ROLLUP])
+def test_a_delivery_may_be_stopped_repeated_or_late(spark, tmp_path, table):
     def delivery(*changes):
         captured = "change_seq bigint, op string, changed_at timestamp_ntz"
         return small_frame(spark, changes, f"{captured}, {RAW}")
 
-    rsvps = Replica(Store(spark, str(tmp_path)), "rsvps", RSVPS.key, buckets=4)
+    warehouse = Store(spark, str(tmp_path))
+    rsvps, rollup = Replica(warehouse, "rsvps", RSVPS.key), MaintainedRollup(warehouse, "day")
     rsvps.load_once(small_frame(spark, FIRST, RAW))
+    refresh.catch_up(rollup, rsvps)
+    loaded = rsvps.entries.table.folders([BASE])
     noon, nothing = datetime(2025, 1, 1, 12), [None] * 4
     newer = delivery((5, "U", noon, *MOVED), (6, "D", noon, "r6", *nothing), (7, "I", noon, *LATE))
     older = delivery((1, "U", noon, "r5", "e7", "m9", 2, None), (2, "U", noon, *FIRST[5]))
-    with stopped_before_commit("rsvps"):
+    with stopped_before_commit(table):
         refresh.apply_delivery(rollup, rsvps, newer)
-    for changes in (newer, older):
+    for changes in (older, newer, newer):
         refresh.apply_delivery(rollup, rsvps, changes)
     assert bag(rsvps.read()) == bag([*FIRST[:4], FIRST[6], MOVED, LATE])
-    assert bag(rollup.read()) == bag(roll_up(RSVPS.stage(rsvps.read())))
+    assert bag(rollup.rollup.read()) == bag(roll_up(RSVPS.stage(rsvps.read())))
+    assert rsvps.entries.table.folders([BASE]) == loaded
+
+
+def test_a_maintained_rollup_goes_from_months_to_days_as_it_grows(spark, tmp_path, monkeypatch):
+    kept = MaintainedRollup(Store(spark, str(tmp_path)))
+    kept.add(count_per_member(RSVPS.stage(small_frame(spark, FIRST[:3], RAW))), 0)
+    assert kept.rollup.table.partitions == ["2024-03"]
+    monkeypatch.setattr("rollcall.sources.table._DAILY_PARTITIONS_FROM_BYTES", 1)
+    kept.add(count_per_member(RSVPS.stage(small_frame(spark, FIRST[3:], RAW))), 1)
+    assert "2024-03-01" in kept.rollup.table.partitions and not kept.lacks(1)
+    assert bag(kept.rollup.read()) == bag(club.ROLLUP)
 
 
 def test_scheduled_runs_resume_wherever_they_were_stopped(spark, messy_data, tmp_path):

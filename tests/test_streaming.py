@@ -68,7 +68,6 @@ def stopped_at_every_step(root):
     with (
         mock.patch.object(Table, "publish", publish_or_stop),
         mock.patch.object(StreamJob, "_apply_tidily", apply_and_stop),
-        mock.patch("rollcall.streaming.sync.buckets_for", lambda size: 3),
     ):
         yield
 
@@ -110,17 +109,17 @@ def test_csv_files_are_ingested_once_each_by_their_own_header(spark, tmp_path):
 
     def ingest():
         job = JOBS["stream_csv_rsvp_ingest"]
-        return bag(job(spark, str(folder), target, pattern="rsvps-*.csv").drop("line_id"))
+        return bag(job(spark, str(folder), target, pattern="rsvps-*.csv"))
 
     assert not ingest()
     # The unclosed quote is made up for this test.
     header = "event_rsvp_id,event_id,membership_id,rsvp_status,responded_at"
     (folder / "rsvps-1.csv").write_text(f'{header}\nr1,e,m,01,\n"r2,e,m,1,\n')
     (folder / "teams.csv").write_text("team_id\nt\n")
-    first = [("loaded", "r1", "e", "m", 1, None), ("rejected", *[None] * 5)]
+    first = [(2**32 + 1, "loaded", "r1", "e", "m", 1, None), (2**32 + 2, "rejected", *[None] * 5)]
     assert ingest() == bag(first)
     (folder / "rsvps-2.csv").write_text(f"note,{header}\nhello,r3,e,,2\n")
-    assert ingest() == bag([*first, ("loaded", "r3", "e", None, 2, None)])
+    assert ingest() == bag([*first, (2 * 2**32 + 1, "loaded", "r3", "e", None, 2, None)])
 
 
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):

@@ -67,11 +67,11 @@ def test_partitioning_changes_only_when_the_table_is_replaced(spark, table):
 
 
 def test_scattered_partitions_are_gathered(spark, table):
-    with mock.patch("rollcall.sources.table._MAX_FOLDERS_PER_PARTITION", 2):
+    with mock.patch("rollcall.sources.table.MAX_FOLDERS_PER_PARTITION", 2):
         for _ in range(2):
             table.append(rows_of(spark, MARCH))
     march = table.read(["2024-03"])
-    assert (len(march.inputFiles()), march.count()) == (1, 3)
+    assert (table.folder_count("2024-03"), march.count()) == (2, 3)
 
 
 def test_a_landed_batch_is_never_rewritten_and_a_stopped_one_is_redone(spark, tmp_path):
