@@ -245,7 +245,8 @@ def _count_grams(labelled: DataFrame, order: int, max_grams: int) -> DataFrame:
     counts = counted.groupBy("lang", "gram").agg(
         F.sum("count").alias("count"), F.sum("set_aside").alias("set_aside")
     )
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+    # Summing the counts instead would make Spark count all n-grams a second time.
+    totals = labelled.groupBy("lang").agg(F.sum(F.length(whole_text()) + 1).alias("total"))
     frequent_first = [F.desc(F.col("count") / F.col("total")), "lang", "gram"]
     return counts.join(totals, "lang").orderBy(*frequent_first).limit(max_grams).drop("total")
 
