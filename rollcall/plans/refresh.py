@@ -68,17 +68,32 @@ def run_on_schedule(
         if rollup.table.notes.get("last_run_id") != run_id:
             rollup.refresh(loaded_by(raw, run_time), run_id)
         run = rollup.table.notes["last_run"]
-        entry = rollup.read().agg(
+        totals = _stored_totals(rollup, run_log)
+        figures = {**run, **totals}
+        entry = raw.sparkSession.range(1, numPartitions=1).select(
             moment(run_time).alias("run_time"),
             F.lit(run["mark"]).cast("date").alias("mark"),
             *(
-                F.lit(run[name]).cast("bigint").alias(name)
-                for name in ("rows_read", "keys_inserted", "keys_replaced")
+                F.lit(figures[name]).cast("bigint").alias(name)
+                for name in ("rows_read", "keys_inserted", "keys_replaced", *totals)
             ),
-            F.count("*").alias("stored_rows"),
-            F.coalesce(F.sum(ROW_COUNTS["accepted"]), F.lit(0)).alias("stored_accepted"),
         )
-        run_log.append(entry, {"last_run_id": run_id})
+        notes = {"last_run_id": run_id, "rollup_version": rollup.table.version, **totals}
+        run_log.append(entry, notes)
+
+
+def _stored_totals(rollup: RollupTable, run_log: Table) -> dict[str, int]:
+    """The rollup's rows and accepted RSVPs after its last run, carried on from the log.
+
+    The rollup is scanned only if something besides that run changed it since the last entry.
+    """
+    logged, run = run_log.notes, rollup.table.notes["last_run"]
+    if rollup.table.version == logged.get("rollup_version", 0) + 1:
+        rows = logged.get("stored_rows", 0) + run["keys_inserted"]
+        accepted = logged.get("stored_accepted", 0) + run["accepted_change"]
+    else:
+        rows, accepted = rollup.read().agg(F.count("*"), F.sum(ROW_COUNTS["accepted"])).first()
+    return {"stored_rows": rows, "stored_accepted": accepted or 0}
 
 
 def apply_delivery(rollup: MaintainedRollup, rsvps: Replica, changes: DataFrame) -> None:

@@ -93,6 +93,7 @@ class Run:
     rows_read: int
     keys_inserted: int
     keys_replaced: int
+    accepted_change: int
 
 
 class RollupTable:
@@ -144,19 +145,23 @@ class RollupTable:
         stored = self.table.read(touched) if touched else fresh.drop("source_rows").limit(0)
 
         old, new = F.col("old"), F.col("new")
+        accepted = ROW_COUNTS["accepted"]
         merged = pair_up(stored, fresh, KEYS).select(
             *KEYS,
             *(F.coalesce(new[name], old[name]).alias(name) for name in MEASURES),
             new["source_rows"].alias("source_rows"),
             old.isNotNull().alias("was_stored"),
+            (new[accepted] - F.coalesce(old[accepted], F.lit(0))).alias("change"),
         )
         is_fresh, was_stored = F.col("source_rows").isNotNull(), F.col("was_stored")
         totals = {
             "rows_read": F.coalesce(F.sum("source_rows"), F.lit(0)),
             "keys_inserted": F.count_if(is_fresh & ~was_stored),
             "keys_replaced": F.count_if(is_fresh & was_stored),
+            "accepted_change": F.coalesce(F.sum("change"), F.lit(0)),
         }
-        draft = self.table.write(merged, totals=totals, helpers=["source_rows", "was_stored"])
+        helpers = ["source_rows", "was_stored", "change"]
+        draft = self.table.write(merged, totals=totals, helpers=helpers)
         run = Run(mark and mark.isoformat(), **draft.totals)
         self.table.publish(draft, touched, {"last_run_id": run_id, "last_run": asdict(run)})
         return run

@@ -88,6 +88,11 @@ class Table:
     def exists(self) -> bool:
         return self._latest().version > 0
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._latest().version
+
     @property
     def notes(self) -> dict[str, Any]:
         return self._latest().notes

@@ -1,12 +1,14 @@
 """The stored rollup under every kind of run, on a hand-sized club."""
 
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 
 from rollcall.plans import refresh
 from rollcall.plans.rollup import (
     ROLLUP,
+    ROW_COUNTS,
     MaintainedRollup,
     RollupTable,
     Run,
@@ -62,8 +64,9 @@ def test_an_incremental_run_replaces_the_last_day_keeps_stale_keys_and_misses_la
         rollup.refresh(source)
     assert bag(rollup.read()) == bag(club.ROLLUP)
 
-    assert rollup.refresh(source) == Run("2024-03-02", 3, keys_inserted=1, keys_replaced=1)
-    assert rollup.refresh(source) == Run("2024-03-04", 1, keys_inserted=0, keys_replaced=1)
+    first, again = rollup.refresh(source), rollup.refresh(source)
+    assert first == Run("2024-03-02", 3, keys_inserted=1, keys_replaced=1, accepted_change=2)
+    assert again == Run("2024-03-04", 1, keys_inserted=0, keys_replaced=1, accepted_change=0)
     assert bag(rollup.read()) == bag([*UNCHANGED, *RECOMPUTED, STALE_KEY])
     assert rollup.table.read(["2024-03-01"]).inputFiles() == earlier.inputFiles()
 
@@ -83,7 +86,7 @@ def test_without_a_stored_date_all_rows_are_read(spark, tmp_path):
     rollup = RollupTable(Store(spark, str(tmp_path)))
     rollup.refresh(small_frame(spark, FIRST[-1:], RAW))
     run = rollup.refresh(small_frame(spark, FIRST, RAW))
-    assert run == Run(None, 7, keys_inserted=4, keys_replaced=1)
+    assert run == Run(None, 7, keys_inserted=4, keys_replaced=1, accepted_change=2)
     assert bag(rollup.read()) == bag(club.ROLLUP)
 
 
@@ -130,6 +133,24 @@ def test_scheduled_runs_resume_wherever_they_were_stopped(spark, messy_data, tmp
     assert_matches_sql(run(), messy_data, sql_of("rsvp_rollup_scheduled_runs"))
 
 
+def test_scheduled_runs_scan_the_rollup_only_after_another_change(spark, messy_data, tmp_path):
+    raw, store = Store(spark, messy_data).read(RSVPS.source), Store(spark, str(tmp_path))
+    rollup, run_log = RollupTable(store), store.table("rollup_runs")
+
+    def assert_last_entry_is_true():
+        entry, stored = run_log.read().orderBy("run_time").tail(1)[0], rollup.read().collect()
+        assert entry.stored_rows == len(stored) > 0
+        assert entry.stored_accepted == sum(row[ROW_COUNTS["accepted"]] for row in stored)
+
+    with mock.patch.object(RollupTable, "read", side_effect=AssertionError("a whole scan")):
+        refresh.run_on_schedule(raw, rollup, run_log, refresh.MONTHLY_RUNS[-3:-1])
+    assert_last_entry_is_true()
+
+    rollup.backfill(raw.limit(0), date.min, date(2024, 10, 31))
+    refresh.run_on_schedule(raw, rollup, run_log, refresh.MONTHLY_RUNS[-1:])
+    assert_last_entry_is_true()
+
+
 def test_the_plan_copies_no_rows_and_the_cut_off_reaches_the_scan(spark, messy_data):
     raw = Store(spark, messy_data).read(RSVPS.source)
     plan = plan_of(roll_up(staged_between(raw, date(2024, 12, 1))))
