@@ -44,9 +44,12 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _MAY_START_SPACE = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 _BYTES_PER_WORD_SET = 2**24
 _CHUNKS_PER_TRIE = 2**12
+_REMEMBERED_BYTES = 2**25
 _REMEMBERED_STEPS = 300_000
 _TOKENS_PER_SLICE = 2**19
 _IDS = pa.list_(pa.int32())
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 
 
 @dataclass(frozen=True)
@@ -178,7 +181,7 @@ class WordEncoder:
         self._rank = [-1] * len(tokens)
         self._parts: list[tuple[int, int] | None] = [None] * len(tokens)
         self._pair_rank: dict[tuple[int, int], int] = {}
-        self._may_follow: dict[tuple[int, int], bool] = {}
+        self._may_follow: dict[int, bool] = {}
         for rank, (left, right, merged) in enumerate(vocabulary.merges):
             self._rank[merged], self._parts[merged] = rank, (left, right)
             self._pair_rank[left, right] = rank
@@ -214,14 +217,14 @@ class WordEncoder:
 
     def _extend(self, last: list[int], state: int, label: bytes) -> int:
         """For each byte, append the one token that ends there and may follow what precedes it."""
-        endings, may_follow = self._endings, self._may_follow
+        endings, may_follow, size = self._endings, self._may_follow, len(self._lengths)
         for byte in label:
             state = endings.moves.get(256 * state + byte) or endings.add_move(state, byte)
             for token, length in endings.tokens[state]:
-                pair = (last[-length], token)
-                fits = may_follow.get(pair)
+                before = last[-length]
+                fits = before < 0 or may_follow.get(before * size + token)
                 if fits is None:
-                    fits = may_follow[pair] = pair[0] < 0 or self._stay_apart(*pair)
+                    fits = may_follow[before * size + token] = self._stay_apart(before, token)
                 if fits:
                     last.append(token)
                     break
@@ -257,12 +260,14 @@ class TextEncoder:
     """Encodes many texts at once, so that Python only sees each distinct chunk of them.
 
     Texts are cut into chunks wherever two neighbouring bytes prove that a word ends. Most chunks
-    are one word; the others are split by the full pattern.
+    are one word; the others are split by the full pattern. Their ids are remembered from one call
+    to the next, up to a fixed number of bytes.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self._words = WordEncoder(vocabulary)
         self._added = vocabulary.added
+        self._forget()
         # Regex engines disagree on which new characters are letters, so this one does the split.
         self._splitter = Split(Regex(WORD_PATTERN), "isolated")
         any_added = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
@@ -284,17 +289,27 @@ class TextEncoder:
         chunks, places = distinct(cut_bytes(data, cuts))
         chunk_bounds = np.searchsorted(cuts, bounds)
         del cuts
-
-        # In sorted order, words with a shared prefix meet in one trie of modest size.
-        order = pc.sort_indices(chunks).to_numpy()
-        portions = np.split(order, range(_CHUNKS_PER_TRIE, len(order), _CHUNKS_PER_TRIE))
-        encoded = [self._encode_chunks(chunks.take(each).to_pylist()) for each in portions]
-        by_chunk = pa.chunked_array(encoded, _IDS).combine_chunks().take(np.argsort(order))
+        by_chunk = self._ids_of(chunks)
         for rows in slices(chunk_bounds, _TOKENS_PER_SLICE):
             own = chunk_bounds[rows.start : rows.stop + 1]
             ids = by_chunk.take(places[own[0] : own[-1]])
             yield rows, lists(ids.values, ids.offsets.to_numpy()[own - own[0]])
 
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+
+    def _ids_of(self, chunks: pa.LargeBinaryArray) -> pa.ListArray:
+        """The ids of distinct chunks, of which only the new ones are encoded."""
+        if self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        # In sorted order, words with a shared prefix meet in one trie of modest size.
+        new = chunks.filter(pc.invert(pc.is_in(chunks, self._known))).sort()
+        portions = (new[at : at + _CHUNKS_PER_TRIE] for at in range(0, len(new), _CHUNKS_PER_TRIE))
+        encoded = [self._encode_chunks(each.to_pylist()) for each in portions]
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, *encoded])
+        return self._known_ids.take(pc.index_in(chunks, self._known))
+
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The text bounds, the ends of ASCII words, and the spaces that surely start a word."""
         is_cut = np.zeros(len(data) + 1, bool)
@@ -333,8 +348,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No token is added at either end. An added token that is spelled out in a text gets its id.
     """
-    texts = documents.select(documents["doc_id"].cast("long"), "text")
-    return texts.mapInArrow(partial(_encode, vocabulary=vocabulary), "doc_id long, ids array<int>")
+    return _texts(documents).mapInArrow(partial(_encode, vocabulary=vocabulary), _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -343,9 +357,24 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
     """
     ids = encoded.select(encoded["doc_id"].cast("long"), encoded["ids"].cast("array<int>"))
-    schema = "doc_id long, ids array<int>, text string"
-    spellings = pa.array([*vocabulary.tokens, b""], pa.large_binary())
-    return ids.mapInArrow(partial(_decode, spellings=spellings), schema)
+    return ids.mapInArrow(partial(_decode, spellings=_spellings(vocabulary)), _DECODED)
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The result of ``encode`` and then ``decode``, in one pass through one Python worker."""
+    spellings = _spellings(vocabulary)
+    return _texts(documents).mapInArrow(
+        lambda batches: _decode(_encode(batches, vocabulary), spellings), _DECODED
+    )
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(documents["doc_id"].cast("long"), "text")
+
+
+def _spellings(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each token, and none for the id after the last."""
+    return pa.array([*vocabulary.tokens, b""], pa.large_binary())
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:

@@ -115,9 +115,12 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = Non
 
 def token_digests(decoded: DataFrame) -> list[Column]:
     """The count and digest of the token ids, and the digest of the text that they decode to."""
+    # A JSON list without its brackets: unlike array_join, this makes no string for each id.
+    listed = F.to_json(decoded["ids"]).cast("binary")
+    joined = F.substring(listed, 2, F.length(listed) - 2)
     return [
         F.size(decoded["ids"]).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(decoded["ids"].cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(joined, 256).alias("ids_sha256"),
         F.sha2(decoded["text"], 256).alias("decoded_sha256"),
     ]
 
@@ -127,7 +130,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document encoded with the 50,000-token byte-level vocabulary, and decoded again."""
     vocabulary = bpe.Vocabulary.load(folder=tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary)
+    decoded = bpe.round_trip(_documents(spark, data_dir), vocabulary)
     return decoded.select("doc_id", *token_digests(decoded))
 
 

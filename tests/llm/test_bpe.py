@@ -1,10 +1,12 @@
+import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from rollcall.llm import bpe
+from rollcall.llm import bpe, queries
 from rollcall.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
 
@@ -33,6 +35,26 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, librar
     assert sorted(map(tuple, result), key=repr) == sorted(expected, key=repr)
 
 
+def test_digests_of_a_round_trip_equal_the_librarys(spark, vocabulary, library):
+    texts = [*ODD_TEXTS, None, "", "a", prose(0, 300, "aa")]
+    decoded = bpe.round_trip(frame(spark, list(enumerate(texts))), vocabulary)
+    result = sorted(decoded.select("doc_id", *queries.token_digests(decoded)).collect())
+    for row, text in zip(result, texts, strict=True):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+
+
+@pytest.mark.parametrize("memory", [0, 2**20])
+def test_remembered_words_change_no_ids(vocabulary, library, monkeypatch, memory):
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", memory)
+    encoder = bpe.TextEncoder(vocabulary)
+    for text in ["one two, three", "", "three two, four é", "one two, three", "é two"]:
+        ((_, ids),) = encoder.encode(pa.array([text.encode()], pa.large_binary()))
+        assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+
+
 def test_broken_and_unknown_ids_decode_as_in_the_library(spark, vocabulary, library):
     sequences = [library.encode("😀 中").ids[:-1], [50_256, 99_999, 64], [], [127, 127, 102]]
     rows = [*enumerate(sequences), (8, None), (9, [None, -1, 64])]
