@@ -57,8 +57,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no tokens, and a document that the mix repeats has a row each time.
     """
-    vocabulary = bpe.Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, bpe.Vocabulary.load())
     return decoded.select("doc_id", "ids", *queries.token_digests(decoded))
 
 
