@@ -1,0 +1,102 @@
+"""Interpolated Kneser-Ney models of any size, fitted by aggregation and read by joins.
+
+A ``gram`` is a byte string with four bytes per character. Each step goes from one order to the
+next, so no key has more rows than there are characters in all the languages' alphabets.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rollcall.session import materialize
+
+CHARACTER_BYTES = 4
+
+
+def last_characters(length: int) -> Column:
+    return F.substring("gram", -CHARACTER_BYTES * length, CHARACTER_BYTES * length)
+
+
+def _context(length: int) -> Column:
+    return F.substring("gram", 1, CHARACTER_BYTES * (length - 1))
+
+
+@dataclass(frozen=True)
+class GramTables:
+    """The models of all ``languages``, from the unigram level up to the top order.
+
+    A level is a table of ``weights`` by ``gram`` and one of ``backoffs`` by ``context``, each
+    value a map by language.
+    """
+
+    languages: tuple[str, ...]
+    levels: tuple[tuple[DataFrame, DataFrame], ...]
+    alphabet: int
+
+    @classmethod
+    def of(cls, counts: DataFrame, order: int, alphabet: int, lasting: bool = False) -> GramTables:
+        """Fit on the ``count`` of each ``lang`` and ``gram``.
+
+        Below the top order, an n-gram counts the distinct characters that it follows.
+        """
+        counts = counts.where(F.col("count") > 0).select("lang", "gram", "count")
+        levels = []
+        for length in range(order, 0, -1):
+            levels.append(tuple(materialize(t, lasting=lasting) for t in _level(counts, length)))
+            if length > 1:
+                shorter = last_characters(length - 1).alias("gram")
+                counts = materialize(counts.groupBy("lang", shorter).count())
+        languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
+        return cls(tuple(languages), tuple(reversed(levels)), alphabet)
+
+    def chances(self, grams: DataFrame) -> DataFrame:
+        """For each distinct ``gram``, the ``chances`` of its last character, in language order."""
+        names = F.lit(list(self.languages))
+        uniform = F.array_repeat(F.lit(1 / self.alphabet), len(self.languages))
+
+        def interpolated(chance: Column, name: Column) -> Column:
+            backoff = F.coalesce(F.try_element_at("backoffs", name), F.lit(1.0))
+            return chance * backoff + F.coalesce(F.try_element_at("weights", name), F.lit(0.0))
+
+        known = None
+        for length, (weights, backoffs) in enumerate(self.levels, 1):
+            wanted = grams.select(last_characters(length).alias("gram")).distinct()
+            if known is None:
+                wanted = wanted.withColumn("chances", uniform)
+            else:
+                wanted = wanted.withColumn("shorter", last_characters(length - 1))
+                wanted = wanted.join(known.withColumnRenamed("gram", "shorter"), "shorter")
+            wanted = wanted.withColumn("context", _context(length))
+            found = wanted.join(backoffs, "context", "left").join(weights, "gram", "left")
+            known = found.select(
+                "gram", F.zip_with("chances", names, interpolated).alias("chances")
+            )
+        return known
+
+
+def _level(counts: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Discount the counts of distinct n-grams, and leave what is saved to the order below."""
+    count, discount, total = F.col("count"), F.col("discount"), F.col("total")
+    once, twice = F.count_if(count == 1), F.count_if(count == 2)
+    estimate = F.least(F.greatest(F.try_divide(once, once + 2 * twice), F.lit(0.1)), F.lit(0.9))
+    discounts = counts.groupBy("lang").agg(
+        F.when(once > 0, estimate).otherwise(0.5).alias("discount")
+    )
+    grams = counts.withColumn("context", _context(length))
+    contexts = grams.groupBy("lang", "context").agg(
+        F.sum(count).alias("total"), F.count("*").alias("followers")
+    )
+    contexts = materialize(contexts.join(F.broadcast(discounts), "lang"))
+
+    def by_language(value: Column) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct("lang", value)))
+
+    weights = grams.join(contexts, ["lang", "context"]).groupBy("gram")
+    backoffs = by_language(discount * F.col("followers") / total)
+    return (
+        weights.agg(by_language((count - discount) / total).alias("weights")),
+        contexts.groupBy("context").agg(backoffs.alias("backoffs")),
+    )

@@ -3,13 +3,16 @@
 Spark counts the character n-grams of all labelled texts. Each language's model keeps its
 discounted weights and back-off weights in arrays sorted by n-gram hash. A text gets the language
 with the lowest cross-entropy per character, and is rejected if that is still unusually high.
+
+Models too large for one process are fitted by Spark and stay in tables. Texts are then scored in
+shards, each of which looks up the n-grams that it holds. Both ways give the same results.
 """
 
 from __future__ import annotations
 
 import math
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -32,6 +35,9 @@ from rollcall.llm.arrays import (
     text_slices,
 )
 from rollcall.llm.columns import whole_text
+from rollcall.llm.gram_tables import CHARACTER_BYTES, GramTables, last_characters
+from rollcall.operators.skew import lookup
+from rollcall.session import intermediates, materialize
 
 UNDETERMINED = "und"
 
@@ -41,6 +47,7 @@ _EXCESS_STEP = 0.01
 # From about this many characters on, texts differ more by topic than by chance.
 _SETTLED_LENGTH = 200
 _PREDICTION = "lang_pred string, score double, cross_entropy double, excess double"
+_SHARD_SIZE = 1_000_000
 
 
 class Grams(NamedTuple):
@@ -83,6 +90,15 @@ def _hash_rows(characters: np.ndarray) -> np.ndarray:
     return hash_windows(characters, characters.shape[1])[:, 0]
 
 
+def _packed(characters: np.ndarray) -> pa.BinaryArray:
+    bounds = np.arange(len(characters) + 1) * CHARACTER_BYTES * characters.shape[1]
+    return cut_bytes(characters.view(np.uint8).ravel(), bounds).cast(pa.binary())
+
+
+def _unpacked(grams: pa.ChunkedArray, order: int) -> np.ndarray:
+    return flat_bytes(as_bytes(grams))[0].view(np.uint32).reshape(-1, order)
+
+
 class Level(NamedTuple):
     """One order of a model, as two sorted hash arrays with a weight for each hash."""
 
@@ -138,9 +154,10 @@ class LanguageIdentifier:
     """A model per language, each one's usual cross-entropy, and the excess that rejects a text."""
 
     order: int
-    models: dict[str, KneserNey]
+    models: dict[str, KneserNey] | GramTables
     usual_bits: dict[str, float]
     max_excess: float = math.inf
+    shard_size: int = _SHARD_SIZE
 
     @classmethod
     def fit(
@@ -148,35 +165,26 @@ class LanguageIdentifier:
         documents: DataFrame,
         *,
         order: int = 4,
-        max_grams: int = 1_000_000,
+        shard_size: int = _SHARD_SIZE,
         false_rejections: float = 0.01,
     ) -> LanguageIdentifier:
         """Learn from the ``text`` and ``lang`` of all documents whose ``lang`` is not null.
 
-        ``max_grams`` bounds the size of the model that is sent to the executors: beyond it, the
-        n-grams that are rarest in their language count as unseen. A tenth of the texts is first
-        scored by models of the rest, to find the limit that rejects ``false_rejections`` of the
-        texts in known languages. With too few texts for that, nothing is ever rejected.
+        Every n-gram counts. ``shard_size`` is about how many pairs of language and n-gram a task
+        holds: models within it are sent to the executors, and larger ones stay in tables. A tenth
+        of the texts is first scored by models of the rest, to find the limit that rejects
+        ``false_rejections`` of the texts in known languages. With too few texts for that, nothing
+        is ever rejected.
         """
         calibrating = F.crc32(whole_text()) % _CALIBRATION_PARTS == 0
         labelled = documents.where(F.col("lang").isNotNull())
         labelled = labelled.select("lang", "text", calibrating.alias("calibrating"))
-        table = _count_grams(labelled, order, max_grams).toArrow()
-        characters = flat_bytes(as_bytes(table["gram"]))[0].view(np.uint32).reshape(-1, order)
-        counts, set_aside = table["count"].to_numpy(), table["set_aside"].to_numpy()
-        languages, language = distinct(table["lang"].combine_chunks())
-        alphabet = len(np.unique(characters[:, -1])) + 1
-
-        models, trial_models, usual_bits = {}, {}, {}
-        for number, name in sorted(enumerate(languages.to_pylist()), key=lambda each: each[1]):
-            own = language == number
-            grams, unseen = characters[own], set_aside[own]
-            models[name] = KneserNey.of(grams, counts[own], alphabet)
-            if 0 < unseen.sum() < counts[own].sum():
-                trial_models[name] = KneserNey.of(grams, counts[own] - unseen, alphabet)
-                usual_bits[name] = float(np.average(trial_models[name].bits(grams), weights=unseen))
-        trial = cls(order, trial_models, usual_bits)
-        limit = trial._excess_quantile(labelled.where("calibrating"), 1 - false_rejections)
+        with intermediates(documents.sparkSession):
+            counts = materialize(_count_grams(labelled, order))
+            fit_models = _fit_arrays if counts.count() <= shard_size else _fit_tables
+            models, trial_models, usual_bits = fit_models(counts, order)
+            trial = cls(order, trial_models, usual_bits, shard_size=shard_size)
+            limit = trial._excess_quantile(labelled.where("calibrating"), 1 - false_rejections)
         return replace(trial, models=models, max_excess=limit)
 
     def identify(self, documents: DataFrame) -> DataFrame:
@@ -190,24 +198,84 @@ class LanguageIdentifier:
         found = F.col("_language")
         is_foreign = F.coalesce(found.excess > self.max_excess, found.cross_entropy.isNull())
         added = {name: found[name] for name in ("lang_pred", "score", "cross_entropy")}
-        predicted = documents.withColumn("_language", self._prediction(F.col("text")))
+        predicted = self._with_prediction(documents)
         return predicted.withColumns({**added, "rejected": is_foreign}).drop("_language")
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
+    def _with_prediction(self, documents: DataFrame) -> DataFrame:
+        """Add the struct ``_language``."""
+        if isinstance(self.models, GramTables):
+            keyed = documents.withColumn("_digest", F.unhex(F.sha2(whole_text(), 256)))
+            found = self._predict_in_shards(keyed.select("_digest", whole_text().alias("text")))
+            return lookup(keyed.drop("_language"), found, "_digest").select(
+                *(keyed[name] for name in documents.columns if name != "_language"), "_language"
+            )
+        scorer, models = self._scorer(self.models), list(self.models.values())
+
+        @F.arrow_udf(_PREDICTION)
+        def predict_language(texts: pa.Array) -> pa.Array:
+            return scorer.predict(texts, lambda grams: (model.bits(grams) for model in models))
+
+        return documents.withColumn("_language", predict_language(F.col("text")))
+
+    def _predict_in_shards(self, texts: DataFrame) -> DataFrame:
+        """The ``_language`` of each ``_digest``. A shard's n-grams are looked up once for all."""
+        scorer = self._scorer(self.models.languages)
+        with intermediates(texts.sparkSession):
+            texts = materialize(texts.dropDuplicates(["_digest"]))
+            size = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 1
+            count = math.ceil(size * len(scorer.languages) / self.shard_size)
+            shard = F.pmod(F.xxhash64("_digest"), F.lit(count)).alias("shard")
+            shards = texts.select("*", shard).groupBy("shard")
+            held = shards.applyInArrow(lambda rows: scorer.held(rows), "shard long, gram binary")
+            held = materialize(held)
+            chances = materialize(self.models.chances(held))
+            found = shards.cogroup(lookup(held, chances, "gram").groupBy("shard")).applyInArrow(
+                lambda rows, known: scorer.predict_shard(rows, known),
+                f"_digest binary, _language struct<{_PREDICTION}>",
+            )
+            return materialize(found, lasting=True)
+
+    def _scorer(self, languages: Iterable[str]) -> _Scorer:
+        return _Scorer(self.order, tuple(languages), self.usual_bits)
+
+    def _excess_quantile(self, documents: DataFrame, share: float) -> float:
+        """The least excess that another such text stays within with a chance of ``share``."""
+        step = F.ceil(F.col("_language").excess / _EXCESS_STEP).alias("step")
+        counted = self._with_prediction(documents).select(step).groupBy("step").count().collect()
+        histogram = sorted(row for row in counted if row.step is not None)
+        needed = share * (sum(count for _, count in histogram) + 1)
+        for excess, count in histogram:
+            needed -= count
+            if needed <= 0:
+                return excess * _EXCESS_STEP
+        return math.inf
+
+
+class _Scorer(NamedTuple):
+    """What a task needs, besides the bits of n-grams, to choose among the ``languages``."""
+
+    order: int
+    languages: tuple[str, ...]
+    usual_bits: dict[str, float]
+
+    def predict(
+        self, texts: pa.Array, bits_of: Callable[[np.ndarray], Iterable[np.ndarray]]
+    ) -> pa.StructArray:
         """The best language of each text, and its ``excess`` over the usual cross-entropy.
 
-        The excess is scaled by the spread to be expected at the text's length, so that one limit
-        serves short and long texts alike.
+        ``bits_of`` gives the bits of some n-grams in each language in turn. The excess is scaled by
+        the spread to be expected at the text's length, so that one limit serves short and long
+        texts alike.
         """
-        bits = np.zeros((len(texts), max(1, len(self.models))))
+        bits = np.zeros((len(texts), max(1, len(self.languages))))
         lengths, decided = np.ones(len(texts)), np.zeros(len(texts), bool)
-        for rows, part in text_slices(texts) if self.models else ():
+        for rows, part in text_slices(texts) if self.languages else ():
             grams = Grams.of(part, self.order)
             lengths[rows], decided[rows] = np.maximum(np.diff(grams.bounds), 1), grams.has_letter
-            for number, model in enumerate(self.models.values()):
-                bits[rows, number] = sums(model.bits(grams.characters)[grams.places], grams.bounds)
+            for number, own in enumerate(bits_of(grams.characters)):
+                bits[rows, number] = sums(own[grams.places], grams.bounds)
         best, least = bits.argmin(axis=1), bits.min(axis=1)
-        names = [*self.models, UNDETERMINED]
+        names = [*self.languages, UNDETERMINED]
         usual = np.array([self.usual_bits.get(name, np.nan) for name in names])[best]
         excess = (least / lengths - usual) / np.sqrt(1 / lengths + 1 / _SETTLED_LENGTH)
         columns = {
@@ -218,37 +286,72 @@ class LanguageIdentifier:
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    def _prediction(self, text: Column) -> Column:
-        @F.arrow_udf(_PREDICTION)
-        def predict_language(texts: pa.Array) -> pa.Array:
-            return self.predict(texts)
-
-        return predict_language(text)
-
-    def _excess_quantile(self, documents: DataFrame, share: float) -> float:
-        """The least excess that another such text stays within with a chance of ``share``."""
-        step = F.ceil(self._prediction(F.col("text")).excess / _EXCESS_STEP).alias("step")
-        counted = documents.select(step).groupBy("step").count().collect()
-        histogram = sorted(row for row in counted if row.step is not None)
-        needed = share * (sum(count for _, count in histogram) + 1)
-        for excess, count in histogram:
-            needed -= count
-            if needed <= 0:
-                return excess * _EXCESS_STEP
-        return math.inf
-
-
-def _count_grams(labelled: DataFrame, order: int, max_grams: int) -> DataFrame:
+    def held(self, texts: pa.Table) -> pa.Table:
+        """The distinct n-grams of one shard of texts."""
+        grams = _packed(Grams.of(as_bytes(texts["text"]), self.order).characters)
+        return pa.table({"shard": pa.repeat(texts["shard"][0], len(grams)), "gram": grams})
+
+    def predict_shard(self, texts: pa.Table, known: pa.Table) -> pa.Table:
+        """``predict`` one shard of texts from the ``chances`` of the n-grams that it holds."""
+        hashes = _hash_rows(_unpacked(known["gram"], self.order))
+        by_hash = np.argsort(hashes)
+        chances = known["chances"].combine_chunks().flatten().to_numpy()
+        chances = chances.reshape(len(hashes), len(self.languages))
+
+        def bits_of(characters: np.ndarray) -> Iterator[np.ndarray]:
+            rows = find(hashes[by_hash], by_hash, _hash_rows(characters), 0)
+            return (-np.log2(own[rows]) for own in chances.T)
+
+        found = self.predict(texts["text"], bits_of)
+        return pa.table({"_digest": texts["_digest"], "_language": found})
+
+
+def _fit_arrays(counted: DataFrame, order: int) -> tuple[dict, dict, dict[str, float]]:
+    """The models, trial models without what is ``set_aside``, and their bits on that part."""
+    table = counted.toArrow()
+    characters = _unpacked(table["gram"], order)
+    counts, set_aside = table["count"].to_numpy(), table["set_aside"].to_numpy()
+    languages, language = distinct(table["lang"].combine_chunks())
+    alphabet = len(np.unique(characters[:, -1])) + 1
+
+    models, trial_models, usual_bits = {}, {}, {}
+    for number, name in sorted(enumerate(languages.to_pylist()), key=lambda each: each[1]):
+        own = language == number
+        grams, unseen = characters[own], set_aside[own]
+        models[name] = KneserNey.of(grams, counts[own], alphabet)
+        if 0 < unseen.sum() < counts[own].sum():
+            trial_models[name] = KneserNey.of(grams, counts[own] - unseen, alphabet)
+            usual_bits[name] = float(np.average(trial_models[name].bits(grams), weights=unseen))
+    return models, trial_models, usual_bits
+
+
+def _fit_tables(
+    counted: DataFrame, order: int
+) -> tuple[GramTables, GramTables | dict, dict[str, float]]:
+    """As ``_fit_arrays``, but only a few numbers per language leave the executors."""
+    alphabet = counted.select(last_characters(1)).distinct().count() + 1
+    models = GramTables.of(counted, order, alphabet, lasting=True)
+    totals = counted.groupBy("lang").sum("set_aside", "count").collect()
+    tried = counted.where(F.col("lang").isin([name for name, part, n in totals if 0 < part < n]))
+    if tried.isEmpty():
+        return models, {}, {}
+    rest = tried.withColumn("count", F.col("count") - F.col("set_aside"))
+    trial = GramTables.of(rest, order, alphabet)
+    unseen = tried.where(F.col("set_aside") > 0)
+    own = F.array_position(F.lit(list(trial.languages)), F.col("lang")).cast("int")
+    bits = -F.log2(F.element_at("chances", own))
+    usual = unseen.join(trial.chances(unseen), "gram").groupBy("lang")
+    usual = usual.agg(F.sum(bits * F.col("set_aside")) / F.sum("set_aside"))
+    return models, trial, dict(usual.collect())
+
+
+def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     """Each language's n-grams, with their ``count`` and the part of it that is ``set_aside``."""
     schema = "lang string, gram binary, count long, set_aside long"
     counted = labelled.mapInArrow(partial(_count_in_batches, order=order), schema)
-    counts = counted.groupBy("lang", "gram").agg(
+    return counted.groupBy("lang", "gram").agg(
         F.sum("count").alias("count"), F.sum("set_aside").alias("set_aside")
     )
-    # Summing the counts instead would make Spark count all n-grams a second time.
-    totals = labelled.groupBy("lang").agg(F.sum(F.length(whole_text()) + 1).alias("total"))
-    frequent_first = [F.desc(F.col("count") / F.col("total")), "lang", "gram"]
-    return counts.join(totals, "lang").orderBy(*frequent_first).limit(max_grams).drop("total")
 
 
 def _count_in_batches(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -261,11 +364,10 @@ def _count_in_batches(batches: Iterator[pa.RecordBatch], order: int) -> Iterator
                 grams = Grams.of(texts, order)
                 size = len(grams.characters)
                 set_aside = grams.places[np.repeat(calibrating[rows], np.diff(grams.bounds))]
-                data = grams.characters.view(np.uint8).ravel()
                 yield pa.record_batch(
                     {
                         "lang": pa.repeat(name, size),
-                        "gram": cut_bytes(data, np.arange(size + 1) * 4 * order).cast(pa.binary()),
+                        "gram": _packed(grams.characters),
                         "count": np.bincount(grams.places, minlength=size),
                         "set_aside": np.bincount(set_aside, minlength=size),
                     }

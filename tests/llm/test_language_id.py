@@ -6,6 +6,7 @@ from rollcall.llm.arrays import as_bytes
 from rollcall.llm.language_id import Grams, KneserNey, LanguageIdentifier
 from rollcall.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
+from tests.support import bag
 
 TRAINING = "text string, lang string"
 
@@ -54,11 +55,29 @@ def test_texts_without_letters_are_undetermined_and_long_ones_are_read_whole(spa
     assert rows[-1].lang_pred == "bb"
 
 
-def test_a_bounded_model_still_works_and_an_empty_one_determines_nothing(spark):
-    rows = [(prose(n, 50, lang), lang) for n in range(5) for lang in ("aa", "bb")]
-    bounded = LanguageIdentifier.fit(small_frame(spark, rows, TRAINING), max_grams=100)
-    assert sum(len(model.levels[-1].grams) for model in bounded.models.values()) == 100
-    assert identified(spark, bounded, [prose(9, 30, "bb")])[0].lang_pred == "bb"
+def test_a_tiny_shard_size_changes_no_prediction(spark):
+    rows = [(prose(n, 10 + n % 20, lang), lang) for n in range(150) for lang in ("aa", "bb")]
+    training = small_frame(spark, [*rows, ("中文", "dd"), (None, "ee")], TRAINING)
+    whole = LanguageIdentifier.fit(training, false_rejections=0.2)
+    sharded = LanguageIdentifier.fit(training, false_rejections=0.2, shard_size=100)
+    assert sharded.usual_bits == pytest.approx(whole.usual_bits)
+    assert sharded.max_excess == whole.max_excess < np.inf
+    texts = [*ODD_TEXTS, *(prose(n, 30, lang) for n in (9, 9, 900) for lang in ("aa", "bb", "cc"))]
+    found, expected = (identified(spark, each, texts) for each in (sharded, whole))
+    assert found[0].__fields__ == expected[0].__fields__
+    assert bag(found) == bag(expected)
+
+
+def test_a_model_of_over_a_million_grams_keeps_them_all(spark):
+    letters = np.random.default_rng(0).integers(0x4E00, 0x4E00 + 60, (110, 10_000))
+    texts = ["".join(map(chr, text)) for text in letters]
+    grams = len(Grams.of(as_bytes(pa.array(texts)), 4).characters)
+    fitted = LanguageIdentifier.fit(small_frame(spark, [(text, "zh") for text in texts], TRAINING))
+    top_weights, _ = fitted.models.levels[-1]
+    assert top_weights.count() == grams > 1_000_000
+
+
+def test_an_empty_model_determines_nothing(spark):
     empty = LanguageIdentifier.fit(small_frame(spark, [], TRAINING))
     (row,) = identified(spark, empty, ["text"])
     assert (row.lang_pred, row.rejected) == ("und", True)
