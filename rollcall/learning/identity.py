@@ -5,14 +5,13 @@ teams are linked when, on most of their days, they act in the same place within
 a network address, or for want of those the area in which the team meets.
 
 One sitting proves nothing, and at a busy gateway it has thousands of strangers. So memberships are
-only compared if they coincide in two or three sittings, which strangers hardly ever do. This is
+only compared if they coincide on two of one's quietest days, as all that can be linked do. This is
 evidence and not proof: use it for counting people, not for merging accounts.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,13 +32,14 @@ MIN_SHARE_OF_DAYS = 0.6
 MIN_COINCIDENCES = 3
 MAX_LOOKALIKES = 0.05
 HOUSEHOLD = 8
-# More memberships than anyone holds. So many that coincide are a crowd, and say nothing.
-CROWD = 32
 
 _SLOTS_PER_DAY = 86_400 // SLOT_SECONDS
-# Which of a member's later sittings are combined with each one. Skipping allows for sittings in
-# which the person left a membership out, and three at a time split the crowds that two leave.
-_COMBINATIONS = ((0, 1), (0, 2), (0, 3), (0, 1, 2))
+# A link needs its share of the mean of two numbers of days, and neither number may be below that.
+# So it needs this share of each one. The margin keeps rounding on the side of comparing too many.
+_MARGIN = 1e-9
+_LEAST_SHARE = MIN_SHARE_OF_DAYS / (2 - MIN_SHARE_OF_DAYS) - _MARGIN
+# Acting in two places counts as one of the coincidences.
+_LEAST_DAYS = MIN_COINCIDENCES - 1
 
 
 def logged_activity(actions: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def sittings_of(activity: DataFrame) -> DataFrame:
 
 
 def crowds_of(sittings: DataFrame) -> DataFrame:
-    """For each place and slot, its ``visitors`` of all time and the share of them around then.
+    """For each place and slot, its ``visitors`` of all time, those ``present``, and their share.
 
     A household's worth of memberships is no crowd.
     """
@@ -75,41 +75,47 @@ def crowds_of(sittings: DataFrame) -> DataFrame:
     visitors = sittings.groupBy("place").agg(F.count_distinct("membership_id").alias("visitors"))
     share = F.greatest(F.col("present") - HOUSEHOLD, F.lit(0)) / F.col("visitors")
     # A place has at most one row per slot of the calendar, so none is a hot key.
-    return around.join(visitors, "place").withColumn("crowd_share", share).drop("present")
+    return around.join(visitors, "place").withColumn("crowd_share", share)
 
 
-def coinciding_pairs(sittings: DataFrame) -> DataFrame:
-    """The pairs of memberships, ``high`` and ``low``, that share a combination of sittings.
+def coinciding_pairs(sittings: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Pairs of memberships, ``high`` and ``low``, among which are all that can be linked.
 
-    A sitting is filed under its slot and the next, so those in neighbouring slots meet too. A
-    member has at most one sitting per slot and place, which bounds its window.
+    A link leaves ``high`` only so many days apart from ``low``. So of any two days more than that,
+    the pair shares two, and it is enough to search those with the fewest others around. A member
+    has one row per day of the calendar at most, which bounds its window.
     """
-    in_order = Window.partitionBy("membership_id").orderBy("slot", "place")
-    steps = sorted({step for combination in _COMBINATIONS for step in combination})
-    ahead = sittings.select(
-        "membership_id",
-        *(F.lead(F.struct("place", "slot"), n).over(in_order).alias(f"ahead_{n}") for n in steps),
+    nearby = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
+    around = sittings.select(F.col("membership_id").alias("high"), "place", "day", nearby)
+    around = around.join(crowds, ["place", "slot"])
+    daily = around.groupBy("high", "day").agg(
+        F.sum("present").alias("present"),
+        F.min("crowd_share").alias("crowd_share"),
+        F.min("visitors").alias("visitors"),
+        F.bool_or(F.floor(F.col("slot") / _SLOTS_PER_DAY) != F.col("day")).alias("at_midnight"),
+        F.collect_list(F.struct("place", "slot")).alias("spots"),
     )
-    keys = [
-        F.when(
-            F.col(f"ahead_{combination[-1]}").isNotNull(),
-            F.xxhash64(
-                *(F.col(f"ahead_{n}.place") for n in combination),
-                *(F.col(f"ahead_{n}.slot") + shift for n, shift in zip(combination, shifts)),
-            ),
-        )
-        for combination in _COMBINATIONS
-        for shifts in product((0, 1), repeat=len(combination))
-    ]
-    filed = ahead.select("membership_id", F.explode(F.array_compact(F.array(*keys))).alias("key"))
-    # Ranking drops a crowd's surplus before the shuffle, so no task gathers a whole crowd.
-    rank = F.row_number().over(Window.partitionBy("key").orderBy("membership_id"))
-    blocks = filed.withColumn("rank", rank).where(F.col("rank") <= CROWD).groupBy("key")
-    blocks = blocks.agg(F.sort_array(F.collect_list("membership_id")).alias("members"))
-    small = blocks.where(F.size("members").between(2, CROWD - 1)).select("members").distinct()
-    highs = small.select("members", F.explode("members").alias("high"))
-    pairs = highs.select("high", F.explode("members").alias("low"))
-    return pairs.where(F.col("low") < F.col("high")).distinct()
+    own = Window.partitionBy("high")
+    days = F.count("*").over(own)
+    apart = days - F.greatest(F.ceil(_LEAST_SHARE * days), F.lit(_LEAST_DAYS))
+    rank = F.row_number().over(own.orderBy("present", "day"))
+    # Whoever is always in such a crowd that even a perfect match could be chance has no link. The
+    # bound needs each shared day to be a day of both, which a sitting at midnight can break.
+    by_chance = F.min("visitors").over(own) * F.product("crowd_share").over(own)
+    can_link = (by_chance < MAX_LOOKALIKES + _MARGIN) | F.bool_or("at_midnight").over(own)
+    is_searched = can_link & (apart >= 0) & (rank <= apart + _LEAST_DAYS)
+    searched = daily.withColumns({"high_days": days, "is_searched": is_searched})
+    searched = searched.where("is_searched").select("high", "high_days", "day", F.inline("spots"))
+
+    low_days = F.size(F.collect_set("day").over(Window.partitionBy("membership_id")))
+    lows = sittings.select(
+        F.col("membership_id").alias("low"), "place", "slot", low_days.alias("low_days")
+    )
+    fewer, more = F.least("high_days", "low_days"), F.greatest("high_days", "low_days")
+    met = searched.join(lows, ["place", "slot"])
+    met = met.where((F.col("low") < F.col("high")) & (fewer >= _LEAST_SHARE * more))
+    shared = met.groupBy("high", "low").agg((F.min("day") != F.max("day")).alias("twice"))
+    return shared.where("twice").select("high", "low")
 
 
 def same_person_links(sittings: DataFrame, members: DataFrame) -> DataFrame:
@@ -121,7 +127,8 @@ def same_person_links(sittings: DataFrame, members: DataFrame) -> DataFrame:
     hot = HotKeys.of(sittings, "membership_id")
     days = sittings.groupBy("membership_id").agg(F.count_distinct("day"))
     profiles = members.join(days, "membership_id")
-    pairs = coinciding_pairs(sittings)
+    crowds = materialize(crowds_of(sittings))
+    pairs = coinciding_pairs(sittings, crowds)
     for end in ("high", "low"):
         pairs = lookup(pairs, profiles.toDF(end, f"{end}_team", f"{end}_days"), end, "inner", hot)
     high_days, low_days = F.col("high_days"), F.col("low_days")
@@ -133,7 +140,7 @@ def same_person_links(sittings: DataFrame, members: DataFrame) -> DataFrame:
     of_low = sittings.select(F.col("membership_id").alias("low"), "place", "slot")
     together = pairs.where(possible).join(of_high, "high")
     together = together.join(of_low, ["low", "place", "slot"], "left_semi")
-    together = together.join(crowds_of(sittings), ["place", "slot"])
+    together = together.join(crowds, ["place", "slot"])
     pair = ["high", "low", "high_days", "low_days"]
     daily = together.groupBy(*pair, "day").agg(
         F.min("crowd_share").alias("crowd_share"),

@@ -313,6 +313,24 @@ def test_people_are_found_among_strangers_who_act_every_few_seconds(spark, tmp_p
     assert len(right) >= 0.9 * len(found)
 
 
+def test_links_are_found_in_large_groups_and_between_other_sittings(spark, tmp_path):
+    start = datetime(2024, 12, 1, 8)
+    group = [f"g{n:02}" for n in range(40)]
+    actions = [(m, "club", start + timedelta(days=day)) for m in group for day in range(5)]
+    # So many others pass through that forty who always come together are no matter of chance.
+    actions += [(f"v{n}", "club", start - timedelta(hours=n + 1)) for n in range(600)]
+    for day in range(5):
+        morning = start + timedelta(days=day)
+        actions += [("a", "home", morning), ("b", "home", morning)]
+        actions += [("a", "work", morning + timedelta(hours=n)) for n in range(1, 6)]
+    members = [(m, m, None, None) for m in (*group, "a", "b")]
+    data_dir = made_up.write_tables(tmp_path, {"memberships": members})
+    schema = "membership_id string, network_id string, acted_at timestamp_ntz"
+    small_frame(spark, actions, schema).write.parquet(f"{data_dir}/member_actions.parquet")
+    expected = [("a", "a", True), ("b", "a", True), *((m, "g00", True) for m in group)]
+    assert bag(JOBS["resolve_member_identity"](spark, data_dir)) == bag(expected)
+
+
 def test_two_weeks_of_history_are_forecast_at_their_level(spark, tmp_path):
     days = [datetime(2024, 11, 17, 10) + timedelta(days=n) for n in range(14)]
     events = [(None, f"t{n}", str(day), *[None] * 4) for day in days for n in range(40)]
