@@ -22,6 +22,11 @@ def fits(line: Column, max_fields: int | None = None) -> Column:
     return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){repeats}+\z")
 
 
+def opens_field(line: Column) -> Column:
+    """Whether the line's quoting is sound up to a quoted field that it leaves open."""
+    return fits(F.concat(line, F.lit('"')))
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line that fits, still in their quotes."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)

@@ -66,6 +66,15 @@ class Timelines:
         sliced = None if self.sliced is None else self.sliced.where(condition)
         return replace(self, whole=self.whole.where(condition), sliced=sliced)
 
+    def with_columns(self, columns: dict[str, Column]) -> Timelines:
+        sliced = None if self.sliced is None else self.sliced.withColumns(columns)
+        return replace(self, whole=self.whole.withColumns(columns), sliced=sliced)
+
+    def stored(self) -> Timelines:
+        """The same rows, computed once for all later steps."""
+        sliced = None if self.sliced is None else materialize(self.sliced)
+        return replace(self, whole=materialize(self.whole), sliced=sliced)
+
     def rows(self) -> DataFrame:
         if self.sliced is None:
             return self.whole

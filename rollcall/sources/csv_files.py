@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.casts import parse
-from rollcall.functions.csv_text import field_value, fits, split_fields, unquoted
+from rollcall.functions.csv_text import field_value, fits, opens_field, split_fields, unquoted
 from rollcall.operators.skew import lookup
 from rollcall.operators.timelines import Timelines
 from rollcall.session import materialize
@@ -23,6 +23,7 @@ MISSING_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 SUFFIX = ".csv"
 
 _ROWS_PER_PARTITION_ID = 2**33
+_LINES_PER_BROKEN_ROW = 100
 
 
 def is_upload(file_name: str) -> bool:
@@ -32,7 +33,10 @@ def is_upload(file_name: str) -> bool:
 
 @dataclass(frozen=True)
 class CsvFile:
-    """A header and the records after it: ``line_text``, and ``line_id`` where they have one."""
+    """A header and the records after it: ``line_text``, and ``line_id`` where they have one.
+
+    Where records may span lines, ``is_cut_off`` marks the text of one whose quote never closes.
+    """
 
     name: str
     header: str
@@ -47,7 +51,7 @@ class CsvFile:
     def split(self) -> DataFrame:
         """The loadable lines, with the ``fields`` from which ``value`` picks."""
         line = F.col("line_text")
-        loadable = self.lines.where((line != "") & fits(line, len(self.columns)))
+        loadable = self.lines.where((line != "") & fits(line, len(self.columns)) & ~self._cut_off)
         return loadable.withColumn("fields", split_fields(line))
 
     def value(self, column: str, missing: Sequence[str] = ()) -> Column:
@@ -70,13 +74,18 @@ class CsvFile:
     def rejected(self) -> DataFrame:
         """The lines that cannot be loaded, unchanged, with their file and the reason."""
         line = F.col("line_text")
-        return self.lines.where(~fits(line, len(self.columns))).select(
+        reason = F.when(self._cut_off, "broken_quoting").otherwise(rejection_reason(line))
+        return self.lines.where(~fits(line, len(self.columns)) | self._cut_off).select(
             *(["line_id"] if "line_id" in self.lines.columns else []),
             F.lit(self.name).alias("file_name"),
-            rejection_reason(line).alias("reason"),
+            reason.alias("reason"),
             line,
         )
 
+    @property
+    def _cut_off(self) -> Column:
+        return F.col("is_cut_off") if "is_cut_off" in self.lines.columns else F.lit(False)
+
 
 def rejection_reason(line: Column) -> Column:
     """Why a line that does not fit its header was rejected."""
@@ -99,9 +108,10 @@ def open_csv(
     An export too large for one file may be a folder of that name holding its consecutive pieces,
     in name order and cut between records. Only the first piece starts with the header.
 
-    A record is a line, unless ``multi_line`` lets quoted fields hold line breaks. Then a stray
-    quote spoils the records up to the next one, not just its own. With ``numbered``, ``line_id``
-    counts the lines after the header from 1. Either option costs a shuffle of the file.
+    A record is a line, unless ``multi_line`` lets quoted fields hold line breaks. A quote that is
+    not soundly closed spoils only its own record, which ends before the next line that has all
+    the header's fields or opens a field itself. With ``numbered``, ``line_id`` counts the lines
+    after the header from 1. Either option costs a shuffle of the file.
     """
     files = Files(spark, path)
     pieces = [path]
@@ -115,9 +125,10 @@ def open_csv(
     name, header = path.rpartition("/")[2], files.first_line(pieces[0])
     if multi_line or numbered:
         lines = _ordered_lines(spark, path, pieces, "\n" if multi_line else None)
-        records = _joined_records(lines) if multi_line else lines.rows()
-        after_header = records.where(F.col("line_id") > 0)
-        return CsvFile(name, header, after_header.select(*["line_id"] * numbered, "line_text"))
+        width = len(next(csv.reader([header or ""])))
+        records = _joined_records(lines, width) if multi_line else lines.rows()
+        kept = [*["line_id"] * numbered, "line_text", *["is_cut_off"] * multi_line]
+        return CsvFile(name, header, records.where(F.col("line_id") > 0).select(*kept))
 
     # A file's first split is its largest, so it opens a partition, whose row numbers start at 0.
     # Going by position keeps a later line that happens to equal the header.
@@ -149,17 +160,58 @@ def _ordered_lines(
     return lines.total_before("line_id", F.lit(1))
 
 
-def _joined_records(lines: Timelines) -> DataFrame:
-    """Join each line to the one before it while an odd number of quotes has come so far."""
-    text = F.col("line_text")
-    quotes = F.length(text) - F.length(F.replace(text, F.lit('"')))
-    ends_record = (F.col("quotes_before") + quotes) % 2 == 0
-    counted = lines.total_before("quotes_before", quotes)
-    numbered = counted.total_before("record", ends_record.cast("int")).rows()
+def _joined_records(lines: Timelines, width: int) -> DataFrame:
+    """Join the lines of each record, as a reader would that starts afresh after a broken one.
+
+    A sound record of several lines runs from one that opens a field to the next that could not lie
+    inside that field, if that one closes it. A line that closes one record cannot open another, so
+    of a chain of such spans every second one counts. The lines of a record that is cut off are
+    joined a few at a time, so that no task gathers the rest of a file.
+    """
+    line_id, text = F.col("line_id"), F.regexp_replace("line_text", r"\r\z", "")
+    continued = F.concat(F.lit('"'), text)
+    marked = lines.with_columns(
+        {
+            "opens": opens_field(text),
+            "closes": fits(continued),
+            "is_edge": ~opens_field(continued),
+            "is_full": (text != "") & fits(text, width) & (F.size(split_fields(text)) == width),
+        }
+    )
+    # An edge is a line that cannot lie within a quoted field. The last one decides what follows.
+    edge = F.when(F.col("is_edge"), F.struct("line_id", "opens"))
+    marked = marked.previous("edge", edge).previous("full", F.when(F.col("is_full"), line_id))
+    marked = marked.stored()
+    is_span = F.coalesce(F.col("edge.opens") & F.col("closes"), F.lit(False))
+    edges = marked.where(F.col("is_edge")).total_before("place", F.lit(1))
+    edges = edges.previous("chain", F.when(~is_span, F.col("place")))
+    ends_record = is_span & ((F.col("place") - F.col("chain")) % 2 == 1)
+    edges = edges.with_columns({"ends_record": ends_record})
+    edges = edges.following("starts_record", F.col("ends_record")).rows()
+    starts_record = F.coalesce("starts_record", F.lit(False))
+    roles = edges.select(
+        line_id.alias("edge_id"),
+        F.when(F.col("ends_record"), F.col("edge.line_id")).alias("closed"),
+        starts_record.alias("starts_record"),
+        (F.col("opens") & ~F.col("ends_record") & ~starts_record).alias("stays_open"),
+    )
+
+    edge_id = F.when(F.col("is_edge"), line_id).otherwise(F.col("edge.line_id"))
+    rows = lookup(marked.rows().withColumn("edge_id", edge_id), materialize(roles), "edge_id")
+    edge_id, step = F.col("edge_id"), _LINES_PER_BROKEN_ROW
+    goes_on = ~F.col("is_full") & (F.coalesce("full", F.lit(-1)) < edge_id)
+    is_cut_off = F.coalesce(F.col("stays_open") & goes_on, F.lit(False))
+    record = (
+        F.when(F.col("is_edge") & F.col("closed").isNotNull(), F.col("closed"))
+        .when(F.col("starts_record"), edge_id)
+        .when(is_cut_off, line_id - (line_id - edge_id) % step)
+        .otherwise(line_id)
+    )
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
-    record = F.regexp_replace(F.array_join(in_order["line_text"], "\n"), r"\r\z", "")
-    records = numbered.groupBy("record")
-    return records.agg(F.min("line_id").alias("line_id"), record.alias("line_text"))
+    joined = F.regexp_replace(F.array_join(in_order["line_text"], "\n"), r"\r\z", "")
+    records = rows.groupBy(record.alias("record"))
+    records = records.agg(joined.alias("line_text"), F.bool_or(is_cut_off).alias("is_cut_off"))
+    return records.withColumnRenamed("record", "line_id")
 
 
 def listed_files(store: Store) -> DataFrame:

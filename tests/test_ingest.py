@@ -199,6 +199,25 @@ def test_any_keys_are_read_in_ranges_of_the_bare_column(spark, split_by):
     assert all(each.lstrip("(").startswith('"day" ') for each in ranges)
 
 
+def test_a_stray_quote_spoils_only_its_own_record(skewed_spark, tmp_path):
+    # The broken lines are made up for the test.
+    broken = ['a,5" nail', 'b,"never closed', 'c,"cut\noff']
+    notes = {str(n): ["plain", "two\nlines", "ends\n", "\nstarts"][n % 4] for n in range(120)}
+    records = [f'{n},"{note}"' if "\n" in note else f"{n},{note}" for n, note in notes.items()]
+    for place, text in zip((80, 40, 0), broken):
+        records.insert(place, text)
+    tail = ['d,"open', *(f"piece {n}" for n in range(250))]
+    text = "\n".join(["id,note", *records, *tail])
+    folder = write_files(tmp_path / "upload", {"notes.csv": text})
+    store = Store(skewed_spark, str(tmp_path / "target"))
+    with settings(skewed_spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        upload_folder(folder, store, multi_line=True)
+    assert bag(store.read("notes")) == bag(notes.items())
+    broken += ["\n".join(tail[first : first + 100]) for first in (0, 100, 200)]
+    rejected = [("notes.csv", "broken_quoting", lines) for lines in broken]
+    assert bag(store.read(REJECTED_LINES)) == bag(rejected)
+
+
 def test_records_may_span_lines_and_splits(skewed_spark, tmp_path):
     notes = [f'first {n}\r\n"a",b,c\n\n\\ last' for n in range(60)]
     doubled = [note.replace('"', '""') for note in notes]
