@@ -88,7 +88,8 @@ RULES = (
     Rule("web_token", secret=r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+"),
     Rule("service_token", secret=r"(?:gh[pousr]_|github_pat_|xox[abprs]-|sk_live_)[\w-]{20,}+"),
     Rule("bearer", lead=r"Bearer\x20+", secret=r"[\w.~+/=-]+", min_length=20),
-    Rule("url_password", lead=r"://[^\s:/@]{1,64}:", secret=r"[^\s/@]{3,128}(?=@)"),
+    # Neither run can pass the slashes of the next URL, so matching stays linear.
+    Rule("url_password", lead=r"://[^\s:/@]++:", secret=r"[^\s/@]{3,}+(?=@)"),
 )
 
 
