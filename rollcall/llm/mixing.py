@@ -4,6 +4,9 @@ A document may belong to several sources, and each copy of it counts towards one
 Documents are summed by membership pattern. Words then flow from the patterns to the quotas of
 their sources, at a cost that rises the more a pattern has been used, so that repetition is
 spread as thinly as the overlaps allow. A seeded order turns each pattern's flow into copies.
+
+A source that overlaps no other takes the lesser of its quota and its supply, which Spark works out
+for any number of them. Only the patterns of sources that overlap are solved in one process.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.columns import whole_text, words
 from rollcall.llm.sampling import with_total_before
+from rollcall.operators.skew import HotKeys, lookup
+from rollcall.operators.timelines import Timelines
 from rollcall.session import materialize, small_frame
 
 Source = str | None
@@ -51,6 +56,34 @@ def capped_targets(
     return targets
 
 
+def with_place(sources: DataFrame) -> DataFrame:
+    """Add each ``source``'s ``place`` from 0, as ``in_order`` would put it."""
+    keyed = sources.withColumns({"_all": F.lit(0), "_last": F.isnull("source")})
+    placed = Timelines.of(keyed, "_all", ["_last", "source"]).total_before("place", F.lit(1))
+    return placed.rows().drop("_all", "_last")
+
+
+def with_capped_target(sources: DataFrame, total: float, max_epochs: int) -> DataFrame:
+    """Add the ``target`` of ``capped_targets`` to a table with ``source_size`` and ``weight``.
+
+    Each pass finds the sources that are full and shares the rest anew, until no more fill up.
+    """
+    sources = materialize(sources, lasting=True)
+    weight, cap = F.col("weight").cast("double"), F.col("source_size") * max_epochs
+    is_full, share, full = F.lit(False), F.lit(0.0), -1
+    while True:
+        now_full, taken, weight_left = (
+            sources.where(weight > 0)
+            .agg(F.count_if(is_full), F.sum(F.when(is_full, cap)), F.sum(F.when(~is_full, weight)))
+            .first()
+        )
+        if now_full <= full or not weight_left:
+            break
+        full, share = now_full, (total - (taken or 0)) * weight / weight_left
+        is_full = cap <= share
+    return sources.withColumn("target", F.when(weight > 0, F.least(share, cap)).otherwise(0.0))
+
+
 def min_cost_flow(
     sizes: Mapping[Pattern, int], quotas: Mapping[Source, int], max_epochs: int
 ) -> Flows:
@@ -125,53 +158,52 @@ class Pool:
     """The documents to mix, as ``doc_id``, ``size`` and ``pattern``, and each pattern's size."""
 
     rows: DataFrame
-    pattern_sizes: dict[Pattern, int]
+    patterns: DataFrame
 
     @classmethod
-    def of(cls, documents: DataFrame, sources: Column, max_patterns: int = 200_000) -> Pool:
+    def of(cls, documents: DataFrame, sources: Column) -> Pool:
         """Count the words of each document, and sum them by its array of ``sources``.
 
-        A null element is a source like any other; a null or empty array is in no source. The
-        flow is solved on the driver, so more than ``max_patterns`` patterns raise ``ValueError``.
+        A null element is a source like any other; a null or empty array is in no source.
         """
         named = F.coalesce(sources.cast("array<string>"), F.array().cast("array<string>"))
         pattern = F.array_sort(F.array_distinct(named)).alias("pattern")
         size = F.size(words(whole_text())).cast("long").alias("size")
         rows = materialize(documents.select("doc_id", size, pattern), lasting=True)
-        totals = rows.groupBy("pattern").sum("size").take(max_patterns + 1)
-        if len(totals) > max_patterns:
-            raise ValueError(f"The sources form more than {max_patterns} patterns")
-        return cls(rows, {tuple(pattern): size for pattern, size in totals})
+        patterns = rows.groupBy("pattern").agg(F.sum("size").alias("pattern_size"))
+        return cls(rows, materialize(patterns, lasting=True))
 
     @property
     def size(self) -> int:
-        return sum(self.pattern_sizes.values())
+        return self.patterns.agg(F.sum("pattern_size")).first()[0] or 0
 
     @property
-    def source_sizes(self) -> dict[Source, int]:
-        """The words of each source, ``in_order``. A document counts for all of its sources."""
-        sizes: dict[Source, int] = defaultdict(int)
-        for pattern, size in self.pattern_sizes.items():
-            for source in pattern:
-                sizes[source] += size
-        return {source: sizes[source] for source in in_order(sizes)}
-
-    def select(self, targets: Mapping[Source, float], max_epochs: int, seed: int = 0) -> DataFrame:
+    def source_sizes(self) -> DataFrame:
+        """Each ``source`` and its words, ``source_size``. A document counts for all its sources."""
+        named = self.patterns.select(F.explode("pattern").alias("source"), "pattern_size")
+        return named.groupBy("source").agg(F.sum("pattern_size").alias("source_size"))
+
+    def beside_rows(self, rows: DataFrame, by_pattern: DataFrame, how: str) -> DataFrame:
+        """Join some of the pool's rows to a table with one row per ``pattern``."""
+        return lookup(rows, by_pattern, "pattern", how, HotKeys.of(self.rows, "pattern"))
+
+    def select(
+        self, targets: Mapping[Source, float] | DataFrame, max_epochs: int, seed: int = 0
+    ) -> DataFrame:
         """Add to every row its ``copies``, and the source that each copy is ``credited`` to.
 
+        ``targets`` gives the words wanted of each source, or is a table of ``source``, ``target``.
+
         A pattern's documents are laid end to end in seeded order, once per epoch, and its flows
         are laid beside them. A copy goes to the flow that covers its middle. So documents of one
         pattern differ by one copy at most, and a source with one pattern misses its target by
         at most half a document. Targets that overlaps make impossible are met as far as can be.
         Documents without words or sources get no copy. The same seed gives the same mix.
         """
-        quotas = {source: round(target) for source, target in targets.items()}
-        flows = min_cost_flow(self.pattern_sizes, quotas, max_epochs)
-        plan = [
-            (list(pattern), self.pattern_sizes[pattern], list(flow), [*accumulate(flow.values())])
-            for pattern, flow in flows.items()
-        ]
-        plan = F.broadcast(small_frame(self.rows.sparkSession, plan, _PLAN))
+        if not isinstance(targets, DataFrame):
+            listed = [(source, float(target)) for source, target in targets.items()]
+            targets = small_frame(self.rows.sparkSession, listed, "source string, target double")
+        plan = materialize(self._plan(targets, max_epochs), lasting=True)
         laid = with_total_before(self.rows, "pattern", F.col("size"), seed, ["size"])
 
         def flow_number(epoch: Column) -> Column:
@@ -181,9 +213,38 @@ class Pool:
         numbers = F.transform(F.sequence(F.lit(0), F.lit(max(0, max_epochs - 1))), flow_number)
         covered = F.filter(numbers, lambda n: (n < F.size("served")) & (F.col("size") > 0))
         credited = F.transform(covered, lambda n: F.col("served")[n]).alias("credited")
-        selected = laid.join(plan, "pattern", "left").select(*self.rows.columns, credited)
+        selected = self.beside_rows(laid, plan, "left").select(*self.rows.columns, credited)
         return selected.withColumn("copies", F.size("credited"))
 
+    def _plan(self, targets: DataFrame, max_epochs: int) -> DataFrame:
+        """Each pattern's flows: the sources ``served``, and ``until`` which word each one is."""
+        # A source is keyed by the pattern of itself alone, so that the null source joins too.
+        alone = F.array(F.col("source").cast("string")).alias("pattern")
+        quotas = targets.select(alone, F.rint("target").cast("long").alias("quota"))
+        several = self.patterns.where(F.size("pattern") > 1)
+        shared = several.select(F.explode("pattern").alias("source")).select(alone).distinct()
+
+        flow = F.least("quota", F.col("pattern_size") * max_epochs)
+        apart = self.patterns.join(shared, "pattern", "left_anti").join(quotas, "pattern")
+        plan = apart.where(flow > 0).select(
+            "pattern",
+            "pattern_size",
+            F.col("pattern").alias("served"),
+            F.array(flow).alias("until"),
+        )
+        if several.isEmpty():
+            return plan
+
+        overlapping = several.union(self.patterns.join(shared, "pattern", "left_semi"))
+        sizes = {tuple(pattern): size for pattern, size in overlapping.toLocalIterator()}
+        wanted = quotas.join(shared, "pattern", "left_semi").toLocalIterator()
+        flows = min_cost_flow(sizes, {source: quota for (source,), quota in wanted}, max_epochs)
+        solved = [
+            (list(pattern), sizes[pattern], list(given), [*accumulate(given.values())])
+            for pattern, given in flows.items()
+        ]
+        return plan.union(small_frame(self.rows.sparkSession, solved, _PLAN))
+
 
 def repeat(documents: DataFrame, selection: DataFrame) -> DataFrame:
     """The mix itself: each document as often as the ``selection`` has ``copies`` of its id.

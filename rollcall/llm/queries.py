@@ -7,8 +7,6 @@ spans or token ids, the report gives their counts and digests.
 
 from __future__ import annotations
 
-from itertools import cycle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,6 @@ from rollcall.llm.columns import fold, whole_text
 from rollcall.llm.language_id import LanguageIdentifier
 from rollcall.llm.quality_classifier import KEEP_FROM, QualityClassifier
 from rollcall.llm.quality_rules import COUNTS, DecisionList
-from rollcall.session import small_frame
 from rollcall.sources.store import Store
 
 SHARDS = 8
@@ -63,10 +60,11 @@ def fit_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> Qua
     return QualityClassifier.fit(documents, labels)
 
 
-def mix_targets(pool: mixing.Pool) -> dict[mixing.Source, float]:
+def mix_targets(pool: mixing.Pool) -> DataFrame:
     """Sources weigh 5, 2 and 1 in turn and share 150% of all words, each twice over at most."""
-    weights = dict(zip(pool.source_sizes, cycle(SOURCE_WEIGHTS)))
-    return mixing.capped_targets(pool.source_sizes, weights, MIX_SIZE * pool.size, MAX_EPOCHS)
+    weight = F.lit(list(SOURCE_WEIGHTS))[F.col("place") % len(SOURCE_WEIGHTS)]
+    weighted = mixing.with_place(pool.source_sizes).withColumn("weight", weight)
+    return mixing.with_capped_target(weighted, MIX_SIZE * pool.size, MAX_EPOCHS)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,9 +165,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes from each document, beside its source's size and target."""
     pool = mixing.Pool.of(_documents(spark, data_dir), F.array("source"))
     targets = mix_targets(pool)
-    sources = [([source], size, targets[source]) for source, size in pool.source_sizes.items()]
-    sources = small_frame(spark, sources, "pattern array<string>, source_size long, target double")
-    selected = pool.select(targets, MAX_EPOCHS).join(F.broadcast(sources), "pattern")
+    sources = targets.select(F.array("source").alias("pattern"), "source_size", "target")
+    selected = pool.beside_rows(pool.select(targets, MAX_EPOCHS), sources, "inner")
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return selected.select("doc_id", "size", "source_size", "target", taken, "copies")
 

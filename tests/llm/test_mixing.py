@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.llm.mixing import Pool, capped_targets, min_cost_flow, repeat
+from rollcall.llm.mixing import Pool, capped_targets, in_order, min_cost_flow, repeat
+from rollcall.llm.queries import mix_targets
 from rollcall.session import small_frame
 from tests.llm.corpus import with_clashes
 from tests.support import bag
@@ -67,8 +68,24 @@ def test_overlapping_sources_meet_their_targets_with_whole_documents(spark):
     assert bag(again.select(targets, 2, seed=2).select(chosen)) != bag(selection.select(chosen))
 
 
-def test_an_empty_pool_and_too_many_patterns(spark):
+def test_an_empty_pool(spark):
     empty = Pool.of(small_frame(spark, [], DOCUMENTS), F.col("sources"))
     assert empty.select({}, 2).collect() == []
-    with pytest.raises(ValueError, match="patterns"):
-        Pool.of(small_frame(spark, [(1, "a", ["x"]), (2, "b", [])], DOCUMENTS), F.col("sources"), 1)
+    assert empty.select(mix_targets(empty), 2).collect() == []
+
+
+def test_any_number_of_sources_get_their_targets(spark):
+    names = [None, *(f"site{n}" for n in range(1, 200_010))]
+    sizes = {name: 1 + n % 7 for n, name in enumerate(names)}
+    rows = [(n, "w " * sizes[name], [name]) for n, name in enumerate(names)]
+    pool = Pool.of(small_frame(spark, rows, DOCUMENTS), F.col("sources"))
+    weights = dict(zip(in_order(names), itertools.cycle((5, 2, 1))))
+    expected = capped_targets(sizes, weights, 1.5 * sum(sizes.values()), 2)
+    targets = mix_targets(pool)
+    assert dict(targets.select("source", "target").collect()) == expected
+
+    def copies(name):
+        return sum((2 * epoch + 1) * sizes[name] < 2 * round(expected[name]) for epoch in (0, 1))
+
+    selected = pool.select(targets, 2).select("doc_id", "copies")
+    assert dict(selected.collect()) == {n: copies(name) for n, name in enumerate(names)}
