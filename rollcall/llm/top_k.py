@@ -9,17 +9,19 @@ the block's best. Spark then merges those few rows per query. Nothing is broadca
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.arrays import bounds_of, run_bounds
-
-# Inner products of vectors whose squared lengths are below this always fit into 64 bits.
-MAX_SQUARED_LENGTH = 9.2e18
+from rollcall.llm.arrays import bounds_of, run_bounds, sums
 
+# The inner product of two vectors always fits into 64 bits if that of their lengths is below this.
+_SAFE_PRODUCT = 9.2e18
+_INT64_END = 2**63
+_WHOLE_DOUBLES_FROM = 2.0**52
 _DENSE_SHARE = 0.25
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
@@ -29,16 +31,20 @@ Posting = tuple[np.ndarray | slice, np.ndarray]
 def quantize(vectors: DataFrame, column: str = "embedding", scale: int = 256) -> DataFrame:
     """Dense vectors as sparse ones: ``vec_id``, and the ``terms`` whose ``weights`` are not zero.
 
-    A component x weighs floor(scale * x). A vector takes no part if it or its id is null, if it
-    holds a null or non-finite component, or if it is too long for exact 64-bit scores. Vectors
-    may differ in length; what one lacks counts as zero.
+    A component x weighs floor(scale * x), kept as a double, which holds it exactly at any size. A
+    vector takes no part if it or its id is null, or if it holds a null or non-finite component.
+    Vectors may differ in length; what one lacks counts as zero.
     """
-    scaled = F.transform(column, lambda x: x.cast("double") * scale)
-    bound = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    usable = vectors.where(F.col("vec_id").isNotNull() & (bound < MAX_SQUARED_LENGTH))
-    entries = F.transform(
-        scaled, lambda x, i: F.struct(i.alias("term"), F.floor(x).alias("weight"))
-    )
+
+    def entry(x: Column, term: Column) -> Column:
+        scaled = x.cast("double") * scale
+        weight = F.when(F.abs(scaled) < _WHOLE_DOUBLES_FROM, F.floor(scaled)).otherwise(scaled)
+        return F.struct(term.alias("term"), weight.alias("weight"))
+
+    # Spark sorts NaN above infinity.
+    is_finite = F.forall(column, lambda x: F.abs(x.cast("double")) < math.inf)
+    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite)
+    entries = F.transform(column, entry)
     sparse = usable.select("vec_id", F.filter(entries, lambda e: e.weight != 0).alias("entries"))
     return sparse.select(
         F.col("vec_id").cast("long"),
@@ -60,7 +66,8 @@ def top_k(
     Both inputs have ``vec_id``, distinct ``terms`` and their whole-number ``weights``. A query
     never meets the candidate with its own id. Every other candidate counts, with a score of zero
     if it shares no term, and ties go to the smaller id. A repeated row counts once. The block
-    sizes bound the rows of a task and never change the result.
+    sizes bound the rows of a task and never change the result. Scores are exact, and the search
+    fails with ``OverflowError`` if one does not fit into 64 bits.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -88,28 +95,60 @@ def top_k(
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     if not queries.num_rows or not candidates.num_rows:
         return _HITS.empty_table()
-    ids, *entries = _sparse_rows(candidates)
-    postings = _invert(*entries)
-    query_ids, bounds, terms, weights = _sparse_rows(queries)
+    offered, asking = _Vectors.of(candidates), _Vectors.of(queries)
+    ids, longest = offered.ids, offered.lengths.max()
+    postings = _invert(offered.bounds, offered.terms, offered.narrow)
     hits = []
-    for query_id, first, last in zip(query_ids, bounds[:-1], bounds[1:], strict=True):
+    for query, (query_id, length) in enumerate(zip(asking.ids, asking.lengths, strict=True)):
+        own = asking.entries(query)
         scores = np.zeros(len(ids), np.int64)
-        for term, weight in zip(terms[first:last].tolist(), weights[first:last], strict=True):
+        for term, weight in zip(asking.terms[own].tolist(), asking.narrow[own], strict=True):
             if term in postings:
                 rows, posted = postings[term]
                 scores[rows] += weight * posted
         others = np.flatnonzero(ids != query_id)
+        if length * longest >= _SAFE_PRODUCT:
+            weights = asking.exact(query)
+            for row in others[length * offered.lengths[others] >= _SAFE_PRODUCT]:
+                score = sum(weights.get(term, 0) * w for term, w in offered.exact(row).items())
+                if not -_INT64_END <= score < _INT64_END:
+                    raise OverflowError(f"The score of {query_id} and {ids[row]} exceeds 64 bits")
+                scores[row] = score
         best = others[_highest(scores[others], k)]
         hits.append(np.stack([np.full(len(best), query_id), ids[best], scores[best]]))
     return pa.table(list(np.concatenate(hits, axis=1)), _HITS.names)
 
 
-def _sparse_rows(vectors: pa.Table) -> tuple[np.ndarray, ...]:
-    """The distinct ids in rising order, the bounds of their entries, and terms and weights."""
-    ids, first = np.unique(vectors["vec_id"].to_numpy(), return_index=True)
-    terms, weights = (vectors[name].take(first).combine_chunks() for name in ("terms", "weights"))
-    bounds = bounds_of(terms.value_lengths().fill_null(0).to_numpy())
-    return ids, bounds, terms.flatten().to_numpy(), weights.flatten().to_numpy().astype(np.int64)
+class _Vectors(NamedTuple):
+    """The distinct ids in rising order, the bounds of their entries, and terms and weights.
+
+    ``narrow`` has the weights that fit into 64 bits. A vector with any other is so long that its
+    scores are all worked out from the ``exact`` weights.
+    """
+
+    ids: np.ndarray
+    bounds: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+    narrow: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: pa.Table) -> _Vectors:
+        ids, first = np.unique(vectors["vec_id"].to_numpy(), return_index=True)
+        terms, weights = (vectors[n].take(first).combine_chunks() for n in ("terms", "weights"))
+        bounds = bounds_of(terms.value_lengths().fill_null(0).to_numpy())
+        terms, weights = terms.flatten().to_numpy(), weights.flatten().to_numpy()
+        sizes = np.minimum(np.abs(weights.astype(np.float64)), float(_INT64_END))
+        narrow = np.where(sizes < float(_INT64_END), weights, 0).astype(np.int64)
+        return cls(ids, bounds, terms, weights, narrow, np.sqrt(sums(sizes**2, bounds)))
+
+    def entries(self, row: int) -> slice:
+        return slice(self.bounds[row], self.bounds[row + 1])
+
+    def exact(self, row: int) -> dict[int, int]:
+        own = self.entries(row)
+        return dict(zip(self.terms[own].tolist(), map(int, self.weights[own]), strict=True))
 
 
 def _invert(bounds: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> dict[int, Posting]:

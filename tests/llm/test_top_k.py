@@ -1,6 +1,8 @@
 import math
 import random
 
+import pytest
+
 from rollcall.llm.top_k import quantize, top_k
 from rollcall.session import small_frame
 from tests.llm.corpus import with_clashes
@@ -26,7 +28,7 @@ def test_blocks_give_the_neighbours_of_a_full_search(spark):
         return chance.choice([-1.5, -0.001953125, 0.25, 0.5]) * is_set
 
     vectors = [(i, [component(p) for p in range(chance.randint(0, 12))]) for i in range(-20, 200)]
-    unusable = [None, [1.0, None], [math.nan], [math.inf, 0.0], [1e30]]
+    unusable = [None, [1.0, None], [math.nan], [math.inf, 0.0], [-math.inf]]
     rows = [*vectors, vectors[3], vectors[30], *zip(range(300, 350, 10), unusable), (None, [9.0])]
     sparse = quantize(with_clashes(small_frame(spark, rows, EMBEDDINGS), ["terms", "row", "score"]))
     found = top_k(sparse.where("vec_id % 10 = 0"), sparse, 5, query_block=8, candidate_block=50)
@@ -38,3 +40,14 @@ def test_fewer_candidates_than_wanted_and_none_at_all(spark):
     assert bag(top_k(sparse, sparse, 5)) == bag([(0, 1, 1, -65_536), (1, 1, 0, -65_536)])
     assert top_k(sparse, sparse.limit(0), 5).collect() == []
     assert top_k(sparse.limit(0), sparse.limit(0), 5).collect() == []
+
+
+def test_long_vectors_take_part_and_only_a_score_beyond_64_bits_is_an_error(spark):
+    huge = 2.0**100
+    vectors = [(0, [1.0, 1.0]), (1, [2.0**24, 0.0]), (2, [0.0, -0.5]), (3, [0.0, 2.0**25])]
+    vectors += [(4, [0.0, 0.0, huge, huge]), (5, [0.5, 0.0, huge, -huge]), (6, [])]
+    sparse = quantize(small_frame(spark, vectors, EMBEDDINGS))
+    assert bag(top_k(sparse, sparse, 3)) == bag(brute_force(vectors, range(7), 3))
+    sparse = quantize(small_frame(spark, [(0, [1.0]), (1, [1e30])], EMBEDDINGS))
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        top_k(sparse, sparse, 3).collect()
