@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,21 @@ def per_bucket(rows: DataFrame, task: Callable[[pa.Table], pa.Table], schema: st
     return rows.groupBy("bucket").applyInArrow(lambda table: task(table), schema)
 
 
+def streamed_per_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Call ``task`` with the rows of each group in batches, and take its rows in batches too."""
+
+    # Spark tells from the annotations that the function streams.
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return task(batches)
+
+    return rows.groupBy(*keys).applyInArrow(stream, schema)
+
+
 def per_bucket_of_both(
     left: DataFrame, right: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
