@@ -7,14 +7,20 @@ spans or token ids, the report gives their counts and digests.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm import bpe, jaccard_join, mixing, secret_scan, sharding, substring_dedup, top_k
 from rollcall.llm.columns import fold, whole_text
+from rollcall.llm.conversation_repair import Repair, transcript_digests
 from rollcall.llm.language_id import LanguageIdentifier
 from rollcall.llm.quality_classifier import KEEP_FROM, QualityClassifier
 from rollcall.llm.quality_rules import COUNTS, DecisionList
+from rollcall.llm.source_divergence import audit_sources
+from rollcall.llm.token_files import TokenFiles
+from rollcall.llm.token_ids import load_tokenizer
 from rollcall.sources.store import Store
 
 SHARDS = 8
@@ -23,6 +29,7 @@ QUERY_EVERY = 50
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SIZE = 1.5
 MAX_EPOCHS = 2
+END_ID = 2
 
 # The same result as ``nearest_embeddings`` in plain SQL, for checking it with DuckDB.
 NEAREST_EMBEDDINGS_SQL = """
@@ -41,6 +48,46 @@ SELECT query_id,
 FROM scored QUALIFY rank <= 5
 """
 
+# The same result as ``source_divergence``.
+SOURCE_DIVERGENCE_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), occurrences AS (
+    SELECT doc_id, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), kept AS (
+    SELECT lang, term, count(*) AS in_lang FROM occurrences
+    GROUP BY ALL HAVING count(DISTINCT (source, doc_id)) >= 30
+), counted AS (
+    SELECT lang, source, term, in_lang, coalesce(n, 0) AS in_source
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM occurrences GROUP BY ALL)
+        USING (lang, source, term)
+), shares AS (
+    SELECT *,
+        1 + 1000000000 * (in_source + 5)::HUGEINT // sum(in_source + 5) OVER own AS p,
+        1 + 1000000000 * (in_lang + 5)::HUGEINT // sum(in_lang + 5) OVER own AS q
+    FROM counted WINDOW own AS (PARTITION BY lang, source)
+), distances AS (
+    SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN distances USING (lang, source, item) WHERE item <> source
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE in_source > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 50
+"""
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store(spark, data_dir).read("documents")
@@ -174,3 +221,33 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at 80% Jaccard similarity of five-word shingles."""
     return jaccard_join.near_duplicate_groups(_documents(spark, data_dir))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance to the others of its language, and its fifty most telling terms."""
+    return audit_sources(_documents(spark, data_dir))
+
+
+def repair_report(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """The faults, cheapest edits and repaired digest of each conversation among the ``turns``.
+
+    A ``conv_id`` that is ``expected`` but has no turn gets zeros and the digest of no text.
+    """
+    repair = Repair.of(turns)
+    parts = [expected.select("conv_id"), repair.report(), transcript_digests(repair.turns())]
+    stacked = reduce(lambda above, below: above.unionByName(below, True), parts)
+    *counts, audit, digest = stacked.columns[1:]
+    return stacked.groupBy("conv_id").agg(
+        *(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in counts),
+        F.coalesce(F.max(audit), F.lit("")).alias(audit),
+        F.coalesce(F.max(digest), F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def token_file_index(
+    spark: SparkSession, data_dir: str, target: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as compressed token files, and read back each one's place and CRC-32."""
+    files, tokenizer = TokenFiles(spark, target), load_tokenizer("word_bpe_49k.json", tokenizer_dir)
+    files.write(_documents(spark, data_dir), tokenizer, END_ID)
+    return files.read(packed=True).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
