@@ -6,8 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from contextvars import ContextVar
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -34,6 +34,7 @@ RECOMMENDED_SETTINGS = {
 _CONCURRENT_JOBS = 4
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope: ContextVar[list[str] | None] = ContextVar("intermediate_folders", default=None)
+_sweep: ContextVar[list[str] | None] = ContextVar("all_scratch_folders", default=None)
 
 
 def build_session(name: str = "rollcall") -> SparkSession:
@@ -60,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/rollcall-{uuid.uuid4().hex}"
+    return _noted(_sweep, f"{shared_folder(spark)}/rollcall-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, *, lasting: bool = False) -> DataFrame:
@@ -70,39 +71,38 @@ def materialize(rows: DataFrame, *, lasting: bool = False) -> DataFrame:
     so it broadcasts the copy in a join only if it is under the session's threshold. The shuffle
     files behind it are released at once. A ``lasting`` copy outlives an ``intermediates`` block.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    made = _scope.get()
-    if made is not None and not lasting:
-        made.append(folder)
-    with releasing_shuffles(spark):
-        rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _copy(rows, _folder_for_copy(rows.sparkSession, lasting))
+
+
+def materialize_alone(
+    spark: SparkSession, compute: Callable[[], DataFrame], *, lasting: bool = False
+) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and remove every scratch folder that it made."""
+    folder = _folder_for_copy(spark, lasting)
+    with _removing(spark, _sweep):
+        return _copy(compute(), folder)
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let each action in the block drop its shuffle files when it ends, not at some later GC."""
-    was_on = spark.conf.get(_RELEASE_SHUFFLES) == "true"
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting a value for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        if not was_on:
-            spark.conf.set(_RELEASE_SHUFFLES, "false")
+        if before != value:
+            spark.conf.set(name, before)
 
 
-@contextmanager
-def intermediates(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let each action in the block drop its shuffle files when it ends, not at some later GC."""
+    return setting(spark, _RELEASE_SHUFFLES, "true")
+
+
+def intermediates(spark: SparkSession) -> AbstractContextManager[None]:
     """On leaving the block, remove the folders that ``materialize`` made inside it."""
-    made: list[str] = []
-    token = _scope.set(made)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        for folder in made:
-            Files(spark, folder).remove(folder)
+    return _removing(spark, _scope)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -117,5 +117,38 @@ def concurrently(
 ) -> list[Result]:
     """Run one Spark job per item, a few at a time, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        # The context carries the caller's ``intermediates`` block into each thread.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in running]
+
+
+def _noted(scope: ContextVar[list[str] | None], folder: str) -> str:
+    if (made := scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def _folder_for_copy(spark: SparkSession, lasting: bool) -> str:
+    folder = scratch_folder(spark)
+    return folder if lasting else _noted(_scope, folder)
+
+
+def _copy(rows: DataFrame, folder: str) -> DataFrame:
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _removing(spark: SparkSession, scope: ContextVar[list[str] | None]) -> Iterator[None]:
+    made: list[str] = []
+    token = scope.set(made)
+    try:
+        yield
+    finally:
+        scope.reset(token)
+        for folder in made:
+            Files(spark, folder).remove(folder)

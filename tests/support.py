@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -148,6 +149,25 @@ def in_background(
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that the block's jobs ``read`` and ``shuffled``; they are set on leaving."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # Spark soon forgets the stages that it skipped.
+        if context.statusTracker().getStageInfo(number):
+            stage = scheduler.statusStore().lastStageAttempt(number)
+            work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text, with its scans' filters and columns in full."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(
