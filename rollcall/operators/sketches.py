@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.keys import stack
 from rollcall.session import intermediates, materialize
 
 # 2**14 registers take 8 KB and give a standard error of 0.8%.
@@ -21,8 +22,8 @@ _SKETCH_GROUPS = 256
 _BLOOM_KEYS_PER_WORD = 4
 _BLOOM_BITS_PER_KEY = 6
 _BLOOM_WORDS_PER_ROW = 32
-# A row takes about 320 bytes, so a shard of the filter stays under 128 MB.
-_BLOOM_ROWS_PER_SHARD = 400_000
+# A row takes about 320 bytes, so a filter of up to this many stays under 128 MB.
+_BLOOM_ROWS_TO_BROADCAST = 400_000
 
 
 def distinct_sketch(value: str) -> Column:
@@ -63,37 +64,83 @@ def dominant_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     )
 
 
-def surely_absent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The ``row_count`` of each child key that a Bloom filter proves absent from ``parents``.
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter of two bytes per key, kept as a table in which each key needs just one row.
 
-    No present key is ever listed; about one absent key in 250 is missed. The filter takes two
-    bytes per parent. It is cut into shards of a size that can be broadcast, and the children are
-    screened against one shard after another, so only the absent keys' rows are ever shuffled.
+    Every key that went in passes it, nulls included, and about one in 250 of all others. It is
+    probed by a join on that row, so the probed table is scanned once however large the filter is.
     """
-    has_key = F.col(key).isNotNull()
-    parents, children = parents.where(has_key).select(key), children.where(has_key).select(key)
-    rows = parents.count() // (_BLOOM_KEYS_PER_WORD * _BLOOM_WORDS_PER_ROW) + 1
-    row = F.pmod(F.xxhash64(key), F.lit(rows)).alias("row")
+
+    keys: Sequence[str]
+    rows: int
+    table: DataFrame
+
+    @classmethod
+    def of(cls, holders: DataFrame, keys: Sequence[str]) -> KeyFilter:
+        rows = holders.count() // (_BLOOM_KEYS_PER_WORD * _BLOOM_WORDS_PER_ROW) + 1
+        marks = holders.select(*_bloom_place(keys, rows)).toDF("_row", "word", "mask")
+        words = [
+            F.bit_or(F.when(F.col("word") == n, F.col("mask"))) for n in range(_BLOOM_WORDS_PER_ROW)
+        ]
+        table = marks.groupBy("_row").agg(F.array(*words).alias("_words"))
+        return cls(keys, rows, materialize(table))
+
+    @property
+    def can_broadcast(self) -> bool:
+        """Whether probing needs no shuffle. If it does, probe with one row per key."""
+        return self.rows <= _BLOOM_ROWS_TO_BROADCAST
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key may be in the filter."""
+        return self._probe(rows, True)
+
+    def failing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key surely is not."""
+        return self._probe(rows, False)
+
+    def _probe(self, rows: DataFrame, wanted: bool) -> DataFrame:
+        row, word, mask = _bloom_place(self.keys, self.rows)
+        passes = F.coalesce(F.get("_words", word), F.lit(0)).bitwiseAND(mask) == mask
+        table = F.broadcast(self.table) if self.can_broadcast else self.table
+        probed = rows.join(table, row == F.col("_row"), "left")
+        return probed.where(passes == wanted).drop("_row", "_words")
+
+
+def _bloom_place(keys: Sequence[str], rows: int) -> tuple[Column, Column, Column]:
+    """A key's row of the filter, its word in that row, and its bits in that word."""
     # A shift uses only the lowest six bits of its count, so one hash yields all positions.
-    positions = F.xxhash64(F.lit("bits"), key)
+    positions = F.xxhash64(F.lit("bits"), *keys)
     word = F.pmod(F.shiftright(positions, 6 * _BLOOM_BITS_PER_KEY), F.lit(_BLOOM_WORDS_PER_ROW))
     bits = [
         F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(positions, 6 * i) % 64)
         for i in range(_BLOOM_BITS_PER_KEY)
     ]
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    words = [
-        F.bit_or(F.when(F.col("word") == n, F.col("mask"))) for n in range(_BLOOM_WORDS_PER_ROW)
-    ]
-    marks = parents.select(row, word.alias("word"), mask.alias("mask"))
-    is_absent = F.coalesce(F.get("words", word.cast("int")), F.lit(0)).bitwiseAND(mask) != mask
+    return F.pmod(F.xxhash64(*keys), F.lit(rows)), word.cast("int"), mask
+
+
+def count_absent(children: DataFrame, parents: KeyFilter) -> DataFrame:
+    """The ``row_count`` of each child key that fails the parents' filter, from a single scan.
+
+    A filter that can be broadcast is probed in the scan, so only absent keys are shuffled. A
+    larger one is partitioned alike with the children's counted keys. The result is the same.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*parents.keys).agg(F.count("*").alias("row_count"))
 
-    def screened(first_row: int) -> DataFrame:
-        in_shard = F.col("row").between(first_row, first_row + _BLOOM_ROWS_PER_SHARD - 1)
-        probed = children.select(key, row).where(in_shard)
-        absent = probed.join(F.broadcast(bloom.where(in_shard)), "row", "left").where(is_absent)
-        return materialize(absent.groupBy(key).agg(F.count("*").alias("row_count")), lasting=True)
+    if parents.can_broadcast:
+        return counted(parents.failing(children))
+    return parents.failing(counted(children))
 
+
+def surely_absent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The ``row_count`` of each non-null child key that a Bloom filter proves not in ``parents``.
+
+    No present key is ever listed; about one absent key in 250 is missed.
+    """
+    has_key = F.col(key).isNotNull()
     with intermediates(parents.sparkSession):
-        bloom = materialize(marks.groupBy("row").agg(F.array(*words).alias("words")))
-        return stack([screened(first) for first in range(0, rows, _BLOOM_ROWS_PER_SHARD)])
+        known = KeyFilter.of(parents.where(has_key), [key])
+        return materialize(count_absent(children.where(has_key).select(key), known), lasting=True)

@@ -47,7 +47,7 @@ class HotKeys:
         """Find the hot values of each of several keys from one sample."""
         limit = _hot_key_rows(rows.sparkSession)
         # An input no larger than one hot key fits into one task, and is not worth sampling.
-        if not keys or _input_bytes(rows) < limit * _BYTES_PER_ROW:
+        if not keys or input_bytes(rows) < limit * _BYTES_PER_ROW:
             return [cls() for _ in keys]
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
         hashes = F.array(*(F.xxhash64(*key_columns(key)) for key in keys))
@@ -123,7 +123,7 @@ def _hot_key_rows(spark: SparkSession) -> int:
     return max(2, int(spark.conf.get(HOT_KEY_ROWS, str(min(_DEFAULT_HOT_KEY_ROWS, skewed_rows)))))
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The size of what ``rows`` is computed from, as Spark knows it without running anything."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))

@@ -7,11 +7,11 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.operators.sketches import dominant_values, surely_absent
+from rollcall.operators.sketches import KeyFilter, count_absent, dominant_values, surely_absent
 from rollcall.plans.answers import approx_response_delay_quantiles
 from rollcall.plans.audits import SKEW_PRONE_COLUMNS, approx_dominant_keys, approx_orphan_screen
 from rollcall.plans.members import approx_active_members
-from tests.support import bag, exactly
+from tests.support import bag, exactly, plan_of
 
 
 @pytest.fixture(params=["messy", "sample"])
@@ -89,9 +89,11 @@ def test_orphan_screen(spark, data_dir):
     assert (orphans - reported).total() <= max(3, 0.02 * orphans.total())
 
 
-def test_a_filter_in_several_shards_finds_the_same_keys(skewed_spark):
+def test_a_filter_too_large_to_broadcast_finds_the_same_keys_in_one_scan(skewed_spark):
     children, parents = skewed_spark.range(3_000), skewed_spark.range(2_000)
     whole = bag(surely_absent(children, parents, "id"))
-    with mock.patch("rollcall.operators.sketches._BLOOM_ROWS_PER_SHARD", 6):
+    with mock.patch("rollcall.operators.sketches._BLOOM_ROWS_TO_BROADCAST", 6):
         assert bag(surely_absent(children, parents, "id")) == whole
+        plan = plan_of(count_absent(children, KeyFilter.of(parents, ["id"])))
+    assert plan.count("Range (0, 3000") == 1 and "Broadcast" not in plan
     assert whole <= bag((n, 1) for n in range(2_000, 3_000)) and whole.total() >= 980
