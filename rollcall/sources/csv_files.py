@@ -23,7 +23,8 @@ MISSING_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 SUFFIX = ".csv"
 
 _ROWS_PER_PARTITION_ID = 2**33
-_LINES_PER_BROKEN_ROW = 100
+_LINES_PER_PIECE = 100
+_PIECE_COLUMNS = ("record_id", "piece_no")
 
 
 def is_upload(file_name: str) -> bool:
@@ -36,6 +37,8 @@ class CsvFile:
     """A header and the records after it: ``line_text``, and ``line_id`` where they have one.
 
     Where records may span lines, ``is_cut_off`` marks the text of one whose quote never closes.
+    That can be the rest of the file, so it comes in several rows. They share a ``record_id``, the
+    number of its first line, and joined by line feeds in order of ``piece_no`` they are the record.
     """
 
     name: str
@@ -80,6 +83,7 @@ class CsvFile:
             F.lit(self.name).alias("file_name"),
             reason.alias("reason"),
             line,
+            *(name for name in _PIECE_COLUMNS if name in self.lines.columns),
         )
 
     @property
@@ -127,7 +131,7 @@ def open_csv(
         lines = _ordered_lines(spark, path, pieces, "\n" if multi_line else None)
         width = len(next(csv.reader([header or ""])))
         records = _joined_records(lines, width) if multi_line else lines.rows()
-        kept = [*["line_id"] * numbered, "line_text", *["is_cut_off"] * multi_line]
+        kept = [*["line_id"] * numbered, "line_text", *["is_cut_off", *_PIECE_COLUMNS] * multi_line]
         return CsvFile(name, header, records.where(F.col("line_id") > 0).select(*kept))
 
     # A file's first split is its largest, so it opens a partition, whose row numbers start at 0.
@@ -198,20 +202,29 @@ def _joined_records(lines: Timelines, width: int) -> DataFrame:
 
     edge_id = F.when(F.col("is_edge"), line_id).otherwise(F.col("edge.line_id"))
     rows = lookup(marked.rows().withColumn("edge_id", edge_id), materialize(roles), "edge_id")
-    edge_id, step = F.col("edge_id"), _LINES_PER_BROKEN_ROW
+    edge_id = F.col("edge_id")
     goes_on = ~F.col("is_full") & (F.coalesce("full", F.lit(-1)) < edge_id)
     is_cut_off = F.coalesce(F.col("stays_open") & goes_on, F.lit(False))
     record = (
         F.when(F.col("is_edge") & F.col("closed").isNotNull(), F.col("closed"))
-        .when(F.col("starts_record"), edge_id)
-        .when(is_cut_off, line_id - (line_id - edge_id) % step)
+        .when(F.col("starts_record") | is_cut_off, edge_id)
         .otherwise(line_id)
     )
+    piece = F.when(is_cut_off, F.floor((line_id - edge_id) / _LINES_PER_PIECE)).otherwise(0) + 1
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
-    joined = F.regexp_replace(F.array_join(in_order["line_text"], "\n"), r"\r\z", "")
-    records = rows.groupBy(record.alias("record"))
-    records = records.agg(joined.alias("line_text"), F.bool_or(is_cut_off).alias("is_cut_off"))
-    return records.withColumnRenamed("record", "line_id")
+    joined = F.array_join(in_order["line_text"], "\n")
+    # A piece keeps its carriage return, which may lie inside its record.
+    ended = F.when(F.bool_or(is_cut_off), joined).otherwise(F.regexp_replace(joined, r"\r\z", ""))
+    records = rows.groupBy(record.alias("record_id"), piece.alias("piece_no"))
+    records = records.agg(ended.alias("line_text"), F.bool_or(is_cut_off).alias("is_cut_off"))
+    return records.withColumn("line_id", F.col("record_id"))
+
+
+def whole_records(rejected: DataFrame) -> DataFrame:
+    """Put the pieces of rejected records together again, each of which must then fit into a row."""
+    in_order = F.sort_array(F.collect_list(F.struct("piece_no", "line_text")))
+    records = rejected.groupBy("file_name", "record_id", "reason")
+    return records.agg(F.array_join(in_order["line_text"], "\n").alias("record_text"))
 
 
 def listed_files(store: Store) -> DataFrame:

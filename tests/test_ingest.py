@@ -16,7 +16,7 @@ from rollcall.plans.ingest import (
 from rollcall.plans.rollup import RollupTable
 from rollcall.plans.staging import RAW_TABLES
 from rollcall.session import small_frame
-from rollcall.sources.csv_files import CsvFile, open_csv
+from rollcall.sources.csv_files import CsvFile, open_csv, whole_records
 from rollcall.sources.database import Database
 from rollcall.sources.store import Store
 from tests import club
@@ -206,16 +206,18 @@ def test_a_stray_quote_spoils_only_its_own_record(skewed_spark, tmp_path):
     records = [f'{n},"{note}"' if "\n" in note else f"{n},{note}" for n, note in notes.items()]
     for place, text in zip((80, 40, 0), broken):
         records.insert(place, text)
-    tail = ['d,"open', *(f"piece {n}" for n in range(250))]
+    tail = ['d,"open', *(f"piece {n}\r" for n in range(250))]
     text = "\n".join(["id,note", *records, *tail])
     folder = write_files(tmp_path / "upload", {"notes.csv": text})
     store = Store(skewed_spark, str(tmp_path / "target"))
     with settings(skewed_spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         upload_folder(folder, store, multi_line=True)
     assert bag(store.read("notes")) == bag(notes.items())
-    broken += ["\n".join(tail[first : first + 100]) for first in (0, 100, 200)]
-    rejected = [("notes.csv", "broken_quoting", lines) for lines in broken]
-    assert bag(store.read(REJECTED_LINES)) == bag(rejected)
+    starts = {each: text[: text.index(each)].count("\n") for each in (*broken, "\n".join(tail))}
+    rejected = [("notes.csv", line, "broken_quoting", record) for record, line in starts.items()]
+    pieces = store.read(REJECTED_LINES)
+    assert bag(whole_records(pieces)) == bag(rejected)
+    assert max(row.line_text.count("\n") for row in pieces.collect()) < 100
 
 
 def test_records_may_span_lines_and_splits(skewed_spark, tmp_path):
@@ -231,7 +233,7 @@ def test_records_may_span_lines_and_splits(skewed_spark, tmp_path):
     assert bag(store.read("notes")) == bag([*loaded, ("61", None)])
     assert bag(store.read(REJECTED_LINES)) == bag(
         [
-            ("notes.csv", "too_many_fields", '60,"two\nlines",surplus'),
-            ("notes.csv", "broken_quoting", '62,"open\nend'),
+            ("notes.csv", "too_many_fields", '60,"two\nlines",surplus', 242, 1),
+            ("notes.csv", "broken_quoting", '62,"open\nend', 245, 1),
         ]
     )
