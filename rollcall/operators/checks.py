@@ -7,10 +7,12 @@ and shares one scan among all row-level checks of a table.
 from __future__ import annotations
 
 import logging
+import re
 from abc import ABC, abstractmethod
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import ClassVar
 
 from pyspark import errors
@@ -19,14 +21,14 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.keys import stack
 from rollcall.operators.skew import HotKeys, lookup
-from rollcall.session import small_frame
+from rollcall.session import concurrently, small_frame
 
 log = logging.getLogger(__name__)
 
 Models = Mapping[str, DataFrame]
 
 # What a wrong check or a bad value raises. A failure of the cluster is no verdict on a check.
-CHECK_ERRORS = (
+_CHECK_ERRORS = (
     errors.AnalysisException,
     errors.ArithmeticException,
     errors.ArrayIndexOutOfBoundsException,
@@ -34,6 +36,24 @@ CHECK_ERRORS = (
     errors.IllegalArgumentException,
     errors.SparkRuntimeException,
 )
+UNREADABLE_TABLE = "[UNREADABLE_TABLE]"
+# That, and Spark's conditions for a damaged or vanished file, which have no class of their own.
+_UNREADABLE = re.compile(r"\[(?:UNREADABLE_TABLE|FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER).*")
+
+
+def is_unreadable(error: Exception) -> bool:
+    return _UNREADABLE.search(str(error)) is not None
+
+
+def is_check_error(error: Exception) -> bool:
+    """Whether the check or its table is to blame, so that the other checks may go on."""
+    return isinstance(error, _CHECK_ERRORS) or is_unreadable(error)
+
+
+def reason(error: Exception) -> str:
+    """The one line of an error that says what went wrong."""
+    found = _UNREADABLE.search(str(error))
+    return found[0] if found else str(error).partition("\n")[0]
 
 
 @dataclass(frozen=True)
@@ -139,7 +159,9 @@ class AcceptedValues(Check):
         return outside.agg(F.count("*").alias("row_count"), *measures)
 
     def failing_rows(self, models: Models) -> DataFrame:
-        return models[self.model].where(~F.col(self.column).isin(*self.values))
+        # A null in the list would make the comparison null, and so pass, for every other value.
+        value, accepted = F.col(self.column), [each for each in self.values if each is not None]
+        return models[self.model].where(value.isNotNull() & ~value.isin(accepted))
 
 
 @dataclass(frozen=True)
@@ -185,6 +207,13 @@ class Report:
     def passed(self) -> bool:
         return all(failures == 0 for _, failures in self.results)
 
+    def warn(self) -> None:
+        """Log a warning unless all checks passed."""
+        counts = [failures for _, failures in self.results]
+        if not self.passed:
+            figures = counts.count(0), len(counts), counts.count(None)
+            log.warning("The check run failed: %d of %d checks passed, %d erred", *figures)
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         names = self.names or [check.name for check, _ in self.results]
         rows = [
@@ -196,24 +225,24 @@ class Report:
 
 
 def run_checks(models: Models, checks: Sequence[Check]) -> Report:
-    """Count the failures of all checks in one job. A broken check does not stop the others."""
-    runnable = {number: check for number, check in enumerate(checks) if check.can_run(models)}
-    try:
-        failures = _count_together(models, runnable)
-    except CHECK_ERRORS:
-        failures = {}
-        for number, check in runnable.items():
-            try:
-                failures |= _count_together(models, {number: check})
-            except CHECK_ERRORS as error:
-                log.warning("%s could not run: %s", check, error)
-    report = Report([(check, failures.get(number)) for number, check in enumerate(checks)])
-    if not report.passed:
-        passed = sum(count == 0 for count in failures.values())
-        log.warning("The check run failed: %d of %d checks passed", passed, len(checks))
+    """Report the ``count_failures`` of the checks, with a warning in the log unless all pass."""
+    report = Report(list(zip(checks, count_failures(models, checks), strict=True)))
+    report.warn()
     return report
 
 
+def count_failures(models: Models, checks: Sequence[Check]) -> list[int | None]:
+    """The failures of each check, from one job if all goes well.
+
+    A broken check gives ``None``, as do all checks that need an unreadable table. The others run.
+    """
+    runnable = {number: check for number, check in enumerate(checks) if check.can_run(models)}
+    failures = _attempt(models, runnable)
+    if isinstance(failures, Exception):
+        failures = _count_apart(models, runnable)
+    return [failures.get(number) for number in range(len(checks))]
+
+
 def label_rows(rows: DataFrame, label: str, conditions: Mapping[str, Column]) -> DataFrame:
     """Each row once per named condition that is true for it, with that name first; one scan."""
     names = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
@@ -221,6 +250,39 @@ def label_rows(rows: DataFrame, label: str, conditions: Mapping[str, Column]) ->
     return labelled.where(F.col(label).isNotNull())
 
 
+def _attempt(models: Models, checks: Mapping[int, Check]) -> dict[int, int] | Exception:
+    try:
+        return _count_together(models, checks)
+    except Exception as error:
+        if not is_check_error(error):
+            raise
+        return error
+
+
+def _count_apart(models: Models, checks: Mapping[int, Check]) -> dict[int, int]:
+    """Count in groups that need the same tables, and singly in a group that has a broken check."""
+    groups, unreadable = defaultdict(dict), []
+    for number, check in checks.items():
+        groups[frozenset(model for model, _ in check.needs())][number] = check
+
+    def count(tables: frozenset[str], own: Mapping[int, Check]) -> dict[int, int]:
+        outcome = _attempt(models, own)
+        if not isinstance(outcome, Exception):
+            return outcome
+        if is_unreadable(outcome):
+            unreadable.append(tables)
+        elif len(own) > 1:
+            return dict(ChainMap(*(count(tables, {n: check}) for n, check in own.items())))
+        log.warning("%d checks of %s could not run: %s", len(own), sorted(tables), reason(outcome))
+        return {}
+
+    spark = next(iter(models.values())).sparkSession
+    counted = concurrently(spark, lambda group: count(*group), groups.items())
+    # Spark may answer a join without reading one side, but its check still needs that table.
+    is_sound = [not any(map(tables.issuperset, unreadable)) for tables in groups]
+    return dict(ChainMap(*compress(counted, is_sound)))
+
+
 def _count_together(models: Models, checks: Mapping[int, Check]) -> dict[int, int]:
     """The failures of each numbered check, from one job."""
     counts, row_counts = [], defaultdict(list)

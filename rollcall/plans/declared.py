@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.checks import (
-    CHECK_ERRORS,
     AcceptedValues,
     Check,
     Expression,
@@ -31,6 +30,8 @@ from rollcall.operators.checks import (
     Relationship,
     Report,
     Unique,
+    is_check_error,
+    reason,
 )
 from rollcall.plans.staging import Staged
 from rollcall.session import concurrently, small_frame
@@ -104,8 +105,10 @@ def store_failures(table: Table, models: Models, checks: Mapping[str, Check]) ->
             failing = check.failing_rows(models).select(*models[check.model].columns)
             rows, totals = shaped(failing, name, check.model), {"rows": F.count("*")}
             return table.write(rows, afresh=True, into=str(number), totals=totals)
-        except CHECK_ERRORS as error:
-            log.warning("%s could not run: %s", name, error)
+        except Exception as error:
+            if not is_check_error(error):
+                raise
+            log.warning("%s could not run: %s", name, reason(error))
             return None
 
     drafts = dict(zip(checks, concurrently(spark, write, enumerate(checks)), strict=True))

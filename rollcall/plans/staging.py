@@ -6,7 +6,8 @@ that does not convert becomes null. The views store no rows; their casts run ins
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.functions.casts import convert_sql
+from rollcall.operators.checks import is_check_error, reason
 from rollcall.operators.keys import least_rows
 from rollcall.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 # The codes of an RSVP's status.
 UNANSWERED, ACCEPTED, DECLINED = 0, 1, 2
 STATUSES = {"unanswered": UNANSWERED, "accepted": ACCEPTED, "declined": DECLINED}
@@ -146,8 +150,12 @@ class Staged:
 
     def usable_views(self) -> dict[str, DataFrame]:
         """As much of each view as the raw tables allow, so that checks of the rest can run."""
-        raws = {m.name: (m, self.store.read(m.source)) for m in MODELS if self.store.has(m.source)}
-        return {name: m.limited_to(raw.columns).stage(raw) for name, (m, raw) in raws.items()}
+
+        def usable(model: Model) -> DataFrame:
+            raw = self.store.read(model.source)
+            return model.limited_to(raw.columns).stage(raw)
+
+        return open_each(usable)
 
     def publish(self, models: Sequence[Model] = MODELS) -> dict[str, DataFrame]:
         """Register the views under their names, so that ``spark.sql`` can use them."""
@@ -157,6 +165,19 @@ class Staged:
         return views
 
 
+def open_each(view_of: Callable[[Model], DataFrame]) -> dict[str, DataFrame]:
+    """The view of each model by name, leaving out those whose table is absent or unreadable."""
+    views = {}
+    for model in MODELS:
+        try:
+            views[model.name] = view_of(model)
+        except Exception as error:
+            if not is_check_error(error):
+                raise
+            log.warning("%s cannot be opened: %s", model.name, reason(error))
+    return views
+
+
 def has_status() -> Column:
     """Whether a staged RSVP has one of the known statuses, and so counts as an invitation."""
     return F.col("rsvp_status_code").isin(*STATUSES.values())

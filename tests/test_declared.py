@@ -78,3 +78,29 @@ def test_a_failure_of_the_cluster_is_not_taken_for_a_broken_check(spark):
     lost = mock.patch("rollcall.operators.checks._count_together", side_effect=Py4JError("lost"))
     with lost, pytest.raises(Py4JError):
         run_checks({"numbers": spark.range(1)}, [NotNull("numbers", "id")])
+
+
+def test_an_unreadable_table_errs_only_the_checks_that_need_it(spark, tmp_path):
+    data_dir, members = made_up.write_tables(tmp_path, TABLES), {"model": "stg_memberships"}
+    # The damage is made up for this test.
+    (tmp_path / "teams.parquet").write_text("not Parquet")
+    checks = write_checks(
+        tmp_path / "checks.json",
+        {"model": "stg_teams", "type": "unique", "column": "team_id"},
+        {**members, "type": "relationship", "column": "team_id", "parent": "stg_teams"},
+        {**members, "type": "not_null", "column": "role_title"},
+    )
+    results = declared.run_declared_checks(spark, data_dir, None, checks)
+    statuses = [("c0", "error"), ("c1", "error"), ("c2", "fail")]
+    assert bag(results.select("check_name", "status")) == bag(statuses)
+    report = quality.staging_checks_report(spark, data_dir, quality.STAGING_CHECKS)
+    erring = [("stg_teams",)] * 5 + [("stg_memberships",), ("stg_events",)]
+    assert bag(report.where("status = 'error'").select("model_name")) == bag(erring)
+
+
+def test_a_null_among_the_accepted_values_accepts_nothing_else(spark, tmp_path):
+    check = {"model": "stg_teams", "type": "accepted_values", "column": "activity"}
+    checks = write_checks(tmp_path / "checks.json", {**check, "values": ["golf", None]})
+    data_dir = made_up.write_tables(tmp_path, TABLES)
+    results = declared.run_declared_checks(spark, data_dir, None, checks)
+    assert bag(results) == bag([("c0", "stg_teams", "fail", "t1")])
