@@ -117,6 +117,27 @@ staged_changed_rsvps AS (
     FROM changed_rsvps
 ),
 
+-- The other two tables after all their captured changes.
+changed_memberships AS (
+    SELECT * FROM memberships ANTI JOIN membership_changes USING (membership_id)
+    UNION ALL
+    SELECT membership_id, group_id, role_title, joined_at FROM membership_changes
+    WHERE membership_id IS NOT NULL
+    QUALIFY op <> 'D' AND row_number() OVER (
+        PARTITION BY membership_id ORDER BY changed_at DESC, change_seq DESC
+    ) = 1
+),
+changed_events AS (
+    SELECT * FROM team_events ANTI JOIN event_changes USING (event_id)
+    UNION ALL
+    SELECT event_id, team_id, event_start, event_end, latitude, longitude, created_at
+    FROM event_changes
+    WHERE event_id IS NOT NULL
+    QUALIFY op <> 'D' AND row_number() OVER (
+        PARTITION BY event_id ORDER BY changed_at DESC, change_seq DESC
+    ) = 1
+),
+
 -- The rollup after a run at noon on 1 December 2024 and one that sees all rows.
 first_run_rsvps AS (
     SELECT * FROM staged_rsvps WHERE loaded_at <= TIMESTAMP '2024-12-01 12:00:00'
