@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.names import quoted
 from rollcall.functions.times import date_of, day, moment, seconds_between
 from rollcall.operators.changes import (
     CAPTURE_COLUMNS,
@@ -20,12 +21,13 @@ from rollcall.operators.changes import (
     versions,
 )
 from rollcall.operators.intervals import daily_levels
-from rollcall.operators.keys import least_value
+from rollcall.operators.keys import least_value, stack
 from rollcall.operators.skew import HotKeys
 from rollcall.operators.timelines import as_of_join
 from rollcall.plans.refresh import deliveries
 from rollcall.plans.staging import EVENTS, MEMBERSHIPS, RSVPS, Staged, one_per_id
-from rollcall.sources.captured import RawLake, Replica
+from rollcall.sources.captured import Replica
+from rollcall.sources.lake import BATCH, RawLake
 from rollcall.sources.store import Store
 from rollcall.sources.table import Table
 
@@ -159,6 +161,31 @@ def count_heads(memberships: DataFrame, raw_changes: DataFrame) -> DataFrame:
     return levels.where(F.col("member_count") > 0).withColumnRenamed("day", "headcount_date")
 
 
+def describe_lake(lake: RawLake) -> DataFrame:
+    """Each batch's columns with their type and counts, both as landed and in the combined table.
+
+    ``access`` is ``batch`` or ``combined``. Side by side, they show when the source's schema
+    changed and what the change does to readers of the whole lake.
+    """
+
+    def cells(rows: DataFrame, access: str) -> DataFrame:
+        each = (
+            F.struct(F.lit(name), F.lit(kind), F.col(quoted(name)).cast("string").alias("value"))
+            for name, kind in rows.dtypes
+        )
+        return rows.select(F.lit(access), F.col(BATCH).cast("int"), F.inline(F.array(*each)))
+
+    column, rows = ["access", BATCH, "column_name", "column_type"], F.col("count")
+    readings = [cells(part, "batch") for part in lake.as_landed()]
+    readings.append(cells(lake.read(), "combined"))
+    per_value = stack(readings).toDF(*column, "value").groupBy(*column, "value").count()
+    return per_value.groupBy(*column).agg(
+        F.sum(rows).alias("row_count"),
+        F.sum(F.when(F.isnull("value"), rows).otherwise(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    )
+
+
 def cdc_merge_memberships(
     spark: SparkSession, data_dir: str, target: str | None = None, cut_after: Sequence[int] = (14,)
 ) -> DataFrame:
@@ -216,7 +243,7 @@ def land_raw_batches(spark: SparkSession, data_dir: str, target: str | None = No
     They are then offered again, as a sender does that got no receipt, and must not land twice.
     """
     delivered = Store(spark, data_dir).read("rsvp_changes")
-    lake = RawLake(Store(spark, target), _LAKE)
+    lake = Store(spark, target).lake(_LAKE)
     lake.land(delivered)
     if landed_again := lake.land(delivered):
         raise RuntimeError(f"The batches {landed_again} were missing from the lake after landing")

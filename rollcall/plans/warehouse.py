@@ -1,16 +1,22 @@
-"""The production run: land the three change logs, merge them, and store each team's figures."""
+"""The production run: land the three change logs, merge them, and store each team's figures.
+
+The figures join RSVPs to the present hosts of their events. That join is kept as one row per event
+with its host and its counts. A run revises only the events whose RSVPs or own rows changed, takes
+what they counted before from their old teams, and gives what they count now to their new ones.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators.keys import add_counts, least_value
-from rollcall.plans.staging import ACCEPTED, EVENTS, MEMBERSHIPS, RSVPS, STATUSES, Model
+from rollcall.operators.keys import add_counts
+from rollcall.plans.staging import ACCEPTED, EVENTS, MEMBERSHIPS, RSVPS, STATUSES
 from rollcall.session import concurrently, intermediates
-from rollcall.sources.captured import RawLake, Replica
+from rollcall.sources.captured import Position, Replica
+from rollcall.sources.layered import Revisions
 from rollcall.sources.store import Store
 
 CHANGE_LOGS = {
@@ -19,71 +25,131 @@ CHANGE_LOGS = {
     "rsvp_changes": RSVPS,
 }
 
+_COUNTS = ("invited", "accepted")
+
 
-def team_figures(memberships: DataFrame, events: DataFrame, rsvps: DataFrame) -> DataFrame:
-    """Members, events, invitations and acceptances per team, from the raw tables.
+def changed_events(events: DataFrame, rsvps: DataFrame) -> DataFrame:
+    """What raw rows with a ``sign`` do to each event: to its counts and, if it ``moved``, its host.
 
-    A repeated id belongs to the least of its teams. RSVPs count for their event's present host.
+    The moves of an event hold all its present rows, so its host is the least team among those.
     """
-    status = F.col("rsvp_status")
-    per_event = rsvps.where(status.isin(*STATUSES.values())).groupBy("event_id")
-    per_event = per_event.agg(
-        F.count("*").alias("invited"), F.count_if(status == ACCEPTED).alias("accepted")
+    status, sign = F.col("rsvp_status"), F.col("sign")
+    answers = rsvps.where(status.isin(*STATUSES.values())).select(
+        "event_id", sign.alias("invited"), F.when(status == ACCEPTED, sign).alias("accepted")
+    )
+    host = F.when(sign > 0, F.col("team_id")).alias("team_id")
+    both = answers.unionByName(events.select("event_id", host, F.lit(True).alias("moved")), True)
+    return (
+        both.where(F.col("event_id").isNotNull())
+        .groupBy("event_id")
+        .agg(
+            F.min("team_id").alias("team_id"),
+            (F.count("moved") > 0).alias("moved"),
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS),
+        )
+        .where("moved OR invited != 0 OR accepted != 0")
     )
-    members = least_value(memberships, "membership_id", "group_id")
-    members = members.select(F.col("group_id").alias("team_id"), F.lit(1).alias("member_count"))
-    hosted = least_value(events, "event_id", "team_id").join(per_event, "event_id", "left")
-    hosted = hosted.select("team_id", F.lit(1).alias("event_count"), "invited", "accepted")
-    return add_counts([members, hosted], ["team_id"])
+
+
+def revised_events(changed: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Each changed event's host and counts ``now``, and as they were ``before``."""
+    if stored is None:
+        nothing = F.lit(None).cast("struct<team_id: string, invited: bigint, accepted: bigint>")
+        changed = changed.withColumn("before", nothing)
+    else:
+        changed = changed.join(stored.selectExpr("event_id", "now AS before"), "event_id", "left")
+    before = F.col("before")
+    host = F.when(F.col("moved"), F.col("team_id").cast("string")).otherwise(before["team_id"])
+    counts = ((F.coalesce(before[name], F.lit(0)) + F.col(name)).alias(name) for name in _COUNTS)
+    return changed.select("event_id", F.struct(host.alias("team_id"), *counts).alias("now"), before)
+
+
+def team_differences(memberships: DataFrame, revised: DataFrame) -> list[DataFrame]:
+    """What memberships with a ``sign`` and ``revised_events`` add to the figures of their teams."""
+
+    def signed(state: str, sign: int) -> Column:
+        counts = ((F.col(state)[name] * sign).alias(name) for name in _COUNTS)
+        return F.struct(f"{state}.team_id", F.lit(sign).alias("event_count"), *counts)
+
+    members = memberships.where(F.col("membership_id").isNotNull()).groupBy("membership_id", "sign")
+    members = members.agg(F.min("group_id").cast("string").alias("team_id"))
+    return [
+        members.select("team_id", F.col("sign").alias("member_count")),
+        revised.select(F.inline(F.array(signed("now", 1), signed("before", -1)))),
+    ]
 
 
 class Warehouse:
     """The raw lake, the three current tables and the team figures of every run, in one folder.
 
-    Landing and merging may both be repeated without effect. A run's figures are committed last,
-    together with the batches that it applied. So a run that was stopped shows no figures, and
-    the next one simply does its work again.
+    Each table commits how far it has come, and a run's figures are committed last. So a run that
+    was stopped shows no figures, and the next one does what is left. If a table has changed by
+    more than its last merge, as in the first run, everything is counted afresh.
     """
 
     def __init__(self, source: Store, target: Store):
         self.source, self.target = source, target
-        self.figures = target.table("team_figures")
+        self.replicas = {
+            log: Replica(target, f"current_{model.source}", model.key)
+            for log, model in CHANGE_LOGS.items()
+        }
+        self.per_event = target.layered(Revisions, "event_figures", "event_id")
+        self.figures = target.table("team_figures", "run_no")
 
     @property
     def runs(self) -> int:
         return self.figures.notes.get("runs", 0)
 
-    def replica(self, model: Model) -> Replica:
-        return Replica(self.target, f"current_{model.source}", model.key)
-
     def run(self, up_to_batch: int | None = None, even_if_idle: bool = False) -> bool:
         """Apply the deliveries not yet applied, and say whether that made a new run."""
         spark = self.source.spark
-        before = self.figures.notes.get("applied", {})
-        merged = concurrently(
-            spark, lambda log: self._merge(log, before.get(log, []), up_to_batch), CHANGE_LOGS
-        )
-        applied = dict(zip(CHANGE_LOGS, merged, strict=True))
-        if applied == before and not even_if_idle:
+        concurrently(spark, lambda log: self._merge(log, up_to_batch), CHANGE_LOGS)
+        positions = {log: replica.position for log, replica in self.replicas.items()}
+        if positions == _positions(self.figures.notes) and not even_if_idle:
             return False
         with intermediates(spark):
-            figures = team_figures(*(self.replica(model).read() for model in CHANGE_LOGS.values()))
-            numbered = figures.select(F.lit(self.runs + 1).alias("run_no"), "*")
-            self.figures.append(numbered, {"runs": self.runs + 1, "applied": applied})
+            figures = add_counts(self._parts_of_figures(positions), ["team_id"])
+            is_team = F.isnotnull("team_id") & (F.col("member_count") + F.col("event_count") > 0)
+            numbered = figures.where(is_team).select(F.lit(self.runs + 1).alias("run_no"), "*")
+            self.figures.append(numbered, {"runs": self.runs + 1, "positions": positions})
         return True
 
-    def _merge(self, log: str, applied: Sequence[int], up_to_batch: int | None) -> list[int]:
-        """Land one log and merge its new batches. Returns all batches that are now merged."""
-        model, lake = CHANGE_LOGS[log], RawLake(self.target, f"landed_{log}")
-        delivered = self.source.read(log)
+    def _merge(self, log: str, up_to_batch: int | None) -> None:
+        """Land one log and merge its new batches."""
+        model, replica = CHANGE_LOGS[log], self.replicas[log]
+        delivered, lake = self.source.read(log), self.target.lake(f"landed_{log}")
         if up_to_batch is not None:
             delivered = delivered.where(F.col("batch_no") <= up_to_batch)
         lake.land(delivered)
-        replica = self.replica(model)
         replica.load_once(self.source.read(model.source).select(*model.raw_names))
-        if new := set(lake.batches) - set(applied):
-            replica.merge(lake.read(new))
-        return lake.batches
+        if new := set(lake.batches) - set(replica.entries.notes.get("batches", ())):
+            merge = replica.merge_tracked if self.runs else replica.merge
+            merge(lake.read(new), {"batches": lake.batches})
+
+    def _parts_of_figures(self, positions: Mapping[str, Position]) -> list[DataFrame]:
+        """Bring the events up to these positions, and return counts that add up to the figures."""
+        counted, joined = _positions(self.figures.notes), _positions(self.per_event.notes)
+        moves = [replica.moves_since(counted.get(log)) for log, replica in self.replicas.items()]
+        was_revised = joined == positions and _positions(self.per_event.notes, "since") == counted
+        afresh = None in moves or not (was_revised or joined == counted)
+        if afresh:
+            moves = [each.read().withColumn("sign", F.lit(1)) for each in self.replicas.values()]
+        memberships, events, rsvps = moves
+
+        if afresh or not was_revised:
+            changed = changed_events(events, rsvps)
+            stored = None if afresh else self.per_event.rows_for(changed)
+            notes = {"positions": positions, "since": {} if afresh else counted}
+            self.per_event.add(revised_events(changed, stored), notes, afresh)
+        differences = team_differences(memberships, self.per_event.last_update())
+        if afresh:
+            return differences
+        self.figures.lay_out("run_no")
+        return [self.figures.read([str(self.runs)]).drop("run_no"), *differences]
+
+
+def _positions(notes: Mapping, name: str = "positions") -> dict[str, Position]:
+    return {log: Position(*saved) for log, saved in notes.get(name, {}).items()}
 
 
 def cdc_warehouse_runs(

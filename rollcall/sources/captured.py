@@ -2,39 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import uuid
+from collections.abc import Collection, Mapping
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.changes import CAPTURE_COLUMNS, as_first_changes, is_delete, last_changes
-from rollcall.operators.skew import lookup
-from rollcall.sources.layered import BASE, DELTA, LastChanges
+from rollcall.session import intermediates
+from rollcall.sources.layered import DELTA, LastChanges
 from rollcall.sources.store import Store
 from rollcall.sources.table import by_date
 
 _DISPLACED, _PLACED = "displaced", "placed"
 
 
-class RawLake:
-    """Deliveries kept exactly as they came, one partition per ``batch_no``, for recovery."""
+class Position(NamedTuple):
+    """How far a feed of rows has come. Every full load begins a new ``generation`` at step 0."""
 
-    def __init__(self, store: Store, name: str):
-        self.table = store.table(name, "batch_no")
+    generation: str
+    step: int
 
-    @property
-    def batches(self) -> list[int]:
-        return sorted(int(name) for name in self.table.partitions)
+    @classmethod
+    def first(cls, feed: str) -> Position:
+        return cls(f"{feed}-{uuid.uuid4().hex}", 0)
 
-    def land(self, deliveries: DataFrame) -> list[int]:
-        """Store the batches that have not landed yet, all or none, and return their numbers."""
-        draft = self.table.write(deliveries.where(~F.col("batch_no").isin(self.batches)))
-        if draft.folders or not self.table.exists:
-            self.table.publish(draft)
-        return sorted(int(name) for name in draft.folders)
+    def is_of(self, feed: str) -> bool:
+        return self.generation.startswith(f"{feed}-")
 
-    def read(self, batches: Collection[int] | None = None) -> DataFrame:
-        return self.table.read(None if batches is None else [str(batch) for batch in batches])
+    def next(self) -> Position:
+        return Position(self.generation, self.step + 1)
 
 
 class ChangeLog:
@@ -67,53 +65,59 @@ class Replica:
     """
 
     def __init__(self, store: Store, name: str, key: str):
+        self.spark = store.spark
         self.entries = store.layered(LastChanges, name, key)
         self.key = key
 
     @property
-    def tracked_merges(self) -> int:
-        """How often ``merge_tracked`` was committed."""
-        return self.entries.notes.get("tracked_merges", 0)
+    def position(self) -> Position:
+        """The present full load, and the number of merges since."""
+        return Position(*self.entries.notes.get("position", ("load", 0)))
+
+    def load(self, rows: DataFrame, received: DataFrame | None = None) -> None:
+        """Start over from a full load and the changes that the source has ``received`` since."""
+        entries = as_first_changes(rows)
+        if received is not None:
+            merged = self.entries.combine(entries, _shaped_like(entries, received))
+            entries = merged.select(*entries.columns)
+        self.entries.add(entries, {"position": Position.first("load")}, afresh=True)
 
     def load_once(self, rows: DataFrame) -> None:
         """Take the full load, unless an earlier run did."""
         if not self.entries.exists:
-            self.entries.add(as_first_changes(rows))
-
-    def merge(self, changes: DataFrame) -> None:
-        columns = self.entries.table.read([]).columns
-        self.entries.add(last_changes(changes.select(*columns), self.key))
+            self.load(rows)
 
-    def merge_tracked(self, changes: DataFrame) -> None:
-        """Merge, and keep in the same commit what that did, for ``last_moves``.
+    def merge(self, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        latest = last_changes(_shaped_like(self.entries.table.read([]), changes), self.key)
+        self.entries.add(latest, {**(notes or {}), "position": self.position.next()})
 
-        Finding the rows that the changes replace takes a scan of the table, but no shuffle of it.
-        """
-        table = self.entries.table
-        displaced = table.write(self.entries_for(changes), into=_DISPLACED)
+    def merge_tracked(self, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Merge, and keep in the same commit what that did, for ``moves_since``."""
+        table, position = self.entries.table, self.position.next()
+        with intermediates(self.spark):
+            displaced = table.write(self.entries.rows_for(changes), into=_DISPLACED)
         before = table.preview(displaced, dropping=table.partitions)
         placed = self.entries.write(self.entries_after(before, changes))
         moves = {**displaced.folders, _PLACED: placed.folders[DELTA]}
-        self.entries.publish(placed, {"tracked_merges": self.tracked_merges + 1}, moves)
-
-    def last_moves(self) -> DataFrame:
-        """The rows that the last tracked merge removed, with ``sign`` -1, and added, with 1."""
-        return signed_moves(*(self.entries.table.read([name]) for name in (_DISPLACED, _PLACED)))
-
-    def entries_for(self, changes: DataFrame) -> DataFrame:
-        """What is stored for the keys of ``changes``, delete markers included."""
-        table, keys = self.entries.table, changes.select(self.key).distinct()
-        base, delta = (
-            lookup(rows, keys, self.key, "left_semi").select(*rows.columns)
-            for rows in (table.read([BASE]), table.read([DELTA]))
-        )
-        if DELTA not in table.partitions:
-            return base
-        return self.entries.combine(base, delta).select(*base.columns)
+        notes = {**(notes or {}), "position": position, "tracked_step": position.step}
+        self.entries.publish(placed, notes, moves)
+
+    def moves_since(self, position: Position | None) -> DataFrame | None:
+        """The rows removed since a position, with ``sign`` -1, and those added, with 1.
+
+        They are known if at most one merge came since, and it was tracked. If not, the result is
+        ``None``, and what was derived from the table must be derived again.
+        """
+        table, now = self.entries.table, self.position
+        if position == now:
+            return signed_moves(table.read([]), table.read([]))
+        if position and position.next() == now and table.notes.get("tracked_step") == now.step:
+            return signed_moves(table.read([_DISPLACED]), table.read([_PLACED]))
+        return None
 
     def entries_after(self, before: DataFrame, changes: DataFrame) -> DataFrame:
-        """What will be stored for those keys once the changes are merged."""
-        return last_changes(before.unionByName(changes.select(*before.columns)), self.key)
+        """What will be stored for the keys of ``changes``, given what was stored ``before``."""
+        return last_changes(before.union(_shaped_like(before, changes)), self.key)
 
     def read(self, change_seq_as: str | None = None) -> DataFrame:
         """The current rows, optionally with the change behind each; null for the full load."""
@@ -127,3 +131,8 @@ def signed_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     """Entries as rows with a ``sign``: -1 for those that stood before, and 1 for those after."""
     moves = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
     return moves.where(~is_delete()).drop(*CAPTURE_COLUMNS)
+
+
+def _shaped_like(entries: DataFrame, changes: DataFrame) -> DataFrame:
+    """Changes in the table's own columns and types, should the source have retyped one."""
+    return changes.select(*(F.col(field.name).cast(field.dataType) for field in entries.schema))

@@ -3,7 +3,8 @@
 Changed keys lie all over a table, so merging them in place would rewrite all of it. Instead each
 update is added to a small *delta*, and readers combine that with the *base*. When the delta has
 grown to a share of the base, the two are written as a new base. Each row is thus rewritten a
-bounded number of times, and there is no layout that the table could outgrow.
+bounded number of times, and there is no layout that the table could outgrow. Both layers are
+written in key order, so an update also reads only the rows that it replaces.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from rollcall.operators.changes import last_changes, untouched
 from rollcall.operators.keys import add_counts
 from rollcall.operators.skew import lookup
 from rollcall.session import intermediates
+from rollcall.sources.keyed import KeyProbe, set_apart
 from rollcall.sources.table import MAX_FOLDERS_PER_PARTITION, Draft, Table
 
 BASE, DELTA = "base", "delta"
@@ -34,7 +36,7 @@ class LayeredTable(ABC):
     """A base and a delta in one stored ``table``, so that every step is one commit."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.table = Table(spark, path)
+        self.table = Table(spark, path, key=keys[0])
         self.path = self.table.path
         self.keys = list(keys)
 
@@ -56,14 +58,22 @@ class LayeredTable(ABC):
         return self.table.notes
 
     def read(self) -> DataFrame:
-        base = self.table.read([BASE])
+        return self._whole().drop(_REVISION)
+
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The rows whose first key is among the non-null ones of ``batch``."""
+        probe = KeyProbe(batch, self.keys[0])
+        rows = probe.rows_in(self.table.read([BASE]))
         if DELTA in self.table.partitions:
-            base = self.combine(base, self.table.read([DELTA])).select(*base.columns)
-        return base.drop(_REVISION)
+            rows = self.combine(rows, probe.rows_in(self.table.read([DELTA]))).select(*rows.columns)
+        return rows.drop(_REVISION)
 
-    def add(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Apply an update. The first one is the base, and must be in its final form."""
-        self.publish(self.write(rows), notes=notes)
+    def add(
+        self, rows: DataFrame, notes: Mapping[str, Any] | None = None, afresh: bool = False
+    ) -> None:
+        """Apply an update. The first one, or one made ``afresh``, is the base in its final form."""
+        draft = self.table.write(rows, afresh=True, into=BASE) if afresh else self.write(rows)
+        self.publish(draft, notes=notes)
 
     def write(self, rows: DataFrame) -> Draft:
         return self.table.write(rows, into=DELTA if self.exists else BASE)
@@ -85,14 +95,22 @@ class LayeredTable(ABC):
     def combine(self, base: DataFrame, delta: DataFrame) -> DataFrame:
         """The rows of the table after all updates in the delta."""
 
+    def _whole(self) -> DataFrame:
+        """Both layers combined. Most of a large base has no update, and passes by unshuffled."""
+        base = self.table.read([BASE])
+        if DELTA not in self.table.partitions:
+            return base
+        delta = self.table.read([DELTA])
+        apart, near = set_apart(base, delta, self.keys)
+        combined = self.combine(near, delta).select(*base.columns)
+        return combined if apart is None else apart.union(combined)
+
     def _compact(self) -> None:
         table = self.table
         size = table.size([DELTA])
         if size > _SMALL_DELTA_BYTES and size > _DELTA_SHARE * table.size([BASE]):
-            base = table.read([BASE])
             with intermediates(table.spark):
-                combined = self.combine(base, table.read([DELTA])).select(*base.columns)
-                table.publish(table.write(combined, into=BASE), [BASE, DELTA])
+                table.publish(table.write(self._whole(), into=BASE), [BASE, DELTA])
         elif table.folder_count(DELTA) > MAX_FOLDERS_PER_PARTITION:
             table.publish(table.write(table.read([DELTA]).hint("rebalance"), into=DELTA), [DELTA])
 
@@ -100,8 +118,10 @@ class LayeredTable(ABC):
 class Counts(LayeredTable):
     """Counts by key, nulls matching. An update is added, and a key whose counts are all 0 goes."""
 
-    def add(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        super().add(self._without_zeros(rows), notes)
+    def add(
+        self, rows: DataFrame, notes: Mapping[str, Any] | None = None, afresh: bool = False
+    ) -> None:
+        super().add(self._without_zeros(rows), notes, afresh)
 
     def combine(self, base: DataFrame, delta: DataFrame) -> DataFrame:
         return self._without_zeros(add_counts([base, delta], self.keys))
@@ -114,10 +134,16 @@ class Counts(LayeredTable):
 class Revisions(LayeredTable):
     """Rows grouped by one non-null key. An update replaces all rows of the keys that it has."""
 
-    def add(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def add(
+        self, rows: DataFrame, notes: Mapping[str, Any] | None = None, afresh: bool = False
+    ) -> None:
         revision = self.notes.get(_REVISION, 0) + 1
         numbered = rows.withColumn(_REVISION, F.lit(revision).cast("bigint"))
-        super().add(numbered, {**(notes or {}), _REVISION: revision})
+        super().add(numbered, {**(notes or {}), _REVISION: revision}, afresh)
+
+    def last_update(self) -> DataFrame:
+        """The rows of the latest update. Other files are skipped by their statistics."""
+        return self.table.read().where(F.col(_REVISION) == self.notes[_REVISION]).drop(_REVISION)
 
     def combine(self, base: DataFrame, delta: DataFrame) -> DataFrame:
         (key,) = self.keys

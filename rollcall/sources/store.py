@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from rollcall.session import scratch_folder
 from rollcall.sources.files import Files, literal_path
+from rollcall.sources.lake import RawLake
 from rollcall.sources.layered import LayeredTable
 from rollcall.sources.table import Table
 
@@ -49,7 +50,7 @@ class Store:
     def read(self, name: str) -> DataFrame:
         if self._is_stored(name):
             table = self.table(name)
-            return (LayeredTable.stored_in(table) or table).read()
+            return (LayeredTable.stored_in(table) or RawLake.stored_in(table) or table).read()
         # Finding the schema of plain Parquet takes a Spark job, so it is done once.
         known = self._schemas.get(name)
         reader = self.spark.read.schema(known) if known else self.spark.read
@@ -57,8 +58,11 @@ class Store:
         self._schemas[name] = rows.schema
         return rows
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", partition_by)
+    def table(self, name: str, partition_by: str | None = None, key: str | None = None) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", partition_by, key)
+
+    def lake(self, name: str) -> RawLake:
+        return RawLake(self.table(name))
 
     def layered(self, kind: type[Layered], name: str, *keys: str) -> Layered:
         return kind(self.spark, f"{self.folder}/{name}", keys)

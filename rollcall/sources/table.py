@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.sources.files import Files, literal_path
+from rollcall.sources.keyed import in_key_order, index_options
 
 NO_VALUE = "none"
 MAX_FOLDERS_PER_PARTITION = 32
@@ -74,13 +75,20 @@ class Table:
 
     An existing table keeps its partitioning until it is replaced whole or laid out anew.
     Notes are saved in the same commit as the rows, which lets a job that is started again see
-    exactly how far it came.
+    exactly how far it came. With a ``key``, rows are written so that a ``KeyProbe`` finds them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        key: str | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition_by = partition_by
+        self._key = key
         self._files = Files(spark, self.path)
         self._known: Commit | None = None
 
@@ -134,11 +142,15 @@ class Table:
             if name != NO_VALUE and low[: len(name)] <= name <= high[: len(name)]
         ]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The committed rows, of all partitions or of the named ones."""
+    def read(
+        self, partitions: Collection[str] | None = None, schema: StructType | None = None
+    ) -> DataFrame:
+        """The committed rows of all or the named partitions, by default in the latest schema."""
         commit = self._latest()
         if not commit.version:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
+        if schema:
+            commit = replace(commit, schema=schema.jsonValue())
         return self._read(commit, commit.folders if partitions is None else partitions)
 
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
@@ -152,8 +164,17 @@ class Table:
         self.publish(self.write(rows), partitions, notes)
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Add ``rows``. A partition that many appends have scattered is gathered up again."""
+        """Add ``rows``."""
         self.replace_partitions(rows, (), notes)
+        self.gather_scattered()
+
+    def annotate(self, notes: Mapping[str, Any]) -> None:
+        """Commit notes without changing a row."""
+        commit = self._latest()
+        self.publish(Draft(commit, commit.schema, commit.partition_by, {}, {}), notes=notes)
+
+    def gather_scattered(self) -> None:
+        """Bring together again the partitions that many additions have scattered."""
         for name in self.partitions:
             if self.folder_count(name) > MAX_FOLDERS_PER_PARTITION:
                 self._gather(name)
@@ -188,12 +209,14 @@ class Table:
             # Rebalancing gathers each partition into few files, but splits an oversized one.
             rows = rows.withColumn(_PARTITION, _partition_name(layout))
             rows = rows.hint("rebalance", _PARTITION)
+        elif self._key:
+            rows = in_key_order(rows, self._key)
         observation = Observation()
         if totals:
             rows = rows.observe(observation, *(each.alias(name) for name, each in totals.items()))
 
         folder = f"data/{uuid.uuid4().hex}"
-        writer = rows.drop(*helpers).write
+        writer = rows.drop(*helpers).write.options(**index_options(self._key) if self._key else {})
         if layout:
             writer.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
             folders = {

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.changes import CAPTURE_COLUMNS, versions
-from rollcall.operators.skew import HotKeys, lookup
+from rollcall.operators.skew import HotKeys
 from rollcall.plans.history import EVENT_TRACKED, changed_event_states, initial_event_states
 from rollcall.plans.staging import EVENTS, RSVPS, STATUSES, Staged
 from rollcall.session import materialize
 from rollcall.sources.captured import ChangeLog, Replica, signed_moves
+from rollcall.sources.keyed import KeyProbe
 from rollcall.sources.layered import Counts, Revisions
 from rollcall.sources.store import Store
 from rollcall.streaming.job import Pace, StreamJob, arriving, batch_note, lacks_batch
@@ -33,11 +34,11 @@ class EventHistorySync(StreamJob):
     """Keeps the type 2 history of events current.
 
     A late change can split a version or revive one that had changed nothing. So all states are
-    kept, and an event that changes is versioned afresh. Only its versions are written.
+    kept, and an event that changes is versioned afresh. Only its own states are read.
     """
 
     def __init__(self, warehouse: Store):
-        self.states = warehouse.table("event_states")
+        self.states = warehouse.table("event_states", key=EVENTS.key)
         super().__init__(warehouse.layered(Revisions, "live_event_history", EVENTS.key))
 
     def seed_once(self, events: DataFrame) -> None:
@@ -51,10 +52,8 @@ class EventHistorySync(StreamJob):
         changes = changed_event_states(batch.where(F.col(EVENTS.key).isNotNull()))
         if lacks_batch(self.states, batch_id):
             self.states.append(changes, batch_note(batch_id))
-        stored = self.states.read()
-        hot = HotKeys.of(stored, EVENTS.key)
-        states = lookup(stored, changes.select(EVENTS.key).distinct(), EVENTS.key, "left_semi", hot)
-        self.output.add(versions(states, EVENTS.key, EVENT_TRACKED, hot))
+        states = KeyProbe(changes, EVENTS.key).rows_in(self.states.read())
+        self.output.add(versions(states, EVENTS.key, EVENT_TRACKED))
 
 
 class LiveTally(StreamJob):
@@ -71,7 +70,7 @@ class LiveTally(StreamJob):
         self.standing.load_once(changes.select(*self.COLUMNS).limit(0))
         # The tally goes first, because the old entries are gone once the changes are merged.
         if lacks_batch(self.output, batch_id):
-            before = materialize(self.standing.entries_for(changes))
+            before = materialize(self.standing.entries.rows_for(changes))
             moves = signed_moves(before, self.standing.entries_after(before, changes))
             self.output.add(self._difference(moves), batch_note(batch_id))
         self.standing.merge(changes)

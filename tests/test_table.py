@@ -7,7 +7,6 @@ from urllib.parse import urlparse
 import pytest
 
 from rollcall.session import intermediates, materialize, shared_folder, small_frame
-from rollcall.sources.captured import RawLake
 from rollcall.sources.files import Files
 from rollcall.sources.store import Store
 from rollcall.sources.table import NO_VALUE, Table, by_date
@@ -75,7 +74,7 @@ def test_scattered_partitions_are_gathered(spark, table):
 
 
 def test_a_landed_batch_is_never_rewritten_and_a_stopped_one_is_redone(spark, tmp_path):
-    lake = RawLake(Store(spark, str(tmp_path)), "lake")
+    lake = Store(spark, str(tmp_path)).lake("lake")
     first = [(1, "a"), (1, "a"), (2, None)]
     assert lake.land(small_frame(spark, first, "batch_no int, text string")) == [1, 2]
     files = set(lake.read().inputFiles())
@@ -89,6 +88,35 @@ def test_a_landed_batch_is_never_rewritten_and_a_stopped_one_is_redone(spark, tm
     assert files < set(lake.read().inputFiles())
 
 
+def test_each_delivery_keeps_its_own_schema_and_the_lake_has_all_their_columns(spark, tmp_path):
+    deliveries = {
+        1: ("batch_no int, id string, status bigint", [(1, "a", 7), (1, "", None)]),
+        2: ("`meta.url` string, batch_no int, ID string, status bigint", [("u", 2, "b", 8)]),
+        3: ("batch_no int, id string, status string", [(3, "c", "09")]),
+        4: ("batch_no int, status bigint", [(4, 1)]),
+    }
+    for schema, rows in deliveries.values():
+        Store(spark, str(tmp_path)).lake("lake").land(small_frame(spark, rows, schema))
+    store = Store(spark.newSession(), str(tmp_path))
+    lake = store.lake("lake")
+    assert lake.land(small_frame(spark, [(1, 0.5)], "batch_no int, other double")) == []
+    with pytest.raises(ValueError, match="without a batch_no"):
+        lake.land(small_frame(spark, [(5,), (None,)], "batch_no int"))
+    with pytest.raises(KeyError):
+        lake.delivery(5)
+
+    for batch, (schema, rows) in deliveries.items():
+        assert lake.delivery(batch).dtypes == small_frame(spark, [], schema).dtypes
+        assert bag(lake.delivery(batch)) == bag(rows)
+    combined = store.read("lake")
+    assert combined.dtypes == [("batch_no", "int")] + [
+        (name, "string") for name in ("id", "status", "meta.url")
+    ]
+    first = [(1, "a", "7", None), (1, "", None, None)]
+    later = [(2, "b", "8", "u"), (3, "c", "09", None), (4, None, "1", None)]
+    assert bag(combined) == bag(first + later)
+
+
 def test_intermediate_results_lie_in_the_shared_folder_until_their_block_ends(spark):
     files = Files(spark, shared_folder(spark))
     with intermediates(spark):
