@@ -14,16 +14,8 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.times import moment
 from rollcall.operators.changes import apply_changes
-from rollcall.plans.rollup import (
-    ROW_COUNTS,
-    MaintainedRollup,
-    RollupTable,
-    count_moves_per_member,
-    count_per_member,
-    roll_up,
-)
+from rollcall.plans.rollup import ROW_COUNTS, RollupTable, roll_up
 from rollcall.plans.staging import RSVPS, Staged
-from rollcall.sources.captured import Replica
 from rollcall.sources.store import Store
 from rollcall.sources.table import Table
 
@@ -96,27 +88,6 @@ def _stored_totals(rollup: RollupTable, run_log: Table) -> dict[str, int]:
     return {"stored_rows": rows, "stored_accepted": accepted or 0}
 
 
-def apply_delivery(rollup: MaintainedRollup, rsvps: Replica, changes: DataFrame) -> None:
-    """Merge captured RSVP changes, and move their counts from the old groups to the new.
-
-    Only the changed rows are staged. A delivery that is applied again moves nothing.
-    """
-    catch_up(rollup, rsvps)
-    rsvps.merge_tracked(changes)
-    catch_up(rollup, rsvps)
-
-
-def catch_up(rollup: MaintainedRollup, rsvps: Replica) -> None:
-    """Bring the rollup level with the full load or the last merge, unless it is already."""
-    step = rsvps.tracked_merges
-    if not rollup.lacks(step):
-        return
-    if step:
-        rollup.add(count_moves_per_member(RSVPS.stage(rsvps.last_moves(), keep=["sign"])), step)
-    else:
-        rollup.add(count_per_member(RSVPS.stage(rsvps.read())), step)
-
-
 def deliveries(changes: DataFrame, cut_after: Sequence[int]) -> list[DataFrame]:
     """Cut a change log into consecutive deliveries, after each of the given batch numbers."""
     batch_no, cuts = F.col("batch_no"), sorted(cut_after)
@@ -209,18 +180,6 @@ def rsvp_rollup_scheduled_runs(
     return run_log.read()
 
 
-def rsvp_rollup_from_changes(
-    spark: SparkSession, data_dir: str, target: str | None = None, cut_after: Sequence[int] = (14,)
-) -> DataFrame:
-    """Keep the rollup exact under inserts, edits and deletes, one delivery after another."""
-    source, warehouse = Store(spark, data_dir), Store(spark, target)
-    rsvps, rollup = Replica(warehouse, "current_rsvps", RSVPS.key), MaintainedRollup(warehouse)
-    rsvps.load_once(source.read(RSVPS.source).select(*RSVPS.raw_names))
-    for delivery in deliveries(source.read("rsvp_changes"), cut_after):
-        apply_delivery(rollup, rsvps, delivery)
-    return rollup.rollup.read()
-
-
 def _after_changes(source: Store) -> DataFrame:
     raw = source.read(RSVPS.source).select(*RSVPS.raw_names)
     return apply_changes(raw, source.read("rsvp_changes"), RSVPS.key)

@@ -6,20 +6,21 @@ RSVP rows and their distinct members. Other statuses count nowhere, but still ma
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.times import add_days, day
-from rollcall.operators.keys import add_counts, pair_up
+from rollcall.operators.keys import pair_up
 from rollcall.operators.skew import lookup
 from rollcall.plans.staging import RSVPS, STATUSES
-from rollcall.session import intermediates, materialize
+from rollcall.session import small_frame
 from rollcall.sources.store import Store
-from rollcall.sources.table import by_date, grain_for
+from rollcall.sources.table import Table, by_date, grain_for
 
 ROLLUP = "rsvp_daily_rollup"
 KEYS = ("event_id", "responded_date")
@@ -27,6 +28,8 @@ ROW_COUNTS = {status: f"num_{status}_event_rsvps" for status in STATUSES}
 MEMBER_COUNTS = {status: f"unique_members_with_{status}_event_rsvps" for status in STATUSES}
 MEASURES = (*ROW_COUNTS.values(), *MEMBER_COUNTS.values())
 
+_MAX_PUSHED_RANGES = 32
+
 
 def count_statuses(rsvps: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """The rollup's row counts by ``keys``, and ``source_rows`` for all statuses. They add up."""
@@ -85,6 +88,38 @@ def staged_between(raw: DataFrame, first: date | None, last: date | None = None)
     return RSVPS.stage(raw).where(F.col("responded_date").between(day(first), day(last)))
 
 
+def staged_on(raw: DataFrame, dates: Collection[date]) -> DataFrame:
+    """Stage the raw RSVPs of some dates.
+
+    The scan is given ranges of time text that leave out the widest gaps between the dates.
+    """
+    if dates and dict(raw.dtypes).get("responded_at") == "string":
+        days = sorted(dates)
+        widest = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: _MAX_PUSHED_RANGES - 1]
+        ends = sorted([days[0], *(end for gap in widest for end in gap), days[-1]])
+        ranges = (f"responded_at BETWEEN '{a}' AND '{b}~'" for a, b in zip(ends[::2], ends[1::2]))
+        raw = raw.where(" OR ".join(ranges))
+    return RSVPS.stage(raw).where(_is_dated(dates))
+
+
+def _is_dated(dates: Collection[date | None]) -> Column:
+    listed = ", ".join(f"DATE '{each}'" for each in dates if each)
+    is_listed = F.expr(f"responded_date IN ({listed})") if listed else F.lit(False)
+    return is_listed.eqNullSafe(True) | (F.isnull("responded_date") & F.lit(None in dates))
+
+
+def replace_dates(
+    table: Table, fresh: DataFrame, first: date, last: date, notes: dict | None = None
+) -> None:
+    """Give a table that is partitioned by date the ``fresh`` rows of an inclusive range."""
+    if last < first:
+        raise ValueError(f"The range {first} to {last} is empty")
+    touched = table.partitions_between(first, last)
+    in_range = F.col("responded_date").between(day(first), day(last))
+    kept = table.read(touched).where(~in_range)
+    table.replace_partitions(kept.unionByName(fresh.where(in_range)), touched, notes)
+
+
 @dataclass(frozen=True)
 class Run:
     """What an incremental run did. ``mark`` is the ISO date from which it recomputed."""
@@ -178,13 +213,14 @@ class RollupTable:
 
     def backfill(self, raw: DataFrame, first: date, last: date) -> None:
         """Replace an inclusive range of dates, so that keys which lost their rows vanish."""
-        if last < first:
-            raise ValueError(f"The range {first} to {last} is empty")
-        touched = self.table.partitions_between(first, last)
-        in_range = F.col("responded_date").between(day(first), day(last))
-        kept = self.table.read(touched).where(~in_range)
-        fresh = roll_up(staged_between(raw, first, last))
-        self.table.replace_partitions(kept.unionByName(fresh), touched)
+        replace_dates(self.table, roll_up(staged_between(raw, first, last)), first, last)
+
+    def refresh_dates(self, rsvps: DataFrame, dates: Collection[date | None], notes: dict) -> None:
+        """Replace some dates by the rollup of their staged ``rsvps``, in their partitions alone."""
+        asked = small_frame(rsvps.sparkSession, zip(dates), "responded_date date")
+        touched = self.table.partitions_of(asked)
+        kept = self.table.read(touched).where(~_is_dated(dates))
+        self.table.replace_partitions(kept.unionByName(roll_up(rsvps)), touched, notes)
 
     def replace_groups(self, groups: DataFrame, fresh: DataFrame, notes: dict) -> None:
         """Put ``fresh`` in place of the stored rows whose key is among ``groups``."""
@@ -193,55 +229,6 @@ class RollupTable:
         self.table.replace_partitions(fresh.unionByName(kept), touched, notes)
 
 
-class MaintainedRollup:
-    """The stored rollup, kept exact as rows come and go.
-
-    Distinct members cannot be added up, so the counts per member are kept as well, as a log of
-    differences. A step appends to it and recomputes just the groups that it changes, from the
-    partitions of their dates. Without a fixed ``grain``, months become days as the log grows.
-    """
-
-    def __init__(self, warehouse: Store, grain: str | None = None):
-        self._grain = grain
-        self.rollup = RollupTable(warehouse, grain or grain_for(0))
-        self.per_member = warehouse.table("rsvps_per_member", self.rollup.layout)
-
-    def lacks(self, step: int) -> bool:
-        """Whether the step of this number has yet to be completed."""
-        return self.rollup.table.notes.get("step", step - 1) < step
-
-    def add(self, differences: DataFrame, step: int) -> None:
-        """Apply changes in ``count_per_member``. Steps have rising numbers; each counts once."""
-        if not self.lacks(step):
-            return
-        table, note = self.rollup.table, {"step": step}
-        is_logged = self.per_member.notes.get("step") == step
-        if "step" not in table.notes:
-            # The first step is the whole backlog, and has nothing to be merged with.
-            if not is_logged:
-                self.per_member.replace(differences, note)
-            table.replace(sum_over_members(self.per_member.read()).drop("source_rows"), note)
-        else:
-            with intermediates(table.spark):
-                differences = materialize(differences)
-                if not is_logged:
-                    self.per_member.append(differences, note)
-                groups = differences.select(*KEYS).distinct()
-                so_far = among(self.per_member.read(self.per_member.partitions_of(groups)), groups)
-                fresh = sum_over_members(add_counts([so_far], [*KEYS, "membership_id"]))
-                standing = fresh.where(F.col("source_rows") > 0).drop("source_rows")
-                self.rollup.replace_groups(groups, standing, note)
-        self._outgrow_months()
-
-    def _outgrow_months(self) -> None:
-        by_day = by_date("responded_date", "day")
-        if self._grain or self.rollup.table.layout == by_day:
-            return
-        if grain_for(self.per_member.size()) == "day":
-            self.per_member.lay_out(by_day)
-            self.rollup.table.lay_out(by_day)
-
-
 def among(rows: DataFrame, groups: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose rollup key is, or with ``left_anti`` is not, among the distinct ``groups``."""
     key = F.struct(*KEYS).alias("group")

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from rollcall.functions.times import date_of
 from rollcall.operators.keys import stack
 from rollcall.operators.skew import HotKeys, flag_known, lookup
-from rollcall.plans.rollup import KEYS, MaintainedRollup, count_per_member
+from rollcall.plans.maintained import MaintainedRollup
+from rollcall.plans.rollup import KEYS, count_per_member
 from rollcall.plans.staging import RSVPS, Staged, has_status
 from rollcall.session import small_frame
+from rollcall.sources.captured import Position
 from rollcall.sources.csv_files import CsvFile, listed_upload, open_csv
 from rollcall.sources.store import Store
 from rollcall.streaming.job import (
@@ -64,16 +66,28 @@ class RsvpIngest(StreamJob):
 
 
 class LiveRollup(StreamJob):
-    """Keeps the rollup exact as staged RSVPs arrive."""
+    """Keeps the rollup exact as staged RSVPs arrive.
 
+    If another job leaves other rows in the rollup, a running stream stops with ``RollupConflict``.
+    Started again, it begins a new generation and reads all files anew.
+    """
+
+    FEED = "arrivals"
     rereads_batch = False
 
     def __init__(self, warehouse: Store, grain: str | None):
-        self.rollup = MaintainedRollup(warehouse, grain)
-        super().__init__(self.rollup.rollup.table)
+        self.kept = MaintainedRollup(warehouse, grain)
+        position = self.kept.position
+        if not (position and position.is_of(self.FEED) and self.kept.is_sound()):
+            position = Position.first(self.FEED)
+        self.generation = position.generation
+        super().__init__(self.kept.rollup.table, self.generation)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.rollup.add(count_per_member(batch), batch_id)
+        position = Position(self.generation, batch_id)
+        if position != self.kept.position:
+            step = self.kept.add if batch_id > 0 else self.kept.seed
+            step(count_per_member(batch), position)
 
 
 class QualityMonitor(StreamJob):

@@ -68,14 +68,16 @@ class StreamJob(ABC):
     """Applies each micro-batch to stored tables, of which ``output`` is the result.
 
     After a stop, Spark offers the unfinished micro-batch again. So each step of ``apply`` either
-    gives the same result when repeated, or commits the batch id along with its rows.
+    gives the same result when repeated, or commits the batch id along with its rows. Each
+    ``generation`` has a checkpoint of its own, so a new one reads the stream from its start.
     """
 
     # Whether ``apply`` reads the batch often enough to make it worth caching.
     rereads_batch = True
 
-    def __init__(self, output: Table | LayeredTable):
+    def __init__(self, output: Table | LayeredTable, generation: str | None = None):
         self.output = output
+        self.checkpoint = f"{output.path}/_checkpoint" + (f"-{generation}" if generation else "")
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -86,7 +88,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(self._apply_tidily)
-            .option("checkpointLocation", f"{self.output.path}/_checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
         )
