@@ -12,9 +12,11 @@ from rollcall.plans import (
     answers,
     attendance,
     audits,
+    comparisons,
     declared,
     history,
     ingest,
+    late_rows,
     members,
     publishing,
     quality,
@@ -22,13 +24,15 @@ from rollcall.plans import (
     regions,
     staging,
     teams,
+    upkeep,
     uploads,
     warehouse,
 )
 from rollcall.streaming import activity, arrivals, sync
 
 _MODULES = (
-    *(ingest, uploads, staging, refresh, publishing, quality, declared, audits, history, warehouse),
+    *(ingest, uploads, staging, refresh, late_rows, upkeep, publishing),
+    *(quality, declared, comparisons, audits, history, warehouse),
     *(attendance, regions, members, answers, teams),
     *(sync, arrivals, activity),
     *(behaviour, forecasts, effects, places, segments, identity),

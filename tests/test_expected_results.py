@@ -27,6 +27,9 @@ JOBS_TRIED_ON_NOTHING = [
     "publish_reporting_tables",
     "cdc_warehouse_runs",
     "rsvp_rollup_from_changes",
+    "rsvp_rollup_mixed_upkeep",
+    "rsvp_rollup_late_rows",
+    "reconcile_declared_tables",
     "stream_member_sessions",
     "stream_live_event_tally",
 ]

@@ -12,6 +12,7 @@ from tests.support import assert_matches_sql, sql_of, stopped_before_commit
         ("cdc_merge_memberships", "current_memberships"),
         ("event_snapshot_scd2", "event_snapshots"),
         ("cdc_warehouse_runs", "team_figures"),
+        ("rsvp_rollup_mixed_upkeep", "rollup_totals_by_run"),
     ],
 )
 def test_a_stopped_job_resumes_and_a_finished_one_changes_nothing(

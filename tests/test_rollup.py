@@ -6,20 +6,18 @@ from unittest import mock
 import pytest
 
 from rollcall.plans import refresh
+from rollcall.plans.late_rows import RUN_LOG, DirtyDates
 from rollcall.plans.rollup import (
     ROLLUP,
     ROW_COUNTS,
-    MaintainedRollup,
     RollupTable,
     Run,
-    count_per_member,
     roll_up,
     staged_between,
+    staged_on,
 )
 from rollcall.plans.staging import RSVPS
 from rollcall.session import small_frame
-from rollcall.sources.captured import Replica
-from rollcall.sources.layered import BASE
 from rollcall.sources.store import Store
 from tests import club
 from tests.support import assert_matches_sql, bag, plan_of, sql_of, stopped_before_commit
@@ -90,37 +88,40 @@ def test_without_a_stored_date_all_rows_are_read(spark, tmp_path):
     assert bag(rollup.read()) == bag(club.ROLLUP)
 
 
-@pytest.mark.parametrize("table", ["rsvps", "rsvps_per_member", ROLLUP])
-def test_a_delivery_may_be_stopped_repeated_or_late(spark, tmp_path, table):
-    def delivery(*changes):
-        captured = "change_seq bigint, op string, changed_at timestamp_ntz"
-        return small_frame(spark, changes, f"{captured}, {RAW}")
-
-    warehouse = Store(spark, str(tmp_path))
-    rsvps, rollup = Replica(warehouse, "rsvps", RSVPS.key), MaintainedRollup(warehouse, "day")
-    rsvps.load_once(small_frame(spark, FIRST, RAW))
-    refresh.catch_up(rollup, rsvps)
-    loaded = rsvps.entries.table.folders([BASE])
-    noon, nothing = datetime(2025, 1, 1, 12), [None] * 4
-    newer = delivery((5, "U", noon, *MOVED), (6, "D", noon, "r6", *nothing), (7, "I", noon, *LATE))
-    older = delivery((1, "U", noon, "r5", "e7", "m9", 2, None), (2, "U", noon, *FIRST[5]))
-    with stopped_before_commit(table):
-        refresh.apply_delivery(rollup, rsvps, newer)
-    for changes in (older, newer, newer):
-        refresh.apply_delivery(rollup, rsvps, changes)
-    assert bag(rsvps.read()) == bag([*FIRST[:4], FIRST[6], MOVED, LATE])
-    assert bag(rollup.rollup.read()) == bag(roll_up(RSVPS.stage(rsvps.read())))
-    assert rsvps.entries.table.folders([BASE]) == loaded
-
-
-def test_a_maintained_rollup_goes_from_months_to_days_as_it_grows(spark, tmp_path, monkeypatch):
-    kept = MaintainedRollup(Store(spark, str(tmp_path)))
-    kept.add(count_per_member(RSVPS.stage(small_frame(spark, FIRST[:3], RAW))), 0)
-    assert kept.rollup.table.partitions == ["2024-03"]
-    monkeypatch.setattr("rollcall.sources.table._DAILY_PARTITIONS_FROM_BYTES", 1)
-    kept.add(count_per_member(RSVPS.stage(small_frame(spark, FIRST[3:], RAW))), 1)
-    assert "2024-03-01" in kept.rollup.table.partitions and not kept.lacks(1)
-    assert bag(kept.rollup.read()) == bag(club.ROLLUP)
+def loaded(spark, *loads):
+    """Raw RSVPs from pairs of a load's month in 2024 and its rows."""
+    rows = [(*row, datetime(2024, month, 3)) for month, own in loads for row in own]
+    return small_frame(spark, rows, f"{RAW}, loaded_at timestamp_ntz")
+
+
+def test_a_row_loaded_two_months_late_rewrites_only_its_own_day(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    upkeep = DirtyDates(store, RollupTable(store, grain="day"))
+    upkeep.run(loaded(spark, (3, FIRST)))
+    before, source = set(upkeep.rollup.table.folders()), loaded(spark, (3, FIRST), (5, [LATE]))
+    for table in (ROLLUP, RUN_LOG):
+        with stopped_before_commit(table):
+            upkeep.run(source)
+    assert upkeep.run(source) and not upkeep.run(source)
+
+    (rewritten,) = before - set(upkeep.rollup.table.folders())
+    assert rewritten.endswith("=2024-03-01")
+    expected = [(*row, 2 if row[1] == LATE_KEY[1] else 1) for row in [*club.ROLLUP, LATE_KEY]]
+    assert bag(upkeep.read()) == bag(expected)
+    assert bag(upkeep.run_log.read().where("run_no = 2")) == bag([(2, LATE_KEY[1], 1)])
+
+    upkeep.rollup.rebuild(small_frame(spark, [MOVED], RAW))
+    assert upkeep.run(source)
+    assert bag(upkeep.rollup.read()) == bag([*club.ROLLUP, LATE_KEY])
+
+
+def test_dirty_dates_reach_the_scan_as_a_few_ranges(spark, messy_data, monkeypatch):
+    monkeypatch.setattr("rollcall.plans.rollup._MAX_PUSHED_RANGES", 2)
+    raw = Store(spark, messy_data).read(RSVPS.source)
+    dates = [date(2024, 8, 1), date(2024, 12, 3), date(2024, 12, 1)]
+    found, plan = staged_on(raw, dates), plan_of(staged_on(raw, dates))
+    assert "(responded_at,2024-08-01~)" in plan and "(responded_at,2024-12-01~)" not in plan
+    assert bag(found) == bag(r for r in RSVPS.stage(raw).collect() if r.responded_date in dates)
 
 
 def test_scheduled_runs_resume_wherever_they_were_stopped(spark, messy_data, tmp_path):
