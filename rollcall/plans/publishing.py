@@ -1,8 +1,9 @@
 """Publishing the staging views and the rollup for other sessions and other tools.
 
 A publication is one commit in the target folder. It names a folder of plain Parquet with the
-rollup, and holds the SQL of all five relations. With a shared metastore the names simply last.
-Without one, ``Publication(spark, target).attach()`` brings them into any later session.
+rollup, and the folder of raw tables that the views show. With a shared metastore the names simply
+last. Without one, ``Publication(spark, target).attach()`` brings them into any later session.
+Either way the views show their tables' latest load, without being published again.
 """
 
 from __future__ import annotations
@@ -12,11 +13,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.names import quoted
 from rollcall.functions.times import moment
 from rollcall.operators.keys import stack
 from rollcall.plans.rollup import MEASURES, RollupTable
-from rollcall.plans.staging import MODELS, RSVPS, Model
-from rollcall.sources.files import Files, literal_path
+from rollcall.plans.staging import RSVPS
+from rollcall.plans.views import StagingViews, files_sql, qualified
+from rollcall.sources.files import literal_path
 from rollcall.sources.store import Store
 
 PUBLISHED_ROLLUP = "rbt_event_rsvps"
@@ -30,6 +33,7 @@ class Publication:
         self.spark = spark
         self.warehouse = Store(spark, target)
         self._export = self.warehouse.table(PUBLISHED_ROLLUP)
+        self._views_alone = self.warehouse.table("_published_views")
 
     @property
     def export_folder(self) -> str:
@@ -48,41 +52,35 @@ class Publication:
 
         With ``loaded_before``, the RSVP view shows only what had been loaded by then.
         """
-        views = {model.name: self._staging_sql(source, model) for model in MODELS}
-        if loaded_before:
-            views[RSVPS.name] += f" WHERE loaded_at < TIMESTAMP_NTZ '{loaded_before}'"
-        draft = self._export.write(rollup, afresh=True)
-        (folder,) = draft.folders.values()
-        views[PUBLISHED_ROLLUP] = self._files_sql([f"{self._export.path}/{folder}"])
-        self._export.publish(draft, notes={"schema": schema, "views": views})
+        self._export.replace(rollup, self._note(source, schema, loaded_before))
         return self.attach()
 
+    def publish_views_once(self, source: Store, schema: str = DEFAULT_SCHEMA) -> None:
+        """Name just the staging views of ``source`` in ``schema``, unless that was done before."""
+        if self._views_alone.notes != (note := self._note(source, schema)):
+            self._views_alone.annotate(note)
+            self.attach()
+
     def attach(self) -> dict[str, str]:
         """Put the published relations into this session's catalog, and return their full names."""
-        if not self._export.exists:
+        notes = [table.notes for table in (self._views_alone, self._export) if table.exists]
+        if not notes:
             raise FileNotFoundError(f"Nothing has been published in {self.warehouse.folder}")
-        schema, names = _quoted(self._export.notes["schema"]), {}
-        location = self._qualified(f"{self.warehouse.folder}/_schema").replace("'", r"\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
-        for name, query in self._export.notes["views"].items():
-            names[name] = f"{schema}.{_quoted(name)}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {names[name]} AS {query}")
+        names = {}
+        for note in notes:
+            source = Store(self.spark, note["source"])
+            views = StagingViews(source, note["schema"], note["loaded_before"])
+            names |= views.create(home=self.warehouse.folder)
+        if self._export.exists:
+            name = f"{quoted(self._export.notes['schema'])}.{quoted(PUBLISHED_ROLLUP)}"
+            query = files_sql(self.spark, [self.export_folder])
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+            names[PUBLISHED_ROLLUP] = name
         return names
 
-    def _staging_sql(self, source: Store, model: Model) -> str:
-        columns = ", ".join(model.select_list(source.read(model.source).schema))
-        return f"SELECT {columns} FROM ({self._files_sql(source.folders(model.source))})"
-
-    def _files_sql(self, folders: list[str]) -> str:
-        paths = (_quoted(literal_path(self._qualified(folder))) for folder in folders)
-        return " UNION ALL ".join(f"SELECT * FROM parquet.{path}" for path in paths)
-
-    def _qualified(self, path: str) -> str:
-        return Files(self.spark, path).qualified(path)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    def _note(self, source: Store, schema: str, loaded_before: datetime | None = None) -> dict:
+        folder = qualified(self.spark, source.folder)
+        return {"source": folder, "schema": schema, "loaded_before": str(loaded_before or "")}
 
 
 def describe_relation(rows: DataFrame, access: str, name: str) -> DataFrame:
