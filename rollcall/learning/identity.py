@@ -5,35 +5,49 @@ teams are linked when, on most of their days, they act in the same place within
 a network address, or for want of those the area in which the team meets.
 
 One sitting proves nothing, and at a busy gateway it has thousands of strangers. So memberships are
-only compared if they coincide on two of one's quietest days, as all that can be linked do. This is
-evidence and not proof: use it for counting people, not for merging accounts.
+only compared if they coincide on two or three of one's quietest days, as all that can be linked do.
+This is evidence and not proof: use it for counting people, not for merging accounts.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.times import moment
+from rollcall.learning.coincidences import (
+    SLOTS_PER_DAY,
+    crowds_of,
+    nearby_slot,
+    often_meeting,
+    sittings_of,
+)
+from rollcall.learning.companions import (
+    companion_pairs,
+    judged_members,
+    of_different_teams,
+    score_persons,
+)
 from rollcall.learning.places import has_position, tally_cells, usual_spots
 from rollcall.operators.graphs import connected_components
 from rollcall.operators.keys import least_value
 from rollcall.operators.skew import HotKeys, lookup
 from rollcall.plans.members import dated_answers
 from rollcall.plans.staging import Staged
-from rollcall.session import intermediates, materialize
+from rollcall.session import concurrently, intermediates, materialize
 from rollcall.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 ACTIONS = "member_actions"
-SLOT_SECONDS = 300
 MIN_SHARE_OF_DAYS = 0.6
 MIN_COINCIDENCES = 3
 MAX_LOOKALIKES = 0.05
-HOUSEHOLD = 8
 
-_SLOTS_PER_DAY = 86_400 // SLOT_SECONDS
 # A link needs its share of the mean of two numbers of days, and neither number may be below that.
 # So it needs this share of each one. The margin keeps rounding on the side of comparing too many.
 _MARGIN = 1e-9
@@ -57,86 +71,58 @@ def answering_activity(rsvps: DataFrame, members: DataFrame, events: DataFrame)
     return placed.select("membership_id", "place", "time")
 
 
-def sittings_of(activity: DataFrame) -> DataFrame:
-    """The distinct time ``slot`` and ``place`` in which each membership acted, with the ``day``."""
-    seconds = (F.col("time") - moment(datetime(1970, 1, 1))).cast("bigint")
-    slots = activity.dropna().withColumn("slot", F.floor(seconds / SLOT_SECONDS)).drop("time")
-    return slots.distinct().withColumn("day", F.floor(F.col("slot") / _SLOTS_PER_DAY))
-
-
-def crowds_of(sittings: DataFrame) -> DataFrame:
-    """For each place and slot, its ``visitors`` of all time, those ``present``, and their share.
-
-    A household's worth of memberships is no crowd.
-    """
-    nearby = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
-    around = sittings.select("membership_id", "place", nearby).groupBy("place", "slot")
-    around = around.agg(F.count_distinct("membership_id").alias("present"))
-    visitors = sittings.groupBy("place").agg(F.count_distinct("membership_id").alias("visitors"))
-    share = F.greatest(F.col("present") - HOUSEHOLD, F.lit(0)) / F.col("visitors")
-    # A place has at most one row per slot of the calendar, so none is a hot key.
-    return around.join(visitors, "place").withColumn("crowd_share", share)
-
-
 def coinciding_pairs(sittings: DataFrame, crowds: DataFrame) -> DataFrame:
     """Pairs of memberships, ``high`` and ``low``, among which are all that can be linked.
 
-    A link leaves ``high`` only so many days apart from ``low``. So of any two days more than that,
-    the pair shares two, and it is enough to search those with the fewest others around. A member
-    has one row per day of the calendar at most, which bounds its window.
+    A link leaves ``high`` only so many days apart from ``low``. So of any three days more than
+    that, the pair shares three, and it is enough to search those with the fewest others around. A
+    member has one row per day of the calendar at most, which bounds its window.
     """
-    nearby = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
-    around = sittings.select(F.col("membership_id").alias("high"), "place", "day", nearby)
+    around = sittings.select(F.col("membership_id").alias("high"), "place", "day", nearby_slot())
     around = around.join(crowds, ["place", "slot"])
     daily = around.groupBy("high", "day").agg(
         F.sum("present").alias("present"),
         F.min("crowd_share").alias("crowd_share"),
         F.min("visitors").alias("visitors"),
-        F.bool_or(F.floor(F.col("slot") / _SLOTS_PER_DAY) != F.col("day")).alias("at_midnight"),
-        F.collect_list(F.struct("place", "slot")).alias("spots"),
+        F.bool_or(F.floor(F.col("slot") / SLOTS_PER_DAY) != F.col("day")).alias("at_midnight"),
+        F.collect_set(F.struct("place", "slot")).alias("spots"),
     )
     own = Window.partitionBy("high")
     days = F.count("*").over(own)
-    apart = days - F.greatest(F.ceil(_LEAST_SHARE * days), F.lit(_LEAST_DAYS))
+    places = F.col("spots.place")
+    has_two_places = F.min(F.array_min(places)).over(own) != F.max(F.array_max(places)).over(own)
+    least = F.when(has_two_places, _LEAST_DAYS).otherwise(MIN_COINCIDENCES)
+    needed = F.greatest(F.ceil(_LEAST_SHARE * days), least)
+    apart, wanted = days - needed, F.least(needed, F.lit(MIN_COINCIDENCES))
     rank = F.row_number().over(own.orderBy("present", "day"))
     # Whoever is always in such a crowd that even a perfect match could be chance has no link. The
     # bound needs each shared day to be a day of both, which a sitting at midnight can break.
     by_chance = F.min("visitors").over(own) * F.product("crowd_share").over(own)
     can_link = (by_chance < MAX_LOOKALIKES + _MARGIN) | F.bool_or("at_midnight").over(own)
-    is_searched = can_link & (apart >= 0) & (rank <= apart + _LEAST_DAYS)
-    searched = daily.withColumns({"high_days": days, "is_searched": is_searched})
-    searched = searched.where("is_searched").select("high", "high_days", "day", F.inline("spots"))
-
-    low_days = F.size(F.collect_set("day").over(Window.partitionBy("membership_id")))
-    lows = sittings.select(
-        F.col("membership_id").alias("low"), "place", "slot", low_days.alias("low_days")
-    )
-    fewer, more = F.least("high_days", "low_days"), F.greatest("high_days", "low_days")
-    met = searched.join(lows, ["place", "slot"])
-    met = met.where((F.col("low") < F.col("high")) & (fewer >= _LEAST_SHARE * more))
-    shared = met.groupBy("high", "low").agg((F.min("day") != F.max("day")).alias("twice"))
-    return shared.where("twice").select("high", "low")
+    is_searched = can_link & (apart >= 0) & (rank <= apart + wanted)
+    searched = daily.withColumns({"wanted": wanted, "is_searched": is_searched})
+    asked = searched.where("is_searched").select("high", "wanted", "day", F.inline("spots"))
+    return often_meeting(asked, sittings, crowds)
 
 
 def same_person_links(sittings: DataFrame, members: DataFrame) -> DataFrame:
-    """The coinciding pairs of different teams that sit together on most of their days.
+    """The pairs not of one team that sit together on most of their days, with that ``share``.
 
     They must also coincide on three days, or on two days in two places, and so well that hardly
     any other visitor of those places would do the same by chance.
     """
     hot = HotKeys.of(sittings, "membership_id")
     days = sittings.groupBy("membership_id").agg(F.count_distinct("day"))
-    profiles = members.join(days, "membership_id")
+    profiles = days.join(members, "membership_id", "left")
     crowds = materialize(crowds_of(sittings))
     pairs = coinciding_pairs(sittings, crowds)
     for end in ("high", "low"):
-        pairs = lookup(pairs, profiles.toDF(end, f"{end}_team", f"{end}_days"), end, "inner", hot)
+        pairs = lookup(pairs, profiles.toDF(end, f"{end}_days", f"{end}_team"), end, "inner", hot)
     high_days, low_days = F.col("high_days"), F.col("low_days")
     needed = MIN_SHARE_OF_DAYS * (high_days + low_days) / 2
-    possible = (F.col("high_team") != F.col("low_team")) & (F.least(high_days, low_days) >= needed)
+    possible = of_different_teams() & (F.least(high_days, low_days) >= needed)
 
-    nearby = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
-    of_high = sittings.select(F.col("membership_id").alias("high"), "place", "day", nearby)
+    of_high = sittings.select(F.col("membership_id").alias("high"), "place", "day", nearby_slot())
     of_low = sittings.select(F.col("membership_id").alias("low"), "place", "slot")
     together = pairs.where(possible).join(of_high, "high")
     together = together.join(of_low, ["low", "place", "slot"], "left_semi")
@@ -157,34 +143,62 @@ def same_person_links(sittings: DataFrame, members: DataFrame) -> DataFrame:
     is_unlikely = F.col("by_chance") * F.least(ways, F.lit(1e300)) < MAX_LOOKALIKES
     coincidences = F.col("days") + F.col("moved").cast("int")
     is_habit = (F.col("days") >= needed) & (coincidences >= MIN_COINCIDENCES)
-    return shared.where(is_habit & is_unlikely).select("high", "low")
+    share = (2 * F.col("days") / (high_days + low_days)).alias("share")
+    return shared.where(is_habit & is_unlikely).select("high", "low", share)
+
+
+def persons_of(activity: DataFrame, members: DataFrame) -> DataFrame:
+    """Each linked ``membership_id`` with its ``person_id``, the least id of its person.
+
+    Links can chain up two memberships of one team, as those of siblings do. Then the one with the
+    closest link stays in the person, and the other is left out.
+    """
+    links = materialize(same_person_links(materialize(sittings_of(activity)), members))
+    ends = links.select(F.explode(F.array("high", "low")).alias("membership_id"), "share")
+    linked = connected_components(links.drop("share")).toDF("membership_id", "group")
+    linked = linked.join(members, "membership_id", "left").join(ends, "membership_id")
+    own_seat = F.when(F.isnull("team_id"), F.col("membership_id"))
+    closest = F.min_by("membership_id", F.struct(-F.col("share"), "membership_id"))
+    seated = linked.groupBy("group", "team_id", own_seat).agg(closest.alias("membership_id"))
+    persons = seated.groupBy("group").agg(F.min("membership_id").alias("person_id"))
+    return lookup(seated, persons, "group", "inner").select("membership_id", "person_id")
 
 
 def resolve_member_identity(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    held_out_from: datetime = datetime(2024, 12, 22),
 ) -> DataFrame:
-    """Store a ``person_id`` for each membership: the least id among those linked to it.
+    """Store a ``person_id`` for each membership: the least id among those of its person.
 
-    The evidence is the table ``member_actions`` if the folder has one, and else the RSVPs.
+    ``trial_person_id`` is found without the actions from ``held_out_from`` on. Its precision and
+    recall on those actions are logged, and saved as the table's note ``quality``. The evidence is
+    the table ``member_actions`` if the folder has one, and else the RSVPs.
     """
-    staged = Staged(spark, data_dir)
+    staged, table = Staged(spark, data_dir), Store(spark, target).table("member_identities")
     with intermediates(spark):
         members = materialize(least_value(staged.memberships, "membership_id", "team_id"))
         if staged.store.has(ACTIONS):
             activity = logged_activity(staged.store.read(ACTIONS))
         else:
-            activity = answering_activity(staged.rsvps, members, staged.events)
-        links = same_person_links(materialize(sittings_of(activity)), members)
-        people = connected_components(materialize(links)).toDF("membership_id", "person_id")
-        resolved = (
-            staged.memberships.select("membership_id")
-            .dropna()
-            .distinct()
-            .join(people, "membership_id", "left")
-            .select(
-                "membership_id",
-                F.coalesce("person_id", "membership_id").alias("person_id"),
-                F.isnotnull("person_id").alias("is_linked"),
-            )
-        )
-        return Store(spark, target).save("member_identities", resolved)
+            activity = materialize(answering_activity(staged.rsvps, members, staged.events))
+        is_held_out = F.col("time") >= moment(held_out_from)
+        steps = [
+            partial(persons_of, activity, members),
+            partial(persons_of, activity.where(~is_held_out), members),
+            partial(companion_pairs, activity.where(is_held_out), members),
+        ]
+        *groupings, companions = concurrently(spark, lambda step: materialize(step()), steps)
+
+        ids = staged.memberships.select("membership_id").union(activity.select("membership_id"))
+        resolved = ids.dropna().distinct()
+        for name, persons in zip(("person_id", "trial_person_id"), groupings, strict=True):
+            resolved = resolved.join(persons.toDF("membership_id", name), "membership_id", "left")
+            resolved = resolved.withColumn(name, F.coalesce(name, "membership_id"))
+        draft = table.write(resolved, afresh=True)
+        trial = table.preview(draft).drop("person_id")
+        quality = score_persons(trial, companions, judged_members(activity.where(is_held_out)))
+    table.publish(draft, notes={"quality": quality})
+    log.info("The trial persons on the held-out actions: %s", quality)
+    return table.read()

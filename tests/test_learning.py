@@ -280,7 +280,7 @@ def test_memberships_that_answer_in_the_same_sittings_are_one_person(spark, tmp_
         "event_rsvps": [*rsvps, (None, "a", None, 1, None, datetime(2024, 1, 1))],
     }
     result = JOBS["resolve_member_identity"](spark, made_up.write_tables(tmp_path, tables))
-    assert bag(result) == bag((m, min(p), len(p) > 1) for p in people for m in p)
+    assert bag(result) == bag((m, min(p), min(p)) for p in people for m in p)
 
 
 def test_people_are_found_among_strangers_who_act_every_few_seconds(spark, tmp_path):
@@ -327,7 +327,7 @@ def test_links_are_found_in_large_groups_and_between_other_sittings(spark, tmp_p
     data_dir = made_up.write_tables(tmp_path, {"memberships": members})
     schema = "membership_id string, network_id string, acted_at timestamp_ntz"
     small_frame(spark, actions, schema).write.parquet(f"{data_dir}/member_actions.parquet")
-    expected = [("a", "a", True), ("b", "a", True), *((m, "g00", True) for m in group)]
+    expected = [("a", "a", "a"), ("b", "a", "a"), *((m, "g00", "g00") for m in group)]
     assert bag(JOBS["resolve_member_identity"](spark, data_dir)) == bag(expected)
 
 
