@@ -13,15 +13,18 @@ from pyspark.sql import SparkSession
 
 from rollcall.catalog import JOBS
 from rollcall.operators.checks import Report, run_checks
-from rollcall.plans import declared, ingest, quality, refresh
+from rollcall.plans import comparisons, declared, ingest, quality, refresh
+from rollcall.plans.late_rows import DirtyDates
 from rollcall.plans.publishing import DEFAULT_SCHEMA, Publication
+from rollcall.plans.reloading import STAGING_SCHEMA, ReloadedWarehouse
 from rollcall.plans.rollup import ROLLUP, RollupTable
 from rollcall.plans.staging import RSVPS, Staged
+from rollcall.plans.upkeep import CHANGES, RollupUpkeep
 from rollcall.plans.warehouse import Warehouse
 from rollcall.session import build_session
 from rollcall.sources.database import URL_VARIABLE, Database
 from rollcall.sources.store import Store
-from rollcall.streaming.job import Pace
+from rollcall.streaming.job import Pace, arriving
 
 DATABASE = "database"
 
@@ -65,11 +68,36 @@ def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.replicate(source, target, args.include, args.load_id)
 
 
+def _reload(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Copy the source tables again under their published views, and run the staging checks."""
+    warehouse = ReloadedWarehouse(Store(spark, args.target), args.schema)
+    return warehouse.reload(_tables(spark, args.source), args.load_id).report
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the stored RSVP rollup up to date, incrementally unless told otherwise."""
-    staged = Staged(spark, args.raw)
-    rollup = RollupTable.for_source(staged.store, Store(spark, args.target), args.grain)
-    refresh.build(staged, rollup, args.full_refresh, args.lookback_days)
+    staged, warehouse = Staged(spark, args.raw), Store(spark, args.target)
+    rollup = RollupTable.for_source(staged.store, warehouse, args.grain)
+    if args.late_rows:
+        DirtyDates(warehouse, rollup).run(staged.store.read(RSVPS.source))
+    else:
+        refresh.build(staged, rollup, args.full_refresh, args.lookback_days)
+
+
+def _upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the rollup exact under change capture: by default, follow the change files."""
+    source, upkeep = Store(spark, args.raw), RollupUpkeep(Store(spark, args.target), args.grain)
+    if args.full_refresh:
+        received = source.read(CHANGES) if source.has(CHANGES) else None
+        upkeep.full_refresh(source.read(RSVPS.source), received)
+    elif args.backfill:
+        upkeep.backfill(*args.backfill)
+    elif args.batches:
+        changes = source.read(CHANGES)
+        upkeep.deliver(changes.where(changes["batch_no"].between(*args.batches)))
+    else:
+        pace = Pace(args.files_per_batch, args.interval)
+        upkeep.follow(arriving(source, CHANGES, pace), pace)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,6 +119,13 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> Report:
     return declared.store_failures(Store(spark, args.save).table(declared.FAILURES), models, named)
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> comparisons.ComparisonReport:
+    """Verify that the numbers add up between the tables that a file pairs up."""
+    table = Store(spark, args.save).table(comparisons.DIFFERENCES)
+    declared_pairs = comparisons.load_comparisons(spark, args.comparisons)
+    return comparisons.store_differences(table, Store(spark, args.raw), declared_pairs)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Name the staging views and the stored rollup in SQL, and print the rollup's plain export."""
     publication = Publication(spark, args.target)
@@ -155,7 +190,9 @@ def _parser() -> argparse.ArgumentParser:
     upload.add_argument("--multi-line", action="store_true", help="let quoted fields span lines")
     replicate = command(_replicate, source=either, target="the folder for the copies")
     replicate.add_argument("--include", default="%", help="a LIKE pattern for table names")
-    for each in (upload, replicate):
+    reload = command(_reload, source=either, target="the folder for the copies")
+    reload.add_argument("--schema", default=STAGING_SCHEMA, help="where the views are named")
+    for each in (upload, replicate, reload):
         each.add_argument("--load-id", help="repeat it to skip the tables that are already loaded")
 
     folders = {"raw": "the folder of raw tables", "target": "the folder that holds the rollup"}
@@ -163,6 +200,13 @@ def _parser() -> argparse.ArgumentParser:
     mode = build.add_mutually_exclusive_group()
     mode.add_argument("--full-refresh", action="store_true", help="rebuild from all history")
     mode.add_argument("--lookback-days", type=int, help="also replace this many earlier days")
+    mode.add_argument("--late-rows", action="store_true", help="replace the dates that got rows")
+    upkeep = command(_upkeep, **folders)
+    kind, span = upkeep.add_mutually_exclusive_group(), {"nargs": 2, "metavar": ("FIRST", "LAST")}
+    kind.add_argument("--full-refresh", action="store_true", help="start over from the source")
+    kind.add_argument("--batches", type=int, help="apply these change batches", **span)
+    kind.add_argument("--backfill", type=date.fromisoformat, help="recompute these dates", **span)
+    _add_pace_arguments(upkeep)
     backfill = command(_backfill, **folders)
     for end in ("first", "last"):
         backfill.add_argument(end, type=date.fromisoformat, help=f"the {end} date, as YYYY-MM-DD")
@@ -170,13 +214,15 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("target", nargs="?", help=folders["target"])
     check.add_argument("--checks", help="a JSON file of checks to run instead of the built-in ones")
     check.add_argument("--save", help="a folder in which to store the failing rows")
+    reconcile = command(_reconcile, raw=folders["raw"], comparisons="a JSON file of comparisons")
+    reconcile.add_argument("--save", help="a folder in which to store the differences")
     command(_publish, **folders).add_argument("--schema", default=DEFAULT_SCHEMA)
     sql = command(_sql, target="the folder that was published to", statement="the SQL to run")
     sql.add_argument("--show", type=int, default=20, help="rows to print")
     command(_sync, raw=folders["raw"], target="the folder of the warehouse")
     command(_unused, target="a folder of stored tables")
     chain = command(_chain, folder="the folder of CSV files", target="the folder for all layers")
-    for each in (build, chain):
+    for each in (build, upkeep, chain):
         each.add_argument(
             "--grain",
             choices=["day", "month", "year"],
@@ -198,8 +244,12 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
         flag, default = f"--{name.replace('_', '-')}", parameters[name].default
         parser.add_argument(flag, type=read, default=default, help="default: %(default)s")
     if "pace" in parameters:
-        parser.add_argument("--files-per-batch", type=int, help="the most files per micro-batch")
-        parser.add_argument("--interval", help="keep running, and look for files this often")
+        _add_pace_arguments(parser)
+
+
+def _add_pace_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--files-per-batch", type=int, help="the most files per micro-batch")
+    parser.add_argument("--interval", help="keep running, and look for files this often")
 
 
 def _options(job: Callable) -> dict[str, Callable[[str], Any]]:

@@ -1,10 +1,16 @@
 """What is published can be queried by name from the target alone, and read without Spark."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import SparkRuntimeException
 
 from rollcall.cli import main
 from rollcall.plans.publishing import Publication
-from rollcall.plans.staging import Staged
+from rollcall.plans.reloading import ReloadedWarehouse
+from rollcall.plans.staging import RAW_TABLES, Staged
+from rollcall.sources.store import Store
 from tests import club, made_up
 from tests.support import bag, stopped_before_commit
 
@@ -29,3 +35,51 @@ def test_a_later_session_needs_only_the_target(spark, tmp_path, capsys):
     assert f"|{len(club.ROLLUP)} " in capsys.readouterr().out
     assert main(["unused", target]) == 0
     assert len(capsys.readouterr().out.splitlines()) == 1
+
+
+def source_of(spark, folder, **changed):
+    return Store(spark, made_up.write_tables(folder, {**club.TABLES, **changed}), only=RAW_TABLES)
+
+
+def test_views_follow_a_reload_without_being_published_again(spark, tmp_path, capsys):
+    raw, target = str(tmp_path / "it's raw"), str(tmp_path / "out")
+    more = [*club.TABLES["teams"], ("t3", "golf", "SE", None)]
+    assert main(["replicate", source_of(spark, tmp_path / "old").folder, raw]) == 0
+    assert main(["publish", raw, target, "--schema", "live"]) == 0
+    assert spark.table("live.stg_teams").count() == 2
+
+    new = source_of(spark, tmp_path / "new", teams=more).folder
+    assert main(["replicate", new, raw, "--include", "teams"]) == 0
+    teams = spark.newSession().table("live.stg_teams")
+    assert teams.count() == 3
+    capsys.readouterr()
+    assert main(["unused", raw]) == 0
+    (expired,) = capsys.readouterr().out.splitlines()
+    assert not any(Path(expired).name in path for path in teams.inputFiles())
+
+    spark.sql("DROP SCHEMA live CASCADE")
+    assert main(["sql", target, "SELECT count(*) FROM live.stg_teams"]) == 0
+    assert "|3 " in capsys.readouterr().out
+
+
+def test_an_unreadable_copy_errs_only_its_checks_until_the_next_reload(spark, tmp_path):
+    source, folder = source_of(spark, tmp_path / "source"), str(tmp_path / "warehouse")
+    cycle = ReloadedWarehouse(Store(spark, folder), "cycle")
+    sound = cycle.reload(source)
+    assert len(sound.report.results) == 29 and sound.row_counts["stg_event_rsvps"] == 7
+
+    # The damage is made up for this test, and is met by a session that has to attach first.
+    for path in Path(*cycle.warehouse.folders("teams")).glob("*.parquet"):
+        path.write_text("not Parquet")
+    spark.sql("DROP SCHEMA cycle CASCADE")
+    Publication(spark, folder).attach()
+    with pytest.raises(SparkRuntimeException, match="teams cannot be read"):
+        spark.table("cycle.stg_teams").count()
+    assert cycle.test().report.results == [
+        (check, None if "stg_teams" in dict(check.needs()) else failures)
+        for check, failures in sound.report.results
+    ]
+
+    mended = cycle.reload(source)
+    assert (mended.test_no, mended.report, mended.row_counts) == (3, sound.report, sound.row_counts)
+    assert cycle.results.read().count() == 3 * 29
