@@ -4,15 +4,14 @@ Spark counts the character n-grams of all labelled texts. Each language's model
 discounted weights and back-off weights in arrays sorted by n-gram hash. A text gets the language
 with the lowest cross-entropy per character, and is rejected if that is still unusually high.
 
-Models too large for one process are fitted by Spark and stay in tables. Texts are then scored in
-shards, each of which looks up the n-grams that it holds. Both ways give the same results.
+The models are built and read in the same way at every size; see ``kneser_ney``.
 """
 
 from __future__ import annotations
 
 import math
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -22,21 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.arrays import (
-    as_bytes,
-    bounds_of,
-    cut_bytes,
-    distinct,
-    find,
-    flat_bytes,
-    hash_windows,
-    ranges,
-    sums,
-    text_slices,
-)
+from rollcall.functions.names import unused_name
+from rollcall.llm.arrays import bounds_of, distinct, hash_windows, ranges, sums, text_slices
 from rollcall.llm.columns import whole_text
-from rollcall.llm.gram_tables import CHARACTER_BYTES, GramTables, last_characters
-from rollcall.operators.skew import lookup
+from rollcall.llm.kneser_ney import ModelReader, ModelSet, packed
 from rollcall.session import intermediates, materialize
 
 UNDETERMINED = "und"
@@ -46,8 +34,9 @@ _CALIBRATION_PARTS = 10
 _EXCESS_STEP = 0.01
 # From about this many characters on, texts differ more by topic than by chance.
 _SETTLED_LENGTH = 200
-_PREDICTION = "lang_pred string, score double, cross_entropy double, excess double"
-_SHARD_SIZE = 1_000_000
+_PREDICTION = "lang_pred string, score double, cross_entropy double, length double"
+# The final models learn from all texts, and the trial ones from all but those that calibrate.
+FINAL, TRIAL = "final", "trial"
 
 
 class Grams(NamedTuple):
@@ -86,78 +75,14 @@ class Grams(NamedTuple):
         return cls(padded[example[:, None] + np.arange(order)], places, bounds, has_letter)
 
 
-def _hash_rows(characters: np.ndarray) -> np.ndarray:
-    return hash_windows(characters, characters.shape[1])[:, 0]
-
-
-def _packed(characters: np.ndarray) -> pa.BinaryArray:
-    bounds = np.arange(len(characters) + 1) * CHARACTER_BYTES * characters.shape[1]
-    return cut_bytes(characters.view(np.uint8).ravel(), bounds).cast(pa.binary())
-
-
-def _unpacked(grams: pa.ChunkedArray, order: int) -> np.ndarray:
-    return flat_bytes(as_bytes(grams))[0].view(np.uint32).reshape(-1, order)
-
-
-class Level(NamedTuple):
-    """One order of a model, as two sorted hash arrays with a weight for each hash."""
-
-    grams: np.ndarray
-    weights: np.ndarray
-    contexts: np.ndarray
-    backoffs: np.ndarray
-
-    @classmethod
-    def of(cls, characters: np.ndarray, counts: np.ndarray) -> Level:
-        """Discount the counts of distinct n-grams, and leave what is saved to the order below."""
-        once, twice = np.sum(counts == 1), np.sum(counts == 2)
-        discount = np.clip(once / (once + 2 * twice), 0.1, 0.9) if once else 0.5
-        contexts, context = np.unique(_hash_rows(characters[:, :-1]), return_inverse=True)
-        totals = np.bincount(context, counts)
-        grams = _hash_rows(characters)
-        order = np.argsort(grams)
-        weights = (counts - discount) / totals[context]
-        return cls(grams[order], weights[order], contexts, discount * np.bincount(context) / totals)
-
-
-@dataclass(frozen=True)
-class KneserNey:
-    """A character model, from its unigram level up. It ends in a uniform ``alphabet``."""
-
-    levels: tuple[Level, ...]
-    alphabet: int
-
-    @classmethod
-    def of(cls, characters: np.ndarray, counts: np.ndarray, alphabet: int) -> KneserNey:
-        """Below the top order, an n-gram counts the distinct characters that it follows."""
-        characters, counts = characters[counts > 0], counts[counts > 0]
-        levels = []
-        while characters.shape[1]:
-            levels.append(Level.of(characters, counts))
-            shorter = characters[:, 1:]
-            _, first, counts = np.unique(_hash_rows(shorter), return_index=True, return_counts=True)
-            characters = shorter[first]
-        return cls(tuple(reversed(levels)), alphabet)
-
-    def bits(self, characters: np.ndarray) -> np.ndarray:
-        """Minus the binary log of the chance of each n-gram's last character after the others."""
-        chance = np.full(len(characters), 1 / self.alphabet)
-        for length, level in enumerate(self.levels, 1):
-            gram = characters[:, -length:]
-            chance *= find(level.contexts, level.backoffs, _hash_rows(gram[:, :-1]), 1.0)
-            chance += find(level.grams, level.weights, _hash_rows(gram), 0.0)
-        return -np.log2(chance)
-
-
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """A model per language, each one's usual cross-entropy, and the excess that rejects a text."""
 
     order: int
-    models: dict[str, KneserNey] | GramTables
+    models: ModelSet
     usual_bits: dict[str, float]
     max_excess: float = math.inf
-    shard_size: int = _SHARD_SIZE
 
     @classmethod
     def fit(
@@ -165,14 +90,13 @@ class LanguageIdentifier:
         documents: DataFrame,
         *,
         order: int = 4,
-        shard_size: int = _SHARD_SIZE,
+        shard_size: int = 1_000_000,
         false_rejections: float = 0.01,
     ) -> LanguageIdentifier:
         """Learn from the ``text`` and ``lang`` of all documents whose ``lang`` is not null.
 
-        Every n-gram counts. ``shard_size`` is about how many pairs of language and n-gram a task
-        holds: models within it are sent to the executors, and larger ones stay in tables. A tenth
-        of the texts is first scored by models of the rest, to find the limit that rejects
+        Every n-gram counts; ``shard_size`` only says how many a task loads at a time. A tenth of
+        the texts is first scored by models of the rest, to find the limit that rejects
         ``false_rejections`` of the texts in known languages. With too few texts for that, nothing
         is ever rejected.
         """
@@ -180,12 +104,10 @@ class LanguageIdentifier:
         labelled = documents.where(F.col("lang").isNotNull())
         labelled = labelled.select("lang", "text", calibrating.alias("calibrating"))
         with intermediates(documents.sparkSession):
-            counts = materialize(_count_grams(labelled, order))
-            fit_models = _fit_arrays if counts.count() <= shard_size else _fit_tables
-            models, trial_models, usual_bits = fit_models(counts, order)
-            trial = cls(order, trial_models, usual_bits, shard_size=shard_size)
-            limit = trial._excess_quantile(labelled.where("calibrating"), 1 - false_rejections)
-        return replace(trial, models=models, max_excess=limit)
+            fitted = cls(order, ModelSet.fit(_count_grams(labelled, order), order, shard_size), {})
+            found = fitted._prediction(TRIAL).alias("found")
+            trials = materialize(labelled.where("calibrating").select("lang", found))
+            return fitted._calibrated(trials, 1 - false_rejections)
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its ``score``, its ``cross_entropy`` in bits, and ``rejected``.
@@ -195,163 +117,85 @@ class LanguageIdentifier:
         none of them. A text that is null or has no letter is ``und`` with score 0 and rejected,
         as is every text if no language was learned.
         """
-        found = F.col("_language")
-        is_foreign = F.coalesce(found.excess > self.max_excess, found.cross_entropy.isNull())
+        helper = unused_name(documents, "found")
+        found = F.col(helper)
+        is_foreign = F.coalesce(self._excess(found) > self.max_excess, found.cross_entropy.isNull())
         added = {name: found[name] for name in ("lang_pred", "score", "cross_entropy")}
-        predicted = self._with_prediction(documents)
-        return predicted.withColumns({**added, "rejected": is_foreign}).drop("_language")
-
-    def _with_prediction(self, documents: DataFrame) -> DataFrame:
-        """Add the struct ``_language``."""
-        if isinstance(self.models, GramTables):
-            keyed = documents.withColumn("_digest", F.unhex(F.sha2(whole_text(), 256)))
-            found = self._predict_in_shards(keyed.select("_digest", whole_text().alias("text")))
-            return lookup(keyed.drop("_language"), found, "_digest").select(
-                *(keyed[name] for name in documents.columns if name != "_language"), "_language"
-            )
-        scorer, models = self._scorer(self.models), list(self.models.values())
-
-        @F.arrow_udf(_PREDICTION)
-        def predict_language(texts: pa.Array) -> pa.Array:
-            return scorer.predict(texts, lambda grams: (model.bits(grams) for model in models))
-
-        return documents.withColumn("_language", predict_language(F.col("text")))
-
-    def _predict_in_shards(self, texts: DataFrame) -> DataFrame:
-        """The ``_language`` of each ``_digest``. A shard's n-grams are looked up once for all."""
-        scorer = self._scorer(self.models.languages)
-        with intermediates(texts.sparkSession):
-            texts = materialize(texts.dropDuplicates(["_digest"]))
-            size = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 1
-            count = math.ceil(size * len(scorer.languages) / self.shard_size)
-            shard = F.pmod(F.xxhash64("_digest"), F.lit(count)).alias("shard")
-            shards = texts.select("*", shard).groupBy("shard")
-            held = shards.applyInArrow(lambda rows: scorer.held(rows), "shard long, gram binary")
-            held = materialize(held)
-            chances = materialize(self.models.chances(held))
-            found = shards.cogroup(lookup(held, chances, "gram").groupBy("shard")).applyInArrow(
-                lambda rows, known: scorer.predict_shard(rows, known),
-                f"_digest binary, _language struct<{_PREDICTION}>",
-            )
-            return materialize(found, lasting=True)
-
-    def _scorer(self, languages: Iterable[str]) -> _Scorer:
-        return _Scorer(self.order, tuple(languages), self.usual_bits)
-
-    def _excess_quantile(self, documents: DataFrame, share: float) -> float:
-        """The least excess that another such text stays within with a chance of ``share``."""
-        step = F.ceil(F.col("_language").excess / _EXCESS_STEP).alias("step")
-        counted = self._with_prediction(documents).select(step).groupBy("step").count().collect()
-        histogram = sorted(row for row in counted if row.step is not None)
-        needed = share * (sum(count for _, count in histogram) + 1)
-        for excess, count in histogram:
-            needed -= count
-            if needed <= 0:
-                return excess * _EXCESS_STEP
-        return math.inf
+        predicted = documents.withColumn(helper, self._prediction(FINAL))
+        return predicted.withColumns({**added, "rejected": is_foreign}).drop(helper)
 
+    def _prediction(self, part: str) -> Column:
+        order, models = self.order, self.models
 
-class _Scorer(NamedTuple):
-    """What a task needs, besides the bits of n-grams, to choose among the ``languages``."""
+        @F.arrow_udf(_PREDICTION)
+        def predict_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            reader = ModelReader(models)
+            for texts in batches:
+                yield _predict(texts, order, models.languages(part), partial(reader.bits, part))
 
-    order: int
-    languages: tuple[str, ...]
-    usual_bits: dict[str, float]
+        return predict_language(F.col("text"))
 
-    def predict(
-        self, texts: pa.Array, bits_of: Callable[[np.ndarray], Iterable[np.ndarray]]
-    ) -> pa.StructArray:
-        """The best language of each text, and its ``excess`` over the usual cross-entropy.
+    def _excess(self, found: Column) -> Column:
+        """How far a text's cross-entropy is above the usual one of its language, if that is known.
 
-        ``bits_of`` gives the bits of some n-grams in each language in turn. The excess is scaled by
-        the spread to be expected at the text's length, so that one limit serves short and long
-        texts alike.
+        It is scaled by the spread to be expected at the text's length, so that one limit serves
+        short and long texts alike.
         """
-        bits = np.zeros((len(texts), max(1, len(self.languages))))
-        lengths, decided = np.ones(len(texts)), np.zeros(len(texts), bool)
-        for rows, part in text_slices(texts) if self.languages else ():
-            grams = Grams.of(part, self.order)
-            lengths[rows], decided[rows] = np.maximum(np.diff(grams.bounds), 1), grams.has_letter
-            for number, own in enumerate(bits_of(grams.characters)):
-                bits[rows, number] = sums(own[grams.places], grams.bounds)
-        best, least = bits.argmin(axis=1), bits.min(axis=1)
-        names = [*self.languages, UNDETERMINED]
-        usual = np.array([self.usual_bits.get(name, np.nan) for name in names])[best]
-        excess = (least / lengths - usual) / np.sqrt(1 / lengths + 1 / _SETTLED_LENGTH)
-        columns = {
-            "lang_pred": pa.array(names).take(np.where(decided, best, len(names) - 1)),
-            "score": pa.array(decided / np.exp2(least[:, None] - bits).sum(axis=1)),
-            "cross_entropy": pa.array(least / lengths, mask=~decided),
-            "excess": pa.array(excess, mask=~decided | np.isnan(excess)),
-        }
-        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
-
-    def held(self, texts: pa.Table) -> pa.Table:
-        """The distinct n-grams of one shard of texts."""
-        grams = _packed(Grams.of(as_bytes(texts["text"]), self.order).characters)
-        return pa.table({"shard": pa.repeat(texts["shard"][0], len(grams)), "gram": grams})
-
-    def predict_shard(self, texts: pa.Table, known: pa.Table) -> pa.Table:
-        """``predict`` one shard of texts from the ``chances`` of the n-grams that it holds."""
-        hashes = _hash_rows(_unpacked(known["gram"], self.order))
-        by_hash = np.argsort(hashes)
-        chances = known["chances"].combine_chunks().flatten().to_numpy()
-        chances = chances.reshape(len(hashes), len(self.languages))
-
-        def bits_of(characters: np.ndarray) -> Iterator[np.ndarray]:
-            rows = find(hashes[by_hash], by_hash, _hash_rows(characters), 0)
-            return (-np.log2(own[rows]) for own in chances.T)
-
-        found = self.predict(texts["text"], bits_of)
-        return pa.table({"_digest": texts["_digest"], "_language": found})
-
-
-def _fit_arrays(counted: DataFrame, order: int) -> tuple[dict, dict, dict[str, float]]:
-    """The models, trial models without what is ``set_aside``, and their bits on that part."""
-    table = counted.toArrow()
-    characters = _unpacked(table["gram"], order)
-    counts, set_aside = table["count"].to_numpy(), table["set_aside"].to_numpy()
-    languages, language = distinct(table["lang"].combine_chunks())
-    alphabet = len(np.unique(characters[:, -1])) + 1
-
-    models, trial_models, usual_bits = {}, {}, {}
-    for number, name in sorted(enumerate(languages.to_pylist()), key=lambda each: each[1]):
-        own = language == number
-        grams, unseen = characters[own], set_aside[own]
-        models[name] = KneserNey.of(grams, counts[own], alphabet)
-        if 0 < unseen.sum() < counts[own].sum():
-            trial_models[name] = KneserNey.of(grams, counts[own] - unseen, alphabet)
-            usual_bits[name] = float(np.average(trial_models[name].bits(grams), weights=unseen))
-    return models, trial_models, usual_bits
-
-
-def _fit_tables(
-    counted: DataFrame, order: int
-) -> tuple[GramTables, GramTables | dict, dict[str, float]]:
-    """As ``_fit_arrays``, but only a few numbers per language leave the executors."""
-    alphabet = counted.select(last_characters(1)).distinct().count() + 1
-    models = GramTables.of(counted, order, alphabet, lasting=True)
-    totals = counted.groupBy("lang").sum("set_aside", "count").collect()
-    tried = counted.where(F.col("lang").isin([name for name, part, n in totals if 0 < part < n]))
-    if tried.isEmpty():
-        return models, {}, {}
-    rest = tried.withColumn("count", F.col("count") - F.col("set_aside"))
-    trial = GramTables.of(rest, order, alphabet)
-    unseen = tried.where(F.col("set_aside") > 0)
-    own = F.array_position(F.lit(list(trial.languages)), F.col("lang")).cast("int")
-    bits = -F.log2(F.element_at("chances", own))
-    usual = unseen.join(trial.chances(unseen), "gram").groupBy("lang")
-    usual = usual.agg(F.sum(bits * F.col("set_aside")) / F.sum("set_aside"))
-    return models, trial, dict(usual.collect())
+        pairs = (F.lit(each) for pair in self.usual_bits.items() for each in pair)
+        usual = F.try_element_at(F.create_map(*pairs).cast("map<string, double>"), found.lang_pred)
+        return (found.cross_entropy - usual) / F.sqrt(1 / found["length"] + 1 / _SETTLED_LENGTH)
+
+    def _calibrated(self, trials: DataFrame, share: float) -> LanguageIdentifier:
+        """With the least excess that another such text stays within with a chance of ``share``."""
+        found = F.col("found")
+        mean_bits = F.sum(found.cross_entropy * found["length"]) / F.sum(found["length"])
+        recognised = trials.where(found.lang_pred == F.col("lang")).groupBy("lang")
+        fitted = replace(self, usual_bits=dict(recognised.agg(mean_bits).collect()))
+
+        step = F.ceil(fitted._excess(found) / _EXCESS_STEP).alias("step")
+        histogram = sorted(trials.select(step).dropna().groupBy("step").count().collect())
+        needed = share * (sum(count for _, count in histogram) + 1)
+        for excess, count in histogram:
+            needed -= count
+            if needed <= 0:
+                return replace(fitted, max_excess=excess * _EXCESS_STEP)
+        return fitted
+
+
+def _predict(
+    texts: pa.Array,
+    order: int,
+    languages: Sequence[str],
+    bits_of: Callable[[np.ndarray], Iterator[np.ndarray]],
+) -> pa.StructArray:
+    """The best language of each text. ``bits_of`` gives n-grams' bits in each language in turn."""
+    bits = np.zeros((len(texts), max(1, len(languages))))
+    lengths, decided = np.ones(len(texts)), np.zeros(len(texts), bool)
+    for rows, part in text_slices(texts) if languages else ():
+        grams = Grams.of(part, order)
+        lengths[rows], decided[rows] = np.maximum(np.diff(grams.bounds), 1), grams.has_letter
+        for number, own in enumerate(bits_of(grams.characters)):
+            bits[rows, number] = sums(own[grams.places], grams.bounds)
+    best, least = bits.argmin(axis=1), bits.min(axis=1)
+    names = [*languages, UNDETERMINED]
+    columns = {
+        "lang_pred": pa.array(names).take(np.where(decided, best, len(names) - 1)),
+        "score": pa.array(decided / np.exp2(least[:, None] - bits).sum(axis=1)),
+        "cross_entropy": pa.array(least / lengths, mask=~decided),
+        "length": pa.array(lengths),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
-    """Each language's n-grams, with their ``count`` and the part of it that is ``set_aside``."""
+    """Each language's n-grams with their ``count``, for the final and for the trial ``part``."""
     schema = "lang string, gram binary, count long, set_aside long"
     counted = labelled.mapInArrow(partial(_count_in_batches, order=order), schema)
-    return counted.groupBy("lang", "gram").agg(
-        F.sum("count").alias("count"), F.sum("set_aside").alias("set_aside")
+    summed = counted.groupBy("lang", "gram").agg(
+        F.sum("count").alias(FINAL), F.sum(F.col("count") - F.col("set_aside")).alias(TRIAL)
     )
+    parts = materialize(summed).unpivot(["lang", "gram"], [FINAL, TRIAL], "part", "count")
+    return parts.where(F.col("count") > 0)
 
 
 def _count_in_batches(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -367,7 +211,7 @@ def _count_in_batches(batches: Iterator[pa.RecordBatch], order: int) -> Iterator
                 yield pa.record_batch(
                     {
                         "lang": pa.repeat(name, size),
-                        "gram": _packed(grams.characters),
+                        "gram": packed(grams.characters),
                         "count": np.bincount(grams.places, minlength=size),
                         "set_aside": np.bincount(set_aside, minlength=size),
                     }

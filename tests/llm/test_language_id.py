@@ -1,12 +1,17 @@
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from rollcall.llm.arrays import as_bytes
-from rollcall.llm.language_id import Grams, KneserNey, LanguageIdentifier
+from rollcall.llm.kneser_ney import ModelReader
+from rollcall.llm.language_id import FINAL, Grams, LanguageIdentifier
 from rollcall.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
-from tests.support import bag
+from tests.support import bag, plan_of
 
 TRAINING = "text string, lang string"
 
@@ -19,17 +24,56 @@ def identifier(spark):
 
 
 def identified(spark, identifier, texts):
-    documents = with_clashes(frame(spark, enumerate(texts)), ["score", "lang_pred", "_language"])
+    documents = with_clashes(frame(spark, enumerate(texts)), ["score", "lang_pred", "found", "a.b"])
     return sorted(identifier.identify(documents).collect(), key=lambda row: row.doc_id)
 
 
-def test_chances_after_any_context_add_up_to_one():
-    grams = Grams.of(as_bytes(pa.array([prose(n) for n in range(20)])), 4)
-    letters = [*np.unique(grams.characters[:, -1]), ord("?")]
-    model = KneserNey.of(grams.characters, np.bincount(grams.places), len(letters))
+def plain_grams(text):
+    padded = "   " + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+    return [padded[at : at + 4] for at in range(len(padded) - 3)]
+
+
+def plain_model(texts, alphabet):
+    """Interpolated Kneser-Ney over dictionaries, as a function from an n-gram to its chance."""
+    counts = {4: Counter(gram for text in texts for gram in plain_grams(text))}
+    for length in (3, 2, 1):
+        counts[length] = Counter(gram[1:] for gram in counts[length + 1])
+    tallies = {length: Counter(level.values()) for length, level in counts.items()}
+
+    def chance(gram):
+        if not gram:
+            return 1 / alphabet
+        level, tally = counts[len(gram)], tallies[len(gram)]
+        discount = min(max(tally[1] / (tally[1] + 2 * tally[2]), 0.1), 0.9) if tally[1] else 0.5
+        peers = [count for other, count in level.items() if other[:-1] == gram[:-1]]
+        if not peers:
+            return chance(gram[1:])
+        saved = discount * len(peers) * chance(gram[1:])
+        return (max(level[gram] - discount, 0) + saved) / sum(peers)
+
+    return chance
+
+
+def test_predictions_equal_those_of_dictionary_models_and_ties_go_to_the_first_name(spark):
+    texts = {lang: [prose(n, 15, lang) for n in range(12)] for lang in ("aa", "bb")}
+    rows = [(text, lang) for lang in ("aa", "bb", "bb too") for text in texts[lang[:2]]]
+    fitted = LanguageIdentifier.fit(small_frame(spark, rows, TRAINING), shard_size=40)
+    alphabet = len(set("".join(text for text, _ in rows))) + 1
+    models = {lang: plain_model(own, alphabet) for lang, own in texts.items()}
+    unseen = [prose(99, 9, "aa"), prose(99, 9, "bb").title(), "Quite other, 12 words!", "ka zw"]
+    for text, row in zip(unseen, identified(spark, fitted, unseen), strict=True):
+        grams = plain_grams(text)
+        bits, lang = min((-sum(map(math.log2, map(m, grams))), lang) for lang, m in models.items())
+        assert (row.lang_pred, row.cross_entropy) == (lang, pytest.approx(bits / len(grams)))
+        assert row.found == "clash"
+
+
+def test_chances_after_any_context_add_up_to_one(identifier):
+    letters = [*set("".join(prose(n, 60, lang) for n in range(9) for lang in ("aa", "bb"))), "?"]
     for context in (" ka", "kal", "zzk", "zzz"):
-        following = np.array([[*map(ord, context), letter] for letter in letters], np.uint32)
-        assert np.exp2(-model.bits(following)).sum() == pytest.approx(1)
+        following = np.array([[*map(ord, context + letter)] for letter in letters], np.uint32)
+        for bits in ModelReader(identifier.models).bits(FINAL, following):
+            assert np.exp2(-bits).sum() == pytest.approx(1)
 
 
 def test_unseen_texts_get_their_language_and_few_are_rejected(spark, identifier):
@@ -71,10 +115,18 @@ def test_a_tiny_shard_size_changes_no_prediction(spark):
 def test_a_model_of_over_a_million_grams_keeps_them_all(spark):
     letters = np.random.default_rng(0).integers(0x4E00, 0x4E00 + 60, (110, 10_000))
     texts = ["".join(map(chr, text)) for text in letters]
-    grams = len(Grams.of(as_bytes(pa.array(texts)), 4).characters)
-    fitted = LanguageIdentifier.fit(small_frame(spark, [(text, "zh") for text in texts], TRAINING))
-    top_weights, _ = fitted.models.levels[-1]
-    assert top_weights.count() == grams > 1_000_000
+    grams = Grams.of(as_bytes(pa.array(texts)), 4).characters.astype(np.uint16)
+    documents = small_frame(spark, [(text, "zh") for text in texts], TRAINING)
+    fitted = LanguageIdentifier.fit(documents)
+    first, count = fitted.models.models[FINAL, "zh"]
+    hashes = np.concatenate([fitted.models.load_shard(first + n)[0] for n in range(count)])
+    assert len(grams) > 1_000_000 and count > 1 and (np.diff(hashes) > 0).all()
+
+    # Each of the four orders has its n-grams, which end at 4, and their contexts, which end at 3.
+    place = np.arange(4)
+    keys = (grams * ((start <= place) & (place < end)) for start in range(4) for end in (3, 4))
+    assert len(hashes) == sum(len(np.unique(each.view(np.int64))) for each in keys)
+    assert "Exchange" not in plan_of(fitted.identify(documents))
 
 
 def test_an_empty_model_determines_nothing(spark):
