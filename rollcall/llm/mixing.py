@@ -5,23 +5,29 @@ Documents are summed by membership pattern. Words then flow from the patterns to
 their sources, at a cost that rises the more a pattern has been used, so that repetition is
 spread as thinly as the overlaps allow. A seeded order turns each pattern's flow into copies.
 
-A source that overlaps no other takes the lesser of its quota and its supply, which Spark works out
-for any number of them. Only the patterns of sources that overlap are solved in one process.
+No words flow between sources that no chain of patterns connects. So the network falls into
+components, down to a source on its own, and executors solve each one by itself. A task holds one
+number per pattern of a component, and never a document.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict, deque
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from rollcall.functions.names import columns_of, unused_name
 from rollcall.llm.columns import whole_text, words
 from rollcall.llm.sampling import with_total_before
+from rollcall.operators.graphs import connected_components, undirected
 from rollcall.operators.skew import HotKeys, lookup
 from rollcall.operators.timelines import Timelines
 from rollcall.session import materialize, small_frame
@@ -31,7 +37,15 @@ Pattern = tuple[Source, ...]
 Flows = dict[Pattern, dict[Source, int]]
 
 _COST_STEPS_PER_EPOCH = 8
-_PLAN = "pattern array<string>, pattern_size long, served array<string>, until array<long>"
+_PLAN = pa.schema(
+    {
+        "pattern": pa.list_(pa.string()),
+        "pattern_size": pa.int64(),
+        "served": pa.list_(pa.string()),
+        "until": pa.list_(pa.int64()),
+    }
+)
+_PLAN_ROWS_PER_BATCH = 10_000
 
 
 def in_order(sources: Iterable[Source]) -> list[Source]:
@@ -39,23 +53,6 @@ def in_order(sources: Iterable[Source]) -> list[Source]:
     return sorted(sources, key=lambda source: (source is None, source or ""))
 
 
-def capped_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], total: float, max_epochs: int
-) -> dict[Source, float]:
-    """Share ``total`` by weight, where no source gets more than ``max_epochs`` times its size.
-
-    What a source cannot take is shared among the others by weight. Without a weight it gets none.
-    """
-    weight = {s: Fraction(weights[s]) for s in sizes if weights.get(s, 0) > 0}
-    left, weight_left = Fraction(total), sum(weight.values())
-    targets = dict.fromkeys(sizes, 0.0)
-    for source in sorted(weight, key=lambda s: sizes[s] / weight[s]):
-        target = min(left * weight[source] / weight_left, max_epochs * sizes[source])
-        targets[source] = float(target)
-        left, weight_left = left - target, weight_left - weight[source]
-    return targets
-
-
 def with_place(sources: DataFrame) -> DataFrame:
     """Add each ``source``'s ``place`` from 0, as ``in_order`` would put it."""
     keyed = sources.withColumns({"_all": F.lit(0), "_last": F.isnull("source")})
@@ -64,9 +61,10 @@ def with_place(sources: DataFrame) -> DataFrame:
 
 
 def with_capped_target(sources: DataFrame, total: float, max_epochs: int) -> DataFrame:
-    """Add the ``target`` of ``capped_targets`` to a table with ``source_size`` and ``weight``.
+    """Add each source's ``target``: its share of ``total`` by ``weight``, or none without one.
 
-    Each pass finds the sources that are full and shares the rest anew, until no more fill up.
+    No source gets more than ``max_epochs`` times its ``source_size``. Each pass finds the sources
+    that are full and shares the rest anew, until no more fill up.
     """
     sources = materialize(sources, lasting=True)
     weight, cap = F.col("weight").cast("double"), F.col("source_size") * max_epochs
@@ -221,29 +219,32 @@ class Pool:
         # A source is keyed by the pattern of itself alone, so that the null source joins too.
         alone = F.array(F.col("source").cast("string")).alias("pattern")
         quotas = targets.select(alone, F.rint("target").cast("long").alias("quota"))
-        several = self.patterns.where(F.size("pattern") > 1)
-        shared = several.select(F.explode("pattern").alias("source")).select(alone).distinct()
-
-        flow = F.least("quota", F.col("pattern_size") * max_epochs)
-        apart = self.patterns.join(shared, "pattern", "left_anti").join(quotas, "pattern")
-        plan = apart.where(flow > 0).select(
-            "pattern",
-            "pattern_size",
-            F.col("pattern").alias("served"),
-            F.array(flow).alias("until"),
-        )
-        if several.isEmpty():
-            return plan
+        nodes = self.patterns.unionByName(quotas, allowMissingColumns=True)
+        nodes = nodes.withColumn("node", F.slice("pattern", 1, 1))
+
+        several = nodes.where(F.size("pattern") > 1)
+        overlaps = several.select("node", F.explode("pattern").alias("source"))
+        labels = connected_components(materialize(undirected(overlaps.select("node", alone))))
+        labelled = lookup(nodes, labels, "node", hot=HotKeys.of(several, "node"))
+        grouped = labelled.withColumn("component", F.coalesce("component", "node")).drop("node")
+        grouped = grouped.repartition("component").sortWithinPartitions("component")
+        return grouped.mapInArrow(partial(_solve, max_epochs=max_epochs), from_arrow_schema(_PLAN))
+
+
+def _solve(batches: Iterator[pa.RecordBatch], max_epochs: int) -> Iterator[pa.RecordBatch]:
+    """Solve one component after another, from the sizes of its patterns and its quotas."""
+
+    def flows_of(component: list[dict]) -> Iterator[dict]:
+        sizes = {tuple(row["pattern"]): n for row in component if (n := row["pattern_size"])}
+        quotas = {row["pattern"][0]: n for row in component if (n := row["quota"])}
+        for pattern, given in min_cost_flow(sizes, quotas, max_epochs).items():
+            values = pattern, sizes[pattern], list(given), list(accumulate(given.values()))
+            yield dict(zip(_PLAN.names, values, strict=True))
 
-        overlapping = several.union(self.patterns.join(shared, "pattern", "left_semi"))
-        sizes = {tuple(pattern): size for pattern, size in overlapping.toLocalIterator()}
-        wanted = quotas.join(shared, "pattern", "left_semi").toLocalIterator()
-        flows = min_cost_flow(sizes, {source: quota for (source,), quota in wanted}, max_epochs)
-        solved = [
-            (list(pattern), sizes[pattern], list(given), [*accumulate(given.values())])
-            for pattern, given in flows.items()
-        ]
-        return plan.union(small_frame(self.rows.sparkSession, solved, _PLAN))
+    components = groupby((row for b in batches for row in b.to_pylist()), itemgetter("component"))
+    plan = (flow for _, component in components for flow in flows_of(list(component)))
+    while some := list(islice(plan, _PLAN_ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _PLAN)
 
 
 def repeat(documents: DataFrame, selection: DataFrame) -> DataFrame:
@@ -252,7 +253,8 @@ def repeat(documents: DataFrame, selection: DataFrame) -> DataFrame:
     Rows that repeat an id count together, and one of them stands for all. Rows without an id
     are left out.
     """
-    copies = selection.groupBy("doc_id").agg(F.sum("copies").cast("int").alias("_copies"))
-    taken = documents.dropDuplicates(["doc_id"]).join(copies.where("_copies > 0"), "doc_id")
-    numbered = taken.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
-    return numbered.drop("_copies").select(*(documents[name] for name in documents.columns))
+    helper = unused_name(documents, "copies")
+    copies = selection.groupBy("doc_id").agg(F.sum("copies").cast("int").alias(helper))
+    taken = documents.dropDuplicates(["doc_id"]).join(copies.where(F.col(helper) > 0), "doc_id")
+    numbered = taken.withColumn(helper, F.explode(F.sequence(F.lit(1), helper)))
+    return numbered.select(*columns_of(documents))

@@ -1,23 +1,41 @@
 import itertools
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from rollcall.llm.mixing import Pool, capped_targets, in_order, min_cost_flow, repeat
-from rollcall.llm.queries import mix_targets
+from rollcall.llm.mixing import Pool, in_order, min_cost_flow, repeat, with_capped_target
+from rollcall.llm.queries import mix_targets, source_mix
 from rollcall.session import small_frame
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import WORD, with_clashes, write_tables
 from tests.support import bag
 
 DOCUMENTS = "doc_id long, text string, sources array<string>"
 
 
-def test_what_a_small_source_cannot_take_is_shared_by_weight():
+def capped_targets(sizes, weights, total, max_epochs):
+    """Share the total by weight in exact fractions, filling the tightest source first."""
+    weight = {s: Fraction(weights[s]) for s in sizes if weights.get(s, 0) > 0}
+    left, weight_left = Fraction(total), sum(weight.values())
+    targets = dict.fromkeys(sizes, 0.0)
+    for source in sorted(weight, key=lambda s: sizes[s] / weight[s]):
+        target = min(left * weight[source] / weight_left, max_epochs * sizes[source])
+        targets[source] = float(target)
+        left, weight_left = left - target, weight_left - weight[source]
+    return targets
+
+
+def test_what_a_small_source_cannot_take_is_shared_by_weight(spark):
     sizes = {"a": 10, "b": 25, "c": 500, None: 500, "d": 9}
     weights = {"a": 5, "b": 2, "c": 1, None: 3}
-    assert capped_targets(sizes, weights, 270, 2) == {"a": 20, "b": 50, "c": 50, None: 150, "d": 0}
+    rows = [(source, size, weights.get(source)) for source, size in sizes.items()]
+    sources = small_frame(spark, rows, "source string, source_size long, weight int")
+    targets = dict(with_capped_target(sources, 270, 2).select("source", "target").collect())
+    assert targets == {"a": 20, "b": 50, "c": 50, None: 150, "d": 0}
+    assert targets == capped_targets(sizes, weights, 270, 2)
 
 
 @pytest.mark.parametrize("seed", range(25))
@@ -68,6 +86,33 @@ def test_overlapping_sources_meet_their_targets_with_whole_documents(spark):
     assert bag(again.select(targets, 2, seed=2).select(chosen)) != bag(selection.select(chosen))
 
 
+def test_the_mix_of_a_folder_meets_plain_targets_with_one_flow_per_source(
+    spark, tmp_path, monkeypatch
+):
+    names, solved = ["é", "b", None, "a", "b", "b", "Z"], spark.sparkContext.accumulator(0)
+    texts = [None, "", "x" * 10**6, *("w\t" * (n % 23) for n in range(700))]
+    rows = [(n, text, None, names[n % 7], None) for n, text in enumerate(texts)]
+
+    def counted_flow(*arguments, solve=min_cost_flow):
+        solved.add(TaskContext.get() is not None)
+        return solve(*arguments)
+
+    monkeypatch.setattr("rollcall.llm.mixing.min_cost_flow", counted_flow)
+    mix = sorted(source_mix(spark, write_tables(spark, tmp_path, rows, [])).collect())
+    assert solved.value == len(set(names))
+
+    sizes, taken = Counter(), Counter()
+    for row, (_, text, _, source, _) in zip(mix, rows, strict=True):
+        assert row.size == len(WORD.findall(text or "")) and row.taken <= 2 * row.size
+        sizes[source] += row.size
+        taken[source] += row.taken
+    weights = dict(zip(["Z", "a", "b", "é", None], itertools.cycle((5, 2, 1))))
+    targets = capped_targets(sizes, weights, 1.5 * sizes.total(), 2)
+    for row, source in zip(mix, names):
+        assert (row.source_size, row.target) == (sizes[source], pytest.approx(targets[source]))
+        assert abs(taken[source] - targets[source]) <= 12
+
+
 def test_an_empty_pool(spark):
     empty = Pool.of(small_frame(spark, [], DOCUMENTS), F.col("sources"))
     assert empty.select({}, 2).collect() == []
