@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.names import columns_of, unused_name
 from rollcall.llm.columns import bind, running, whole_text
 from rollcall.operators.skew import HotKeys, lookup
 from rollcall.session import intermediates, materialize, releasing_shuffles, scratch_folder
@@ -77,13 +78,19 @@ BASE_RULES = (
     Rule("hex", secret=r"[0-9a-f]{32,}"),
 )
 
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# Anything up to the next BEGIN or END line, so headers and escaped line breaks too. Stopping there
+# keeps matching linear.
+_KEY_BODY = r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+"
+# What is left of a key that was cut off before its END line.
+_KEY_START = r"(?:(?:Proc-Type|DEK-Info): [\w,-]++|[A-Za-z0-9+/=]++|[\r\n]|\\[rn])*+"
+
 # The published formats of PEM keys, JSON web tokens, service tokens and HTTP credentials.
 RULES = (
     *BASE_RULES,
     Rule(
         "private_key",
-        secret=r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-        r"(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----|[A-Za-z0-9+/=\r\n]*+)",
+        secret=f"-----BEGIN {_KEY_LABEL}(?:{_KEY_BODY}-----END {_KEY_LABEL}|{_KEY_START})",
     ),
     Rule("web_token", secret=r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+"),
     Rule("service_token", secret=r"(?:gh[pousr]_|github_pat_|xox[abprs]-|sk_live_)[\w-]{20,}+"),
@@ -121,12 +128,14 @@ class SecretLedger:
     def redact(self, documents: DataFrame, mask: str = MASK) -> DataFrame:
         """The same rows and columns, with each run of overlapping secrets replaced by ``mask``."""
         found = self._scan_places(documents, ["doc_id"]).where(F.size("findings") > 0).distinct()
-        found = found.toDF("_place", "_blob_id", "_findings")
-        placed = documents.withColumns({"_place": F.struct("doc_id"), "_blob_id": blob_id()})
-        joined = placed.join(found, ["_place", "_blob_id"], "left")
-        spans, text = F.col("_findings"), F.col("text")
+        place, blob, findings = (unused_name(documents, name) for name in found.columns)
+        # Stored, the findings have a known size, and no text is shuffled while they are few.
+        found = materialize(found.toDF(place, blob, findings), lasting=True)
+        placed = documents.withColumns({place: F.struct("doc_id"), blob: blob_id()})
+        joined = placed.join(found, [place, blob], "left")
+        spans, text = F.col(findings), F.col("text")
         redacted = F.when(spans.isNull(), text).otherwise(_masked(text, spans, mask))
-        return joined.withColumn("text", redacted).drop(*found.columns)
+        return joined.withColumn("text", redacted).select(*columns_of(documents))
 
     def _scan_places(self, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
         texts = versions.select(
