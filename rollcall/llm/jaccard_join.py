@@ -12,8 +12,9 @@ all links needed to know the groups:
    of near copies with about as many comparisons as it has members.
 3. All remaining candidates whose sets are not yet connected are compared, in blocks.
 
-Only the last step can grow faster than the input: when many texts are so alike that they pass
-the filters, and yet not alike enough to be connected.
+Only the last step can grow faster than the input, when many texts consist of the same passages.
+There a pair is dropped inside the block join if its fragments' sizes differ too much for a link.
+That takes a few instructions, so only pairs that come near the threshold are ever shuffled.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.names import columns_of
 from rollcall.llm.columns import whole_text
-from rollcall.llm.shingles import profile_sets
+from rollcall.llm.shingles import PARITY_WORDS, profile_sets
 from rollcall.operators.graphs import connected_components, undirected
 from rollcall.operators.skew import HotKeys, lookup
 from rollcall.session import intermediates, materialize
@@ -73,7 +75,7 @@ def keep_one_of_each(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """The document with the least id of each of the ``groups``, once, with all its columns."""
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     kept = documents.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(*(kept[name] for name in documents.columns))
+    return kept.select(*columns_of(documents))
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,8 @@ class _SimilarityJoin:
         sets = self.profiles.withColumn("component", F.col("set_id"))
         sets = _merged(sets, self._links(tried).select("a", "b"), HotKeys())
 
-        rest = self._pairs_across_components(self._prefix_entries(sets), hot)
+        entries = self._prefix_entries(sets, "component", "unshared", "parities")
+        rest = self._pairs_across_components(entries, hot)
         rest = materialize(rest.join(tried, ["a", "b"], "left_anti"))
         if rest.isEmpty():
             return sets
@@ -103,17 +106,17 @@ class _SimilarityJoin:
         """Whether sets of these sizes and this overlap link, in whole numbers."""
         return (100 + self.percent) * overlap >= self.percent * (size_a + size_b)
 
-    def _prefix_entries(self, sets: DataFrame) -> DataFrame:
+    def _prefix_entries(self, sets: DataFrame, *carried: str) -> DataFrame:
         """One row per set and ``shingle`` of its prefix.
 
         If that is the rarest shingle which the set shares with another, their overlap is at most
         the set's ``room``. The smaller set of a link has so much room that it ``can_lead``.
         """
-        carried = [name for name in ("set_id", "size", "component") if name in sets.columns]
         entries = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
         room = F.col("size") - F.col("unshared") - F.col("place")
         can_lead = self._suffices(room, F.col("size"), F.col("size"))
-        return entries.select("shingle", *carried, room.alias("room"), can_lead.alias("can_lead"))
+        added = room.alias("room"), can_lead.alias("can_lead")
+        return entries.select("shingle", "set_id", "size", *carried, *added)
 
     def _candidates(self, met: DataFrame, *carried: str) -> DataFrame:
         """The distinct pairs of a ``leader`` and an ``other`` set that have the room to link."""
@@ -156,7 +159,7 @@ class _SimilarityJoin:
         contested = contested.where("components > 1 AND leaders_inside + leaders_outside > 0")
         held = materialize(lookup(entries, contested, "shingle", "inner", hot))
 
-        holder = F.struct("set_id", "size", "room", "component")
+        holder = F.struct("set_id", "size", "room", "component", "unshared", "parities")
         is_inside = F.col("component") == F.col("largest")
         leaders_on_side = F.expr("if(side, leaders_inside, leaders_outside)")
         blocks = F.ceil(leaders_on_side / _BLOCK_ROWS)
@@ -177,7 +180,18 @@ class _SimilarityJoin:
         )
         met = leaders.join(others, ["shingle", "side", "block"])
         apart = met.where("leader.component != other.component")
-        return self._candidates(apart, "size", "component")
+        alike = apart.where(self._fragments_agree(F.col("leader"), F.col("other")))
+        return self._candidates(alike, "size", "component")
+
+    def _fragments_agree(self, a: Column, b: Column) -> Column:
+        """Whether two sets can still link, given the shingles that only one of them can have.
+
+        Those are the unshared ones, and at least one in each fragment whose parities differ.
+        """
+        differing = (a.parities[n].bitwiseXOR(b.parities[n]) for n in range(PARITY_WORDS))
+        in_one_only = a.unshared + b.unshared + sum(map(F.bit_count, differing))
+        overlap = F.shiftright(a["size"] + b["size"] - in_one_only, 1)
+        return self._suffices(overlap, a["size"], b["size"])
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose partial overlaps, one per fragment, add up to a link."""

@@ -36,12 +36,14 @@ from rollcall.llm.parcels import (
 )
 from rollcall.session import materialize
 
+PARITY_WORDS = 16
+
 _HALF = np.uint64(32)
 _COUNTS = "bucket int, key array<int>, count array<int>, home int"
 _ANSWERS = "bucket int, key array<long>, count array<long>"
 _PROFILES = (
     "set_id long, digest binary, size long, unshared long,"
-    " prefix array<long>, segments array<array<long>>"
+    " prefix array<long>, segments array<array<long>>, parities array<long>"
 )
 
 
@@ -71,7 +73,8 @@ def profile_sets(
     ``size`` counts its shingles, of which no other text has the ``unshared`` ones. If it is
     ``percent`` similar to another text, then the two share a shingle of their ``prefix``, which
     follows the unshared shingles in the order of rarity. ``segments`` holds its shared shingles
-    by fragment of the hash order. Both are empty if too much of the text is unshared.
+    by fragment of the hash order. ``parities`` has a bit for each of 1,024 finer fragments, set if
+    it holds an odd number of them. All three are empty if too much of the text is unshared.
     """
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     job = _Job(width, percent, fragments, bucket_count(texts, total, bucket_bytes))
@@ -124,6 +127,10 @@ class _Job:
         slot = owner * self.fragments + fragment
         slots = np.bincount(slot, minlength=len(sizes) * self.fragments)
         segments = lists(hashes.view(np.int64), bounds_of(slots))
+        parities = np.zeros((len(sizes), PARITY_WORDS), np.uint64)
+        word, bit = np.divmod((hashes >> _HALF) * np.uint64(64 * PARITY_WORDS) >> _HALF, 64)
+        np.bitwise_xor.at(parities, (owner, word), np.uint64(1) << bit)
+        parities = parities[prefix_lengths > 0].view(np.int64).ravel()
         return pa.table(
             {
                 "set_id": home["set_id"],
@@ -132,6 +139,7 @@ class _Job:
                 "unshared": unshared,
                 "prefix": lists(prefixes.view(np.int64), bounds_of(prefix_lengths)),
                 "segments": lists(segments, np.arange(len(sizes) + 1) * self.fragments),
+                "parities": lists(parities, bounds_of((prefix_lengths > 0) * PARITY_WORDS)),
             }
         )
 

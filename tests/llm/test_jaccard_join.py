@@ -4,7 +4,7 @@ import string
 
 import pytest
 
-from rollcall.llm.jaccard_join import keep_one_of_each, near_duplicate_groups
+from rollcall.llm.jaccard_join import _SimilarityJoin, keep_one_of_each, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, WORD, edited, frame, prose, with_clashes
 from tests.support import bag
 
@@ -72,5 +72,24 @@ def test_exactly_eighty_percent_links_and_one_of_each_group_stays(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [3, 7, 8, 9, 10]
 
 
+def test_texts_of_shared_paragraphs_are_seldom_compared_and_lose_no_link(spark, monkeypatch):
+    chance, paragraphs = random.Random(0), [prose(n, 40) for n in range(40)]
+    texts = [" ".join(chance.sample(paragraphs, 5)) for _ in range(1_000)]
+    long = prose(50, 150_000)
+    texts += [edited(texts[0], [7, 90], "x"), long, edited(long, range(0, 150_000, 60), "y")]
+    compared, links = [], _SimilarityJoin._links
+
+    def counting(join, pairs):
+        compared.append(pairs.count())
+        return links(join, pairs)
+
+    monkeypatch.setattr(_SimilarityJoin, "_links", counting)
+    rows = list(enumerate(texts))
+    groups = sorted(near_duplicate_groups(frame(spark, rows)).collect())
+    assert bag(groups[:-2]) == bag(brute_force(rows[:-2]))
+    assert groups[-1].component_id == groups[-2].doc_id
+    assert sum(compared) < 10 * len(texts) and sum(compared[1:]) < 100
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(frame(spark, [])).collect() == []
