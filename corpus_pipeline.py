@@ -2,25 +2,29 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 tables. Its result is written as Parquet to the cluster's shared folder and read back, so a lost
-executor costs a task and never an earlier stage. All but the last return the input's columns.
+executor costs a task and never an earlier stage. All but the last return the input's columns,
+whatever further ones there are and however they are named. Every stage reads long texts whole,
+and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm import bpe, jaccard_join, mixing, queries
 from rollcall.llm.secret_scan import SecretLedger
-from rollcall.session import intermediates, materialize
+from rollcall.session import intermediates, materialize_alone
 from rollcall.sources.store import Store
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what a classifier, trained on the labelled documents, scores 0.7 or more.
 
-    Null and empty texts are scored like any other. If no document has a label, nothing was
-    learned and nothing is dropped.
+    Null and empty texts are scored like any other, and repeated rows share their fate. If no
+    document has a label, nothing was learned and nothing is dropped. Other columns pass through.
     """
     classifier = queries.fit_quality(spark, docs, sf_dir)
     return classifier.keep_good(docs) if classifier.is_trained else docs
@@ -30,13 +34,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the least id of each group of exact and near copies.
 
     Texts without words are in no group and stay. Of repeated rows one stays, and rows without
-    an id go.
+    an id go. Other columns pass through.
     """
     return jaccard_join.keep_one_of_each(docs, jaccard_join.near_duplicate_groups(docs))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and keep every row. ``n_chars`` follows the text, and null stays null."""
+    """Mask every secret and keep every row, repeated ones too.
+
+    ``n_chars`` follows the text, and null stays null. Other columns pass through.
+    """
     redacted = SecretLedger(spark).redact(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -46,7 +53,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document not at all, once or twice, so that the sources meet their weights.
 
-    A null source is a source of its own. Texts without words add nothing to a mix and go.
+    A null source is a source of its own. Texts without words add nothing to a mix and go, as do
+    rows without an id. Repeated rows are each taken up to twice. Other columns pass through.
     """
     pool = mixing.Pool.of(docs, F.array("source"))
     return mixing.repeat(docs, pool.select(queries.mix_targets(pool), queries.MAX_EPOCHS))
@@ -56,6 +64,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Each row's ``doc_id`` and token ``ids``, with their count and the digests of a round trip.
 
     A null or empty text has no tokens, and a document that the mix repeats has a row each time.
+    Other columns are not read.
     """
     decoded = bpe.round_trip(docs, bpe.Vocabulary.load())
     return decoded.select("doc_id", "ids", *queries.token_digests(decoded))
@@ -75,5 +84,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = Store(spark, sf_dir).read("documents")
     with intermediates(spark):
         for number, (_, stage) in enumerate(STAGES, 1):
-            docs = materialize(stage(spark, docs, sf_dir), lasting=number == len(STAGES))
+            result = partial(stage, spark, docs, sf_dir)
+            docs = materialize_alone(spark, result, lasting=number == len(STAGES))
     return docs
