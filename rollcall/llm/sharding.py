@@ -20,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.names import unused_name
 from rollcall.llm.columns import whole_text
 from rollcall.llm.sampling import with_total_before
 from rollcall.session import materialize
@@ -138,14 +139,14 @@ def _measures() -> dict[str, Column]:
     }
 
 
-def _shard(boundaries: Sequence[int]) -> Column:
+def _shard(boundaries: Sequence[int], key: str = "group_key") -> Column:
     """The number of boundaries below the key, found by halving."""
 
     def among(first: int, last: int) -> Column:
         if first == last:
             return F.lit(first)
         middle = (first + last) // 2
-        is_low = F.col("group_key") <= boundaries[middle]
+        is_low = F.col(key) <= boundaries[middle]
         return F.when(is_low, among(first, middle)).otherwise(among(middle + 1, last))
 
     return among(0, len(boundaries))
@@ -172,7 +173,7 @@ def write_shards(documents: DataFrame, shards: int, path: str) -> None:
     """Write the documents to a new folder as Parquet, with one ``shard=N`` subfolder per shard."""
     measures = _measures()
     sized = materialize(documents.select(*(c.alias(name) for name, c in measures.items())))
-    shard = _shard(minimax_boundaries(sized, shards))
-    keyed = documents.withColumn("group_key", measures["group_key"])
-    placed = keyed.withColumn("shard", shard).drop("group_key")
+    key = unused_name(documents, "group_key")
+    keyed = documents.withColumn(key, measures["group_key"])
+    placed = keyed.withColumn("shard", _shard(minimax_boundaries(sized, shards), key)).drop(key)
     placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)

@@ -8,8 +8,8 @@ import pytest
 
 import corpus_pipeline
 from rollcall.llm import bpe, queries
-from rollcall.session import materialize
-from tests.llm.corpus import ODD_TEXTS, edited, junk, prose, with_clashes, write_tables
+from rollcall.session import materialize, small_frame
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, edited, junk, prose, with_clashes, write_tables
 from tests.support import assert_matches_sql, in_background
 
 SECRET = "0123456789abcdef" * 2
@@ -112,5 +112,53 @@ def test_each_stage_takes_effect(spark, folder, texts):
         assert b"".join(tokens[token] for token in row.ids).decode() == mixed[row.doc_id]
 
 
-def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
+@pytest.fixture(scope="module")
+def odd_rows():
+    long = f"{prose(7, 170_000)} {SECRET}"
+    rows = [(n, junk(n) if n % 4 == 0 else prose(n, 100), "aa", "a", 1) for n in range(40)]
+    rows += [(n, text, None, None, None) for n, text in enumerate([None, "", " \n", long], 300)]
+    return [*rows, rows[1], (None, prose(400), None, "a", None)]
+
+
+@pytest.fixture(scope="module")
+def stages_alone(spark, folder, odd_rows, request):
+    helpers = "place _place blob_id _blob_id findings _findings COPIES _copies".split()
+    docs = with_clashes(small_frame(spark, odd_rows, DOCUMENTS), ["meta.url", "ids", *helpers])
+
+    def apply(job):
+        result = dict(corpus_pipeline.STAGES)[job](spark, docs, folder)
+        rows = result.collect()
+        if job != "bpe_encoding":
+            assert result.dtypes == docs.dtypes
+            assert {value for row in rows for value in row[5:]} == {"clash"}
+        return rows
+
+    yield from in_background(spark, apply, request)
+
+
+@pytest.mark.parametrize("job", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_on_odd_rows_and_columns(stages_alone, odd_rows, job):
+    rows = stages_alone[job].result()
+    given, times = (Counter(row[0] for row in each) for each in (odd_rows, rows))
+    texts, by_id = {row[0]: row[1] for row in odd_rows}, {row.doc_id: row for row in rows}
+    if job == "quality_classifier":
+        assert (times[0], times[1], times[303], times[None]) == (0, 2, 1, 1)
+        assert times[300] == times[301] == times[302]
+    elif job == "near_duplicates":
+        assert times == Counter(given.keys() - {None})
+    elif job == "secret_scan":
+        masked = texts[303].replace(SECRET, "[SECRET]")
+        assert times == given and (by_id[303].text, by_id[303].n_chars) == (masked, len(masked))
+        assert [(by_id[n].text, by_id[n].n_chars) for n in (300, 301)] == [(None, None), ("", 0)]
+    elif job == "source_mix":
+        assert not times.keys() & {None, 300, 301, 302} and times[303] >= 1
+        assert all(times[n] <= 2 * given[n] for n in given)
+    else:
+        assert times == given and by_id[300].ids == by_id[301].ids == []
+        assert all(row.decoded_sha256 == sha256(texts[row.doc_id] or "") for row in rows)
+
+
+def test_the_pipeline_runs_on_empty_tables_and_leaves_one_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rollcall.session.shared_folder", lambda _: str(tmp_path / "shared"))
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
+    assert len(list((tmp_path / "shared").iterdir())) == 1

@@ -1,9 +1,10 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from rollcall.llm.arrays import as_bytes
+from rollcall.llm.arrays import as_bytes, hash_windows, scramble
 from rollcall.llm.quality_classifier import QualityClassifier, Subwords
 from rollcall.llm.sampling import labelled_sample
 from rollcall.session import small_frame
@@ -69,3 +70,26 @@ def test_without_labels_every_text_is_even(spark):
     untrained = QualityClassifier.fit(frame(spark, []), small_frame(spark, [], LABELS))
     assert not untrained.is_trained
     assert documents.select(untrained.score(F.col("text"))).first()[0] == 0.5
+
+
+def test_scores_equal_a_plain_loop_over_hashed_subwords(spark, classifier):
+    def row_of(*numbers):
+        hashes = np.array(numbers, np.uint64)
+        hashes = hashes if len(numbers) == 1 else hash_windows(hashes, len(numbers))
+        return int(scramble(hashes)[0]) % (len(classifier.embeddings) - 2) + 2
+
+    def plain_score(text):
+        rows, previous = [0], 0
+        for word in (text or "").encode().split():
+            own, codes = xxhash.xxh3_64_intdigest(word), [*map(ord, f" {word.decode()} ")]
+            rows += [row_of(own), 1 if own == previous else row_of(previous, own)]
+            for n in (2, 3, 4):
+                rows += (row_of(*codes[at : at + n]) for at in range(len(codes) - n + 1))
+            previous = own
+        weights = np.exp(classifier.embeddings[rows].mean(axis=0, dtype=float) @ classifier.output)
+        return weights[1] / weights.sum()
+
+    texts = [*ODD_TEXTS[:7], prose(900), junk(901), junk(902), "ka ka"]
+    scored = frame(spark, enumerate(texts)).select("doc_id", classifier.score(F.col("text")))
+    expected = dict(enumerate(map(plain_score, texts)))
+    assert dict(scored.collect()) == pytest.approx(expected, abs=1e-5)

@@ -3,7 +3,7 @@ from collections import Counter
 
 import numpy as np
 
-from rollcall.llm.quality_rules import COUNTS, Condition, DecisionList, cover, with_counts
+from rollcall.llm.quality_rules import COUNTS, Condition, DecisionList, _grow, cover, with_counts
 from rollcall.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, WORD, frame, junk, prose, with_clashes
 from tests.support import bag, plan_of
@@ -75,3 +75,21 @@ def test_an_empty_table_teaches_no_rule(spark):
     learned = DecisionList.fit(frame(spark, []), small_frame(spark, [], LABELS))
     assert learned.rules == ()
     assert learned.apply(frame(spark, [])).collect() == []
+
+
+def test_each_grown_condition_has_the_most_gain_of_all_cuts():
+    draw = np.random.default_rng(0)
+    table = {name: draw.integers(0, 12, 200).astype(float) for name in "abc"}
+    is_bad = (table["a"] > 7) & (table["b"] < 5) | (draw.random(200) < 0.1)
+
+    def gain(before, after):
+        bad = is_bad[after].sum()
+        return bad and bad * (np.log2(is_bad[after].mean()) - np.log2(is_bad[before].mean()))
+
+    covered, rule = np.full(200, True), _grow(table, is_bad, np.arange(200))
+    cuts = [side for v in table.values() for cut in range(12) for side in (v > cut, v <= cut)]
+    for condition in rule:
+        narrowed = covered & condition.holds(table[condition.statistic])
+        assert np.isclose(gain(covered, narrowed), max(gain(covered, covered & c) for c in cuts))
+        covered = narrowed
+    assert len(rule) > 1 and is_bad[covered].all()

@@ -52,9 +52,9 @@ def test_shards_are_optimal_contiguous_and_gapless(spark, monkeypatch, copies):
 
 def test_written_shards_follow_the_assignment(spark, tmp_path):
     documents = frame(spark, [(n, prose(n % 30)) for n in range(40)])
-    write_shards(documents, 3, f"{tmp_path}/shards")
-    written = spark.read.parquet(f"{tmp_path}/shards").select("doc_id", "shard")
-    assert bag(written) == bag(assign_shards(documents, 3).select("doc_id", "shard"))
+    write_shards(with_clashes(documents, ["group_key", "a.b"]), 3, f"{tmp_path}/shards")
+    written = spark.read.parquet(f"{tmp_path}/shards").select("doc_id", "shard", "group_key")
+    assert bag(written) == bag(assign_shards(documents, 3).selectExpr("doc_id", "shard", "'clash'"))
 
 
 def test_no_documents_and_fewer_groups_than_shards(spark):

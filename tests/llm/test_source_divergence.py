@@ -24,8 +24,10 @@ def plain_audit(rows, min_documents, top_terms=50):
         for term in terms:
             holders[group[0], term].add((group, doc_id))
 
+    common = [key for key, held in holders.items() if len(held) >= min_documents]
+
     def shares(lang, counted):
-        kept = [t for (own, t), held in holders.items() if own == lang and len(held) >= min_documents]
+        kept = [term for own, term in common if own == lang]
         whole = sum(counted[term] + 5 for term in kept)
         return {term: 1 + 10**9 * (counted[term] + 5) // whole for term in kept}
 

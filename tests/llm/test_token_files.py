@@ -19,7 +19,7 @@ from tests.support import bag, plan_of
 END = 2
 PARTS = [
     *"Word word WORD it's 'S ' s re ... ,. !? ; : 12 3.5 é É ß İ ΑΣ J 中文 😀 < | > _".split(),
-    *["̌", "́", "̸", " ", " ", "\x1c", "\x85", "\x00", ";"],
+    *"\u030c\u0301\u0338\xa0\u2003\x1c\x85\x00\u037e",
     *["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", " ", " ", " ", "\n", "\x0b", ".", ","],
 ]
 
@@ -133,7 +133,7 @@ def test_a_range_is_read_from_its_own_blocks(files):
     assert sorted(found) == [(row.start, row.ids) for row in rows[150:161]]
 
 
-def test_a_flipped_bit_fails_the_checksum_and_files_are_not_written_over(spark, tokenizer, tmp_path):
+def test_files_are_not_written_over_and_a_flipped_bit_is_noticed(spark, tokenizer, tmp_path):
     files, documents = TokenFiles(spark, str(tmp_path / "set")), frame(spark, [(1, prose(1, 500))])
     files.write(documents, tokenizer, END)
     with pytest.raises(AnalysisException, match="already exists"):
