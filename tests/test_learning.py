@@ -328,6 +328,7 @@ def test_links_are_found_in_large_groups_and_between_other_sittings(spark, tmp_p
     schema = "membership_id string, network_id string, acted_at timestamp_ntz"
     small_frame(spark, actions, schema).write.parquet(f"{data_dir}/member_actions.parquet")
     expected = [("a", "a", "a"), ("b", "a", "a"), *((m, "g00", "g00") for m in group)]
+    expected += [(f"v{n}",) * 3 for n in range(600)]
     assert bag(JOBS["resolve_member_identity"](spark, data_dir)) == bag(expected)
 
 
