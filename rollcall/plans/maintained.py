@@ -30,6 +30,7 @@ from rollcall.plans.rollup import (
     sum_over_members,
 )
 from rollcall.sources.captured import Position
+from rollcall.sources.keyed import KeyProbe
 from rollcall.sources.store import Store
 from rollcall.sources.table import by_date, grain_for
 
@@ -49,7 +50,7 @@ class MaintainedRollup:
     def __init__(self, warehouse: Store, grain: str | None = None):
         self._grain = grain
         self.rollup = RollupTable(warehouse, grain or grain_for(0))
-        self.per_member = warehouse.table(STATE, self.rollup.layout)
+        self.per_member = warehouse.table(STATE, self.rollup.layout, key="event_id")
 
     @property
     def position(self) -> Position | None:
@@ -88,7 +89,7 @@ class MaintainedRollup:
     def add(self, differences: DataFrame, position: Position) -> None:
         """Apply the changes in ``count_per_member`` that lead to the next position.
 
-        Only the groups that they change are recomputed, from the partitions of their dates.
+        Only the groups that they change are recomputed, from their events' pages of the state.
         """
         previous = self.position
         if not previous or previous.next() != position:
@@ -102,8 +103,8 @@ class MaintainedRollup:
         if not self._is_half_done:
             state.publish(draft, notes=self._begin(position, previous))
         groups = state.preview(draft, dropping=state.partitions).select(*KEYS).distinct()
-        fresh = _rollup_of(among(state.read(draft.folders), groups))
-        self.rollup.replace_groups(groups, fresh, self._tie())
+        counts = KeyProbe(groups, "event_id", with_null=True).narrow(state.read(draft.folders))
+        self.rollup.replace_groups(groups, _rollup_of(among(counts, groups)), self._tie())
         state.gather_scattered()
         self._outgrow_months()
 

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.names import quoted
 from rollcall.operators.sketches import KeyFilter
 from rollcall.operators.skew import input_bytes, lookup
 from rollcall.session import materialize, setting
@@ -50,22 +51,24 @@ def index_options(key: str) -> dict[str, str]:
 
 
 class KeyProbe:
-    """The distinct non-null keys of a batch, to be looked up in tables that are in key order."""
+    """The keys of a batch, to be looked up in tables in key order. Null is one only on request."""
 
-    def __init__(self, batch: DataFrame, key: str):
+    def __init__(self, batch: DataFrame, key: str, with_null: bool = False):
         self.key = key
-        self._keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
+        self._keys = batch.select(key).where(F.col(key).isNotNull() | with_null).distinct()
 
     def rows_in(self, table: DataFrame) -> DataFrame:
-        """The table's rows that have one of the keys."""
-        found = table
-        if input_bytes(table) >= SMALL_TABLE_BYTES:
-            if self._pushed is not None:
-                with setting(table.sparkSession, _LONGEST_EXACT_LIST, str(_KEYS_PER_LIST)):
-                    return materialize(table.where(self._pushed).hint("rebalance"))
-            if self._filter.can_broadcast:
-                found = materialize(self._filter.passing(table))
-        return lookup(found, self._keys, self.key, "left_semi").select(*table.columns)
+        """The table's rows that have one of the non-null keys."""
+        return lookup(self.narrow(table), self._keys, self.key, "left_semi").select(*table.columns)
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """A part of the table, found without a shuffle, that holds all rows with the keys."""
+        if input_bytes(table) < SMALL_TABLE_BYTES:
+            return table
+        if self._pushed is not None:
+            with setting(table.sparkSession, _LONGEST_EXACT_LIST, str(_KEYS_PER_LIST)):
+                return materialize(table.where(self._pushed).hint("rebalance"))
+        return materialize(self._filter.passing(table)) if self._filter.can_broadcast else table
 
     @cached_property
     def _pushed(self) -> Column | None:
@@ -75,10 +78,12 @@ class KeyProbe:
             return None
         # SQL text costs one call to the JVM instead of one per key, and hex needs no escaping.
         ((_, key_type),) = self._keys.dtypes
-        values = [f"CAST(string(X'{digits}') AS {key_type})" for (digits,) in spelled]
+        known = [digits for (digits,) in spelled if digits is not None]
+        values = [f"CAST(string(X'{digits}') AS {key_type})" for digits in known]
         lists = (values[n : n + _KEYS_PER_LIST] for n in range(0, len(values), _KEYS_PER_LIST))
-        conditions = (f"`{self.key}` IN ({', '.join(each)})" for each in lists)
-        return F.expr(" OR ".join(conditions) or "false")
+        tests = [f"IN ({', '.join(each)})" for each in lists]
+        tests += ["IS NULL"] * (len(spelled) - len(known))
+        return F.expr(" OR ".join(f"{quoted(self.key)} {test}" for test in tests) or "false")
 
     @cached_property
     def _filter(self) -> KeyFilter:

@@ -209,6 +209,7 @@ class Table:
             # Rebalancing gathers each partition into few files, but splits an oversized one.
             rows = rows.withColumn(_PARTITION, _partition_name(layout))
             rows = rows.hint("rebalance", _PARTITION)
+            rows = rows.sortWithinPartitions(_PARTITION, self._key) if self._key else rows
         elif self._key:
             rows = in_key_order(rows, self._key)
         observation = Observation()

@@ -6,20 +6,34 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from rollcall.catalog import JOBS
 from rollcall.plans.warehouse import Warehouse
 from rollcall.session import small_frame
 from rollcall.sources.captured import Replica
 from rollcall.sources.keyed import KeyProbe
 from rollcall.sources.layered import BASE
 from rollcall.sources.store import Store
-from tests.support import bag, exactly, measured, sql_of, stopped_before_commit
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    in_background,
+    measured,
+    sql_of,
+    stopped_before_commit,
+)
 
 STATE_ROWS = 400_000
+JOBS_WITH_KEYED_STATE = [
+    "rsvp_rollup_from_changes",
+    "stream_live_event_tally",
+    "stream_event_history_scd2",
+]
 
 
-@pytest.fixture(autouse=True)
-def no_table_is_small(monkeypatch):
-    monkeypatch.setattr("rollcall.sources.keyed.SMALL_TABLE_BYTES", 0)
+@pytest.fixture(autouse=True, scope="module")
+def no_table_is_small():
+    with mock.patch("rollcall.sources.keyed.SMALL_TABLE_BYTES", 0):
+        yield
 
 
 @pytest.fixture
@@ -86,4 +100,17 @@ def test_team_figures_follow_from_the_moves_alone_and_equal_a_recount(spark, mes
     # A merge by another job leaves no moves behind, so the next run has to count afresh.
     warehouse.replicas["event_changes"].merge(warehouse.source.read("event_changes"))
     warehouse.run()
-    assert bag(warehouse.figures.read()) == bag(exactly(messy_data, sql_of("cdc_warehouse_runs")))
+    assert_matches_sql(warehouse.figures.read(), messy_data, sql_of("cdc_warehouse_runs"))
+
+
+@pytest.fixture(scope="module")
+def probing_runs(spark, messy_data, request):
+    def compare(job):
+        assert_matches_sql(JOBS[job](spark, messy_data), messy_data, sql_of(job))
+
+    yield from in_background(spark, compare, request)
+
+
+@pytest.mark.parametrize("job", JOBS_WITH_KEYED_STATE)
+def test_jobs_give_the_same_rows_when_their_state_is_probed(probing_runs, job):
+    probing_runs[job].result()
