@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rollcall.llm.arrays import distinct
 from rollcall.llm.parcels import streamed_per_group
 from rollcall.llm.term_counts import TermCounts, language_of_group
-from rollcall.operators.skew import lookup
+from rollcall.operators.skew import lookup, shuffle_partitions
 from rollcall.session import materialize
 
 SCALE = 10**9
@@ -70,13 +70,15 @@ def _with_totals(terms: TermCounts, tile_cells: int) -> DataFrame:
     languages = counts.groupBy("language").agg(
         F.sum("count").alias("language_total"), F.count_distinct("term").alias("vocabulary")
     )
-    cells = F.col("vocabulary") * F.count("*").over(Window.partitionBy("language"))
+    vocabulary, sources = F.col("vocabulary"), F.count("*").over(Window.partitionBy("language"))
+    # Enough tiles to occupy the cluster, as long as each still has more cells than pairs.
+    parallel = F.least(F.lit(shuffle_partitions(counts)), vocabulary / sources)
     return (
         terms.groups.withColumn("language", language_of_group())
         .join(totals, "group", "left")
         .join(languages, "language", "left")
         .fillna(0, ["total", "language_total", "vocabulary"])
-        .withColumn("tiles", F.floor(cells / tile_cells) + 1)
+        .withColumn("tiles", F.floor(F.greatest(vocabulary * sources / tile_cells, parallel)) + 1)
     )
 
 
