@@ -125,8 +125,8 @@ def store_differences(
     report = ComparisonReport({name: draft.totals[str(n)] for n, name in enumerate(names)})
     table.publish(draft, notes={"results": report.results})
     for name, count in report.results.items():
-        level, verdict = (logging.WARNING, "failed") if count else (logging.INFO, "passed")
-        log.log(level, "The comparison %s %s with %d differences", name, verdict, count)
+        level, outcome = (logging.WARNING, "failed") if count else (logging.INFO, "passed")
+        log.log(level, "The comparison %s %s with %d differences", name, outcome, count)
     return report
 
 

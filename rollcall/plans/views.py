@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from rollcall.functions.names import quoted, text_literal
@@ -76,9 +78,11 @@ class StagingViews:
         return query
 
     def _properties(self, model: Model) -> dict[str, str]:
-        if not self.spark.catalog.tableExists(self.name_of(model)):
-            return {}
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(model)}").collect())
+        # Another job may be replacing a view of this name just now.
+        with suppress(AnalysisException):
+            if self.spark.catalog.tableExists(self.name_of(model)):
+                return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(model)}").collect())
+        return {}
 
 
 def qualified(spark: SparkSession, path: str) -> str:
