@@ -22,6 +22,7 @@ from rollcall.plans.staging import RSVPS, Staged
 from rollcall.plans.upkeep import CHANGES, RollupUpkeep
 from rollcall.plans.warehouse import Warehouse
 from rollcall.session import build_session
+from rollcall.sources.csv_files import MAX_RECORD_BYTES
 from rollcall.sources.database import URL_VARIABLE, Database
 from rollcall.sources.store import Store
 from rollcall.streaming.job import Pace, arriving
@@ -58,7 +59,7 @@ def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace one table per CSV file of a folder."""
     quarantine = Store(spark, args.quarantine) if args.quarantine else None
     target = _tables(spark, args.target)
-    options = args.load_id, args.infer_types, args.multi_line
+    options = args.load_id, args.infer_types, args.multi_line, args.max_record_bytes
     ingest.upload_folder(args.folder, target, quarantine, *options)
 
 
@@ -188,6 +189,12 @@ def _parser() -> argparse.ArgumentParser:
     upload.add_argument("--quarantine", help="folder for rejected lines; by default the target")
     upload.add_argument("--infer-types", action="store_true", help="load numbers as numbers")
     upload.add_argument("--multi-line", action="store_true", help="let quoted fields span lines")
+    upload.add_argument(
+        "--max-record-bytes",
+        type=int,
+        default=MAX_RECORD_BYTES,
+        help="quarantine a record that spans lines and is longer than this",
+    )
     replicate = command(_replicate, source=either, target="the folder for the copies")
     replicate.add_argument("--include", default="%", help="a LIKE pattern for table names")
     reload = command(_reload, source=either, target="the folder for the copies")

@@ -20,7 +20,7 @@ from rollcall.plans.rollup import MEASURES, RollupTable
 from rollcall.plans.staging import RSVPS
 from rollcall.plans.views import StagingViews, files_sql, qualified
 from rollcall.sources.files import literal_path
-from rollcall.sources.store import Store
+from rollcall.sources.store import PUBLISHED_VIEWS, Store
 
 PUBLISHED_ROLLUP = "rbt_event_rsvps"
 DEFAULT_SCHEMA = "analytics"
@@ -33,7 +33,7 @@ class Publication:
         self.spark = spark
         self.warehouse = Store(spark, target)
         self._export = self.warehouse.table(PUBLISHED_ROLLUP)
-        self._views_alone = self.warehouse.table("_published_views")
+        self._views_alone = self.warehouse.table(PUBLISHED_VIEWS)
 
     @property
     def export_folder(self) -> str:

@@ -22,7 +22,7 @@ from rollcall.plans.staging import MODELS, open_each
 from rollcall.plans.views import StagingViews
 from rollcall.session import small_frame
 from rollcall.sources.database import Database
-from rollcall.sources.store import Store
+from rollcall.sources.store import CHECK_RESULTS, Store
 
 STAGING_SCHEMA = "staging"
 
@@ -59,7 +59,7 @@ class ReloadedWarehouse:
 
     def __init__(self, warehouse: Store, schema: str = STAGING_SCHEMA):
         self.warehouse, self.schema = warehouse, schema
-        self.results = warehouse.table("_check_results")
+        self.results = warehouse.table(CHECK_RESULTS)
 
     def reload(self, source: Store | Database, load_id: str | None = None) -> Inspection:
         """Replace every table, which also repairs a damaged copy, and then ``test`` the views."""

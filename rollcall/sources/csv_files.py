@@ -14,15 +14,16 @@ from rollcall.functions.csv_text import field_value, fits, opens_field, split_fi
 from rollcall.operators.skew import lookup
 from rollcall.operators.timelines import Timelines
 from rollcall.session import materialize
-from rollcall.sources.files import Files, literal_path
+from rollcall.sources.files import Files
 from rollcall.sources.store import Store
+from rollcall.sources.text_lines import is_hidden, lines_after_first, placed_lines
 
 # The spellings of "no value" that typed reads and type inference accept.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 SUFFIX = ".csv"
+MAX_RECORD_BYTES = 128 * 2**20
 
-_ROWS_PER_PARTITION_ID = 2**33
 _LINES_PER_PIECE = 100
 _PIECE_COLUMNS = ("record_id", "piece_no")
 
@@ -36,7 +37,7 @@ def is_upload(file_name: str) -> bool:
 class CsvFile:
     """A header and the records after it: ``line_text``, and ``line_id`` where they have one.
 
-    Where records may span lines, ``is_cut_off`` marks the text of one whose quote never closes.
+    Where records may span lines, a ``fault`` marks one whose quote never closes or closes too late.
     That can be the rest of the file, so it comes in several rows. They share a ``record_id``, the
     number of its first line, and joined by line feeds in order of ``piece_no`` they are the record.
     """
@@ -54,7 +55,7 @@ class CsvFile:
     def split(self) -> DataFrame:
         """The loadable lines, with the ``fields`` from which ``value`` picks."""
         line = F.col("line_text")
-        loadable = self.lines.where((line != "") & fits(line, len(self.columns)) & ~self._cut_off)
+        loadable = self.lines.where((line != "") & self._is_sound)
         return loadable.withColumn("fields", split_fields(line))
 
     def value(self, column: str, missing: Sequence[str] = ()) -> Column:
@@ -77,8 +78,8 @@ class CsvFile:
     def rejected(self) -> DataFrame:
         """The lines that cannot be loaded, unchanged, with their file and the reason."""
         line = F.col("line_text")
-        reason = F.when(self._cut_off, "broken_quoting").otherwise(rejection_reason(line))
-        return self.lines.where(~fits(line, len(self.columns)) | self._cut_off).select(
+        reason = F.coalesce(self._fault, rejection_reason(line))
+        return self.lines.where(~self._is_sound).select(
             *(["line_id"] if "line_id" in self.lines.columns else []),
             F.lit(self.name).alias("file_name"),
             reason.alias("reason"),
@@ -87,8 +88,12 @@ class CsvFile:
         )
 
     @property
-    def _cut_off(self) -> Column:
-        return F.col("is_cut_off") if "is_cut_off" in self.lines.columns else F.lit(False)
+    def _fault(self) -> Column:
+        return F.col("fault") if "fault" in self.lines.columns else F.lit(None)
+
+    @property
+    def _is_sound(self) -> Column:
+        return fits(F.col("line_text"), len(self.columns)) & self._fault.isNull()
 
 
 def rejection_reason(line: Column) -> Column:
@@ -105,7 +110,11 @@ def upload_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def open_csv(
-    spark: SparkSession, path: str, multi_line: bool = False, numbered: bool = False
+    spark: SparkSession,
+    path: str,
+    multi_line: bool = False,
+    numbered: bool = False,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> CsvFile:
     """Open a CSV file for parallel reading.
 
@@ -116,13 +125,14 @@ def open_csv(
     not soundly closed spoils only its own record, which ends before the next line that has all
     the header's fields or opens a field itself. With ``numbered``, ``line_id`` counts the lines
     after the header from 1. Either option costs a shuffle of the file.
+
+    Two stray quotes can make one record of all lines between them. So a record of several lines
+    and more than ``max_record_bytes`` is never gathered, but rejected as ``record_too_long``.
     """
     files = Files(spark, path)
     pieces = [path]
     if files.is_folder(path):
-        pieces = [f"{path}/{name}" for name in files.names(path) if name[0] not in "._"]
-    elif path.rpartition("/")[2][0] in "._":
-        raise ValueError(f"Spark would skip {path} as a hidden file; rename it")
+        pieces = [f"{path}/{name}" for name in files.names(path) if not is_hidden(name)]
     if not pieces:
         raise ValueError(f"{path} is an empty folder")
 
@@ -130,51 +140,33 @@ def open_csv(
     if multi_line or numbered:
         lines = _ordered_lines(spark, path, pieces, "\n" if multi_line else None)
         width = len(next(csv.reader([header or ""])))
-        records = _joined_records(lines, width) if multi_line else lines.rows()
-        kept = [*["line_id"] * numbered, "line_text", *["is_cut_off", *_PIECE_COLUMNS] * multi_line]
+        records = _joined_records(lines, width, max_record_bytes) if multi_line else lines.rows()
+        kept = [*["line_id"] * numbered, "line_text", *["fault", *_PIECE_COLUMNS] * multi_line]
         return CsvFile(name, header, records.where(F.col("line_id") > 0).select(*kept))
-
-    # A file's first split is its largest, so it opens a partition, whose row numbers start at 0.
-    # Going by position keeps a later line that happens to equal the header.
-    is_header = (F.col("_metadata.file_block_start") == 0) & (
-        F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID == 0
-    )
-    first, *rest = map(literal_path, pieces)
-    marked = spark.read.text(first).select("value", is_header.alias("is_header"))
-    lines = marked.where(~F.col("is_header")).select("value")
-    if rest:
-        lines = lines.union(spark.read.text(rest))
-    return CsvFile(name, header, lines.toDF("line_text"))
+    return CsvFile(name, header, lines_after_first(spark, pieces))
 
 
 def _ordered_lines(
     spark: SparkSession, path: str, pieces: Sequence[str], separator: str | None
 ) -> Timelines:
     """All lines in the order of the file, with ``line_id`` counting from 0."""
-    text = spark.read.text([literal_path(piece) for piece in pieces], lineSep=separator)
     # Row numbers depend on how a read is split, so they are stored before anything relies on them.
-    placed = text.select(
-        F.lit(path).alias("file"),
-        F.col("_metadata.file_name").alias("piece"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line_text"),
-    )
+    placed = placed_lines(spark, pieces, separator).withColumn("file", F.lit(path))
     lines = Timelines.of(materialize(placed), "file", ["piece", "split", "row"])
     return lines.total_before("line_id", F.lit(1))
 
 
-def _joined_records(lines: Timelines, width: int) -> DataFrame:
+def _joined_records(lines: Timelines, width: int, max_bytes: int) -> DataFrame:
     """Join the lines of each record, as a reader would that starts afresh after a broken one.
 
     A sound record of several lines runs from one that opens a field to the next that could not lie
     inside that field, if that one closes it. A line that closes one record cannot open another, so
-    of a chain of such spans every second one counts. The lines of a record that is cut off are
-    joined a few at a time, so that no task gathers the rest of a file.
+    of a chain of such spans every second one counts. The lines of a record that is cut off or too
+    long are joined a few at a time, so that no task gathers the rest of a file.
     """
     line_id, text = F.col("line_id"), F.regexp_replace("line_text", r"\r\z", "")
     continued = F.concat(F.lit('"'), text)
-    marked = lines.with_columns(
+    marked = lines.total_before("offset", F.octet_length("line_text") + 1).with_columns(
         {
             "opens": opens_field(text),
             "closes": fits(continued),
@@ -183,20 +175,22 @@ def _joined_records(lines: Timelines, width: int) -> DataFrame:
         }
     )
     # An edge is a line that cannot lie within a quoted field. The last one decides what follows.
-    edge = F.when(F.col("is_edge"), F.struct("line_id", "opens"))
+    edge = F.when(F.col("is_edge"), F.struct("line_id", "offset", "opens"))
     marked = marked.previous("edge", edge).previous("full", F.when(F.col("is_full"), line_id))
     marked = marked.stored()
     is_span = F.coalesce(F.col("edge.opens") & F.col("closes"), F.lit(False))
     edges = marked.where(F.col("is_edge")).total_before("place", F.lit(1))
     edges = edges.previous("chain", F.when(~is_span, F.col("place")))
     ends_record = is_span & ((F.col("place") - F.col("chain")) % 2 == 1)
-    edges = edges.with_columns({"ends_record": ends_record})
-    edges = edges.following("starts_record", F.col("ends_record")).rows()
-    starts_record = F.coalesce("starts_record", F.lit(False))
+    size = F.col("offset") + F.octet_length(text) - F.col("edge.offset")
+    edges = edges.with_columns({"ends_record": ends_record, "size": F.when(ends_record, size)})
+    edges = edges.following("next", F.struct("ends_record", "size")).rows()
+    starts_record = F.coalesce("next.ends_record", F.lit(False))
     roles = edges.select(
         line_id.alias("edge_id"),
         F.when(F.col("ends_record"), F.col("edge.line_id")).alias("closed"),
         starts_record.alias("starts_record"),
+        F.coalesce("size", "next.size").alias("record_bytes"),
         (F.col("opens") & ~F.col("ends_record") & ~starts_record).alias("stays_open"),
     )
 
@@ -205,18 +199,23 @@ def _joined_records(lines: Timelines, width: int) -> DataFrame:
     edge_id = F.col("edge_id")
     goes_on = ~F.col("is_full") & (F.coalesce("full", F.lit(-1)) < edge_id)
     is_cut_off = F.coalesce(F.col("stays_open") & goes_on, F.lit(False))
+    is_last = F.col("is_edge") & F.col("closed").isNotNull()
     record = (
-        F.when(F.col("is_edge") & F.col("closed").isNotNull(), F.col("closed"))
+        F.when(is_last, F.col("closed"))
         .when(F.col("starts_record") | is_cut_off, edge_id)
         .otherwise(line_id)
     )
-    piece = F.when(is_cut_off, F.floor((line_id - edge_id) / _LINES_PER_PIECE)).otherwise(0) + 1
+    is_too_long = (is_last | F.col("starts_record")) & (F.col("record_bytes") > max_bytes)
+    fault = F.when(is_cut_off, "broken_quoting").when(is_too_long, "record_too_long")
+    is_piece = fault.isNotNull()
+    piece = F.when(is_piece, F.floor((line_id - record) / _LINES_PER_PIECE)).otherwise(0) + 1
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
     joined = F.array_join(in_order["line_text"], "\n")
-    # A piece keeps its carriage return, which may lie inside its record.
-    ended = F.when(F.bool_or(is_cut_off), joined).otherwise(F.regexp_replace(joined, r"\r\z", ""))
+    # A piece keeps a carriage return that may lie inside its record.
+    trimmed = F.regexp_replace(joined, r"\r\z", "")
+    ended = F.when(F.bool_and(is_piece & ~is_last), joined).otherwise(trimmed)
     records = rows.groupBy(record.alias("record_id"), piece.alias("piece_no"))
-    records = records.agg(ended.alias("line_text"), F.bool_or(is_cut_off).alias("is_cut_off"))
+    records = records.agg(ended.alias("line_text"), F.max(fault).alias("fault"))
     return records.withColumn("line_id", F.col("record_id"))
 
 

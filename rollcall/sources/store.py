@@ -13,9 +13,16 @@ from rollcall.sources.files import Files, literal_path
 from rollcall.sources.lake import RawLake
 from rollcall.sources.layered import LayeredTable
 from rollcall.sources.table import Table
+from rollcall.sources.text_lines import is_hidden
 
 Layered = TypeVar("Layered", bound=LayeredTable)
 
+# The tables in which jobs keep their own records beside the data.
+REJECTED_LINES = "_rejected_lines"
+CHECK_RESULTS = "_check_results"
+PUBLISHED_VIEWS = "_published_views"
+BOOKKEEPING = (REJECTED_LINES, CHECK_RESULTS, PUBLISHED_VIEWS)
+
 _PLAIN_SUFFIX = ".parquet"
 
 
@@ -36,12 +43,12 @@ class Store:
         self._schemas: dict[str, StructType] = {}
 
     def names(self) -> list[str]:
-        """The tables, without the bookkeeping ones whose names start with an underscore."""
+        """The tables, without those for ``BOOKKEEPING`` and without hidden Parquet files."""
         found = {
             name.removesuffix(_PLAIN_SUFFIX)
             for name in self._files.names(self.folder)
-            if name[0] not in "._" and (name.endswith(_PLAIN_SUFFIX) or self._is_stored(name))
-        }
+            if (name.endswith(_PLAIN_SUFFIX) and not is_hidden(name)) or self._is_stored(name)
+        }.difference(BOOKKEEPING)
         return sorted(found if self._only is None else found & set(self._only))
 
     def has(self, name: str) -> bool:

@@ -19,6 +19,7 @@ from rollcall.session import small_frame
 from rollcall.sources.csv_files import CsvFile, open_csv, whole_records
 from rollcall.sources.database import Database
 from rollcall.sources.store import Store
+from rollcall.sources.text_lines import placed_lines
 from tests import club
 from tests.support import bag, settings, stopped_before_commit
 
@@ -119,7 +120,36 @@ def test_no_files_means_no_work(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize(("table", "text"), [("headless", ""), ("_hidden", "n\n1\n")])
+def test_files_with_hidden_names_are_loaded_and_copied(spark, tmp_path):
+    files = {"_t.csv": 'n\n1\nn\n"open', ".u [1].csv": "n\n2\n", "_none.csv": "n"}
+    uploaded, raw = (Store(spark, str(tmp_path / name)) for name in ("uploaded", "raw"))
+    counts = {"_t": 2, ".u [1]": 1, "_none": 0}
+    assert upload_folder(write_files(tmp_path / "up 100%", files), uploaded) == counts
+    assert bag(uploaded.read(REJECTED_LINES)) == bag([("_t.csv", "broken_quoting", '"open')])
+    assert replicate(uploaded, raw) == counts
+    assert bag(raw.read("_t")) == bag([("1",), ("n",)])
+
+
+@pytest.mark.parametrize("separator", [None, "\n"])
+@pytest.mark.parametrize("split_bytes", [1, 7, 1000])
+def test_a_hidden_file_has_the_lines_that_spark_finds_wherever_it_is_split(
+    spark, tmp_path, monkeypatch, separator, split_bytes
+):
+    monkeypatch.setattr("rollcall.sources.text_lines._SPLIT_BYTES", split_bytes)
+    monkeypatch.setattr("rollcall.sources.text_lines._BATCH_BYTES", 4)
+
+    def lines_of(name):
+        (tmp_path / name).write_bytes("\ufeffa\r\nÅ😀\r\r\n\nb\rc\n".encode() + b"\xff\r\nend")
+        lines = placed_lines(spark, [str(tmp_path / name)], separator)
+        placed = lines.selectExpr("split", "row", "hex(line_text)").collect()
+        return [text for _, _, text in sorted(placed)]
+
+    assert lines_of("_t.csv") == lines_of("t.csv")
+
+
+@pytest.mark.parametrize(
+    ("table", "text"), [("headless", ""), (REJECTED_LINES, "n\n1\n"), ("..", "n\n1\n")]
+)
 def test_a_failed_file_fails_the_job_and_is_named(spark, tmp_path, table, text):
     folder = write_files(tmp_path / "upload", {f"{table}.csv": text})
     with pytest.raises(LoadError, match=f"the table {table}"):
@@ -237,3 +267,17 @@ def test_records_may_span_lines_and_splits(skewed_spark, tmp_path):
             ("notes.csv", "broken_quoting", '62,"open\nend', 245, 1),
         ]
     )
+
+
+def test_the_lines_between_two_stray_quotes_are_never_gathered(skewed_spark, tmp_path):
+    swallowed = "\r\n".join(['a,"stray', *(f"{n},plain" for n in range(248)), 'b,nail 5"'])
+    longest = 'c,"' + "x\n".ljust(len(swallowed) - 5, "y") + '"'
+    text = "\r\n".join(["id,note", swallowed, "after,it", longest, ""])
+    folder = write_files(tmp_path / "upload", {"_notes.csv": text})
+    store = Store(skewed_spark, str(tmp_path / "target"))
+    assert len(longest) == len(swallowed) - 1
+    upload_folder(folder, store, multi_line=True, max_record_bytes=len(longest))
+    assert bag(store.read("_notes")) == bag([("after", "it"), ("c", longest[3:-1])])
+    pieces = store.read(REJECTED_LINES)
+    assert bag(whole_records(pieces)) == bag([("_notes.csv", 1, "record_too_long", swallowed)])
+    assert sorted(row.line_text.count("\n") for row in pieces.collect()) == [49, 99, 99]
