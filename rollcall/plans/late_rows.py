@@ -2,12 +2,13 @@
 
 A lookback guesses how late a row can be, and pays for its whole window in every run. Here a run
 asks the source which dates got rows since the last run, by ``loaded_at``, and recomputes just
-those. Rows must only be added, and all rows of one load time must appear together.
+those. The latest load may still be under way, so its rows are counted again by the next run. Rows
+must only be added; ``changed_dates`` serves a source that is also edited.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from rollcall.sources.table import Table
 RUN_LOG = "rollup_refreshed_dates"
 MONTH_STARTS = tuple(datetime(2024, month, 1) for month in (10, 11, 12))
 
-_MARK = "loaded_until"
+_MARK, _ROWS_AT_MARK, _KEPT_BEFORE = "loaded_until", "rows_at_mark", "loaded_before"
 
 
 class DirtyDates:
@@ -53,27 +54,29 @@ class DirtyDates:
         return min(marks) if all(marks) else None
 
     def run(self, raw: DataFrame, even_if_idle: bool = False) -> bool:
-        """Refresh the dates of the rows loaded after the mark, and say whether that made a run."""
-        mark = self.mark
-        per_date = RSVPS.stage(_after(raw, mark), keep=["loaded_at"]).groupBy("responded_date")
+        """Refresh the dates of the rows that no run has seen, and say whether that made a run."""
+        mark, logged_mark = self.mark, _mark_of(self.run_log)
+        seen = self.run_log.notes.get(_ROWS_AT_MARK, {}) if mark and mark == logged_mark else {}
         # The calendar bounds this list, however many rows were loaded.
-        dirty = per_date.agg(F.count("*"), F.max("loaded_at")).collect()
+        found = _loads_per_date(_since(raw, mark)).collect()
+        dirty = {day: new for day, rows, _ in found if (new := rows - seen.get(str(day), 0)) > 0}
         if self.runs and not (dirty or even_if_idle):
             return False
 
-        latest = max((loaded for _, _, loaded in dirty if loaded), default=mark)
+        latest = max((loaded for _, _, (loaded, _) in found if loaded), default=mark)
+        if dirty:
+            seen = {str(day): rows for day, _, (loaded, rows) in found if loaded == latest}
         note = {_MARK: latest and latest.isoformat()}
         if not mark:
             if self._undated.exists:
-                self._undated.annotate({_MARK: None})
+                self._undated.annotate({_KEPT_BEFORE: None})
             self.rollup.rebuild(raw, note)
-        elif dates := [day for day, _, _ in dirty]:
-            rsvps = self._rsvps_of(loaded_by(raw, latest), dates, note)
-            self.rollup.refresh_dates(rsvps, dates, note)
-        entries = [(self.runs + 1, day, rows) for day, rows, _ in dirty]
+        elif dirty:
+            self.rollup.refresh_dates(self._rsvps_of(raw, dirty, latest), dirty, note)
+        entries = [(self.runs + 1, day, rows) for day, rows in dirty.items()]
         schema = "run_no int, responded_date date, rows_loaded bigint"
         logged = small_frame(raw.sparkSession, entries, schema).coalesce(1)
-        self.run_log.append(logged, {**note, "runs": self.runs + 1})
+        self.run_log.append(logged, {**note, _ROWS_AT_MARK: seen, "runs": self.runs + 1})
         return True
 
     def read(self) -> DataFrame:
@@ -85,28 +88,39 @@ class DirtyDates:
         joined = self.rollup.read().join(F.broadcast(last_runs), same_date, "left")
         return joined.drop("refreshed_date")
 
-    def _rsvps_of(self, raw: DataFrame, dates: Sequence[date | None], note: dict) -> DataFrame:
-        """All staged RSVPs of these dates.
+    def _rsvps_of(
+        self, raw: DataFrame, dates: Collection[date | None], latest: datetime
+    ) -> DataFrame:
+        """All staged RSVPs of these dates, up to the ``latest`` load.
 
-        No filter finds unreadable times without a whole scan, so the undated rows are kept aside,
-        under a mark of their own.
+        No filter finds unreadable times without a whole scan, so the undated rows of the earlier
+        loads are kept aside, under a mark of their own.
         """
+        raw = loaded_by(raw, latest)
         rsvps = staged_on(raw, [day for day in dates if day])
         if None not in dates:
             return rsvps
-        mark = _mark_of(self._undated)
+        mark = _mark_of(self._undated, _KEPT_BEFORE)
         store = self._undated.append if mark else self._undated.replace
-        store(RSVPS.stage(_after(raw, mark)).where(F.isnull("responded_date")), note)
-        return rsvps.union(self._undated.read())
+        finished = _since(raw, mark).where(F.col("loaded_at") < moment(latest))
+        store(staged_on(finished, [None]), {_KEPT_BEFORE: latest.isoformat()})
+        return rsvps.union(self._undated.read()).union(staged_on(_since(raw, latest), [None]))
 
 
-def _mark_of(table: Table) -> datetime | None:
-    saved = table.notes.get(_MARK)
+def _mark_of(table: Table, name: str = _MARK) -> datetime | None:
+    saved = table.notes.get(name)
     return saved and datetime.fromisoformat(saved)
 
 
-def _after(raw: DataFrame, mark: datetime | None) -> DataFrame:
-    return raw.where(F.col("loaded_at") > moment(mark)) if mark else raw
+def _since(raw: DataFrame, mark: datetime | None) -> DataFrame:
+    return raw.where(F.col("loaded_at") >= moment(mark)) if mark else raw
+
+
+def _loads_per_date(raw: DataFrame) -> DataFrame:
+    """Each date with its rows, and with the time and the rows of its latest load."""
+    loads = RSVPS.stage(raw, keep=["loaded_at"]).groupBy("responded_date", "loaded_at").count()
+    latest_load = F.max(F.struct("loaded_at", "count"))
+    return loads.groupBy("responded_date").agg(F.sum("count"), latest_load)
 
 
 def rsvp_rollup_late_rows(

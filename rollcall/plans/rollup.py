@@ -88,21 +88,23 @@ def staged_between(raw: DataFrame, first: date | None, last: date | None = None)
     return RSVPS.stage(raw).where(F.col("responded_date").between(day(first), day(last)))
 
 
-def staged_on(raw: DataFrame, dates: Collection[date]) -> DataFrame:
+def staged_on(raw: DataFrame, dates: Collection[date | None]) -> DataFrame:
     """Stage the raw RSVPs of some dates.
 
-    The scan is given ranges of time text that leave out the widest gaps between the dates.
+    The scan is given ranges of time text that leave out the widest gaps between the dates. That
+    cannot be done if ``None``, for the undated rows, is among them.
     """
-    if dates and dict(raw.dtypes).get("responded_at") == "string":
+    if dates and None not in dates and dict(raw.dtypes).get("responded_at") == "string":
         days = sorted(dates)
         widest = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: _MAX_PUSHED_RANGES - 1]
         ends = sorted([days[0], *(end for gap in widest for end in gap), days[-1]])
         ranges = (f"responded_at BETWEEN '{a}' AND '{b}~'" for a, b in zip(ends[::2], ends[1::2]))
         raw = raw.where(" OR ".join(ranges))
-    return RSVPS.stage(raw).where(_is_dated(dates))
+    return RSVPS.stage(raw).where(is_dated(dates))
 
 
-def _is_dated(dates: Collection[date | None]) -> Column:
+def is_dated(dates: Collection[date | None]) -> Column:
+    """Whether ``responded_date`` is one of these, where ``None`` matches null."""
     listed = ", ".join(f"DATE '{each}'" for each in dates if each)
     is_listed = F.expr(f"responded_date IN ({listed})") if listed else F.lit(False)
     return is_listed.eqNullSafe(True) | (F.isnull("responded_date") & F.lit(None in dates))
@@ -219,7 +221,7 @@ class RollupTable:
         """Replace some dates by the rollup of their staged ``rsvps``, in their partitions alone."""
         asked = small_frame(rsvps.sparkSession, zip(dates), "responded_date date")
         touched = self.table.partitions_of(asked)
-        kept = self.table.read(touched).where(~_is_dated(dates))
+        kept = self.table.read(touched).where(~is_dated(dates))
         self.table.replace_partitions(kept.unionByName(roll_up(rsvps)), touched, notes)
 
     def replace_groups(self, groups: DataFrame, fresh: DataFrame, notes: dict) -> None:

@@ -115,6 +115,29 @@ def test_a_row_loaded_two_months_late_rewrites_only_its_own_day(spark, tmp_path)
     assert bag(upkeep.rollup.read()) == bag([*club.ROLLUP, LATE_KEY])
 
 
+def test_a_load_that_a_run_saw_in_part_is_completed_by_the_next(spark, tmp_path):
+    store, noon = Store(spark, str(tmp_path)), datetime(2024, 5, 1, 12)
+    upkeep, undated = DirtyDates(store, RollupTable(store, "day")), ("r10", "e1", "m1", 1, None)
+    evening = noon.replace(hour=18)
+    steps = [
+        [(*row, noon) for row in FIRST],
+        [(*LATE, noon), (*undated, noon)],
+        [(*undated, noon), (*MOVED, evening)],
+        [(*undated, evening), (*MOVED, evening)],
+    ]
+    rows = []
+    for run_no, new in enumerate(steps, 1):
+        rows += new
+        source = small_frame(spark, rows, f"{RAW}, loaded_at timestamp_ntz")
+        if run_no == 3:
+            with stopped_before_commit(RUN_LOG):
+                upkeep.run(source)
+        assert upkeep.run(source) and not upkeep.run(source)
+        assert bag(upkeep.rollup.read()) == bag(roll_up(RSVPS.stage(source)))
+    logged = upkeep.run_log.read().groupBy("run_no").sum("rows_loaded")
+    assert bag(logged) == bag(enumerate(map(len, steps), 1))
+
+
 def test_dirty_dates_reach_the_scan_as_a_few_ranges(spark, messy_data, monkeypatch):
     monkeypatch.setattr("rollcall.plans.rollup._MAX_PUSHED_RANGES", 2)
     raw = Store(spark, messy_data).read(RSVPS.source)
