@@ -180,8 +180,12 @@ class Relationship(Check):
         return lookup(self._children(models), self._keys(models), self.column, "left_anti", hot)
 
     def count(self, models: Models) -> DataFrame:
-        per_key = self._children(models).groupBy(self.column).count()
-        orphaned = per_key.join(self._keys(models), self.column, "left_anti")
+        per_key = self._children(models).groupBy(F.col(self.column).alias("key")).count()
+        known = self._keys(models).toDF("known")
+        # Spark would move an anti join before the count. If the parents then proved too many to
+        # broadcast, every child would be shuffled, and all those of a hot key to one task.
+        matched = per_key.join(known, F.col("key") == F.col("known"), "left")
+        orphaned = matched.where(F.isnull("known"))
         return orphaned.agg(F.coalesce(F.sum("count"), F.lit(0)))
 
     def needs(self) -> list[tuple[str, str]]:

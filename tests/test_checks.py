@@ -19,7 +19,7 @@ from rollcall.plans.staging import Staged
 from rollcall.session import small_frame
 from rollcall.sources.store import Store
 from tests import club, made_up
-from tests.support import bag
+from tests.support import bag, measured, settings
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +36,15 @@ def models(spark):
     }
 
 
+def test_orphans_are_counted_per_key_even_if_the_parents_prove_too_many_to_broadcast(spark):
+    children = spark.range(0, 30_000, 1, 4).selectExpr("IF(id % 3 = 0, 0, id % 20) AS id")
+    models = {"child": children, "parent": spark.range(19).selectExpr("id % 100 AS id")}
+    too_many = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, too_many), measured(spark) as work:
+        ((_, orphans),) = run_checks(models, [Relationship("child", "id", "parent")]).results
+    assert orphans == 1_000 and work["shuffled"] < 200
+
+
 def test_each_check_counts_what_it_lists(models):
     expected = {
         NotNull("child", "id"): 2,
