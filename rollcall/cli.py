@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from rollcall.catalog import JOBS
 from rollcall.operators.checks import Report, run_checks
 from rollcall.plans import comparisons, declared, ingest, quality, refresh
+from rollcall.plans.changed_dates import refresh_changed_dates
 from rollcall.plans.late_rows import DirtyDates
 from rollcall.plans.publishing import DEFAULT_SCHEMA, Publication
 from rollcall.plans.reloading import STAGING_SCHEMA, ReloadedWarehouse
@@ -81,6 +82,8 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     rollup = RollupTable.for_source(staged.store, warehouse, args.grain)
     if args.late_rows:
         DirtyDates(warehouse, rollup).run(staged.store.read(RSVPS.source))
+    elif args.changed_dates:
+        refresh_changed_dates(rollup, staged.store.read(RSVPS.source))
     else:
         refresh.build(staged, rollup, args.full_refresh, args.lookback_days)
 
@@ -208,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--full-refresh", action="store_true", help="rebuild from all history")
     mode.add_argument("--lookback-days", type=int, help="also replace this many earlier days")
     mode.add_argument("--late-rows", action="store_true", help="replace the dates that got rows")
+    mode.add_argument("--changed-dates", action="store_true", help="replace the dates that differ")
     upkeep = command(_upkeep, **folders)
     kind, span = upkeep.add_mutually_exclusive_group(), {"nargs": 2, "metavar": ("FIRST", "LAST")}
     kind.add_argument("--full-refresh", action="store_true", help="start over from the source")

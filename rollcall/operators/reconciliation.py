@@ -105,6 +105,11 @@ def in_differing_ranges(rows: DataFrame, keys: Sequence[str], checksum: Column)
     return suspects
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """An aggregate, as text, of which rows a group has and how often, whatever their order."""
+    return F.concat_ws(":", F.count("*"), F.sum(_hash("row", columns).cast("decimal(28)")))
+
+
 def _operands(
     table: DataFrame, keys: Sequence[str], measures: Sequence[Measure], sign: int
 ) -> DataFrame:
