@@ -32,9 +32,11 @@ UNDETERMINED = "und"
 _SPACE = ord(" ")
 _CALIBRATION_PARTS = 10
 _EXCESS_STEP = 0.01
+_LEAD_STEP = 0.01
+_SHARPNESSES = np.geomspace(0.01, 100, 401)
 # From about this many characters on, texts differ more by topic than by chance.
 _SETTLED_LENGTH = 200
-_PREDICTION = "lang_pred string, score double, cross_entropy double, length double"
+_PREDICTION = "lang_pred string, score double, cross_entropy double, lead double, length double"
 # The final models learn from all texts, and the trial ones from all but those that calibrate.
 FINAL, TRIAL = "final", "trial"
 
@@ -77,12 +79,16 @@ class Grams(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model per language, each one's usual cross-entropy, and the excess that rejects a text."""
+    """A model per language, each one's usual cross-entropy, and the excess that rejects a text.
+
+    ``sharpness`` turns the best language's lead over the next into the log odds that it is right.
+    """
 
     order: int
     models: ModelSet
     usual_bits: dict[str, float]
     max_excess: float = math.inf
+    sharpness: float | None = None
 
     @classmethod
     def fit(
@@ -98,7 +104,7 @@ class LanguageIdentifier:
         Every n-gram counts; ``shard_size`` only says how many a task loads at a time. A tenth of
         the texts is first scored by models of the rest, to find the limit that rejects
         ``false_rejections`` of the texts in known languages. With too few texts for that, nothing
-        is ever rejected.
+        is ever rejected. The same tenth calibrates the scores.
         """
         calibrating = F.crc32(whole_text()) % _CALIBRATION_PARTS == 0
         labelled = documents.where(F.col("lang").isNotNull())
@@ -107,20 +113,25 @@ class LanguageIdentifier:
             fitted = cls(order, ModelSet.fit(_count_grams(labelled, order), order, shard_size), {})
             found = fitted._prediction(TRIAL).alias("found")
             trials = materialize(labelled.where("calibrating").select("lang", found))
+            fitted = replace(fitted, sharpness=_sharpness(trials))
             return fitted._calibrated(trials, 1 - false_rejections)
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its ``score``, its ``cross_entropy`` in bits, and ``rejected``.
 
         ``lang_pred`` is the best of the learned languages, with ties to the first by name, and
-        ``score`` its chance against the others. ``rejected`` says that the text is probably in
-        none of them. A text that is null or has no letter is ``und`` with score 0 and rejected,
-        as is every text if no language was learned.
+        ``score`` its chance against the others. The models overrate that chance, as they take
+        each character for fresh evidence, so it is held to the accuracy found at such a lead.
+        ``rejected`` says that the text is probably in none of the languages. A text that is null or
+        has no letter is ``und`` with score 0 and rejected, as is every text if none was learned.
         """
         helper = unused_name(documents, "found")
         found = F.col(helper)
         is_foreign = F.coalesce(self._excess(found) > self.max_excess, found.cross_entropy.isNull())
         added = {name: found[name] for name in ("lang_pred", "score", "cross_entropy")}
+        if self.sharpness:
+            accuracy = 1 / (1 + F.exp(-self.sharpness * _log_lead(found)))
+            added["score"] = F.least(found.score, accuracy)
         predicted = documents.withColumn(helper, self._prediction(FINAL))
         return predicted.withColumns({**added, "rejected": is_foreign}).drop(helper)
 
@@ -136,14 +147,10 @@ class LanguageIdentifier:
         return predict_language(F.col("text"))
 
     def _excess(self, found: Column) -> Column:
-        """How far a text's cross-entropy is above the usual one of its language, if that is known.
-
-        It is scaled by the spread to be expected at the text's length, so that one limit serves
-        short and long texts alike.
-        """
+        """By how many spreads a text's cross-entropy is above the usual one of its language."""
         pairs = (F.lit(each) for pair in self.usual_bits.items() for each in pair)
         usual = F.try_element_at(F.create_map(*pairs).cast("map<string, double>"), found.lang_pred)
-        return (found.cross_entropy - usual) / F.sqrt(1 / found["length"] + 1 / _SETTLED_LENGTH)
+        return (found.cross_entropy - usual) / _spread(found)
 
     def _calibrated(self, trials: DataFrame, share: float) -> LanguageIdentifier:
         """With the least excess that another such text stays within with a chance of ``share``."""
@@ -162,6 +169,33 @@ class LanguageIdentifier:
         return fitted
 
 
+def _spread(found: Column) -> Column:
+    """How much bits per character vary at a text's length, so that one scale serves all lengths."""
+    return F.sqrt(1 / found["length"] + 1 / _SETTLED_LENGTH)
+
+
+def _log_lead(found: Column) -> Column:
+    return F.log1p(found.lead / _spread(found))
+
+
+def _sharpness(trials: DataFrame) -> float | None:
+    """The one that best explains which trials were right, by Platt scaling; none without trials.
+
+    The outcomes are softened by one case each, so that trials without a miss give no certainty.
+    """
+    found, is_right = F.col("found"), F.col("found.lang_pred") == F.col("lang")
+    step = F.round(_log_lead(found) / _LEAD_STEP)
+    steps = trials.where(found.cross_entropy.isNotNull()).groupBy(step)
+    histogram = sorted(steps.agg(F.count_if(is_right), F.count_if(~is_right)).collect())
+    if not histogram:
+        return None
+    leads, right, wrong = np.array(histogram).T
+    misses = right / (right.sum() + 2) + wrong * (1 - 1 / (wrong.sum() + 2))
+    log_odds = np.outer(_SHARPNESSES, leads * _LEAD_STEP)
+    losses = np.logaddexp(0, -log_odds) @ (right + wrong) + log_odds @ misses
+    return float(_SHARPNESSES[losses.argmin()])
+
+
 def _predict(
     texts: pa.Array,
     order: int,
@@ -177,11 +211,13 @@ def _predict(
         for number, own in enumerate(bits_of(grams.characters)):
             bits[rows, number] = sums(own[grams.places], grams.bounds)
     best, least = bits.argmin(axis=1), bits.min(axis=1)
+    second = np.sort(bits, axis=1)[:, :2].max(axis=1)
     names = [*languages, UNDETERMINED]
     columns = {
         "lang_pred": pa.array(names).take(np.where(decided, best, len(names) - 1)),
         "score": pa.array(decided / np.exp2(least[:, None] - bits).sum(axis=1)),
         "cross_entropy": pa.array(least / lengths, mask=~decided),
+        "lead": pa.array((second - least) / lengths),
         "length": pa.array(lengths),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))

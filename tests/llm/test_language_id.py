@@ -85,6 +85,27 @@ def test_unseen_texts_get_their_language_and_few_are_rejected(spark, identifier)
     assert sum(row.rejected for row in rows) <= 8
 
 
+def test_scores_tell_how_often_a_prediction_is_right(spark):
+    # Two labels share one language, so choosing between them is a toss of a coin.
+    def labelled(seeds):
+        labels = ["aa", "bb", "bb too"]
+        return [(prose(n, 400, labels[n % 3][:2]), labels[n % 3]) for n in seeds]
+
+    fitted = LanguageIdentifier.fit(small_frame(spark, labelled(range(3_000)), TRAINING))
+    texts, labels = zip(*labelled(range(3_000, 3_600)))
+    rows = list(zip(identified(spark, fitted, texts), labels))
+    tosses = [(row.score, row.lang_pred == label) for row, label in rows if label != "aa"]
+    score, accuracy = np.mean(tosses, axis=0)
+    assert score == pytest.approx(accuracy, abs=0.08)
+    assert all(0.9 < row.score < 1 for row, label in rows if label == "aa")
+
+
+def test_the_score_falls_as_another_language_is_mixed_in(spark, identifier):
+    texts = [f"{prose(7, 300)} {prose(8, words, 'bb')}" for words in (0, 80, 160)]
+    pure, tinged, mixed = (row.score for row in identified(spark, identifier, texts))
+    assert 1 > pure > tinged > mixed > 0.5
+
+
 def test_an_unknown_language_is_rejected(spark, identifier):
     rows = identified(spark, identifier, [prose(5, 40, "cc"), "The quick brown fox jumps over it"])
     assert all(row.rejected and row.lang_pred in ("aa", "bb") for row in rows)
