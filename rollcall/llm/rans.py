@@ -69,12 +69,13 @@ class Coder:
         return [encoded[number] for number in range(len(blocks))]
 
     def decode(self, blocks: Sequence[Block]) -> list[np.ndarray]:
-        """The ids of each block, as 32-bit numbers. Damaged words give wrong ids, not an error."""
+        """The ids of each block, as 32-bit numbers. Damage gives wrong ids in its block alone."""
         spans = np.array([_spans(block.n_tokens) for block in blocks], np.int64)
-        checkpoints = np.frombuffer(b"".join(block.checkpoints for block in blocks), "<i8")
+        checkpoints = _joined([block.checkpoints for block in blocks], spans * (1 + LANES), "<i8")
         checkpoints = checkpoints.reshape(spans.sum(), 1 + LANES)
-        words = np.frombuffer(b"".join([*(block.words for block in blocks), bytes(4)]), "<u4")
-        first_words = bounds_of([len(block.words) // 4 for block in blocks])[:-1]
+        word_counts = [len(block.words) // 4 + 1 for block in blocks]
+        words = _joined([block.words for block in blocks], word_counts, "<u4")
+        first_words = bounds_of(word_counts)[:-1]
         last_read = (checkpoints[:, 0] + np.repeat(first_words, spans) - 1)[:, None]
         states = checkpoints[:, 1:].copy()
 
@@ -126,5 +127,12 @@ class Coder:
         ]
 
 
+def _joined(parts: Sequence[bytes], counts: Sequence[int], dtype: str) -> np.ndarray:
+    """So many numbers of each part, cut or padded, so that a wrong length shifts no other part."""
+    sizes = (count * np.dtype(dtype).itemsize for count in counts)
+    fitted = (part[:size].ljust(size, b"\0") for part, size in zip(parts, sizes, strict=True))
+    return np.frombuffer(b"".join(fitted), dtype)
+
+
 def _spans(n_tokens: int) -> int:
     return -(-n_tokens // SPAN)

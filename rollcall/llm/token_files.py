@@ -8,7 +8,8 @@ commits the files on any file system, and skips the blocks outside a range that
   ``rans``, and a CRC-32 ``checksum`` of the start, that index and the ids. Its subfolders
   ``part=N`` follow the stream.
 - ``frequencies`` is the one table by which all blocks are coded. It is written last, so files
-  whose writing was stopped cannot be read.
+  whose writing was stopped cannot be read. It also has each id's true ``count``. Their sum is the
+  length of the stream, by which a reader knows if even the last blocks are lost.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ _INDEX = "start long, end long, doc_ids array<long>, lengths array<long>"
 _PLAIN = f"part int, {_INDEX}, ids binary"
 _CODED = f"{_INDEX}, checkpoints binary, words binary, checksum long, part int"
 _DOCUMENTS = "doc_id long, start long, n_tokens long"
-_FREQUENCIES = "id long, frequency long"
+_FREQUENCIES = "id long, frequency long, count long"
 
 _TEXT_BYTES_AT_ONCE = 2**23
 _TOKENS_AT_ONCE = 2**22
@@ -51,6 +52,10 @@ class DamagedBlock(ValueError):
     """A block does not decode to what was written."""
 
 
+class BrokenStream(ValueError):
+    """The blocks leave out a part of the stream, or hold it twice."""
+
+
 class TokenFiles:
     """The token files at ``path``, or else in a new folder of the shared one."""
 
@@ -84,35 +89,63 @@ class TokenFiles:
 
         with intermediates(self.spark):
             plain = materialize(ordered.mapInArrow(tokenise, _PLAIN))
-            frequencies = scaled_frequencies(_count_ids(plain, encoder))
+            counts = _count_ids(plain, encoder)
+            frequencies = scaled_frequencies(counts)
             sizes = dict(sorted(plain.groupBy("part").max("end").collect()))
             starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
             coder, id_type = Coder(frequencies), encoder.id_type
             compress = partial(_compress, coder=coder, id_type=id_type, part_starts=starts)
             blocks = plain.mapInArrow(compress, _CODED).sortWithinPartitions("part", "start")
             blocks.write.options(**_FRAMING).partitionBy("part").parquet(f"{self.path}/blocks")
-        table = pa.table({"id": np.arange(len(frequencies)), "frequency": frequencies})
+        table = pa.table({"id": np.arange(len(counts)), "frequency": frequencies, "count": counts})
         self.spark.createDataFrame(table).coalesce(1).write.parquet(f"{self.path}/frequencies")
 
     def read(self, start: int = 0, end: int | None = None, packed: bool = False) -> DataFrame:
-        """The documents with an id in a range of the stream, by default all, without a shuffle.
+        """The documents with an id in a range of the stream, by default all. No id is shuffled.
 
         Each has ``doc_id``, ``start``, ``n_tokens`` and ``ids``, which are an array or, if
         ``packed``, the bytes of little-endian unsigned 32-bit numbers. A block that fails its
-        checksum raises ``DamagedBlock``.
+        checksum raises ``DamagedBlock``. If a block of the range is lost or is there twice, as
+        after a faulty copy, this call raises ``BrokenStream``.
         """
-        table = self._open("frequencies", _FREQUENCIES).toArrow().sort_by("id")
-        decompress = partial(_decompress, coder=Coder(table["frequency"].to_numpy()), packed=packed)
+        coder, length = self._coder_and_length()
+        decompress = partial(_decompress, coder=coder, packed=packed)
         starts_in_time = F.lit(True) if end is None else F.col("start") < end
         blocks = self._open("blocks", _CODED).where(starts_in_time & (F.col("end") > start))
+        _require_whole(blocks, max(start, 0), length if end is None else min(end, length))
         schema = f"{_DOCUMENTS}, ids {'binary' if packed else 'array<int>'}"
         documents = blocks.mapInArrow(decompress, schema)
         return documents.where(starts_in_time & (F.col("start") + F.col("n_tokens") > start))
 
+    def damaged_blocks(self) -> DataFrame:
+        """The ``start``, ``end`` and ``doc_ids`` of every block that fails its checksum.
+
+        Unlike ``read`` this does not stop at the first, so it tells which ranges are still good.
+        """
+        failing = partial(_failing, coder=self._coder_and_length()[0])
+        blocks = self._open("blocks", _CODED).mapInArrow(failing, _CODED)
+        return blocks.select("start", "end", "doc_ids")
+
+    def _coder_and_length(self) -> tuple[Coder, int]:
+        table = self._open("frequencies", _FREQUENCIES).toArrow().sort_by("id")
+        return Coder(table["frequency"].to_numpy()), int(table["count"].to_numpy().sum())
+
     def _open(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(literal_path(f"{self.path}/{name}"))
 
 
+def _require_whole(blocks: DataFrame, start: int, end: int) -> None:
+    """Within the range, just as many blocks must end at each place as start there."""
+    if start >= end:
+        return
+    edges = F.array(F.greatest("start", F.lit(start)), F.least("end", F.lit(end)))
+    places = blocks.select(F.posexplode(edges).alias("is_end", "place")).groupBy("place")
+    unmatched = places.agg(F.sum(1 - 2 * F.col("is_end")).alias("opened")).where("opened != 0")
+    found = set(map(tuple, unmatched.orderBy("place").take(3)))
+    if faults := found ^ {(start, 1), (end, -1)}:
+        raise BrokenStream(f"A block is lost or repeated at token {min(faults)[0]}")
+
+
 def _packed(ids: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     return cut_bytes(ids.view(np.uint8), bounds * ids.itemsize).cast(pa.binary())
 
@@ -195,16 +228,29 @@ def _compress(
         )
 
 
+def _decoded(blocks: pa.RecordBatch, coder: Coder) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each block's ids, and whether it fails its checksum."""
+    starts = blocks["start"].to_numpy()
+    sizes = blocks["end"].to_numpy() - starts
+    coded = map(Block, sizes, blocks["checkpoints"].to_pylist(), blocks["words"].to_pylist())
+    decoded = coder.decode(list(coded))
+    checksums = list(map(_checksum, starts, blocks["doc_ids"], blocks["lengths"], decoded))
+    return decoded, blocks["checksum"].to_numpy() != checksums
+
+
+def _failing(batches: Iterator[pa.RecordBatch], coder: Coder) -> Iterator[pa.RecordBatch]:
+    for blocks in _a_few_at_a_time(batches):
+        yield blocks.filter(_decoded(blocks, coder)[1])
+
+
 def _decompress(
     batches: Iterator[pa.RecordBatch], coder: Coder, packed: bool
 ) -> Iterator[pa.RecordBatch]:
     for blocks in _a_few_at_a_time(batches):
         starts, lengths = blocks["start"].to_numpy(), blocks["lengths"]
         sizes = blocks["end"].to_numpy() - starts
-        coded = map(Block, sizes, blocks["checkpoints"].to_pylist(), blocks["words"].to_pylist())
-        decoded = coder.decode(list(coded))
-        checksums = list(map(_checksum, starts, blocks["doc_ids"], lengths, decoded))
-        if len(damaged := starts[blocks["checksum"].to_numpy() != checksums]):
+        decoded, is_damaged = _decoded(blocks, coder)
+        if len(damaged := starts[is_damaged]):
             raise DamagedBlock(f"The block that starts at token {damaged[0]} fails its checksum")
 
         ids, bounds = np.concatenate(decoded), bounds_of(lengths.flatten().to_numpy())

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException, PythonException
 from rollcall.llm import queries
 from rollcall.llm.arrays import as_bytes
 from rollcall.llm.rans import LANES, SPAN, Block, Coder, scaled_frequencies
-from rollcall.llm.token_files import TokenFiles
+from rollcall.llm.token_files import BrokenStream, TokenFiles
 from rollcall.llm.token_ids import TextEncoder, load_tokenizer
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
 from tests.support import bag, plan_of
@@ -164,3 +164,51 @@ def test_the_index_of_the_sample_documents(spark, sample_data, tokenizer):
     index = queries.token_file_index(spark, str(data_dir))
     assert index.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
     assert bag(index) == bag(expected)
+
+
+@pytest.fixture(scope="module")
+def sound_files(spark, tokenizer):
+    files = TokenFiles(spark)
+    files.write(frame(spark, [(n, prose(n, 400)) for n in range(6)]), tokenizer, END, 1)
+    return files
+
+
+def copied(files, folder, change):
+    """A copy of the files with the blocks that ``change`` makes of theirs, and those originals."""
+    source = Path(files.path.removeprefix("file:"))
+    table = pq.read_table(source / "blocks", partitioning=None).sort_by("start")
+    changed = pa.Table.from_pylist(change(table.to_pylist()), table.schema)
+    parts = {"blocks/part=0": changed, "frequencies": pq.read_table(source / "frequencies")}
+    for name, rows in parts.items():
+        (folder / name).mkdir(parents=True)
+        pq.write_table(rows, folder / name / "copy.parquet")
+    return TokenFiles(files.spark, str(folder)), table.to_pylist()
+
+
+@pytest.mark.parametrize(("place", "copies"), [(0, 0), (2, 0), (5, 0), (0, 2), (5, 2)])
+def test_a_lost_or_repeated_block_spoils_only_reads_of_its_range(
+    sound_files, tmp_path, place, copies
+):
+    def change(blocks):
+        return [*blocks[:place], *[blocks[place]] * copies, *blocks[place + 1 :]]
+
+    files, blocks = copied(sound_files, tmp_path, change)
+    with pytest.raises(BrokenStream, match=f"at token {blocks[place]['start']}$"):
+        files.read()
+    others = files.read(blocks[3]["start"] + 1, blocks[4]["end"])
+    assert bag(others.select("doc_id")) == bag([(3,), (4,)])
+
+
+def test_all_damaged_blocks_are_listed(sound_files, tmp_path):
+    # The damage is made up for the test.
+    def change(blocks):
+        blocks[0]["words"] = blocks[0]["words"][:-7]
+        blocks[2]["checkpoints"] = b"\xff" * len(blocks[2]["checkpoints"])
+        blocks[3]["checkpoints"] = blocks[3]["checkpoints"][:-11]
+        blocks[5]["checksum"] += 1
+        return blocks
+
+    files, blocks = copied(sound_files, tmp_path, change)
+    expected = [(blocks[n]["start"], blocks[n]["end"], [n]) for n in (0, 2, 3, 5)]
+    assert sorted(map(tuple, files.damaged_blocks().collect())) == expected
+    assert sound_files.damaged_blocks().isEmpty()
