@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from rollcall.llm.arrays import bounds_of, cut_bytes, distinct, flat_bytes, text_slices
 from rollcall.llm.bpe import FOLDER_VARIABLE
@@ -31,10 +32,12 @@ _WORD_END_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_PUNCTUATION = ",.;:!?"
+# Latin, Greek and Cyrillic lie below this code point. No two of their letters compose into one.
+_PLAIN_SCRIPTS_END = 0x530
+_BYTE_LEVEL_SPACE = "Ġ"
 
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _BYTES_PER_CALL = 2**16
+_PLAIN_BYTES_PER_CALL = 2**12
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 48
 
@@ -47,6 +50,43 @@ def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
     return tokenizer
 
 
+class _PlainWords:
+    """The ids of words that are all letters, from a word-end tokenizer's model alone.
+
+    The library spends most of a call on normalising and splitting, which only lower the case of
+    such a word. So many are sent in one text, and told apart again by their word-end tokens.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def is_plain(letter: str) -> bool:
+            lowered = tokenizer.normalizer.normalize_str(letter)
+            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(f"a{lowered}a")
+            return lowered == pc.utf8_lower(letter).as_py() and len(pieces) == 1
+
+        letters = filter(is_plain, filter(str.isalpha, map(chr, range(_PLAIN_SCRIPTS_END))))
+        self._pattern = f"^[{''.join(letters)}]+$"
+        self._bare = Tokenizer(tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        at_spaces = pre_tokenizers.CharDelimiterSplit(_BYTE_LEVEL_SPACE)
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence([as_bytes, at_spaces])
+        vocabulary, suffix = self._bare.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def matches(self, words: pa.LargeStringArray) -> pa.BooleanArray:
+        return pc.match_substring_regex(words, self._pattern)
+
+    def encode(self, words: pa.LargeStringArray, id_type: np.dtype) -> pa.LargeBinaryArray:
+        parts = text_slices(pc.utf8_lower(words), _PLAIN_BYTES_PER_CALL)
+        ids = [np.zeros(0, id_type)]
+        for text in (b" ".join(part.to_numpy(False)).decode() for _, part in parts):
+            (encoding,) = self._bare.encode_batch_fast([text], add_special_tokens=False)
+            ids.append(np.array(encoding.ids, id_type))
+        ids = np.concatenate(ids)
+        bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        return cut_bytes(ids.view(np.uint8), bounds * id_type.itemsize)
+
+
 class TextEncoder:
     """A tokenizer for use inside tasks. It gives the library's ids, without special tokens.
 
@@ -58,11 +98,16 @@ class TextEncoder:
         self.id_count = max(tokenizer.get_vocab().values()) + 1
         self.id_type = np.min_scalar_type(self.id_count - 1)
         self.by_words = _is_word_end(json.loads(tokenizer.to_str()))
+        added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._punctuation = "".join(mark for mark in string.punctuation if mark not in added)
+        plain = _PlainWords(tokenizer) if self.by_words else None
         # A worker keeps a broadcast value between tasks, and with it the words that it has met.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self._shared = spark.sparkContext.broadcast((tokenizer, plain, {}))
 
     def encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text."""
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if self.by_words:
             pieces = pc.ascii_split_whitespace(texts.view(pa.large_string()))
             chunks, places = distinct(pieces.flatten())
@@ -75,31 +120,37 @@ class TextEncoder:
     def _of_chunks(self, chunks: pa.LargeStringArray) -> pa.LargeBinaryArray:
         """The ids of each whitespace chunk, as those of its word and of its closing punctuation."""
         data, bounds = flat_bytes(chunks.view(pa.large_binary()))
-        cuts = bounds[:-1] + pc.binary_length(pc.ascii_rtrim(chunks, _PUNCTUATION)).to_numpy()
-        follows_letter = np.concatenate(([False], _IS_LETTER[data]))
+        stems, (_, plain, _) = pc.ascii_rtrim(chunks, self._punctuation), self._shared.value
+        cuts = bounds[:-1] + pc.binary_length(stems).to_numpy()
         halves = np.repeat(bounds, 2)[1:]
-        halves[1::2] = np.where(follows_letter[cuts], cuts, bounds[1:])
+        halves[1::2] = np.where(plain.matches(stems).to_numpy(False), cuts, bounds[1:])
         words = cut_bytes(data, halves).view(pa.large_string())
         words, places = distinct(pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words))
         ids, bounds = flat_bytes(self._of_words(words.view(pa.large_binary())).take(places))
         return cut_bytes(ids, bounds[::2])
 
     def _of_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        _, remembered = self._shared.value
+        _, _, remembered = self._shared.value
         spellings = words.to_numpy(zero_copy_only=False)
         known = pa.array(map(remembered.get, spellings), pa.large_binary(), size=len(words))
         is_new = known.is_null()
-        new = self._ask_library(words.filter(is_new))
+        new = self._of_new_words(words.filter(is_new))
         if len(remembered) + len(new) > _REMEMBERED_WORDS:
             remembered.clear()
         learned = zip(spellings[np.flatnonzero(is_new)], new.to_numpy(zero_copy_only=False))
         remembered.update(pair for pair in learned if len(pair[0]) <= _LONGEST_REMEMBERED)
         return pc.replace_with_mask(known, is_new, new)
 
+    def _of_new_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        texts, (_, plain, _) = words.view(pa.large_string()), self._shared.value
+        is_plain = plain.matches(texts)
+        is_other = pc.invert(is_plain)
+        ids = pc.replace_with_mask(words, is_other, self._ask_library(words.filter(is_other)))
+        plain_ids = plain.encode(texts.filter(is_plain), self.id_type)
+        return pc.replace_with_mask(ids, is_plain, plain_ids)
+
     def _ask_library(self, texts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, _ = self._shared.value
+        tokenizer, _, _ = self._shared.value
         ids, lengths = [np.zeros(0, self.id_type)], []
         for _, part in text_slices(texts, _BYTES_PER_CALL):
             decoded = [text.decode(errors="replace") for text in part.to_numpy(False)]
@@ -111,14 +162,18 @@ class TextEncoder:
 
 
 def _is_word_end(saved: dict) -> bool:
-    """Whether the settings are those above, and no cut between words can fall in an added token."""
+    """Whether the settings are those above, every byte has its tokens, and no added one is cut."""
+    model, suffix = saved["model"], saved["model"].get("end_of_word_suffix") or ""
+    symbols = (byte + end for byte in pre_tokenizers.ByteLevel.alphabet() for end in ("", suffix))
     return (
         (saved["normalizer"] or {}).get("normalizers") == _WORD_END_NORMALISERS
         and (saved["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_END_SPLITTERS
-        and not saved["model"].get("dropout")
+        and not (model.get("dropout") or model.get("continuing_subword_prefix"))
+        and not model.get("ignore_merges")
+        and any(mark in suffix for mark in string.punctuation)
+        and all(symbol in model["vocab"] for symbol in symbols)
         and not any(
-            token["content"].isalpha()
-            or any(each.isspace() or each in _PUNCTUATION for each in token["content"])
+            token["content"].isalpha() or any(map(str.isspace, token["content"]))
             for token in saved["added_tokens"]
         )
     )

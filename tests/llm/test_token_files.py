@@ -1,4 +1,5 @@
 import random
+import string
 import zlib
 from pathlib import Path
 
@@ -97,6 +98,15 @@ def test_the_encoder_gives_the_ids_of_the_library(spark, name):
         assert found == [library_ids(tokenizer, text) for text in texts]
 
 
+def test_every_letter_and_closing_mark_gets_the_ids_of_the_library(spark, tokenizer):
+    characters = [*map(chr, range(0x600)), *"\u1100\u1161\u212a\u1e9e"]
+    texts = [f"{c} {c}{c} A{c} {c}b{c}, it's{c}" for c in characters]
+    texts += [f"Süß{a}{b} да{a}" for a in string.punctuation for b in string.punctuation]
+    ids, bounds = TextEncoder(spark, tokenizer).encode(as_bytes(pa.array(texts)))
+    found = [own.tolist() for own in np.split(ids, bounds[1:-1])]
+    assert found == [library_ids(tokenizer, text) for text in texts]
+
+
 @pytest.fixture(scope="module")
 def texts():
     made = [*ODD_TEXTS, prose(0, 150_000), *(prose(n, n % 40, "bb") for n in range(300))]
