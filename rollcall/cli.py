@@ -18,6 +18,7 @@ from rollcall.plans.changed_dates import refresh_changed_dates
 from rollcall.plans.late_rows import DirtyDates
 from rollcall.plans.publishing import DEFAULT_SCHEMA, Publication
 from rollcall.plans.reloading import STAGING_SCHEMA, ReloadedWarehouse
+from rollcall.plans.resync import resync
 from rollcall.plans.rollup import ROLLUP, RollupTable
 from rollcall.plans.staging import RSVPS, Staged
 from rollcall.plans.upkeep import CHANGES, RollupUpkeep
@@ -41,7 +42,10 @@ _OPTION_TYPES: dict[type, Callable[[str], Any]] = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a check failed or could not run."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "upkeep" and args.as_of and not args.full_refresh:
+        parser.error("--as-of goes with --full-refresh")
     if args.command == "list":
         for name, job in JOBS.items():
             print(f"{name}: {_summary(job)}")
@@ -93,7 +97,7 @@ def _upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
     source, upkeep = Store(spark, args.raw), RollupUpkeep(Store(spark, args.target), args.grain)
     if args.full_refresh:
         received = source.read(CHANGES) if source.has(CHANGES) else None
-        upkeep.full_refresh(source.read(RSVPS.source), received)
+        upkeep.full_refresh(source.read(RSVPS.source), received, args.as_of)
     elif args.backfill:
         upkeep.backfill(*args.backfill)
     elif args.batches:
@@ -149,6 +153,13 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     Warehouse(Store(spark, args.raw), Store(spark, args.target)).run()
 
 
+def _resync(spark: SparkSession, args: argparse.Namespace) -> comparisons.ComparisonReport | None:
+    """Mend what change capture has lost, from extracts of the source tables."""
+    drift = resync(Store(spark, args.extracts), Store(spark, args.target), args.as_of, args.dry_run)
+    drift.groupBy("table_name", "drift").count().orderBy("table_name", "drift").show(truncate=False)
+    return comparisons.ComparisonReport({"extracts": drift.count()}) if args.dry_run else None
+
+
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders that no table of a target needs any more. Nothing is removed."""
     store = Store(spark, args.target)
@@ -217,6 +228,8 @@ def _parser() -> argparse.ArgumentParser:
     kind.add_argument("--full-refresh", action="store_true", help="start over from the source")
     kind.add_argument("--batches", type=int, help="apply these change batches", **span)
     kind.add_argument("--backfill", type=date.fromisoformat, help="recompute these dates", **span)
+    extracted = {"type": datetime.fromisoformat, "help": "when the rows were extracted"}
+    upkeep.add_argument("--as-of", **extracted)
     _add_pace_arguments(upkeep)
     backfill = command(_backfill, **folders)
     for end in ("first", "last"):
@@ -231,6 +244,9 @@ def _parser() -> argparse.ArgumentParser:
     sql = command(_sql, target="the folder that was published to", statement="the SQL to run")
     sql.add_argument("--show", type=int, default=20, help="rows to print")
     command(_sync, raw=folders["raw"], target="the folder of the warehouse")
+    mend = command(_resync, extracts="the folder of extracts", target="a folder of sync or upkeep")
+    mend.add_argument("as_of", **extracted)
+    mend.add_argument("--dry-run", action="store_true", help="only list the rows that differ")
     command(_unused, target="a folder of stored tables")
     chain = command(_chain, folder="the folder of CSV files", target="the folder for all layers")
     for each in (build, upkeep, chain):

@@ -8,10 +8,12 @@ change carries the whole new row. Changes may be repeated, and those without a k
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.times import moment
 from rollcall.operators.keys import pair_up
 from rollcall.operators.skew import HotKeys, lookup
 from rollcall.operators.timelines import Timelines
@@ -36,6 +38,11 @@ def as_first_changes(rows: DataFrame) -> DataFrame:
     )
 
 
+def made_after(changes: DataFrame, time: datetime | None) -> DataFrame:
+    """The changes that an extract taken at this time does not show; without a time, all."""
+    return changes.where(F.col("changed_at") > moment(time)) if time else changes
+
+
 def last_changes(changes: DataFrame, key: str) -> DataFrame:
     """Each key's last change, deletes included."""
     values = [name for name in changes.columns if name not in (key, *CHANGE_ORDER)]

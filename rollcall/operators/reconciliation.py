@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType
 
+from rollcall.functions.names import quoted
 from rollcall.session import small_frame
 
 # No pass has more ranges than this, which bounds what a task sends and what is broadcast.
@@ -83,6 +84,31 @@ def reconcile(
     )
 
 
+def differing_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` whose rows differ between two tables, with ``left_rows`` and ``right_rows``.
+
+    Whole rows are compared, in the columns of ``left``, and so is how often each occurs. Null is a
+    key like any other. Only keys and checksums are shuffled, and only from ranges that differ.
+    """
+    row_hash = _hash("row", list(map(quoted, left.columns))).cast(_WHOLE)
+
+    def signed(table: DataFrame, sign: int) -> DataFrame:
+        own_key, part = F.col(quoted(key)).alias("key"), (row_hash * sign).alias("part")
+        return table.select(own_key, F.lit(sign).alias("sign"), part)
+
+    suspects = in_differing_ranges(signed(left, -1).union(signed(right, 1)), ["key"], F.col("part"))
+    return (
+        suspects.groupBy("key")
+        .agg(
+            F.count_if(F.col("sign") < 0).alias("left_rows"),
+            F.count_if(F.col("sign") > 0).alias("right_rows"),
+            F.sum("part").alias("checksum"),
+        )
+        .where(F.col("checksum") != 0)
+        .select(F.col("key").alias(key), "left_rows", "right_rows")
+    )
+
+
 def in_differing_ranges(rows: DataFrame, keys: Sequence[str], checksum: Column) -> DataFrame:
     """The rows of the key ranges in which ``checksum`` does not add up to zero."""
     place = F.shiftrightunsigned(_hash("place", keys), 64 - _PLACE_BITS)

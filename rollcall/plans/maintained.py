@@ -7,7 +7,8 @@ within that. The state and then the rollup commit the position, the rollup with
 
 Any other write to the rollup, such as a plain full refresh or backfill, breaks that tie. The two
 are then compared before the next step. If they still agree they are tied again, and if not, the
-step raises ``RollupConflict`` and changes nothing, for it cannot know which of them is right.
+step raises ``RollupConflict`` and changes nothing, for it cannot know which of them is right. A
+caller who can check the state against the source may ``restore`` the rollup from it.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ STATE = "rsvps_per_member"
 
 
 class RollupConflict(RuntimeError):
-    """The rollup and its state have parted, and only a new generation can make them exact."""
+    """The rollup and its state have parted, and only the source can tell which is right."""
 
 
 class MaintainedRollup:
@@ -76,9 +77,16 @@ class MaintainedRollup:
         if not self.is_sound():
             raise RollupConflict(
                 f"Another job changed {self.rollup.table.path}, and it no longer matches its "
-                "counts per member. Give its upkeep a full refresh, or start its stream again."
+                "counts per member. Give its upkeep a resync or a full refresh, or start its "
+                "stream again."
             )
 
+    def restore(self) -> None:
+        """Undo a foreign write that disagrees with the state. The generation goes on."""
+        if self.position and not self.is_sound():
+            self.rollup.table.replace(_rollup_of(self.per_member.read()), self._tie())
+            self._outgrow_months()
+
     def seed(self, counts: DataFrame, position: Position) -> None:
         """Start over from the whole ``count_per_member`` at a position, whatever was stored."""
         self.per_member.replace(counts, self._begin(position, previous=None))

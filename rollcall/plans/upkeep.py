@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +44,27 @@ class RollupUpkeep:
         """Whether there has been none yet, or another job has since left other rows."""
         return not (self.rsvps.entries.exists and self.kept.is_sound())
 
-    def full_refresh(self, raw: DataFrame, received: DataFrame | None = None) -> None:
-        """Start a new generation from the ``raw`` RSVPs and the changes ``received`` since."""
-        self.rsvps.load(raw.select(*RSVPS.raw_names), received)
+    def full_refresh(
+        self, raw: DataFrame, received: DataFrame | None = None, as_of: datetime | None = None
+    ) -> None:
+        """Start a new generation from the ``raw`` RSVPs and the changes ``received`` since.
+
+        If they were extracted while changes were already being captured, give the time ``as_of``
+        which they stand. An older change that is still on its way then cannot undo a newer one.
+        """
+        self.rsvps.load(raw.select(*RSVPS.raw_names), received, as_of)
+        self._catch_up()
+
+    def resync(self, extract: DataFrame, as_of: datetime) -> DataFrame:
+        """Mend lost changes and foreign writes from an extract, and return the replica's drift.
+
+        Only the groups of lost changes are recomputed. The generation goes on, as does its stream.
+        """
+        self.kept.restore()
+        self._catch_up()
+        drift = self.rsvps.resync(extract, as_of)
         self._catch_up()
+        return drift
 
     def deliver(self, changes: DataFrame) -> None:
         """Merge captured changes, and move the counts of the changed rows to their new groups."""

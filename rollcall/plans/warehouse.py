@@ -102,12 +102,15 @@ class Warehouse:
 
     def run(self, up_to_batch: int | None = None, even_if_idle: bool = False) -> bool:
         """Apply the deliveries not yet applied, and say whether that made a new run."""
-        spark = self.source.spark
-        concurrently(spark, lambda log: self._merge(log, up_to_batch), CHANGE_LOGS)
+        concurrently(self.source.spark, lambda log: self._merge(log, up_to_batch), CHANGE_LOGS)
+        return self.close_run(even_if_idle)
+
+    def close_run(self, even_if_idle: bool = False) -> bool:
+        """Store the figures of the tables as they stand, and say whether that made a new run."""
         positions = {log: replica.position for log, replica in self.replicas.items()}
         if positions == _positions(self.figures.notes) and not even_if_idle:
             return False
-        with intermediates(spark):
+        with intermediates(self.source.spark):
             figures = add_counts(self._parts_of_figures(positions), ["team_id"])
             is_team = F.isnotnull("team_id") & (F.col("member_count") + F.col("event_count") > 0)
             numbered = figures.where(is_team).select(F.lit(self.runs + 1).alias("run_no"), "*")

@@ -4,18 +4,33 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Mapping
+from datetime import datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.changes import CAPTURE_COLUMNS, as_first_changes, is_delete, last_changes
-from rollcall.session import intermediates
-from rollcall.sources.layered import DELTA, LastChanges
+from rollcall.functions.times import moment
+from rollcall.operators.changes import (
+    CAPTURE_COLUMNS,
+    DELETE,
+    as_first_changes,
+    is_delete,
+    last_changes,
+    made_after,
+    untouched,
+)
+from rollcall.operators.reconciliation import differing_keys
+from rollcall.operators.skew import HotKeys
+from rollcall.session import intermediates, materialize_alone
+from rollcall.sources.keyed import KeyProbe
+from rollcall.sources.layered import BASE, DELTA, LastChanges
 from rollcall.sources.store import Store
-from rollcall.sources.table import by_date
+from rollcall.sources.table import Draft, by_date
 
 _DISPLACED, _PLACED = "displaced", "placed"
+# Corrections are numbered from here, so that they come after all captured changes of their time.
+_FIRST_CORRECTION = 2**63 - 2**32
 
 
 class Position(NamedTuple):
@@ -62,10 +77,13 @@ class Replica:
 
     Each changed row remembers the change that made it, and a deleted key leaves a marker, so an
     older change that arrives later loses. A merge writes only its own changes.
+
+    An *extract* is the source table ``as_of`` some time on the clock of ``changed_at``. Once the
+    copy is loaded or mended from one, changes up to that time are ignored whenever they arrive.
     """
 
     def __init__(self, store: Store, name: str, key: str):
-        self.spark = store.spark
+        self.spark, self.name = store.spark, name
         self.entries = store.layered(LastChanges, name, key)
         self.key = key
 
@@ -74,13 +92,21 @@ class Replica:
         """The present full load, and the number of merges since."""
         return Position(*self.entries.notes.get("position", ("load", 0)))
 
-    def load(self, rows: DataFrame, received: DataFrame | None = None) -> None:
+    @property
+    def as_of(self) -> datetime | None:
+        """The time of the latest extract, if one was given."""
+        saved = self.entries.notes.get("as_of")
+        return saved and datetime.fromisoformat(saved)
+
+    def load(
+        self, rows: DataFrame, received: DataFrame | None = None, as_of: datetime | None = None
+    ) -> None:
         """Start over from a full load and the changes that the source has ``received`` since."""
+        notes = {"position": Position.first("load"), "as_of": as_of and _spelled(as_of)}
         entries = as_first_changes(rows)
         if received is not None:
-            merged = self.entries.combine(entries, _shaped_like(entries, received))
-            entries = merged.select(*entries.columns)
-        self.entries.add(entries, {"position": Position.first("load")}, afresh=True)
+            entries = self._with_changes(entries, made_after(received, as_of))
+        self.entries.add(entries, notes, afresh=True)
 
     def load_once(self, rows: DataFrame) -> None:
         """Take the full load, unless an earlier run did."""
@@ -88,19 +114,68 @@ class Replica:
             self.load(rows)
 
     def merge(self, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        latest = last_changes(_shaped_like(self.entries.table.read([]), changes), self.key)
+        news = made_after(changes, self.as_of)
+        latest = last_changes(_shaped_like(self.entries.table.read([]), news), self.key)
         self.entries.add(latest, {**(notes or {}), "position": self.position.next()})
 
     def merge_tracked(self, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Merge, and keep in the same commit what that did, for ``moves_since``."""
-        table, position = self.entries.table, self.position.next()
+        table, news = self.entries.table, made_after(changes, self.as_of)
         with intermediates(self.spark):
-            displaced = table.write(self.entries.rows_for(changes), into=_DISPLACED)
+            displaced = table.write(self.entries.rows_for(news), into=_DISPLACED)
         before = table.preview(displaced, dropping=table.partitions)
-        placed = self.entries.write(self.entries_after(before, changes))
+        placed = self.entries.write(self.entries_after(before, news))
         moves = {**displaced.folders, _PLACED: placed.folders[DELTA]}
-        notes = {**(notes or {}), "position": position, "tracked_step": position.step}
-        self.entries.publish(placed, notes, moves)
+        self._publish_tracked(placed, moves, notes or {})
+
+    def drift(self, extract: DataFrame, as_of: datetime) -> DataFrame:
+        """Each key, null too, on which the copy departs from an extract.
+
+        Its ``drift`` is ``missing``, ``surplus`` or ``different``, by its ``stored_rows`` and its
+        ``source_rows``. A key that has a later change is ahead of the extract, and has no drift.
+        """
+        if _spelled(as_of) < (self.entries.notes.get("as_of") or ""):
+            raise ValueError(f"{self.entries.path} already holds a later extract, of {self.as_of}")
+        stored = self.read()
+        differing = differing_keys(stored, _shaped_like(stored, extract), self.key)
+        kind = (
+            F.when(F.col("left_rows") == 0, "missing")
+            .when(F.col("right_rows") == 0, "surplus")
+            .otherwise("different")
+        )
+        return untouched(differing, self._ahead_of(as_of), self.key, HotKeys()).select(
+            self.key,
+            kind.alias("drift"),
+            F.col("left_rows").alias("stored_rows"),
+            F.col("right_rows").alias("source_rows"),
+        )
+
+    def resync(self, extract: DataFrame, as_of: datetime) -> DataFrame:
+        """Mend the ``drift`` from an extract in one tracked merge, and return that drift.
+
+        Only corrections are written, unless a drifted key is null or has several rows in the
+        source. No change can say that, so the extract then becomes the new base.
+        """
+        table, key = self.entries.table, F.col(self.key)
+        fresh = _shaped_like(table.read([]), as_first_changes(extract))
+        drift = materialize_alone(self.spark, lambda: self.drift(extract, as_of))
+        oddities = F.count_if(key.isNull()), F.count_if(F.col("source_rows") > 1)
+        null_keys, repeated_keys = drift.agg(*oddities).first()
+        with intermediates(self.spark):
+            old, new = self.entries.rows_for(drift), KeyProbe(drift, self.key).rows_in(fresh)
+            if null_keys:
+                old = old.union(table.read([BASE]).where(key.isNull()))
+                new = new.union(fresh.where(key.isNull()))
+            displaced, placed = table.write(old, into=_DISPLACED), table.write(new, into=_PLACED)
+        if null_keys or repeated_keys:
+            whole = self._with_changes(fresh, self._ahead_of(as_of))
+            draft = table.write(whole, afresh=True, into=BASE)
+        else:
+            rows = table.preview(placed, dropping=table.partitions)
+            draft = self.entries.write(self._corrections(drift, rows, as_of))
+        notes = {**table.notes, "as_of": _spelled(as_of)}
+        self._publish_tracked(draft, {**displaced.folders, **placed.folders}, notes)
+        return drift
 
     def moves_since(self, position: Position | None) -> DataFrame | None:
         """The rows removed since a position, with ``sign`` -1, and those added, with 1.
@@ -126,6 +201,29 @@ class Replica:
             rows = rows.withColumn(change_seq_as, F.col("change_seq"))
         return rows.drop(*CAPTURE_COLUMNS)
 
+    def _with_changes(self, entries: DataFrame, changes: DataFrame) -> DataFrame:
+        return self.entries.combine(entries, _shaped_like(entries, changes)).select(entries.columns)
+
+    def _ahead_of(self, as_of: datetime) -> DataFrame:
+        return made_after(self.entries.table.read([BASE, DELTA]), as_of)
+
+    def _corrections(self, drift: DataFrame, rows: DataFrame, as_of: datetime) -> DataFrame:
+        """One change per drifted key, which gives it its one of the ``rows`` or else deletes it."""
+        captured = {
+            "op": F.coalesce("op", F.lit(DELETE)),
+            "changed_at": moment(as_of),
+            "change_seq": F.lit(_FIRST_CORRECTION + self.position.step),
+        }
+        joined = drift.select(self.key).join(rows, self.key, "left")
+        return _shaped_like(rows, joined.withColumns(captured))
+
+    def _publish_tracked(
+        self, draft: Draft, moves: Mapping[str, str], notes: Mapping[str, Any]
+    ) -> None:
+        position = self.position.next()
+        tracked = {"position": position, "tracked_step": position.step}
+        self.entries.publish(draft, {**notes, **tracked}, moves)
+
 
 def signed_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     """Entries as rows with a ``sign``: -1 for those that stood before, and 1 for those after."""
@@ -133,6 +231,13 @@ def signed_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     return moves.where(~is_delete()).drop(*CAPTURE_COLUMNS)
 
 
+def _spelled(as_of: datetime) -> str:
+    """The time as text that sorts like it."""
+    if as_of.tzinfo:
+        raise ValueError(f"Change times have no zone, so the extract's cannot have one: {as_of}")
+    return as_of.isoformat(timespec="microseconds")
+
+
 def _shaped_like(entries: DataFrame, changes: DataFrame) -> DataFrame:
     """Changes in the table's own columns and types, should the source have retyped one."""
     return changes.select(*(F.col(field.name).cast(field.dataType) for field in entries.schema))
