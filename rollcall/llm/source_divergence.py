@@ -9,13 +9,14 @@ The terms are counted by chunk factorization, in ``term_counts``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.arrays import distinct
+from rollcall.llm.arrays import bounds_of, distinct
 from rollcall.llm.parcels import streamed_per_group
 from rollcall.llm.term_counts import TermCounts, language_of_group
 from rollcall.operators.skew import lookup, shuffle_partitions
@@ -23,6 +24,8 @@ from rollcall.session import materialize
 
 SCALE = 10**9
 
+_LEAST_CELLS_PER_SOURCE = 128
+
 
 def audit_sources(
     documents: DataFrame, *, min_documents: int = 30, smoothing: int = 5, top_terms: int = 50
@@ -68,17 +71,19 @@ def _with_totals(terms: TermCounts, tile_cells: int) -> DataFrame:
     counts = terms.counts.withColumn("language", language_of_group())
     totals = counts.groupBy("group").agg(F.sum("count").alias("total"))
     languages = counts.groupBy("language").agg(
-        F.sum("count").alias("language_total"), F.count_distinct("term").alias("vocabulary")
+        F.sum("count").alias("language_total"),
+        F.count_distinct("term").alias("vocabulary"),
+        F.count("*").alias("cells"),
     )
-    vocabulary, sources = F.col("vocabulary"), F.count("*").over(Window.partitionBy("language"))
-    # Enough tiles to occupy the cluster, as long as each still has more cells than pairs.
-    parallel = F.least(F.lit(shuffle_partitions(counts)), vocabulary / sources)
+    cells, sources = F.col("cells"), F.count("*").over(Window.partitionBy("language"))
+    # Enough tiles to occupy the cluster, as long as a tile's sums cost more than its rows of pairs.
+    parallel = F.least(F.lit(shuffle_partitions(counts)), cells / sources / _LEAST_CELLS_PER_SOURCE)
     return (
         terms.groups.withColumn("language", language_of_group())
         .join(totals, "group", "left")
         .join(languages, "language", "left")
-        .fillna(0, ["total", "language_total", "vocabulary"])
-        .withColumn("tiles", F.floor(F.greatest(vocabulary * sources / tile_cells, parallel)) + 1)
+        .fillna(0, ["total", "language_total", "vocabulary", "cells"])
+        .withColumn("tiles", F.floor(F.greatest(cells / tile_cells, parallel)) + 1)
     )
 
 
@@ -92,8 +97,8 @@ def _distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
     """The distance between each two sources of a language.
 
     The matrix of sources by terms is cut into tiles of terms. Each tile gets its stored shares and
-    every group's share for an absent term, and gives a partial distance for each pair. So no row
-    is ever made for a term that a source lacks, nor for a term and a pair.
+    every group's share for an absent term, and gives one partial distance for each pair. A term
+    that a source lacks costs no row and no memory, so many small sources still make few tiles.
     """
     tile = F.pmod(F.xxhash64("term"), F.col("tiles")).alias("tile")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
@@ -104,19 +109,36 @@ def _distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
     partial = streamed_per_group(cells, ["language", "tile"], _tile_distances, schema)
     summed = partial.groupBy("group", "other").agg(F.sum("value").alias("value"))
     others = groups.select(F.col("group").alias("other"), F.col("source").alias("item"))
-    named = summed.where("group != other").join(others, "other")
+    mirrored = F.struct(F.col("other").alias("group"), F.col("group").alias("other"))
+    both_ways = summed.select(F.inline(F.array(F.struct("group", "other"), mirrored)), "value")
+    named = both_ways.join(others, "other")
     return named.join(groups.select("group", "lang", "source"), "group")
 
 
 def _tile_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cells = pa.Table.from_batches(batches)
-    absent = cells.filter(cells["term"].is_null()).sort_by("group")
-    present = cells.filter(cells["term"].is_valid())
-    groups = absent["group"].to_numpy()
+    """Each group's distance to all later ones, over the terms of one tile.
+
+    A later group is first taken to lack every term, and is then corrected by the cells that it has.
+    """
+    cells = pa.Table.from_batches(batches).sort_by("group")
+    absent, present = cells.filter(cells["term"].is_null()), cells.filter(cells["term"].is_valid())
+    groups, floors = absent["group"].to_numpy(), absent["share"].to_numpy()
     terms, term = distinct(present["term"].combine_chunks())
-    matrix = np.repeat(absent["share"].to_numpy()[:, None], len(terms), axis=1)
-    matrix[np.searchsorted(groups, present["group"].to_numpy()), term] = present["share"].to_numpy()
-    for group, own in zip(groups, matrix, strict=True):
-        values = np.abs(matrix - own).sum(axis=1)
-        columns = {"group": np.full(len(groups), group), "other": groups, "value": values}
-        yield pa.record_batch(columns)
+    share = present["share"].to_numpy()
+    bounds = np.append(np.searchsorted(present["group"].to_numpy(), groups), len(share))
+    floor = np.repeat(floors, np.diff(bounds))
+    for place, (start, end) in enumerate(pairwise(bounds)):
+        own = np.full(len(terms), floors[place])
+        own[term[start:end]] = share[start:end]
+        facing, later = own[term[end:]], slice(place + 1, None)
+        corrections = bounds_of(np.abs(facing - share[end:]) - np.abs(facing - floor[end:]))
+        values = _distances_to(floors[later], own) + np.diff(corrections[bounds[later] - end])
+        group = np.full(len(values), groups[place])
+        yield pa.record_batch({"group": group, "other": groups[later], "value": values})
+
+
+def _distances_to(levels: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """For each level, the sum of its absolute differences from all the shares."""
+    ascending = np.sort(shares)
+    below, totals = np.searchsorted(ascending, levels), bounds_of(ascending)
+    return levels * (2 * below - len(shares)) + totals[-1] - 2 * totals[below]

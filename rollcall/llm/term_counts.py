@@ -37,6 +37,7 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _SETTLED = -(2**63)
 _NO_ID = _SETTLED + 1
 _SOURCE_BITS = 32
+_LANGUAGE_CLASSES = 1024
 _BLOCKS_PER_BUCKET = 2
 _BYTES_PER_COUNT = 8
 _COUNTS = "group array<long>, document array<long>, count array<long>"
@@ -101,10 +102,14 @@ class TermCounts:
 
 
 def _numbered_groups(texts: DataFrame) -> DataFrame:
+    """Languages are numbered within classes of their hash, so that no task sees all groups."""
     sizes = texts.groupBy("lang", "source").agg(F.sum(F.octet_length("text")).alias("size"))
-    language = F.dense_rank().over(Window.orderBy("lang")).cast("long")
-    source = F.row_number().over(Window.partitionBy("lang").orderBy("source"))
-    return sizes.withColumn("group", F.shiftleft(language, _SOURCE_BITS) + source)
+    classed = sizes.withColumn("class", F.pmod(F.xxhash64("lang"), F.lit(_LANGUAGE_CLASSES)))
+    own_class = Window.partitionBy("class")
+    rank = F.dense_rank().over(own_class.orderBy("lang")).cast("long")
+    language = rank * _LANGUAGE_CLASSES + F.col("class")
+    source = F.row_number().over(own_class.orderBy("lang", "source"))
+    return classed.withColumn("group", F.shiftleft(language, _SOURCE_BITS) + source).drop("class")
 
 
 def _kept_terms(chunks: DataFrame, min_documents: int) -> DataFrame:

@@ -10,7 +10,7 @@ from rollcall.llm.source_divergence import audit_sources, compare_sources
 from rollcall.llm.term_counts import TermCounts, letter_terms
 from rollcall.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
-from tests.support import assert_matches_sql, bag, settings
+from tests.support import assert_matches_sql, bag, measured, settings
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
@@ -112,6 +112,18 @@ def test_shares_stay_exact_beyond_64_bits(spark):
     assert ("en", "a", "pair", "b", distance, 1) in bag(compare_sources(terms, 5, 50))
 
 
+def test_many_small_sources_cost_their_stored_terms_and_not_their_matrix(skewed_spark):
+    sources, chance = 150, random.Random(1)
+    words = ["".join(chance.choices("abcdefgh", k=4)) for _ in range(3 * sources)]
+    rows = [(n, " ".join(chance.sample(words, 3)), "en", f"site{n}") for n in range(sources)]
+    terms = TermCounts.of(small_frame(skewed_spark, rows, DOCUMENTS), 1)
+    report = compare_sources(terms, 5, 50, tile_cells=500)
+    with measured(skewed_spark) as work:
+        assert bag(report) == bag(plain_audit(rows, 1))
+    # Each pair is summed once, and then named twice and ranked in both directions.
+    assert work["shuffled"] < 4 * sources**2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert audit_sources(small_frame(spark, [], DOCUMENTS)).collect() == []
 
