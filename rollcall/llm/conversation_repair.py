@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import as_bytes, bounds_of, flat_bytes, lists
 from rollcall.llm.columns import whole_text
-from rollcall.llm.repair_automaton import INSERTED, OTHER_ROLE, UNUSABLE, RepairAutomaton
+from rollcall.llm.repair_automaton import (
+    DELETE,
+    INSERT,
+    INSERTED,
+    KEEP,
+    OTHER_ROLE,
+    REROLE,
+    UNUSABLE,
+    RepairAutomaton,
+)
 from rollcall.operators.skew import HotKeys, lookup
 from rollcall.operators.timelines import Timelines
 from rollcall.session import intermediates, materialize
@@ -82,18 +91,7 @@ class Repair:
 
     def turns(self) -> DataFrame:
         """The repaired ``conv_id``, ``turn``, ``role`` and ``text``, with turns numbered from 0."""
-        steps = self._scripts.select(
-            "conversation",
-            F.size("sources").alias("length"),
-            F.posexplode("sources").alias("turn", "position"),
-        )
-        # A repaired conversation ends with the assistant, so parity gives every role.
-        due = (
-            F.when((F.col("length") - F.col("turn")) % 2 == 0, "user")
-            .when(F.col("turn") > 0, "assistant")
-            .otherwise("system")
-        )
-        is_inserted = F.col("position") == INSERTED
+        steps, due, is_inserted = self._steps(), _due_role(), F.col("position") == INSERTED
         texts = self._turns.drop("turn").dropDuplicates(["conversation", "content"])
         contents = self._judged.select("conversation", "position", "content")
         kept = steps.where(~is_inserted).join(contents, ["conversation", "position"])
@@ -103,6 +101,32 @@ class Repair:
             steps.where(is_inserted).select("conversation.conv_id", "turn", due, F.lit(""))
         )
 
+    def edits(self) -> DataFrame:
+        """The audit with one row per letter, for reviewing a repair. No text is read.
+
+        Each has ``conv_id``, the turn's ``old_turn`` number and ``fault``, the ``edit``, and its
+        number ``turn`` among the repaired turns. What a deleted or inserted turn lacks is null.
+        """
+        steps, is_inserted = self._steps(), F.col("position") == INSERTED
+        judged = self._judged.withColumnRenamed("turn", "old_turn")
+        matched = judged.join(steps.where(~is_inserted), ["conversation", "position"], "left")
+        edit = (
+            F.when(is_inserted, INSERT)
+            .when(F.isnull("turn"), DELETE)
+            .when(F.lower("symbol") == _initial(_due_role()), KEEP)
+            .otherwise(REROLE)
+        )
+        both = matched.unionByName(steps.where(is_inserted), allowMissingColumns=True)
+        return both.select("conversation.conv_id", "old_turn", "fault", edit.alias("edit"), "turn")
+
+    def _steps(self) -> DataFrame:
+        """Each repaired ``turn`` with its former ``position`` and its conversation's ``length``."""
+        return self._scripts.select(
+            "conversation",
+            F.size("sources").alias("length"),
+            F.posexplode("sources").alias("turn", "position"),
+        )
+
 
 def transcript_digests(turns: DataFrame) -> DataFrame:
     """Each ``conv_id`` with the ``sha256`` of its ``role:text`` lines, for turns numbered from 0.
@@ -120,6 +144,15 @@ def _initial(role: Column) -> Column:
     return F.substring(role, 1, 1)
 
 
+def _due_role() -> Column:
+    """A repaired conversation ends with the assistant, so parity gives every role."""
+    return (
+        F.when((F.col("length") - F.col("turn")) % 2 == 0, "user")
+        .when(F.col("turn") > 0, "assistant")
+        .otherwise("system")
+    )
+
+
 def _judge(turns: DataFrame) -> DataFrame:
     """Each turn's ``position``, ``fault`` and ``symbol``, without its text."""
     same_content = ["conversation", "content"]

@@ -71,6 +71,26 @@ def test_conversations_by_hand(spark):
     assert bag(repair.turns()) == bag([*rows[:2], (1, 2, "assistant", "Thanks!")])
 
 
+def test_the_edits_tell_what_became_of_each_turn(spark):
+    rows = [
+        (1, 0, "system", "Be brief."),
+        (1, 4, "user", "Hello"),
+        (1, 4, "user", "Hello"),
+        (1, 7, "tool", "Done."),
+        (None, None, "user", "Anyone?"),
+    ]
+    assert bag(Repair.of(small_frame(spark, rows, TURNS)).edits()) == bag(
+        [
+            (1, 0, None, "K", 0),
+            (1, 4, "truncated", "K", 1),
+            (1, 4, "duplicate", "D", None),
+            (1, 7, None, "R", 2),
+            (None, None, None, "K", 0),
+            (None, None, None, "I", 1),
+        ]
+    )
+
+
 @pytest.fixture(scope="module")
 def rows():
     chance = random.Random(0)
