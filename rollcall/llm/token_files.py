@@ -29,8 +29,10 @@ from rollcall.llm.arrays import bounds_of, cut_bytes, flat_bytes, lists, slices,
 from rollcall.llm.columns import whole_text
 from rollcall.llm.rans import SPAN, Block, Coder, scaled_frequencies
 from rollcall.llm.token_ids import TextEncoder
+from rollcall.operators.skew import HotKeys, lookup
 from rollcall.session import intermediates, materialize, scratch_folder
 from rollcall.sources.files import literal_path
+from rollcall.sources.keyed import KeyProbe
 
 _INDEX = "start long, end long, doc_ids array<long>, lengths array<long>"
 _PLAIN = f"part int, {_INDEX}, ids binary"
@@ -109,14 +111,28 @@ class TokenFiles:
         after a faulty copy, this call raises ``BrokenStream``.
         """
         coder, length = self._coder_and_length()
-        decompress = partial(_decompress, coder=coder, packed=packed)
         starts_in_time = F.lit(True) if end is None else F.col("start") < end
         blocks = self._open("blocks", _CODED).where(starts_in_time & (F.col("end") > start))
         _require_whole(blocks, max(start, 0), length if end is None else min(end, length))
-        schema = f"{_DOCUMENTS}, ids {'binary' if packed else 'array<int>'}"
-        documents = blocks.mapInArrow(decompress, schema)
+        documents = _documents_in(blocks, coder, packed)
         return documents.where(starts_in_time & (F.col("start") + F.col("n_tokens") > start))
 
+    def find(self, wanted: DataFrame, packed: bool = False) -> DataFrame:
+        """The documents with a ``doc_id`` among the ``wanted``, as ``read`` gives them.
+
+        Only their blocks are decoded. Null and unknown ids find nothing, and asking twice finds a
+        document once. A lost block anywhere raises ``BrokenStream``, as it may have held one.
+        """
+        coder, length = self._coder_and_length()
+        blocks = self._open("blocks", _CODED)
+        _require_whole(blocks, 0, length)
+        ids = materialize(wanted.select(F.col("doc_id").cast("long")).distinct())
+        index = blocks.select("start", F.explode("doc_ids").alias("doc_id"))
+        hot = HotKeys.of(index, "doc_id")
+        starts = materialize(lookup(index, ids, "doc_id", "left_semi", hot).select("start"))
+        documents = _documents_in(KeyProbe(starts, "start").rows_in(blocks), coder, packed)
+        return lookup(documents, ids, "doc_id", "left_semi", hot)
+
     def damaged_blocks(self) -> DataFrame:
         """The ``start``, ``end`` and ``doc_ids`` of every block that fails its checksum.
 
@@ -134,6 +150,11 @@ class TokenFiles:
         return self.spark.read.schema(schema).parquet(literal_path(f"{self.path}/{name}"))
 
 
+def _documents_in(blocks: DataFrame, coder: Coder, packed: bool) -> DataFrame:
+    schema = f"{_DOCUMENTS}, ids {'binary' if packed else 'array<int>'}"
+    return blocks.mapInArrow(partial(_decompress, coder=coder, packed=packed), schema)
+
+
 def _require_whole(blocks: DataFrame, start: int, end: int) -> None:
     """Within the range, just as many blocks must end at each place as start there."""
     if start >= end:

@@ -143,6 +143,15 @@ def test_a_range_is_read_from_its_own_blocks(files):
     assert sorted(found) == [(row.start, row.ids) for row in rows[150:161]]
 
 
+def test_documents_are_found_by_id(files, texts, tokenizer, monkeypatch):
+    monkeypatch.setattr("rollcall.sources.keyed.SMALL_TABLE_BYTES", 0)
+    known = {-500, texts[20][0], texts[200][0]}
+    wanted = frame(files.spark, [(doc_id, None) for doc_id in (*known, -500, 10**12, None)])
+    found = files.find(wanted).collect()
+    expected = [(n, (*library_ids(tokenizer, text), END)) for n, text in texts if n in known]
+    assert bag((row.doc_id, tuple(row.ids)) for row in found) == bag(expected)
+
+
 def test_files_are_not_written_over_and_a_flipped_bit_is_noticed(spark, tokenizer, tmp_path):
     files, documents = TokenFiles(spark, str(tmp_path / "set")), frame(spark, [(1, prose(1, 500))])
     files.write(documents, tokenizer, END)
