@@ -150,7 +150,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land and merge the change deliveries not yet applied, and store each team's figures."""
-    Warehouse(Store(spark, args.raw), Store(spark, args.target)).run()
+    warehouse = Warehouse(Store(spark, args.raw), Store(spark, args.target))
+    warehouse.run()
+    if args.schema:
+        warehouse.publish(args.schema)
 
 
 def _resync(spark: SparkSession, args: argparse.Namespace) -> comparisons.ComparisonReport | None:
@@ -243,7 +246,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_publish, **folders).add_argument("--schema", default=DEFAULT_SCHEMA)
     sql = command(_sql, target="the folder that was published to", statement="the SQL to run")
     sql.add_argument("--show", type=int, default=20, help="rows to print")
-    command(_sync, raw=folders["raw"], target="the folder of the warehouse")
+    sync = command(_sync, raw=folders["raw"], target="the folder of the warehouse")
+    sync.add_argument("--schema", help="also copy the teams, and name the staging views here")
     mend = command(_resync, extracts="the folder of extracts", target="a folder of sync or upkeep")
     mend.add_argument("as_of", **extracted)
     mend.add_argument("--dry-run", action="store_true", help="only list the rows that differ")

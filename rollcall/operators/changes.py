@@ -38,6 +38,11 @@ def as_first_changes(rows: DataFrame) -> DataFrame:
     )
 
 
+def as_rows(standing: DataFrame) -> DataFrame:
+    """The table that each key's last change leaves."""
+    return standing.where(~is_delete()).drop(*CAPTURE_COLUMNS)
+
+
 def made_after(changes: DataFrame, time: datetime | None) -> DataFrame:
     """The changes that an extract taken at this time does not show; without a time, all."""
     return changes.where(F.col("changed_at") > moment(time)) if time else changes

@@ -2,7 +2,8 @@
 
 Spark's views can only name folders, and a stored table gets new ones with each load. So a view
 also records, as a property, whose table it shows. A load ends by pointing every such view in the
-catalog at the new folders, which all sessions of a shared metastore see at once.
+catalog at the new folders, which all sessions of a shared metastore see at once. So does a run of
+change capture, whose views combine a replica's base and delta as they are read.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from rollcall.functions.names import quoted, text_literal
+from rollcall.operators.changes import CHANGE_ORDER, DELETE
 from rollcall.operators.checks import UNREADABLE_TABLE, is_check_error
 from rollcall.plans.staging import MODELS, RSVPS, Model
 from rollcall.sources.files import Files, literal_path
+from rollcall.sources.layered import BASE, DELTA, LastChanges
 from rollcall.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -70,9 +73,12 @@ class StagingViews:
         return {model.name: self.name_of(model) for model in models}
 
     def _query(self, model: Model) -> str:
-        columns = ", ".join(model.select_list(self.source.read(model.source).schema))
-        raw = files_sql(self.spark, self.source.folders(model.source))
-        query = f"SELECT {columns} FROM ({raw})"
+        if replica := self.source.replica_of(model.source):
+            schema, raw = replica.table.read([]).schema, _current_rows_sql(replica)
+        else:
+            schema = self.source.read(model.source).schema
+            raw = files_sql(self.spark, self.source.folders(model.source))
+        query = f"SELECT {', '.join(model.select_list(schema))} FROM ({raw})"
         if model is RSVPS and self.loaded_before:
             query += f" WHERE loaded_at < TIMESTAMP_NTZ {text_literal(self.loaded_before)}"
         return query
@@ -95,6 +101,31 @@ def files_sql(spark: SparkSession, folders: Sequence[str]) -> str:
     return " UNION ALL ".join(f"SELECT * FROM parquet.{path}" for path in paths)
 
 
+def _current_rows_sql(replica: LastChanges) -> str:
+    """A query for a replica's rows. The base is only probed with the keys of the delta."""
+    table, key = replica.table, quoted(*replica.keys)
+    base, delta = (files_sql(table.spark, table.folders([layer])) for layer in (BASE, DELTA))
+    if not delta:
+        return f"SELECT * FROM ({base}) WHERE op <> '{DELETE}'"
+    return f"""
+        WITH base AS ({base}), delta AS ({delta}), changed AS (SELECT DISTINCT {key} FROM delta),
+        rivals AS (
+            SELECT * FROM delta
+            UNION ALL
+            SELECT * FROM base LEFT SEMI JOIN changed ON base.{key} = changed.{key}
+            WHERE change_seq IS NOT NULL
+        ), standing AS (
+            SELECT * FROM base LEFT ANTI JOIN changed ON base.{key} = changed.{key}
+            UNION ALL
+            SELECT latest.* FROM (
+                SELECT max_by(struct(*), struct({", ".join(CHANGE_ORDER)})) AS latest
+                FROM rivals GROUP BY {key}
+            )
+        )
+        SELECT * FROM standing WHERE op <> '{DELETE}'
+    """
+
+
 def _failing_query(model: Model) -> str:
     """Keeps the name of a view whose table is broken, so that the next load can mend it."""
     columns = [*model.columns, *((time, day, "date") for time, day in model.dates.items())]

@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.keys import add_counts
-from rollcall.plans.staging import ACCEPTED, EVENTS, MEMBERSHIPS, RSVPS, STATUSES
+from rollcall.plans.publishing import Publication
+from rollcall.plans.reloading import ReloadedWarehouse
+from rollcall.plans.staging import ACCEPTED, EVENTS, MEMBERSHIPS, RSVPS, STATUSES, TEAMS
+from rollcall.plans.views import StagingViews
 from rollcall.session import concurrently, intermediates
 from rollcall.sources.captured import Position, Replica
 from rollcall.sources.layered import Revisions
-from rollcall.sources.store import Store
+from rollcall.sources.store import REPLICA_PREFIX, Store
 
 CHANGE_LOGS = {
     "membership_changes": MEMBERSHIPS,
@@ -25,6 +28,8 @@ CHANGE_LOGS = {
     "rsvp_changes": RSVPS,
 }
 
+LIVE_SCHEMA = "synced"
+
 _COUNTS = ("invited", "accepted")
 
 
@@ -90,7 +95,7 @@ class Warehouse:
     def __init__(self, source: Store, target: Store):
         self.source, self.target = source, target
         self.replicas = {
-            log: Replica(target, f"current_{model.source}", model.key)
+            log: Replica(target, REPLICA_PREFIX + model.source, model.key)
             for log, model in CHANGE_LOGS.items()
         }
         self.per_event = target.layered(Revisions, "event_figures", "event_id")
@@ -106,16 +111,31 @@ class Warehouse:
         return self.close_run(even_if_idle)
 
     def close_run(self, even_if_idle: bool = False) -> bool:
-        """Store the figures of the tables as they stand, and say whether that made a new run."""
+        """Bring figures and views up to the tables, and say whether that made a new run."""
         positions = {log: replica.position for log, replica in self.replicas.items()}
-        if positions == _positions(self.figures.notes) and not even_if_idle:
-            return False
+        is_new = even_if_idle or positions != _positions(self.figures.notes)
+        if is_new:
+            self._store_figures(positions)
+        StagingViews.follow(self.target)
+        return is_new
+
+    def publish(self, schema: str = LIVE_SCHEMA) -> None:
+        """Name the staging views of the current tables. Each later run ends by moving them on.
+
+        Teams have no change log, so each call copies them whole.
+        """
+        if not all(self.target.replica_of(model.source) for model in CHANGE_LOGS.values()):
+            raise ValueError(f"{self.target.folder} has had no run, or has raw tables of its own")
+        self.target.table(TEAMS.source).replace(self.source.read(TEAMS.source))
+        StagingViews.follow(self.target)
+        Publication(self.target.spark, self.target.folder).publish_views_once(self.target, schema)
+
+    def _store_figures(self, positions: Mapping[str, Position]) -> None:
         with intermediates(self.source.spark):
             figures = add_counts(self._parts_of_figures(positions), ["team_id"])
             is_team = F.isnotnull("team_id") & (F.col("member_count") + F.col("event_count") > 0)
             numbered = figures.where(is_team).select(F.lit(self.runs + 1).alias("run_no"), "*")
             self.figures.append(numbered, {"runs": self.runs + 1, "positions": positions})
-        return True
 
     def _merge(self, log: str, up_to_batch: int | None) -> None:
         """Land one log and merge its new batches."""
@@ -170,3 +190,27 @@ def cdc_warehouse_runs(
     for up_to_batch in scheduled or [None]:
         warehouse.run(up_to_batch, even_if_idle=bool(scheduled))
     return warehouse.figures.read()
+
+
+def cdc_warehouse_checks(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    schema: str = LIVE_SCHEMA,
+    cut_after: Sequence[int] = (14,),
+) -> DataFrame:
+    """Test the staging views of a warehouse under change capture after each of its runs.
+
+    The views are published after the first run alone, and are read by name. Each run and view has
+    its rows, null values, repeated ids and orphans. After a stop, it resumes.
+    """
+    warehouse = Warehouse(Store(spark, data_dir), Store(spark, target))
+    summaries = warehouse.target.table("check_summaries")
+    done = summaries.notes.get("runs", 0)
+    for run_no, up_to_batch in enumerate([*sorted(cut_after), None][done:], done + 1):
+        warehouse.run(up_to_batch)
+        if run_no == 1:
+            warehouse.publish(schema)
+        summary = ReloadedWarehouse(warehouse.target, schema).test().summary(spark).drop("test_no")
+        summaries.append(summary.select(F.lit(run_no).alias("run_no"), "*"), {"runs": run_no})
+    return summaries.read()

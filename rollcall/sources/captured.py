@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.times import moment
 from rollcall.operators.changes import (
-    CAPTURE_COLUMNS,
     DELETE,
     as_first_changes,
-    is_delete,
+    as_rows,
     last_changes,
     made_after,
     untouched,
@@ -196,10 +195,10 @@ class Replica:
 
     def read(self, change_seq_as: str | None = None) -> DataFrame:
         """The current rows, optionally with the change behind each; null for the full load."""
-        rows = self.entries.read().where(~is_delete())
+        rows = self.entries.read()
         if change_seq_as:
             rows = rows.withColumn(change_seq_as, F.col("change_seq"))
-        return rows.drop(*CAPTURE_COLUMNS)
+        return as_rows(rows)
 
     def _with_changes(self, entries: DataFrame, changes: DataFrame) -> DataFrame:
         return self.entries.combine(entries, _shaped_like(entries, changes)).select(entries.columns)
@@ -228,7 +227,7 @@ class Replica:
 def signed_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     """Entries as rows with a ``sign``: -1 for those that stood before, and 1 for those after."""
     moves = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
-    return moves.where(~is_delete()).drop(*CAPTURE_COLUMNS)
+    return as_rows(moves)
 
 
 def _spelled(as_of: datetime) -> str:

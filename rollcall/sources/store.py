@@ -8,10 +8,11 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rollcall.operators.changes import as_rows
 from rollcall.session import scratch_folder
 from rollcall.sources.files import Files, literal_path
 from rollcall.sources.lake import RawLake
-from rollcall.sources.layered import LayeredTable
+from rollcall.sources.layered import BASE, DELTA, LastChanges, LayeredTable
 from rollcall.sources.table import Table
 from rollcall.sources.text_lines import is_hidden
 
@@ -23,6 +24,8 @@ CHECK_RESULTS = "_check_results"
 PUBLISHED_VIEWS = "_published_views"
 BOOKKEEPING = (REJECTED_LINES, CHECK_RESULTS, PUBLISHED_VIEWS)
 
+REPLICA_PREFIX = "current_"
+
 _PLAIN_SUFFIX = ".parquet"
 
 
@@ -31,6 +34,9 @@ class Store:
 
     Without a folder, a fresh one in the cluster's shared folder is used. ``only`` limits the
     listing to some names, for a folder that also holds tables of other applications.
+
+    A table that the folder holds only as a replica, ``current_<name>``, is also found by its own
+    name. So a warehouse under change capture can be given to a job as its folder of raw tables.
     """
 
     def __init__(
@@ -52,12 +58,21 @@ class Store:
         return sorted(found if self._only is None else found & set(self._only))
 
     def has(self, name: str) -> bool:
-        return self._is_stored(name) or self._files.exists(self.plain_path(name))
+        return self._holds(name) or self.replica_of(name) is not None
+
+    def replica_of(self, name: str) -> LastChanges | None:
+        """The captured changes that stand in for a table, if the folder has no other form of it."""
+        if not self._is_stored(REPLICA_PREFIX + name) or self._holds(name):
+            return None
+        stored = LayeredTable.stored_in(self.table(REPLICA_PREFIX + name))
+        return stored if isinstance(stored, LastChanges) else None
 
     def read(self, name: str) -> DataFrame:
         if self._is_stored(name):
             table = self.table(name)
             return (LayeredTable.stored_in(table) or RawLake.stored_in(table) or table).read()
+        if replica := self.replica_of(name):
+            return as_rows(replica.read())
         # Finding the schema of plain Parquet takes a Spark job, so it is done once.
         known = self._schemas.get(name)
         reader = self.spark.read.schema(known) if known else self.spark.read
@@ -86,11 +101,16 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The plain Parquet files or folders that hold a table's rows just now."""
+        if replica := self.replica_of(name):
+            return replica.table.folders([BASE, DELTA])
         return self.table(name).folders() if self._is_stored(name) else [self.plain_path(name)]
 
     def size(self, name: str) -> int:
         """The bytes that a table's rows take up on disk."""
         return sum(map(self._files.size, self.folders(name)))
 
+    def _holds(self, name: str) -> bool:
+        return self._is_stored(name) or self._files.exists(self.plain_path(name))
+
     def _is_stored(self, name: str) -> bool:
         return self._files.exists(f"{self.folder}/{name}/_commits") and self.table(name).exists

@@ -8,11 +8,15 @@ from pyspark.errors import SparkRuntimeException
 
 from rollcall.cli import main
 from rollcall.plans.publishing import Publication
+from rollcall.plans.refresh import rsvp_daily_rollup
 from rollcall.plans.reloading import ReloadedWarehouse
+from rollcall.plans.rollup import roll_up
 from rollcall.plans.staging import RAW_TABLES, Staged
+from rollcall.plans.warehouse import Warehouse
 from rollcall.sources.store import Store
 from tests import club, made_up
 from tests.support import bag, stopped_before_commit
+from tests.test_upkeep import LAST, NEWER, OLDER, plain_rollup
 
 
 def test_a_later_session_needs_only_the_target(spark, tmp_path, capsys):
@@ -83,3 +87,24 @@ def test_an_unreadable_copy_errs_only_its_checks_until_the_next_reload(spark, tm
     mended = cycle.reload(source)
     assert (mended.test_no, mended.report, mended.row_counts) == (3, sound.report, sound.row_counts)
     assert cycle.results.read().count() == 3 * 29
+
+
+def test_views_and_jobs_follow_the_completed_runs_of_change_capture(spark, tmp_path, monkeypatch):
+    log, folder = NEWER + OLDER + LAST, str(tmp_path / "warehouse")
+    source = source_of(spark, tmp_path / "source", rsvp_changes=log)
+    warehouse = Warehouse(source, Store(spark, folder))
+    with pytest.raises(ValueError, match="has had no run"):
+        warehouse.publish("captured")
+
+    # The newer changes go into the base, where the older ones of the delta must lose to them.
+    with monkeypatch.context() as eager:
+        eager.setattr("rollcall.sources.layered._SMALL_DELTA_BYTES", 0)
+        warehouse.run(1)
+    warehouse.publish("captured")
+    with stopped_before_commit("event_figures"):
+        warehouse.run()
+    assert bag(roll_up(spark.table("captured.stg_event_rsvps"))) == plain_rollup(NEWER)
+
+    assert main(["sync", source.folder, folder]) == 0
+    assert bag(roll_up(spark.newSession().table("captured.stg_event_rsvps"))) == plain_rollup(log)
+    assert bag(rsvp_daily_rollup(spark, folder)) == plain_rollup(log)
