@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from rollcall.llm.arrays import lists, run_bounds
 from rollcall.operators.skew import shuffle_partitions
 
+_MOST_TASKS = 2**15
+
 
 def bucket_count(rows: DataFrame, total: float, per_bucket: int) -> int:
     """Enough buckets to hold ``total`` and to occupy the cluster.
@@ -52,6 +54,15 @@ def per_bucket(rows: DataFrame, task: Callable[[pa.Table], pa.Table], schema: st
     return rows.groupBy("bucket").applyInArrow(lambda table: task(table), schema)
 
 
+def dealt_to_tasks(rows: DataFrame, buckets: int) -> DataFrame:
+    """Give each ``bucket`` a task of its own, or each task equally many if they are too many.
+
+    Hashing would leave some tasks several buckets and others none. A task with one bucket also
+    reads all its input before it writes, so its worker's socket is never full in both directions.
+    """
+    return rows.repartitionById(min(buckets, _MOST_TASKS), "bucket")
+
+
 def streamed_per_group(
     rows: DataFrame,
     keys: Sequence[str],

@@ -27,7 +27,14 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import as_bytes, distinct, flat_bytes, lists, run_bounds, slices
 from rollcall.llm.columns import whole_text
-from rollcall.llm.parcels import bucket_count, pack, streamed_per_group, unpack, unpack_numbers
+from rollcall.llm.parcels import (
+    bucket_count,
+    dealt_to_tasks,
+    pack,
+    streamed_per_group,
+    unpack,
+    unpack_numbers,
+)
 from rollcall.operators.skew import lookup
 from rollcall.session import intermediates, materialize
 
@@ -94,6 +101,7 @@ class TermCounts:
         with intermediates(documents.sparkSession):
             grouped = lookup(texts, groups, ["lang", "source"], "inner")
             parcels = grouped.select("group", "document", "text").mapInArrow(send, _PARCELS)
+            parcels = dealt_to_tasks(parcels, buckets)
             chunks = streamed_per_group(parcels, ["bucket"], gather, f"chunk binary, {_COUNTS}")
             terms = tokenise(F.col("chunk").cast("string"))
             tokenised = materialize(chunks.withColumn("terms", terms).drop("chunk"))
