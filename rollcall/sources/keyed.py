@@ -3,8 +3,9 @@
 The table is written in key order, in small Parquet pages and with a Bloom filter on the key. A
 small batch then pushes its keys into the scan, where the statistics of row groups and pages lead
 to the few that can hold them, and the Bloom filters rule out keys that are new. A larger batch
-touches most pages anyway. It scans the table, but shuffles only the rows that pass a filter of its
-keys. All ways give the same rows.
+pushes only its outermost keys, and one range for all between. Where ids grow with time, it thus
+reads the recent end of the table and the pages of a few old rows. Of what it reads, it shuffles
+only the rows that pass a filter of its keys. All ways give the same rows.
 """
 
 from __future__ import annotations
@@ -23,12 +24,15 @@ from rollcall.session import materialize, setting
 # A table below this size is read by one task, so nothing would be gained by skipping parts of it.
 SMALL_TABLE_BYTES = 16 * 2**20
 MAX_PUSHED_KEYS = 10_000
+# Listed at each end of a larger batch: so few that they cost little if the range spans the table.
+OUTERMOST_KEYS = 1_000
 
 # Parquet tests a longer list by its least and greatest value alone, which skips next to nothing.
 _LONGEST_EXACT_LIST = "spark.sql.parquet.pushdown.inFilterThreshold"
 _KEYS_PER_LIST = 100
 _ROWS_PER_PAGE = 1_000
 _ROW_GROUP_BYTES = 32 * 2**20
+_NULL = "NULL"
 
 
 def in_key_order(rows: DataFrame, key: str) -> DataFrame:
@@ -65,24 +69,42 @@ class KeyProbe:
         """A part of the table, found without a shuffle, that holds all rows with the keys."""
         if input_bytes(table) < SMALL_TABLE_BYTES:
             return table
-        if self._pushed is not None:
-            with setting(table.sparkSession, _LONGEST_EXACT_LIST, str(_KEYS_PER_LIST)):
-                return materialize(table.where(self._pushed).hint("rebalance"))
-        return materialize(self._filter.passing(table)) if self._filter.can_broadcast else table
+        if self._listed is not None:
+            near = table.where(self._listed).hint("rebalance")
+        elif self._filter.can_broadcast:
+            near = self._filter.passing(table.where(self._spanned))
+        else:
+            return table.where(self._spanned)
+        with setting(table.sparkSession, _LONGEST_EXACT_LIST, str(_KEYS_PER_LIST)):
+            return materialize(near)
 
     @cached_property
-    def _pushed(self) -> Column | None:
+    def _listed(self) -> Column | None:
         """The keys as a condition for the scan, unless there are too many."""
-        spelled = self._keys.select(F.hex(F.col(self.key).cast("string"))).take(MAX_PUSHED_KEYS + 1)
-        if len(spelled) > MAX_PUSHED_KEYS:
-            return None
+        values = self._as_sql(self._keys, MAX_PUSHED_KEYS + 1)
+        return self._any_of(_list_tests(values)) if len(values) <= MAX_PUSHED_KEYS else None
+
+    @cached_property
+    def _spanned(self) -> Column:
+        """A condition for the scan that any number of keys meet: a range, and those outside it."""
+        least, greatest = (
+            self._as_sql(self._keys.orderBy(order(self.key)), OUTERMOST_KEYS + 1)
+            for order in (F.asc_nulls_first, F.desc_nulls_last)
+        )
+        key = F.col(quoted(self.key))
+        between = key.between(F.expr(least[-1]), F.expr(greatest[-1]))
+        return between | self._any_of(_list_tests(least + greatest))
+
+    def _as_sql(self, keys: DataFrame, most: int) -> list[str]:
         # SQL text costs one call to the JVM instead of one per key, and hex needs no escaping.
-        ((_, key_type),) = self._keys.dtypes
-        known = [digits for (digits,) in spelled if digits is not None]
-        values = [f"CAST(string(X'{digits}') AS {key_type})" for digits in known]
-        lists = (values[n : n + _KEYS_PER_LIST] for n in range(0, len(values), _KEYS_PER_LIST))
-        tests = [f"IN ({', '.join(each)})" for each in lists]
-        tests += ["IS NULL"] * (len(spelled) - len(known))
+        ((_, key_type),) = keys.dtypes
+        spelled = keys.limit(most).select(F.hex(F.col(self.key).cast("string"))).collect()
+        return [
+            _NULL if digits is None else f"CAST(string(X'{digits}') AS {key_type})"
+            for (digits,) in spelled
+        ]
+
+    def _any_of(self, tests: Sequence[str]) -> Column:
         return F.expr(" OR ".join(f"{quoted(self.key)} {test}" for test in tests) or "false")
 
     @cached_property
@@ -90,6 +112,12 @@ class KeyProbe:
         return KeyFilter.of(self._keys, [self.key])
 
 
+def _list_tests(values: Sequence[str]) -> list[str]:
+    known = [value for value in values if value != _NULL]
+    lists = (known[n : n + _KEYS_PER_LIST] for n in range(0, len(known), _KEYS_PER_LIST))
+    return [f"IN ({', '.join(each)})" for each in lists] + ["IS NULL"] * (_NULL in values)
+
+
 def set_apart(
     table: DataFrame, updates: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame | None, DataFrame]:

@@ -10,7 +10,7 @@ from rollcall.catalog import JOBS
 from rollcall.plans.warehouse import Warehouse
 from rollcall.session import small_frame
 from rollcall.sources.captured import Replica
-from rollcall.sources.keyed import KeyProbe
+from rollcall.sources.keyed import MAX_PUSHED_KEYS, KeyProbe
 from rollcall.sources.layered import BASE
 from rollcall.sources.store import Store
 from tests.support import (
@@ -78,6 +78,43 @@ def test_a_large_batch_and_later_reads_leave_the_rest_of_the_state_unshuffled(re
     assert 1_000 < work["shuffled"] < 0.05 * STATE_ROWS
 
 
+@pytest.mark.parametrize("spelling", ["id", "lpad(id, 9, '0')"])
+def test_a_large_batch_of_recent_ids_and_a_few_old_ones_reads_a_small_share(
+    spark, tmp_path, spelling
+):
+    def people(ids):
+        return ids.selectExpr(f"{spelling} AS person", "id AS score")
+
+    table = Store(spark, str(tmp_path / "warehouse")).table("people", key="person")
+    table.replace(people(spark.range(STATE_ROWS)))
+    is_changed = f"id >= {STATE_ROWS - MAX_PUSHED_KEYS - 2_000} OR id % 40000 = 7"
+    changed = people(spark.range(STATE_ROWS).where(is_changed))
+    batch = Store(spark, str(tmp_path / "source")).save("batch", changed)
+
+    probe = KeyProbe(batch, "person")
+    probe.narrow(table.read([]))
+    with measured(spark) as work:
+        near = probe.narrow(table.read())
+    assert MAX_PUSHED_KEYS < work["read"] < 0.1 * STATE_ROWS
+    assert not bag(changed) - bag(near)
+
+
+@pytest.mark.parametrize("filter_rows", [0, 1_000])
+@pytest.mark.parametrize("outermost", [1, 3, 20])
+def test_no_key_is_lost_at_the_ends_of_the_range(
+    spark, tmp_path, monkeypatch, outermost, filter_rows
+):
+    monkeypatch.setattr("rollcall.sources.keyed.MAX_PUSHED_KEYS", 2)
+    monkeypatch.setattr("rollcall.sources.keyed.OUTERMOST_KEYS", outermost)
+    monkeypatch.setattr("rollcall.operators.sketches._BLOOM_ROWS_TO_BROADCAST", filter_rows)
+    keys = [None, "", "B", "a", "it's", "NULL", "é", "\uffff", "😀"]
+    table = Store(spark, str(tmp_path)).table("rows", key="id")
+    table.replace(small_frame(spark, zip([*keys, *keys, "A", "other", "😁"]), "id string"))
+    probe = KeyProbe(small_frame(spark, zip(keys), "id string"), "id", with_null=True)
+    assert not bag(zip(keys * 2)) - bag(probe.narrow(table.read()))
+    assert bag(probe.rows_in(table.read())) == bag(zip(keys[1:] * 2))
+
+
 def test_any_text_can_be_pushed_as_a_key(spark, tmp_path):
     odd = ["", " ", "it's", "back\\", '"', "${spark.app.name}", "😀", "a\nb", "\x00"]
     keys = [*odd, *map(str, range(250))]
