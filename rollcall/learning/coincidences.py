@@ -22,6 +22,10 @@ HOUSEHOLD = 8
 _LEAST_CROWD = 32
 _MOST_SPOTS_IN_TWOS = 128
 
+_SLOTS_PER_SPELL = 24
+# A row takes about 80 bytes, so this many stay under 128 MB.
+_CROWDS_TO_BROADCAST = 1_500_000
+
 
 def with_slot(activity: DataFrame) -> DataFrame:
     """Add the time ``slot`` and the ``day`` of each action's ``time``."""
@@ -40,16 +44,36 @@ def nearby_slot() -> Column:
 
 
 def crowds_of(sittings: DataFrame) -> DataFrame:
-    """For each place and slot, its ``visitors`` of all time, those ``present``, and their share.
+    """Each crowded place and slot: its ``visitors`` of all time, those ``present``, their share.
 
-    A household's worth of memberships is no crowd.
+    A household's worth of memberships is no crowd, and has no row. A place is counted in spells of
+    two hours, so a sitting is shuffled once and not for each nearby slot.
     """
-    around = sittings.select("membership_id", "place", nearby_slot()).groupBy("place", "slot")
-    around = around.agg(F.count_distinct("membership_id").alias("present"))
+    slot, spell = F.col("slot"), ["place", "spell"]
+    spells = F.sequence(*(F.floor((slot + step) / _SLOTS_PER_SPELL) for step in (-1, 1)))
+    sent = sittings.select("membership_id", "place", "slot", F.explode(spells).alias("spell"))
+    busy = sent.withColumn("sittings", F.count("*").over(Window.partitionBy(*spell)))
+    busy = busy.where(F.col("sittings") > HOUSEHOLD)
+    around = busy.select("membership_id", *spell, nearby_slot())
+    around = around.where(F.floor(slot / _SLOTS_PER_SPELL) == F.col("spell"))
+    spots = around.groupBy(*spell, "slot").agg(F.count_distinct("membership_id").alias("present"))
+    crowded = spots.where(F.col("present") > HOUSEHOLD).drop("spell")
     visitors = sittings.groupBy("place").agg(F.count_distinct("membership_id").alias("visitors"))
-    share = F.greatest(F.col("present") - HOUSEHOLD, F.lit(0)) / F.col("visitors")
+    share = (F.col("present") - HOUSEHOLD) / F.col("visitors")
     # A place has at most one row per slot of the calendar, so none is a hot key.
-    return around.join(visitors, "place").withColumn("crowd_share", share)
+    return crowded.join(visitors, "place").withColumn("crowd_share", share)
+
+
+def stored_crowds(sittings: DataFrame) -> DataFrame:
+    """The ``crowds_of`` the sittings, computed once. While they are few, joins shuffle nothing."""
+    crowds = materialize(crowds_of(sittings))
+    return F.broadcast(crowds) if crowds.count() <= _CROWDS_TO_BROADCAST else crowds
+
+
+def with_crowds(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Add the figures of the crowd at each row's place and slot. Without one, they are all 0."""
+    joined = rows.join(crowds, ["place", "slot"], "left")
+    return joined.fillna(0, ["present", "visitors", "crowd_share"])
 
 
 def meetings(asked: DataFrame, sittings: DataFrame, crowds: DataFrame) -> DataFrame:
@@ -64,7 +88,8 @@ def meetings(asked: DataFrame, sittings: DataFrame, crowds: DataFrame) -> DataFr
         in_crowds = F.count_if(is_crowded).over(Window.partitionBy(end))
         goes_in_twos = is_crowded & (in_crowds <= _MOST_SPOTS_IN_TWOS)
         flags = goes_in_twos.alias("in_twos"), (in_crowds > 0).alias(f"{end}_in_crowds")
-        return materialize(rows.join(crowds, ["place", "slot"]).select(*rows.columns, *flags))
+        columns = *rows.columns, is_crowded.alias("is_crowded"), *flags
+        return materialize(with_crowds(rows, crowds).select(*columns))
 
     def twos(rows: DataFrame, end: str) -> DataFrame:
         firsts = rows.where("in_twos").withColumn("first", spot)
@@ -74,7 +99,8 @@ def meetings(asked: DataFrame, sittings: DataFrame, crowds: DataFrame) -> DataFr
     highs = marked(asked, "high")
     lows = marked(sittings.withColumnRenamed("membership_id", "low"), "low")
     # Whoever is in too many crowds to pair them up, such as a script, is met singly by everyone.
-    met_by = F.when(F.col("in_twos"), F.lit([False])).otherwise(F.lit([False, True]))
+    is_met_singly = F.col("is_crowded") & ~F.col("in_twos")
+    met_by = F.when(is_met_singly, F.lit([False, True])).otherwise(F.lit([False]))
     single_lows = lows.drop("day").withColumn("in_twos", F.explode(met_by))
     may_lack_one = (F.col("high_in_crowds") & F.col("low_in_crowds")).alias("may_lack_one")
     singly = highs.join(single_lows, ["place", "slot", "in_twos"])

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.learning.coincidences import (
-    crowds_of,
     nearby_slot,
     often_meeting,
     sittings_of,
+    stored_crowds,
     with_slot,
 )
 from rollcall.operators.skew import lookup
@@ -44,7 +44,7 @@ def companion_pairs(activity: DataFrame, teams: DataFrame) -> DataFrame:
     asked = lookup(sittings, judged, "membership_id", "inner").select(
         member.alias("high"), wanted.alias("wanted"), "day", "place", nearby_slot()
     )
-    pairs = often_meeting(asked, sittings, materialize(crowds_of(sittings)))
+    pairs = often_meeting(asked, sittings, stored_crowds(sittings))
 
     def own_actions(end: str, slot: Column) -> DataFrame:
         times = F.col("time").alias(f"{end}_time"), F.col("day").alias(f"{end}_day")

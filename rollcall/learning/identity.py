@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from rollcall.functions.times import moment
 from rollcall.learning.coincidences import (
     SLOTS_PER_DAY,
-    crowds_of,
     nearby_slot,
     often_meeting,
     sittings_of,
+    stored_crowds,
+    with_crowds,
 )
 from rollcall.learning.companions import (
     companion_pairs,
@@ -34,8 +35,8 @@ from rollcall.learning.companions import (
 )
 from rollcall.learning.places import has_position, tally_cells, usual_spots
 from rollcall.operators.graphs import connected_components
-from rollcall.operators.keys import least_value
-from rollcall.operators.skew import HotKeys, lookup
+from rollcall.operators.keys import by_number, least_value, numbered
+from rollcall.operators.skew import HotKeys, bounded_tasks, joining_in_place, lookup
 from rollcall.plans.members import dated_answers
 from rollcall.plans.staging import Staged
 from rollcall.session import concurrently, intermediates, materialize
@@ -78,8 +79,9 @@ def coinciding_pairs(sittings: DataFrame, crowds: DataFrame) -> DataFrame:
     that, the pair shares three, and it is enough to search those with the fewest others around. A
     member has one row per day of the calendar at most, which bounds its window.
     """
-    around = sittings.select(F.col("membership_id").alias("high"), "place", "day", nearby_slot())
-    around = around.join(crowds, ["place", "slot"])
+    # All steps below go by member, so this one shuffle of the bare sittings serves them all.
+    of_high = sittings.withColumnRenamed("membership_id", "high").repartition("high")
+    around = with_crowds(of_high.select("high", "place", "day", nearby_slot()), crowds)
     daily = around.groupBy("high", "day").agg(
         F.sum("present").alias("present"),
         F.min("crowd_share").alias("crowd_share"),
@@ -114,7 +116,7 @@ def same_person_links(sittings: DataFrame, members: DataFrame) -> DataFrame:
     hot = HotKeys.of(sittings, "membership_id")
     days = sittings.groupBy("membership_id").agg(F.count_distinct("day"))
     profiles = days.join(members, "membership_id", "left")
-    crowds = materialize(crowds_of(sittings))
+    crowds = stored_crowds(sittings)
     pairs = coinciding_pairs(sittings, crowds)
     for end in ("high", "low"):
         pairs = lookup(pairs, profiles.toDF(end, f"{end}_days", f"{end}_team"), end, "inner", hot)
@@ -122,12 +124,15 @@ def same_person_links(sittings: DataFrame, members: DataFrame) -> DataFrame:
     needed = MIN_SHARE_OF_DAYS * (high_days + low_days) / 2
     possible = of_different_teams() & (F.least(high_days, low_days) >= needed)
 
-    of_high = sittings.select(F.col("membership_id").alias("high"), "place", "day", nearby_slot())
-    of_low = sittings.select(F.col("membership_id").alias("low"), "place", "slot")
-    together = pairs.where(possible).join(of_high, "high")
-    together = together.join(of_low, ["low", "place", "slot"], "left_semi")
-    together = together.join(crowds, ["place", "slot"])
+    # Each pair takes the bare sittings of ``high`` to ``low``, and is judged there.
     pair = ["high", "low", "high_days", "low_days"]
+    pairs = pairs.where(possible)
+    of_high = pairs.join(sittings.withColumnRenamed("membership_id", "high"), "high")
+    of_high = of_high.select(*pair, "place", "slot", "day").repartition("low")
+    of_low = sittings.withColumnRenamed("membership_id", "low").repartition("low")
+    of_low = of_low.select("low", "place", F.col("slot").alias("low_slot"), nearby_slot())
+    together = of_high.join(of_low, ["low", "place", "slot"])
+    together = with_crowds(together.withColumn("slot", F.col("low_slot")), crowds)
     daily = together.groupBy(*pair, "day").agg(
         F.min("crowd_share").alias("crowd_share"),
         F.min("visitors").alias("visitors"),
@@ -164,6 +169,13 @@ def persons_of(activity: DataFrame, members: DataFrame) -> DataFrame:
     return lookup(seated, persons, "group", "inner").select("membership_id", "person_id")
 
 
+def _in_numbers(activity: DataFrame, ids: DataFrame) -> DataFrame:
+    """The activity with numbers for members and places. They sort alike, so no result changes."""
+    hot_members, hot_places = HotKeys.of_each(activity, "membership_id", "place")
+    placed = by_number(activity, numbered(activity.select("place")), hot_places)
+    return materialize(by_number(placed, ids, hot_members))
+
+
 def resolve_member_identity(
     spark: SparkSession,
     data_dir: str,
@@ -177,12 +189,16 @@ def resolve_member_identity(
     the table ``member_actions`` if the folder has one, and else the RSVPs.
     """
     staged, table = Staged(spark, data_dir), Store(spark, target).table("member_identities")
-    with intermediates(spark):
+    source = staged.store.read(ACTIONS) if staged.store.has(ACTIONS) else staged.rsvps
+    with intermediates(spark), bounded_tasks(source), joining_in_place(spark):
         members = materialize(least_value(staged.memberships, "membership_id", "team_id"))
         if staged.store.has(ACTIONS):
-            activity = logged_activity(staged.store.read(ACTIONS))
+            activity = logged_activity(source)
         else:
-            activity = materialize(answering_activity(staged.rsvps, members, staged.events))
+            activity = materialize(answering_activity(source, members, staged.events))
+        listed = staged.memberships.select("membership_id")
+        ids = numbered(listed.union(activity.select("membership_id")))
+        activity, members = _in_numbers(activity, ids), materialize(by_number(members, ids))
         is_held_out = F.col("time") >= moment(held_out_from)
         steps = [
             partial(persons_of, activity, members),
@@ -191,13 +207,14 @@ def resolve_member_identity(
         ]
         *groupings, companions = concurrently(spark, lambda step: materialize(step()), steps)
 
-        ids = staged.memberships.select("membership_id").union(activity.select("membership_id"))
-        resolved = ids.dropna().distinct()
+        resolved = ids
         for name, persons in zip(("person_id", "trial_person_id"), groupings, strict=True):
-            resolved = resolved.join(persons.toDF("membership_id", name), "membership_id", "left")
+            named = lookup(persons.toDF("number", "least"), ids.toDF(name, "least"), "least")
+            resolved = resolved.join(named.drop("least"), "number", "left")
             resolved = resolved.withColumn(name, F.coalesce(name, "membership_id"))
-        draft = table.write(resolved, afresh=True)
-        trial = table.preview(draft).drop("person_id")
+        resolved = materialize(resolved)
+        draft = table.write(resolved.drop("number"), afresh=True)
+        trial = resolved.select(F.col("number").alias("membership_id"), "trial_person_id")
         quality = score_persons(trial, companions, judged_members(activity.where(is_held_out)))
     table.publish(draft, notes={"quality": quality})
     log.info("The trial persons on the held-out actions: %s", quality)

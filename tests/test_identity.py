@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from rollcall.learning.coincidences import crowds_of, meetings, nearby_slot, often_meeting
 from rollcall.learning.identity import resolve_member_identity
+from rollcall.operators.keys import by_number, numbered
 from rollcall.session import materialize, small_frame
 from rollcall.sources.store import Store
 from tests import made_up
-from tests.support import bag, exactly
+from tests.support import bag, exactly, measured
 
 TEAMS = "SELECT membership_id, min(group_id) FROM memberships GROUP BY 1"
 HELD_OUT = """WITH held AS (
@@ -89,3 +90,22 @@ def test_single_coincidences_in_a_crowd_make_no_rows_and_no_pair_is_lost(spark):
     found = set(bag(often_meeting(asked, sittings, crowds)))
     twice, thrice = ({pair for pair in days if days[pair] >= least} for least in (2, 3))
     assert thrice and thrice <= found and len(found - thrice) < 0.02 * len(twice)
+
+
+def test_crowds_are_counted_across_spells_from_one_shuffle_of_the_sittings(spark):
+    at_home = [(m, f"home {m}", 7 * n + m) for m in range(50) for n in range(100)]
+    at_gateway = [(m, "gateway", 23 + m % 2) for m in range(10)] + [(10, "gateway", 90)]
+    rows = small_frame(spark, at_home + at_gateway, "membership_id int, place string, slot long")
+    sittings = materialize(rows.repartition(2))
+    with measured(spark) as work:
+        crowds = bag(crowds_of(sittings))
+    assert crowds == bag(("gateway", slot, 10, 11, 2 / 11) for slot in (23, 24))
+    assert work["shuffled"] < 1.2 * len(at_home)
+
+
+def test_numbers_sort_like_the_ids_that_they_stand_for(skewed_spark):
+    ids = ["", "B", "a", *(f"m{n:03}" for n in range(100)), "é", "\uffff", "😀"]
+    given = [None, *ids[::-1] * 2]
+    rows = small_frame(skewed_spark, zip(given, given), "id string, own string")
+    numbers = {own: n for n, own in by_number(rows, numbered(rows.select("id"))).collect()}
+    assert numbers.pop(None) is None and [numbers[i] for i in ids] == sorted({*numbers.values()})
