@@ -46,6 +46,8 @@ class StagingViews:
             schema = listed[1:-1].replace("``", "`") if listed.startswith("`") else listed
             views = cls(source, schema)
             for model in filter(views.has, MODELS):
+                if replica := source.replica_of(model.source):
+                    replica.store_filter()
                 cls(source, schema, views._properties(model)[_LOADED_BEFORE]).create([model])
 
     def name_of(self, model: Model) -> str:
@@ -102,11 +104,19 @@ def files_sql(spark: SparkSession, folders: Sequence[str]) -> str:
 
 
 def _current_rows_sql(replica: LastChanges) -> str:
-    """A query for a replica's rows. The base is only probed with the keys of the delta."""
+    """A query for a replica's rows. The base is only probed with the keys of the delta.
+
+    With a stored filter of those keys, the rows that fail it pass by the join and are not shuffled.
+    """
     table, key = replica.table, quoted(*replica.keys)
     base, delta = (files_sql(table.spark, table.folders([layer])) for layer in (BASE, DELTA))
     if not delta:
         return f"SELECT * FROM ({base}) WHERE op <> '{DELETE}'"
+    near, apart = base, ""
+    if stored := replica.stored_filter():
+        known, known_sql = stored[0], files_sql(table.spark, stored[1])
+        near = known.probe_sql(base, known_sql, True)
+        apart = f"{known.probe_sql(base, known_sql, False)} UNION ALL"
     return f"""
         WITH base AS ({base}), delta AS ({delta}), changed AS (SELECT DISTINCT {key} FROM delta),
         rivals AS (
@@ -115,7 +125,8 @@ def _current_rows_sql(replica: LastChanges) -> str:
             SELECT * FROM base LEFT SEMI JOIN changed ON base.{key} = changed.{key}
             WHERE change_seq IS NOT NULL
         ), standing AS (
-            SELECT * FROM base LEFT ANTI JOIN changed ON base.{key} = changed.{key}
+            {apart}
+            SELECT * FROM ({near}) near LEFT ANTI JOIN changed ON near.{key} = changed.{key}
             UNION ALL
             SELECT latest.* FROM (
                 SELECT max_by(struct(*), struct({", ".join(CHANGE_ORDER)})) AS latest

@@ -127,6 +127,8 @@ class Warehouse:
         if not all(self.target.replica_of(model.source) for model in CHANGE_LOGS.values()):
             raise ValueError(f"{self.target.folder} has had no run, or has raw tables of its own")
         self.target.table(TEAMS.source).replace(self.source.read(TEAMS.source))
+        for replica in self.replicas.values():
+            replica.entries.store_filter()
         StagingViews.follow(self.target)
         Publication(self.target.spark, self.target.folder).publish_views_once(self.target, schema)
 

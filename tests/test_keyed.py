@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from rollcall.catalog import JOBS
+from rollcall.plans.staging import MEMBERSHIPS
+from rollcall.plans.views import StagingViews
 from rollcall.plans.warehouse import Warehouse
 from rollcall.session import small_frame
 from rollcall.sources.captured import Replica
@@ -78,6 +80,35 @@ def test_a_large_batch_and_later_reads_leave_the_rest_of_the_state_unshuffled(re
     assert 1_000 < work["shuffled"] < 0.05 * STATE_ROWS
 
 
+def test_a_lasting_view_of_a_replica_leaves_the_unchanged_rows_unshuffled(skewed_spark, tmp_path):
+    def members(rows, key):
+        texts = ("string(score) AS group_id", "'member' AS role_title", "'' AS joined_at")
+        return rows.selectExpr(f"{key} AS membership_id", *texts, "*").drop("id", "score")
+
+    spark, store = skewed_spark, Store(skewed_spark, str(tmp_path))
+    replica = Replica(store, "current_memberships", "membership_id")
+    loaded = spark.range(40_000).selectExpr("id", "id AS score")
+    replica.load(members(loaded, "if(id = 1, NULL, md5(string(id)))"))
+    views = StagingViews(store, "filtered_views")
+    views.create([MEMBERSHIPS])
+    replica.merge(members(updates(spark, 100), "id"))
+    StagingViews.follow(store)
+
+    def counts():
+        return tuple(spark.table(views.name_of(MEMBERSHIPS)).selectExpr(*totals).first())
+
+    totals = "count(*)", "count_if(team_id = '-1')"
+    with measured(spark) as work:
+        assert counts() == (40_090, 100)
+    assert work["shuffled"] < 2_000
+
+    # A filter from before the last merge lacks its keys, and must not be used.
+    replica.merge(members(updates(spark, 200), "id"))
+    views.create([MEMBERSHIPS])
+    assert counts() == (40_180, 200)
+    spark.sql("DROP VIEW " + views.name_of(MEMBERSHIPS))
+
+
 @pytest.mark.parametrize("spelling", ["id", "lpad(id, 9, '0')"])
 def test_a_large_batch_of_recent_ids_and_a_few_old_ones_reads_a_small_share(
     spark, tmp_path, spelling
