@@ -103,9 +103,10 @@ class Replica:
         """Start over from a full load and the changes that the source has ``received`` since."""
         notes = {"position": Position.first("load"), "as_of": as_of and _spelled(as_of)}
         entries = as_first_changes(rows)
-        if received is not None:
-            entries = self._with_changes(entries, made_after(received, as_of))
-        self.entries.add(entries, notes, afresh=True)
+        with intermediates(self.spark):
+            if received is not None:
+                entries = self._with_changes(entries, made_after(received, as_of))
+            self.entries.add(entries, notes, afresh=True)
 
     def load_once(self, rows: DataFrame) -> None:
         """Take the full load, unless an earlier run did."""
@@ -167,8 +168,9 @@ class Replica:
                 new = new.union(fresh.where(key.isNull()))
             displaced, placed = table.write(old, into=_DISPLACED), table.write(new, into=_PLACED)
         if null_keys or repeated_keys:
-            whole = self._with_changes(fresh, self._ahead_of(as_of))
-            draft = table.write(whole, afresh=True, into=BASE)
+            with intermediates(self.spark):
+                whole = self._with_changes(fresh, self._ahead_of(as_of))
+                draft = table.write(whole, afresh=True, into=BASE)
         else:
             rows = table.preview(placed, dropping=table.partitions)
             draft = self.entries.write(self._corrections(drift, rows, as_of))
@@ -201,7 +203,7 @@ class Replica:
         return as_rows(rows)
 
     def _with_changes(self, entries: DataFrame, changes: DataFrame) -> DataFrame:
-        return self.entries.combine(entries, _shaped_like(entries, changes)).select(entries.columns)
+        return self.entries.overlay(entries, _shaped_like(entries, changes))
 
     def _ahead_of(self, as_of: datetime) -> DataFrame:
         return made_after(self.entries.table.read([BASE, DELTA]), as_of)

@@ -109,6 +109,15 @@ def test_a_lasting_view_of_a_replica_leaves_the_unchanged_rows_unshuffled(skewed
     spark.sql("DROP VIEW " + views.name_of(MEMBERSHIPS))
 
 
+def test_a_full_load_with_changes_shuffles_its_rows_once(skewed_spark, tmp_path):
+    replica = Replica(Store(skewed_spark, str(tmp_path)), "people", "id")
+    loaded = skewed_spark.range(40_000).selectExpr("md5(string(id)) AS id", "id AS score")
+    with measured(skewed_spark) as work:
+        replica.load(loaded, updates(skewed_spark, 100))
+    counts = replica.read().selectExpr("count(*)", "count_if(score < 0)").first()
+    assert tuple(counts) == (40_090, 100) and work["shuffled"] < 1.1 * 40_000
+
+
 @pytest.mark.parametrize("spelling", ["id", "lpad(id, 9, '0')"])
 def test_a_large_batch_of_recent_ids_and_a_few_old_ones_reads_a_small_share(
     spark, tmp_path, spelling
