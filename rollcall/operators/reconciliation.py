@@ -90,27 +90,29 @@ def differing_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     Whole rows are compared, in the columns of ``left``, and so is how often each occurs. Null is a
     key like any other. Only keys and checksums are shuffled, and only from ranges that differ.
     """
-    row_hash = _hash("row", list(map(quoted, left.columns))).cast(_WHOLE)
+    row_hash = _hash("row", list(map(quoted, left.columns))).alias("hash")
 
     def signed(table: DataFrame, sign: int) -> DataFrame:
-        own_key, part = F.col(quoted(key)).alias("key"), (row_hash * sign).alias("part")
-        return table.select(own_key, F.lit(sign).alias("sign"), part)
+        return table.select(F.col(quoted(key)).alias("key"), F.lit(sign).alias("sign"), row_hash)
 
-    suspects = in_differing_ranges(signed(left, -1).union(signed(right, 1)), ["key"], F.col("part"))
+    # Summed by halves, hashes fit plain integers, which add much faster than wide decimals do.
+    high, low = (F.shiftright(F.shiftleft("hash", by), 32) * F.col("sign") for by in (0, 32))
+    suspects = in_differing_ranges(signed(left, -1).union(signed(right, 1)), ["key"], high, low)
     return (
         suspects.groupBy("key")
         .agg(
             F.count_if(F.col("sign") < 0).alias("left_rows"),
             F.count_if(F.col("sign") > 0).alias("right_rows"),
-            F.sum("part").alias("checksum"),
+            _any_sum_is_left(high, low).alias("differs"),
         )
-        .where(F.col("checksum") != 0)
+        .where("differs")
         .select(F.col("key").alias(key), "left_rows", "right_rows")
     )
 
 
-def in_differing_ranges(rows: DataFrame, keys: Sequence[str], checksum: Column) -> DataFrame:
-    """The rows of the key ranges in which ``checksum`` does not add up to zero."""
+def in_differing_ranges(rows: DataFrame, keys: Sequence[str], *checksums: Column) -> DataFrame:
+    """The rows of the key ranges in which one of the ``checksums`` does not add up to zero."""
+    differs = _any_sum_is_left(*checksums).alias("differs")
     place = F.shiftrightunsigned(_hash("place", keys), 64 - _PLACE_BITS)
     suspects, bits, differing = rows, 0, [None]
     while differing:
@@ -119,8 +121,8 @@ def in_differing_ranges(rows: DataFrame, keys: Sequence[str], checksum: Column)
             break
         bits += split_bits
         own_range = F.shiftright(place, _PLACE_BITS - bits).alias("range")
-        summed = suspects.groupBy(own_range).agg(F.count("*"), F.sum(checksum).alias("checksum"))
-        differing = summed.where(F.col("checksum") != 0).drop("checksum").collect()
+        summed = suspects.groupBy(own_range).agg(F.count("*"), differs)
+        differing = summed.where("differs").drop("differs").collect()
         ranges = small_frame(rows.sparkSession, differing, "range long, rows long")
         suspects = rows.select("*", own_range).join(F.broadcast(ranges), "range", "left_semi")
         suspects = suspects.drop("range")
@@ -136,6 +138,10 @@ def fingerprint(columns: Sequence[str]) -> Column:
     return F.concat_ws(":", F.count("*"), F.sum(_hash("row", columns).cast("decimal(28)")))
 
 
+def _any_sum_is_left(*checksums: Column) -> Column:
+    return reduce(lambda one, other: one | other, (F.sum(each) != 0 for each in checksums))
+
+
 def _operands(
     table: DataFrame, keys: Sequence[str], measures: Sequence[Measure], sign: int
 ) -> DataFrame:
