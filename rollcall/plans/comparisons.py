@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rollcall.operators.changes import apply_changes
 from rollcall.operators.keys import stack
 from rollcall.operators.reconciliation import Measure, reconcile
+from rollcall.operators.skew import bounded_tasks
 from rollcall.plans.staging import MODELS
 from rollcall.session import concurrently, small_frame
 from rollcall.sources.files import Files
@@ -120,8 +121,11 @@ def store_differences(
         return rows.select(label, *rows.columns[:used], *unused, *rows.columns[used:])
 
     totals = {str(n): F.count_if(F.col("comparison") == name) for n, name in enumerate(names)}
-    differences = stack(concurrently(table.spark, labelled, comparisons))
-    draft = table.write(differences, afresh=True, totals=totals)
+    sides = (side.read(raw_tables) for each in comparisons for side in (each.left, each.right))
+    # Where many keys differ, a task holds about as many groups as it reads rows.
+    with bounded_tasks(*sides):
+        differences = stack(concurrently(table.spark, labelled, comparisons))
+        draft = table.write(differences, afresh=True, totals=totals)
     report = ComparisonReport({name: draft.totals[str(n)] for n, name in enumerate(names)})
     table.publish(draft, notes={"results": report.results})
     for name, count in report.results.items():

@@ -1,6 +1,8 @@
 """Larger tables make more tasks and no larger ones, and no step shuffles what it need not."""
 
-from rollcall.operators.reconciliation import differing_keys
+from rollcall.operators.reconciliation import Measure, differing_keys
+from rollcall.plans.comparisons import Comparison, Side, store_differences
+from rollcall.sources.store import Store
 from tests.support import bag, plan_of
 
 
@@ -11,3 +13,21 @@ def test_rows_are_compared_in_plain_integers(spark):
     edited = [(n, 1, 1) for n in range(3, 1_000, 7)]
     assert bag(differing) == bag([(None, 1, 0), (5, 1, 0), (8, 1, 2), *edited])
     assert "decimal" not in plan_of(differing)
+
+
+def test_larger_tables_are_compared_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rollcall.operators.skew.TASK_BYTES", 2**15)
+    session, files = spark.newSession(), []
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    before = session.conf.getAll
+    comparison = Comparison("ids", Side("left"), Side("right"), ["id"], [Measure("rows")])
+    for count in (4_000, 32_000):
+        store = Store(session, str(tmp_path / str(count)))
+        store.save("left", session.range(count))
+        store.save("right", session.range(count, 2 * count))
+        report = store_differences(store.table("found"), store, [comparison])
+        assert report.results == {"ids": 2 * count}
+        files.append(len(store.read("found").inputFiles()))
+    assert files[1] > 3 * files[0]
+    width = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    assert session.conf.get(width) == before.get(width)
