@@ -118,6 +118,16 @@ def test_a_full_load_with_changes_shuffles_its_rows_once(skewed_spark, tmp_path)
     assert tuple(counts) == (40_090, 100) and work["shuffled"] < 1.1 * 40_000
 
 
+def test_a_large_batch_is_read_once_for_all_steps_of_its_probe(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rollcall.sources.keyed.MAX_PUSHED_KEYS", 10)
+    store = Store(spark, str(tmp_path))
+    table = store.save("people", spark.range(200))
+    batch = store.save("batch", spark.range(50_000).selectExpr("id % 100 AS id"))
+    with measured(spark) as work:
+        assert bag(KeyProbe(batch, "id").rows_in(table)) == bag(zip(range(100)))
+    assert work["read"] < 1.1 * 50_000
+
+
 @pytest.mark.parametrize("spelling", ["id", "lpad(id, 9, '0')"])
 def test_a_large_batch_of_recent_ids_and_a_few_old_ones_reads_a_small_share(
     spark, tmp_path, spelling
