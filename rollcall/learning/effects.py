@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.skew import HotKeys, shuffle_partitions
+from rollcall.operators.skew import hot_key_rows, joining_in_place, lookup, shuffle_partitions
 from rollcall.plans.answers import PAIR, invitations
 from rollcall.plans.staging import ACCEPTED, Staged
 from rollcall.session import intermediates, materialize
@@ -13,6 +13,29 @@ from rollcall.sources.store import Store
 
 _PASSES_PER_CHECKPOINT = 2
 _PAIRS_PER_TASK = 50_000
+_BLOCKS_PER_TASK = 64
+
+
+def pairs_in_blocks(rsvps: DataFrame) -> tuple[DataFrame, int]:
+    """Each invited pair with its ``outcome`` and ``block``, and the number of tasks for them.
+
+    Events that share their least member, by hash, lie in one block. Events with much the same
+    members mostly do, so a member's pairs fall into few blocks. A group of events too large for
+    one task is spread over all blocks. The blocks decide no result.
+    """
+    spark, invited = rsvps.sparkSession, invitations(rsvps)
+    least = F.min(F.xxhash64("membership_id")).alias("home")
+    events = materialize(invited.groupBy("event_id").agg(least, F.count("*").alias("rows")))
+    count = events.agg(F.sum("rows")).first()[0] or 0
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(shuffle_partitions(rsvps), max(cores, count // _PAIRS_PER_TASK))
+
+    sizes = events.groupBy("home").agg(F.sum("rows").alias("rows"))
+    small = lookup(events, sizes.where(F.col("rows") <= hot_key_rows(spark)), "home", "left_semi")
+    placed = lookup(invited, small.drop("rows"), "event_id")
+    block = F.pmod(F.coalesce("home", F.xxhash64(*PAIR)), F.lit(tasks * _BLOCKS_PER_TASK))
+    accepts = (F.col("rsvp_status_code") == ACCEPTED).cast("int")
+    return placed.groupBy(*PAIR, block.alias("block")).agg(F.max(accepts).alias("outcome")), tasks
 
 
 def adjust_attendance(rsvps: DataFrame, passes: int = 10, shrinkage: float = 5) -> DataFrame:
@@ -24,39 +47,45 @@ def adjust_attendance(rsvps: DataFrame, passes: int = 10, shrinkage: float = 5)
     """
     if passes < 1:
         raise ValueError("At least one pass is needed")
-    accepts = (F.col("rsvp_status_code") == ACCEPTED).cast("int")
-    pairs = materialize(invitations(rsvps).groupBy(*PAIR).agg(F.max(accepts).alias("outcome")))
-    count, overall = pairs.agg(F.count("*"), F.coalesce(F.avg("outcome"), F.lit(0.0))).first()
-
-    # The pairs are partitioned and sorted once for each side, so that a pass shuffles only sums
-    # and effects. If an executor is lost, its part is rebuilt from the stored pairs.
-    hot = dict(zip(PAIR, HotKeys.of_each(pairs, *PAIR)))
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
-    tasks = min(shuffle_partitions(pairs), max(cores, count // _PAIRS_PER_TASK))
-    laid_out = {}
-    for key in PAIR:
-        salted, columns = hot[key].salt(pairs, key), hot[key].join_columns(key)
-        laid_out[key] = salted.repartition(tasks, *columns).sortWithinPartitions(*columns).persist()
-    left_over = F.sum(F.col("outcome") - overall - F.col("effect"))
-    effect = (left_over / (F.count("*") + shrinkage)).alias("effect")
+    # The pairs stay where they are, and a pass shuffles one sum and one effect per key and block.
+    pairs, tasks = pairs_in_blocks(rsvps)
+    pairs = pairs.repartition(tasks, "block").sortWithinPartitions("event_id", "block").persist()
+
+    def fitted(rows: DataFrame, key: str) -> DataFrame:
+        """A key's figures, once for each of its blocks. Their number bounds the window."""
+        parts = rows.groupBy(key, "block").agg(
+            F.count("*").alias("pairs"),
+            F.sum("outcome").alias("accepts"),
+            F.sum(F.col("outcome") - overall - F.col("effect")).alias("left_over"),
+        )
+        count, accepts, left_over = (
+            F.sum(name).over(Window.partitionBy(key)) for name in ("pairs", "accepts", "left_over")
+        )
+        return parts.select(
+            key,
+            "block",
+            count.alias("member_count"),
+            (accepts / count).alias("raw_rate"),
+            (left_over / (count + shrinkage)).alias("effect"),
+        )
 
     def with_effects(effects: DataFrame, key: str) -> DataFrame:
-        repeated = hot[key].repeat(effects.select(key, "effect"), key)
-        return laid_out[key].join(repeated, hot[key].join_columns(key))
+        sent = effects.select(key, "block", "effect").repartition(tasks, "block")
+        return pairs.join(sent.hint("merge"), [key, "block"])
 
     try:
+        (overall,) = pairs.agg(F.coalesce(F.avg("outcome"), F.lit(0.0))).first()
         by_event = pairs.withColumn("effect", F.lit(0.0))
-        for done in range(1, passes + 1):
-            members = by_event.groupBy("membership_id").agg(effect)
-            events = with_effects(members, "membership_id").groupBy("event_id").agg(
-                F.count("*").alias("member_count"), F.avg("outcome").alias("raw_rate"), effect
-            )
-            if done % _PASSES_PER_CHECKPOINT == 0 or done == passes:
-                events = materialize(events)
-            by_event = with_effects(events, "event_id")
+        with joining_in_place(rsvps.sparkSession):
+            for done in range(1, passes + 1):
+                members = fitted(by_event, "membership_id")
+                events = fitted(with_effects(members, "membership_id"), "event_id")
+                if done % _PASSES_PER_CHECKPOINT == 0 or done == passes:
+                    events = materialize(events)
+                by_event = with_effects(events, "event_id")
     finally:
-        for copy in laid_out.values():
-            copy.unpersist()
+        pairs.unpersist()
+    events = events.drop("block").distinct()
     return events.withColumn("adjusted_rate", F.col("effect") + overall).drop("effect")
 
 

@@ -1,9 +1,10 @@
 """Larger tables make more tasks and no larger ones, and no step shuffles what it need not."""
 
+from rollcall.learning.effects import adjust_attendance
 from rollcall.operators.reconciliation import Measure, differing_keys
 from rollcall.plans.comparisons import Comparison, Side, store_differences
 from rollcall.sources.store import Store
-from tests.support import bag, plan_of
+from tests.support import bag, measured, plan_of
 
 
 def test_rows_are_compared_in_plain_integers(spark):
@@ -31,3 +32,20 @@ def test_larger_tables_are_compared_in_more_tasks(spark, tmp_path, monkeypatch):
     assert files[1] > 3 * files[0]
     width = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     assert session.conf.get(width) == before.get(width)
+
+
+def test_a_pass_shuffles_members_and_events_but_not_their_pairs(spark):
+    session, shuffled = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Twenty teams, in each of which forty members answer forty events.
+    rsvps = session.range(32_000).selectExpr(
+        "string(id div 40) AS event_id",
+        "string(id div 1600 * 40 + id % 40) AS membership_id",
+        "int(id % 2) AS rsvp_status_code",
+    )
+    for passes in (1, 2):
+        with measured(session) as work:
+            adjusted = adjust_attendance(rsvps, passes)
+        assert bag(adjusted.drop("event_id")) == bag([(40, 0.5, 0.5)] * 800)
+        shuffled.append(work["shuffled"])
+    assert shuffled[1] - shuffled[0] <= 2 * (800 + 800)
