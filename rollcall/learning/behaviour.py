@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.times import add_days, day
 from rollcall.learning.common import fit_and_score, in_two_periods, save_probabilities
 from rollcall.operators.keys import least_value
-from rollcall.operators.skew import HotKeys, lookup
+from rollcall.operators.skew import HotKeys, bounded_tasks, lookup
 from rollcall.plans.answers import PAIR, invitations
 from rollcall.plans.attendance import summed
 from rollcall.plans.members import dated_answers
@@ -31,32 +31,27 @@ _RECENT_DAYS = (14, 30, 60, 120)
 
 def acceptance_examples(rsvps: DataFrame, events: DataFrame, cut: date, days: int) -> DataFrame:
     """The pairs of event and member to predict, with their member's, event's and team's past."""
-    # Only three stretches of time matter: the old history, the labels for training, and the rest.
-    # Each pair is reduced to those, dated by a day in them, before anything is joined or doubled.
-    when, labels_from = F.col("responded_date"), add_days(cut, -days)
-    stretch = (
-        F.when(when >= day(cut), day(cut))
-        .when(when >= day(labels_from), day(labels_from))
-        .when(when.isNotNull(), day(add_days(labels_from, -1)))
-    )
-    counted = invitations(rsvps).groupBy(*PAIR, stretch.alias("responded_date"))
-    accepts = F.count_if(F.col("rsvp_status_code") == ACCEPTED)
+    when, accepts = F.col("responded_date"), F.col("rsvp_status_code") == ACCEPTED
+    is_old, is_later = when < day(add_days(cut, -days)), when >= day(cut)
+
+    def period(is_training: bool, is_history: Column, is_outcome: Column) -> Column:
+        return F.struct(
+            F.lit(is_training).alias("is_training"),
+            F.count_if(is_history).alias("answers"),
+            F.count_if(is_history & accepts).alias("accepts"),
+            F.bool_or(F.when(is_outcome, accepts)).alias("accepted"),
+        )
+
+    # Both periods of a pair are counted in one row, so no task has to group the doubled rows.
+    periods = F.array(period(False, ~is_later, is_later), period(True, is_old, ~is_old & ~is_later))
     hosted = lookup(
-        counted.agg(F.count("*").alias("answers"), accepts.alias("accepts")),
+        invitations(rsvps).groupBy(*PAIR).agg(periods.alias("periods")),
         least_value(events, "event_id", "team_id"),
         "event_id",
         hot=HotKeys.of(rsvps, "event_id"),
     )
-    is_history = F.col("age") > 0
-    pairs = materialize(
-        in_two_periods(hosted, cut, days)
-        .groupBy("is_training", *PAIR, "team_id")
-        .agg(
-            F.sum(F.when(is_history, F.col("answers")).otherwise(0)).alias("answers"),
-            F.sum(F.when(is_history, F.col("accepts")).otherwise(0)).alias("accepts"),
-            F.bool_or(F.when(~is_history, F.col("accepts") > 0)).alias("accepted"),
-        )
-    )
+    pairs = hosted.select(*PAIR, "team_id", F.inline("periods"))
+    pairs = materialize(pairs.where("answers > 0 OR accepted IS NOT NULL"))
     examples = pairs.where(F.col("accepted").isNotNull())
     keys = [["is_training", name] for name in (*PAIR, "team_id")]
     for key, hot in zip(keys, HotKeys.of_each(examples, *keys)):
@@ -129,7 +124,7 @@ def predict_rsvp_acceptance(
     answers their features. It should be about as long as the time to be predicted.
     """
     staged, store, name = Staged(spark, data_dir), Store(spark, target), "rsvp_acceptance"
-    with intermediates(spark):
+    with intermediates(spark), bounded_tasks(staged.rsvps):
         examples = materialize(acceptance_examples(staged.rsvps, staged.events, cut, label_days))
         scored = fit_and_score(examples, acceptance_features(), "accepted", store, name)
         predictions = scored.select(

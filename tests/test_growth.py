@@ -1,8 +1,12 @@
 """Larger tables make more tasks and no larger ones, and no step shuffles what it need not."""
 
+from datetime import date
+
+from rollcall.learning.behaviour import acceptance_examples
 from rollcall.learning.effects import adjust_attendance
 from rollcall.operators.reconciliation import Measure, differing_keys
 from rollcall.plans.comparisons import Comparison, Side, store_differences
+from rollcall.session import small_frame
 from rollcall.sources.store import Store
 from tests.support import bag, measured, plan_of
 
@@ -49,3 +53,16 @@ def test_a_pass_shuffles_members_and_events_but_not_their_pairs(spark):
         assert bag(adjusted.drop("event_id")) == bag([(40, 0.5, 0.5)] * 800)
         shuffled.append(work["shuffled"])
     assert shuffled[1] - shuffled[0] <= 2 * (800 + 800)
+
+
+def test_a_pair_is_grouped_once_for_both_periods(spark):
+    answers = [(1, date(2024, 1, 1)), (2, date(2024, 10, 31)), (1, date(2024, 11, 1)), (1, None)]
+    rows = [("e", str(member), *answer) for member in range(500) for answer in answers]
+    schema = "event_id string, membership_id string, rsvp_status_code int, responded_date date"
+    rsvps = Store(spark).save("rsvps", small_frame(spark, rows, schema).coalesce(1))
+    events = small_frame(spark, [("e", "t")], "event_id string, team_id string")
+    with measured(spark) as work:
+        examples = acceptance_examples(rsvps, events, date(2024, 11, 1), 61)
+    periods = examples.select("is_training", "answers", "accepts", "accepted", "team_id_answers")
+    assert bag(periods) == bag([(False, 2, 1, True, 1_000), (True, 1, 1, False, 500)] * 500)
+    assert work["shuffled"] < 2.2 * 500
