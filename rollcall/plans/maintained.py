@@ -30,6 +30,7 @@ from rollcall.plans.rollup import (
     staged_between,
     sum_over_members,
 )
+from rollcall.session import intermediates, materialize
 from rollcall.sources.captured import Position
 from rollcall.sources.keyed import KeyProbe
 from rollcall.sources.store import Store
@@ -110,9 +111,11 @@ class MaintainedRollup:
         draft = state.write(differences)
         if not self._is_half_done:
             state.publish(draft, notes=self._begin(position, previous))
-        groups = state.preview(draft, dropping=state.partitions).select(*KEYS).distinct()
-        counts = KeyProbe(groups, "event_id", with_null=True).narrow(state.read(draft.folders))
-        self.rollup.replace_groups(groups, _rollup_of(among(counts, groups)), self._tie())
+        with intermediates(state.spark):
+            added = state.preview(draft, dropping=state.partitions)
+            groups = materialize(added.select(*KEYS).distinct())
+            counts = KeyProbe(groups, "event_id", with_null=True).narrow(state.read(draft.folders))
+            self.rollup.replace_groups(groups, _rollup_of(among(counts, groups)), self._tie())
         state.gather_scattered()
         self._outgrow_months()
 

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.times import add_days, day
 from rollcall.operators.keys import pair_up
-from rollcall.operators.skew import lookup
+from rollcall.operators.skew import HotKeys, lookup
 from rollcall.plans.staging import RSVPS, STATUSES
 from rollcall.session import small_frame
+from rollcall.sources.keyed import set_apart
 from rollcall.sources.store import Store
 from rollcall.sources.table import Table, by_date, grain_for
 
@@ -227,11 +228,22 @@ class RollupTable:
     def replace_groups(self, groups: DataFrame, fresh: DataFrame, notes: dict) -> None:
         """Put ``fresh`` in place of the stored rows whose key is among ``groups``."""
         touched = self.table.partitions_of(groups)
-        kept = among(self.table.read(touched), groups, "left_anti")
-        self.table.replace_partitions(fresh.unionByName(kept), touched, notes)
+        apart, near = set_apart(self.table.read(touched), groups, KEYS)
+        # The rollup holds each key once, so none is hot.
+        rows = fresh.unionByName(among(near, groups, "left_anti", HotKeys()))
+        rows = rows if apart is None else rows.unionByName(apart)
+        self.table.replace_partitions(rows, touched, notes)
 
 
-def among(rows: DataFrame, groups: DataFrame, how: str = "left_semi") -> DataFrame:
+def among(
+    rows: DataFrame, groups: DataFrame, how: str = "left_semi", hot: HotKeys | None = None
+) -> DataFrame:
     """The rows whose rollup key is, or with ``left_anti`` is not, among the distinct ``groups``."""
-    key = F.struct(*KEYS).alias("group")
-    return lookup(rows.select("*", key), groups.select(key), "group", how).drop("group")
+    # A struct would match nulls too, but Spark sorts plain columns much faster.
+    key = {
+        "_event": F.coalesce("event_id", F.lit("")),
+        "_days": F.coalesce(F.unix_date("responded_date"), F.lit(0)),
+        "_nulls": 2 * F.isnull("event_id").cast("int") + F.isnull("responded_date").cast("int"),
+    }
+    known = groups.withColumns(key).select(*key)
+    return lookup(rows.withColumns(key), known, list(key), how, hot).drop(*key)

@@ -6,6 +6,7 @@ from rollcall.learning.behaviour import acceptance_examples
 from rollcall.learning.effects import adjust_attendance
 from rollcall.operators.reconciliation import Measure, differing_keys
 from rollcall.plans.comparisons import Comparison, Side, store_differences
+from rollcall.plans.rollup import KEYS, RollupTable
 from rollcall.session import small_frame
 from rollcall.sources.store import Store
 from tests.support import bag, measured, plan_of
@@ -66,3 +67,21 @@ def test_a_pair_is_grouped_once_for_both_periods(spark):
     periods = examples.select("is_training", "answers", "accepts", "accepted", "team_id_answers")
     assert bag(periods) == bag([(False, 2, 1, True, 1_000), (True, 1, 1, False, 500)] * 500)
     assert work["shuffled"] < 2.2 * 500
+
+
+def test_replacing_groups_shuffles_the_others_only_to_write_them(
+    skewed_spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("rollcall.sources.keyed.SMALL_TABLE_BYTES", 0)
+    first = date(1970, 1, 1)
+    odd = [(event, day) for event in (None, "") for day in (None, first)]
+    keys = [*odd, *((str(n), first) for n in range(10_000))]
+    schema = "event_id string, responded_date date, version int"
+    rollup = RollupTable(Store(skewed_spark, str(tmp_path)))
+    rollup.table.replace(small_frame(skewed_spark, [(*key, 1) for key in keys], schema))
+    replaced = [(None, None), ("", first), ("7", first)]
+    fresh = small_frame(skewed_spark, [(*key, 2) for key in replaced], schema)
+    with measured(skewed_spark) as work:
+        rollup.replace_groups(fresh.select(*KEYS), fresh, {})
+    assert bag(rollup.read()) == bag((*key, 2 if key in replaced else 1) for key in keys)
+    assert work["shuffled"] < 1.1 * len(keys)
