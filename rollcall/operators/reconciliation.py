@@ -84,11 +84,14 @@ def reconcile(
     )
 
 
-def differing_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def differing_keys(left: DataFrame, right: DataFrame, key: str, expected: int = 0) -> DataFrame:
     """Each ``key`` whose rows differ between two tables, with ``left_rows`` and ``right_rows``.
 
     Whole rows are compared, in the columns of ``left``, and so is how often each occurs. Null is a
     key like any other. Only keys and checksums are shuffled, and only from ranges that differ.
+
+    If more keys are ``expected`` to differ than there are ranges, few ranges can agree, so the scan
+    that would look for them is saved. The result is the same whatever is expected.
     """
     row_hash = _hash("row", list(map(quoted, left.columns))).alias("hash")
 
@@ -97,7 +100,8 @@ def differing_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     # Summed by halves, hashes fit plain integers, which add much faster than wide decimals do.
     high, low = (F.shiftright(F.shiftleft("hash", by), 32) * F.col("sign") for by in (0, 32))
-    suspects = in_differing_ranges(signed(left, -1).union(signed(right, 1)), ["key"], high, low)
+    rows = signed(left, -1).union(signed(right, 1))
+    suspects = rows if expected > MAX_RANGES else in_differing_ranges(rows, ["key"], high, low)
     return (
         suspects.groupBy("key")
         .agg(

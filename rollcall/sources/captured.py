@@ -22,7 +22,7 @@ from rollcall.operators.changes import (
 from rollcall.operators.reconciliation import differing_keys
 from rollcall.operators.skew import HotKeys
 from rollcall.session import intermediates, materialize_alone
-from rollcall.sources.keyed import KeyProbe
+from rollcall.sources.keyed import KeyProbe, set_apart
 from rollcall.sources.layered import BASE, DELTA, LastChanges
 from rollcall.sources.store import Store
 from rollcall.sources.table import Draft, by_date
@@ -137,7 +137,9 @@ class Replica:
         if _spelled(as_of) < (self.entries.notes.get("as_of") or ""):
             raise ValueError(f"{self.entries.path} already holds a later extract, of {self.as_of}")
         stored = self.read()
-        differing = differing_keys(stored, _shaped_like(stored, extract), self.key)
+        merged_since = made_after(self.entries.table.read([DELTA]), as_of)
+        (keys_ahead,) = merged_since.agg(F.approx_count_distinct(self.key)).first()
+        differing = differing_keys(stored, _shaped_like(stored, extract), self.key, keys_ahead)
         kind = (
             F.when(F.col("left_rows") == 0, "missing")
             .when(F.col("right_rows") == 0, "surplus")
@@ -162,7 +164,9 @@ class Replica:
         oddities = F.count_if(key.isNull()), F.count_if(F.col("source_rows") > 1)
         null_keys, repeated_keys = drift.agg(*oddities).first()
         with intermediates(self.spark):
-            old, new = self.entries.rows_for(drift), KeyProbe(drift, self.key).rows_in(fresh)
+            # An extract need not be in key order, and lists of keys then only slow its scan down.
+            _, near = set_apart(fresh, drift, [self.key])
+            old, new = self.entries.rows_for(drift), KeyProbe(drift, self.key).rows_in(near)
             if null_keys:
                 old = old.union(table.read([BASE]).where(key.isNull()))
                 new = new.union(fresh.where(key.isNull()))
