@@ -39,8 +39,12 @@ def changed_events(events: DataFrame, rsvps: DataFrame) -> DataFrame:
     The moves of an event hold all its present rows, so its host is the least team among those.
     """
     status, sign = F.col("rsvp_status"), F.col("sign")
-    answers = rsvps.where(status.isin(*STATUSES.values())).select(
-        "event_id", sign.alias("invited"), F.when(status == ACCEPTED, sign).alias("accepted")
+    accepted = F.when(status == ACCEPTED, sign)
+    # Finding the least text makes Spark sort its rows, so the RSVPs are summed up beforehand.
+    answers = (
+        rsvps.where(status.isin(*STATUSES.values()))
+        .groupBy("event_id")
+        .agg(F.sum(sign).alias("invited"), F.sum(accepted).alias("accepted"))
     )
     host = F.when(sign > 0, F.col("team_id")).alias("team_id")
     both = answers.unionByName(events.select("event_id", host, F.lit(True).alias("moved")), True)
@@ -158,7 +162,9 @@ class Warehouse:
         was_revised = joined == positions and _positions(self.per_event.notes, "since") == counted
         afresh = None in moves or not (was_revised or joined == counted)
         if afresh:
-            moves = [each.read().withColumn("sign", F.lit(1)) for each in self.replicas.values()]
+            *whole, counted_only = self.replicas.values()
+            moves = [each.read().withColumn("sign", F.lit(1)) for each in whole]
+            moves.append(counted_only.signed_rows("event_id", "rsvp_status"))
         memberships, events, rsvps = moves
 
         if afresh or not was_revised:

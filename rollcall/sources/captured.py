@@ -20,7 +20,7 @@ from rollcall.operators.changes import (
     untouched,
 )
 from rollcall.operators.reconciliation import differing_keys
-from rollcall.operators.skew import HotKeys
+from rollcall.operators.skew import HotKeys, lookup
 from rollcall.session import intermediates, materialize_alone
 from rollcall.sources.keyed import KeyProbe, set_apart
 from rollcall.sources.layered import BASE, DELTA, LastChanges
@@ -164,9 +164,8 @@ class Replica:
         oddities = F.count_if(key.isNull()), F.count_if(F.col("source_rows") > 1)
         null_keys, repeated_keys = drift.agg(*oddities).first()
         with intermediates(self.spark):
-            # An extract need not be in key order, and lists of keys then only slow its scan down.
-            _, near = set_apart(fresh, drift, [self.key])
-            old, new = self.entries.rows_for(drift), KeyProbe(drift, self.key).rows_in(near)
+            probe = KeyProbe(drift, self.key, scattered=True)
+            old, new = self.entries.rows_of(probe), probe.rows_in(fresh, ordered=False)
             if null_keys:
                 old = old.union(table.read([BASE]).where(key.isNull()))
                 new = new.union(fresh.where(key.isNull()))
@@ -206,6 +205,21 @@ class Replica:
             rows = rows.withColumn(change_seq_as, F.col("change_seq"))
         return as_rows(rows)
 
+    def signed_rows(self, *columns: str) -> DataFrame:
+        """Some ``columns`` of rows with a ``sign``, whose signed counts are those of ``read``.
+
+        The base counts whole, and its changed rows are taken back. So no other column is scanned.
+        """
+        table, wanted = self.entries.table, [*columns, "op"]
+        base = table.read([BASE])
+        ended, begun = table.read([]), base.select(*wanted)
+        if DELTA in table.partitions:
+            delta = table.read([DELTA])
+            _, near = set_apart(base.select(*dict.fromkeys([self.key, *wanted])), delta, [self.key])
+            ended = lookup(near, delta.select(self.key).distinct(), self.key, "left_semi")
+            begun = begun.union(self.entries.standing(base, delta).select(*wanted))
+        return signed_moves(ended.select(*wanted), begun)
+
     def _with_changes(self, entries: DataFrame, changes: DataFrame) -> DataFrame:
         return self.entries.overlay(entries, _shaped_like(entries, changes))
 

@@ -7,17 +7,18 @@ import pytest
 
 from rollcall.cli import main
 from rollcall.operators.reconciliation import differing_keys
+from rollcall.operators.sketches import KeyFilter
 from rollcall.plans.maintained import STATE
 from rollcall.plans.resync import DRIFT, resync
 from rollcall.plans.rollup import ROLLUP, RollupTable
 from rollcall.plans.upkeep import RollupUpkeep
-from rollcall.plans.warehouse import Warehouse
+from rollcall.plans.warehouse import Warehouse, changed_events
 from rollcall.session import small_frame
 from rollcall.sources.captured import Replica
 from rollcall.sources.layered import BASE
 from rollcall.sources.store import Store
 from tests import club, made_up
-from tests.support import bag, measured, stopped_before_commit
+from tests.support import bag, measured, plan_of, stopped_before_commit
 from tests.test_rollup import FIRST, LATE, MOVED, ON_THE_LAST_DAY, RAW
 from tests.test_upkeep import MARCH, NEWER, NOON, OLDER, delivery, plain_rollup
 
@@ -152,3 +153,48 @@ def test_team_figures_follow_the_corrections_alone(spark, target, tmp_path):
     figures = warehouse.figures.read(["2"]).drop("run_no")
     assert bag(figures) == bag([("t1", 2, 1, 0, 0), ("t2", 0, 2, 7, 4)])
     assert main([*command, "--dry-run"]) == 0
+
+
+def test_a_large_drift_is_looked_up_with_one_filter_and_no_lists(spark, target, monkeypatch):
+    monkeypatch.setattr("rollcall.sources.keyed.SMALL_TABLE_BYTES", 0)
+    replica, numbers = Replica(target, "scores", "id"), spark.range(4_000, numPartitions=2)
+    replica.load(numbers.selectExpr("id", "id AS score"))
+    extract = target.save("extract", numbers.selectExpr("id", "nullif(id, id - id % 2) score"))
+    with (
+        mock.patch.object(KeyFilter, "of", wraps=KeyFilter.of) as filters,
+        mock.patch("rollcall.sources.keyed._list_tests", return_value=["IS NOT NULL"]) as lists,
+    ):
+        drift = replica.resync(extract, NOON)
+    assert (filters.call_count, lists.call_count) == (1, 0)
+    assert bag(drift) == bag((n, "different", 1, 1) for n in range(0, 4_000, 2))
+    assert bag(replica.read()) == bag(extract)
+
+
+@pytest.mark.parametrize("small_table_bytes", [0, 2**30])
+def test_signed_rows_add_up_to_the_current_ones(spark, target, monkeypatch, small_table_bytes):
+    monkeypatch.setattr("rollcall.sources.keyed.SMALL_TABLE_BYTES", small_table_bytes)
+    replica = Replica(target, "names", "id")
+
+    def assert_counts(expected: dict[str | None, int]) -> None:
+        counts = replica.signed_rows("name").groupBy("name").sum("sign").toDF("name", "rows")
+        assert dict(counts.where("rows != 0").collect()) == expected
+        assert dict(replica.read().groupBy("name").count().collect()) == expected
+
+    loaded = [(None, "a"), (1, "a"), (1, "a"), (2, "b"), (2, None), (3, "c"), (4, "d"), (5, "e")]
+    received = [(5, "U", NOON, 3, "newer"), (6, "D", NOON, 4, None)]
+    replica.load(small_frame(spark, loaded, ROWS), small_frame(spark, received, CHANGES))
+    assert_counts({"a": 3, "b": 1, None: 1, "newer": 1, "e": 1})
+    late = [(1, "U", MORNING, 3, "older"), (2, "U", MORNING, 4, "older"), (3, "I", NOON, None, "x")]
+    later = [(7, "U", EVENING, 1, "b"), (8, "D", EVENING, 5, None), (9, "I", EVENING, 6, "f")]
+    replica.merge(small_frame(spark, late + later, CHANGES))
+    assert_counts({"a": 1, "b": 2, None: 1, "newer": 1, "f": 1})
+
+
+def test_answers_are_summed_before_they_meet_the_hosts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    events = small_frame(session, [("0", "t", 1)], "event_id string, team_id string, sign int")
+    rsvps = session.range(60).selectExpr("string(id % 2) event_id", "id % 3 rsvp_status", "1 sign")
+    changed = changed_events(events, rsvps)
+    assert bag(changed) == bag([("0", "t", True, 30, 10), ("1", None, False, 30, 10)])
+    assert "HashAggregate" in plan_of(changed).split("Union")[1]
